@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapsheaf.model import MULTIPOINT, NO_FAMILY, POINT, POLYGON, POLYLINE, SHAPE_CODES, codes_of_family
+from mapsheaf.model import GEOMETRY_TYPES, MULTIPOINT, NO_FAMILY, POINT, POLYGON, POLYLINE, SHAPE_CODES, codes_of_family
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -60,6 +60,16 @@ def vertex_count(geometry: Column, family: str) -> Column:
     return F.aggregate(paths(geometry, family), F.lit(0), lambda count, path: count + F.array_size(path))
 
 
+def hole_count(polygons: Column) -> Column:
+    return F.aggregate(polygons, F.lit(0), lambda count, one: count + F.coalesce(F.array_size(one["holes"]), F.lit(0)))
+
+
+def line_ends(lines: Column) -> tuple[Column, Column]:
+    """The first vertex of the first line and the last vertex of the last one."""
+    last = F.lit(-1)
+    return F.get(F.get(lines["lines"], 0), 0), F.try_element_at(F.try_element_at(lines["lines"], last), last)
+
+
 def segments(path: Column) -> Column:
     """The stretches between consecutive vertices, as structs of x1, y1, x2 and y2."""
 
@@ -116,6 +126,11 @@ def envelope(geometry: Column, family: str) -> Column:
     return let(let(vertices(geometry, family), by_axis), extremes)
 
 
+def extent(x: Column, y: Column) -> list[Column]:
+    """Aggregates for the envelope of a group of positions: x_min, y_min, x_max and y_max."""
+    return [F.min(x).alias("x_min"), F.min(y).alias("y_min"), F.max(x).alias("x_max"), F.max(y).alias("y_max")]
+
+
 def boxes_overlap(box: Column, x_min: Column | float, y_min: Column | float, x_max: Column | float, y_max: Column | float) -> Column:
     """Whether an envelope meets a rectangle, edges and corners included."""
     return (box["x_min"] <= x_max) & (box["x_max"] >= x_min) & (box["y_min"] <= y_max) & (box["y_max"] >= y_min)
@@ -140,7 +155,9 @@ def simplified(geometry: Column, family: str) -> Column:
         no_holes = F.array().cast("array<array<array<double>>>")
         return F.when(box.isNotNull(), F.array(F.struct(shell.alias("shell"), no_holes.alias("holes"))))
 
-    return geometry if family in (POINT, MULTIPOINT) else let(envelope(geometry, family), outline)
+    if family in (POINT, MULTIPOINT):
+        return geometry
+    return let(envelope(geometry, family), outline).cast(GEOMETRY_TYPES[family].simpleString())
 
 
 def point(x: Column, y: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ def with_centres(points: DataFrame, k: int, tolerance: float = 0.002, seed: int
     if counts["n"] <= k:
         centres = sorted((row.x, row.y) for row in positions.collect())
     else:
-        model = KMeans(k=k, seed=seed, maxIter=10, weightCol="weight").fit(positions.withColumn("features", F.array("x", "y")))
+        vectors = positions.withColumn("features", array_to_vector(F.array("x", "y")))
+        model = KMeans(k=k, seed=seed, maxIter=10, weightCol="weight").fit(vectors)
         centres = _refined(positions, [tuple(map(float, centre)) for centre in model.clusterCenters()], k, tolerance)
     table = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
     numbered = points.withColumn("centre_no", _nearest(centres or [(0.0, 0.0)])["number"])

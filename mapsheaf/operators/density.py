@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.functions import grid
+from mapsheaf.functions import geometry, grid
 from mapsheaf.functions.measures import squared_distance
 from mapsheaf.operators.networks import connected_components
 
@@ -81,7 +81,7 @@ class _Pyramid:
         self._crowded: list[DataFrame] = []
         for level in range(_FINEST_LEVEL):
             placed = self._placed(positions, level)
-            box = [bound(axis).alias(f"{axis}_{bound.__name__}") for bound in (F.min, F.max) for axis in _POSITION]
+            box = geometry.extent(F.col("x"), F.col("y"))
             cells = placed.groupBy(*_CELL).agg(F.count("*").alias("n"), F.struct(*box).alias("crowd"))
             crowded, counts = runtime.checkpoint_with(cells.where(F.col("n") > positions_per_cell).drop("n"), n=F.count("*"))
             if not counts["n"]:

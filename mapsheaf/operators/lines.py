@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,7 @@ def cut_along_grid(lines: DataFrame, ids: Sequence[str], side: float) -> DataFra
     return gathered.select(*ids, "grid_x", "grid_y", F.struct(_joined(F.col("stretches")).alias("lines")).alias(GEOMETRY))
 
 
-def _grid_crossings(start: Column, end: Column, side: float, stop) -> Column:
+def _grid_crossings(start: Column, end: Column, side: float, stop: Callable[[Column, Column], Column]) -> Column:
     """``stop(share, ordinate)`` for each grid line that a segment crosses along one axis."""
     cells = grid.cells_between(F.least(start, end), F.greatest(start, end), side)
     entered = F.slice(cells, 2, F.size(cells))

@@ -55,10 +55,14 @@ _HEADER = pa.schema(
 )
 
 
-def find_sets(spark: SparkSession, paths: Paths, layer: str | None = None, base_path: str | None = None) -> DataFrame:
+def find_sets(spark: SparkSession, paths: Paths, layer: str | None = None) -> DataFrame:
     """One row per set: where it is, the sizes of its files, its sidecars and its ``folders`` map."""
+    return run_search(spark, Search(paths, layer))
+
+
+def run_search(spark: SparkSession, search: Search) -> DataFrame:
+    """Like ``find_sets``. A small archive is listed on the spot and any other by Spark jobs."""
     runtime.ship_package(spark)
-    search = Search(paths, layer, base_path)
     few = search.sets_if_few()
     if few is None:
         return _walk_in_tasks(spark, search)

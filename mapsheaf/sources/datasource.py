@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from mapsheaf import model, runtime
 from mapsheaf.sources import dbf, storage
-from mapsheaf.sources.listing import Search, ShapeSet, folder_values
+from mapsheaf.sources.listing import ShapeSet, folder_values
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions
 from mapsheaf.sources.scan import Scan, read_headers, splits_from_json
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, check_readable, folder_columns, geometry_offer, merge_schema
@@ -81,8 +81,7 @@ class ShapeDataSource(DataSource):
             paths.append(self.options["path"])
         if not paths:
             raise ValueError("A path to read from is required")
-        options = ReadOptions.parse(self.options)
-        return Search(paths, options.layer, options.base_path).sets()
+        return ReadOptions.parse(self.options).search(paths).sets()
 
     def _offers(self, with_shapes: bool) -> list[tuple[dbf.Field, str]]:
         first_seen: dict[dbf.Field, str] = {}

@@ -27,8 +27,8 @@ SOUND = "sound"
 SET_KEY = ["delivery_id", "stem"]
 
 _INSPECTION = "status string, n_records bigint, n_deleted bigint, n_null_shapes bigint"
-_DIRECTORY = """array<struct<offset_words: bigint, length_words: bigint,
-    x_min: double, y_min: double, x_max: double, y_max: double>>"""
+_BOX = ", ".join(f"{side} double" for side in model.BOX)
+_DIRECTORY = f"stated_box struct<{_BOX}>, records array<struct<offset_words bigint, length_words bigint, {_BOX}>>"
 
 
 def delivered_parts(files: DataFrame, endings: Sequence[str], layer: str | None = None) -> DataFrame:
@@ -76,9 +76,10 @@ def unsound(checked: DataFrame) -> DataFrame:
 
 
 def with_record_directory(sets: DataFrame) -> DataFrame:
-    """Add ``records`` to sound sets: where each .shp record lies, and the box of its vertices."""
+    """Add to sound sets their header's ``stated_box``, and ``records``: where each lies, and its true box."""
     runtime.ship_package(sets.sparkSession)
-    return sets.withColumn("records", F.arrow_udf(_directory, _DIRECTORY).asNondeterministic()("shp"))
+    directory = F.arrow_udf(_directory, _DIRECTORY).asNondeterministic()
+    return sets.withColumn("found", directory("shp")).select(*sets.columns, "found.*")
 
 
 def read_features(sets: DataFrame, schema: str, keep: Sequence[str]) -> DataFrame:
@@ -111,22 +112,22 @@ class _ShapeFiles:
     """The records of a batch of .shp files. A file whose frame is broken has none."""
 
     def __init__(self, files: pa.Array):
-        codes, bodies, sizes = zip(*map(self._frame, files.to_pylist()))
+        self.headers, bodies, sizes = zip(*map(self._frame, files.to_pylist()))
         self.counts = np.array([len(file_sizes) for file_sizes in sizes])
-        file_codes = np.repeat([code or 0 for code in codes], self.counts)
+        file_codes = np.repeat([header.code if header else 0 for header in self.headers], self.counts)
         self.records = shp.Records(b"".join(bodies), np.concatenate(sizes).astype(np.int64), file_codes)
-        self.damaged = np.array([code is None for code in codes])
+        self.damaged = np.array([header is None for header in self.headers])
         self.damaged[ragged.owners(self.counts)[self.records.faulty]] = True
 
     @staticmethod
-    def _frame(data: bytes | None) -> tuple[int | None, bytes, list[int]]:
+    def _frame(data: bytes | None) -> tuple[shp.Header | None, bytes, list[int]]:
         try:
-            code = shp.read_header(pa.BufferReader(data or b""), len(data or b"")).code
+            header = shp.read_header(pa.BufferReader(data or b""), len(data or b""))
         except model.DamagedFile:
             return None, b"", []
         body = data[shp.HEADER_BYTES :]
         sizes = shp.whole_records(body, len(body))
-        return (code, body, sizes) if sum(sizes) == len(body) else (None, b"", [])
+        return (header, body, sizes) if sum(sizes) == len(body) else (None, b"", [])
 
 
 def _deletion_flags(data: bytes | None) -> np.ndarray | None:
@@ -161,4 +162,6 @@ def _directory(shp_files: pa.Array) -> pa.Array:
     boxes = shapes.records.vertices(np.arange(len(sizes)), ~shapes.records.faulty).boxes()
     sides = [pa.array(side, from_pandas=True) for side in boxes.T]
     members = [starts // 2, (sizes - shp.RECORD_HEADER_BYTES) // 2, *sides]
-    return nest(pa.StructArray.from_arrays(members, ["offset_words", "length_words", *model.BOX]), shapes.counts)
+    records = nest(pa.StructArray.from_arrays(members, ["offset_words", "length_words", *model.BOX]), shapes.counts)
+    stated = pa.array([header and header.box for header in shapes.headers], pa.struct(dict.fromkeys(model.BOX, pa.float64())))
+    return pa.StructArray.from_arrays([stated, records], ["stated_box", "records"])

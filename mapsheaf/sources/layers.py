@@ -15,7 +15,7 @@ from mapsheaf.functions.names import quoted
 from mapsheaf.model import SET_NAME
 from mapsheaf.sources import catalog, storage
 from mapsheaf.sources.datasource import INDEX_SCHEMA_FILE, register
-from mapsheaf.sources.listing import Paths, Search, as_list
+from mapsheaf.sources.listing import Paths, as_list
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions, option_text
 from mapsheaf.sources.scan import Scan
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, merge_schema
@@ -108,10 +108,10 @@ def _planned_options(
     register(spark)
     given = _with_defaults(spark, options)
     parsed = ReadOptions.parse(given)
-    few = Search(paths, parsed.layer, parsed.base_path).sets_if_few() if partition_filter is None else None
+    search = parsed.search(paths)
+    few = search.sets_if_few() if partition_filter is None else None
     if few is None:
-        sets = catalog.find_sets(spark, paths, parsed.layer, parsed.base_path)
-        return {**given, "index": _indexed(sets, parsed, schema, partition_filter)}
+        return {**given, "index": _indexed(catalog.run_search(spark, search), parsed, schema, partition_filter)}
     if not few and schema is None:
         raise FileNotFoundError(NO_SETS_MESSAGE)
     listed = as_list(paths)

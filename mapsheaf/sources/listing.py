@@ -59,9 +59,9 @@ class Findings(NamedTuple):
 class Search:
     """The sets of one layer, or of all layers, under some paths."""
 
-    def __init__(self, paths: Paths, layer: str | None = None, base_path: str | None = None):
+    def __init__(self, paths: Paths, layer: str | None = None, base_path: str | None = None, missing_ok: bool = False):
         self.suffix = ".dbf" if layer is None else f"_{layer}.dbf"
-        self.starts = [visit for path in as_list(paths) for visit in _first_visits(path)]
+        self.starts = [visit for path in as_list(paths) for visit in _first_visits(path, missing_ok)]
         self.base = storage.normalize(base_path) if base_path else _common_folder(self.starts)
         for start in self.starts:
             if not f"{start.path}/".startswith(f"{self.base.rstrip('/')}/"):
@@ -142,17 +142,17 @@ def _is_hidden(folder_name: str) -> bool:
     return folder_name.startswith(".") or (folder_name.startswith("_") and "=" not in folder_name)
 
 
-def _first_visits(path: str) -> list[Visit]:
+def _first_visits(path: str, missing_ok: bool) -> list[Visit]:
     if storage.exists(path):
         return [Visit(path, None if storage.info(path).is_file else "")]
     if choice := _ALTERNATIVES.search(path):
         variants = [path[: choice.start()] + word + path[choice.end() :] for word in choice[1].split(",")]
-        possible = [variant for variant in variants if _WILDCARD.search(variant) or storage.exists(variant)]
-        nested = [variant for variant in variants if variant not in possible and _ALTERNATIVES.search(variant)]
-        return [visit for variant in possible + nested for visit in _first_visits(variant)]
+        return [visit for variant in variants for visit in _first_visits(variant, missing_ok=True)]
     if wildcard := _WILDCARD.search(path):
         cut = path.rindex("/", 0, wildcard.start())
         return [Visit(path[:cut] or "/", path[cut + 1 :].replace("[^", "[!"))]
+    if missing_ok:
+        return []
     raise FileNotFoundError(f"Path does not exist: {path}")
 
 

@@ -11,6 +11,7 @@ from typing import Any
 from mapsheaf.model import GEOMETRY
 from mapsheaf.sources import storage
 from mapsheaf.sources.dbf import LATIN_1
+from mapsheaf.sources.listing import Paths, Search
 
 FORMAT_NAME = "shape"
 DECLARED_ENCODING = "cpg"
@@ -23,11 +24,14 @@ class ReadOptions:
 
     layer: str | None = None
     base_path: str | None = None
+    ignore_missing_paths: bool = False
     columns: tuple[str, ...] | None = None
     geometry: bool = True
     mixed_geometry: bool = False
     provenance: bool = False
     feature_id: bool = False
+    projection: bool = False
+    include_deleted: bool = False
     encoding: str = LATIN_1
     with_z: bool = False
     window: tuple[float, ...] | None = None
@@ -42,6 +46,10 @@ class ReadOptions:
         """Whether an inferred schema should have the geometry column."""
         return self.geometry and (self.columns is None or GEOMETRY in self.columns)
 
+    def search(self, paths: Paths) -> Search:
+        """The search for the sets that a read of ``paths`` takes."""
+        return Search(paths, self.layer, self.base_path, self.ignore_missing_paths)
+
     @classmethod
     def parse(cls, options: Mapping[str, Any]) -> ReadOptions:
         given = _Given(options)
@@ -52,11 +60,14 @@ class ReadOptions:
         return cls(
             layer=given.get("shapeType"),
             base_path=given.get("basePath"),
+            ignore_missing_paths=given.flag("ignoreMissingPaths", cls.ignore_missing_paths),
             columns=given.sequence("columns"),
             geometry=given.flag("geometry", cls.geometry),
             mixed_geometry=given.flag("mixedGeometry", cls.mixed_geometry),
             provenance=given.flag("provenance", cls.provenance),
             feature_id=given.flag("featureId", cls.feature_id),
+            projection=given.flag("projection", cls.projection),
+            include_deleted=given.flag("includeDeleted", cls.include_deleted),
             encoding=DECLARED_ENCODING if encoding.lower() == DECLARED_ENCODING else _charset(encoding),
             with_z=given.three_dimensional(),
             window=window and tuple(map(float, window)),

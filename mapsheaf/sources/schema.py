@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from mapsheaf import model
-from mapsheaf.model import CELLS, FEATURE_ID, FILE, GEOMETRY, RECORD, VIRTUAL_TYPES
+from mapsheaf.model import CELLS, DELETED, FEATURE_ID, FILE, GEOMETRY, PROJECTION, RECORD, VIRTUAL_TYPES
 from mapsheaf.sources.dbf import REAL, TEXT, WHOLE, Field
 from mapsheaf.sources.options import ReadOptions
 
@@ -59,6 +60,7 @@ def merge_schema(
 
     wanted = [*definitions, *folder_columns] if options.columns is None else list(options.columns)
     wanted += [FILE, RECORD] * options.provenance + [FEATURE_ID] * options.feature_id
+    wanted += [PROJECTION] * options.projection + [DELETED] * options.include_deleted
     other_types = {**folder_columns, **VIRTUAL_TYPES}
     taken = {name.lower() for name in wanted if name in other_types}
     columns = []
@@ -68,7 +70,7 @@ def merge_schema(
         elif name == GEOMETRY and name in definitions:
             columns += _geometry_columns(definitions[name], options.mixed_geometry)
         elif name in definitions:
-            columns.append(distinctly_named(_attribute_column(list(definitions[name])), taken))
+            columns.append(_distinctly_named(_attribute_column(list(definitions[name])), taken))
     return StructType(columns)
 
 
@@ -87,6 +89,22 @@ def field_metadata(letter: str, width: int, decimals: int = 0) -> dict[str, int]
     return {LENGTH_KEY: width, DECIMALS_KEY: decimals, TYPE_KEY: ord(letter)}
 
 
+def attribute_names(schema: StructType) -> list[str]:
+    """The columns of an inferred schema that stand for .dbf fields."""
+    return [column.name for column in schema if TYPE_KEY in column.metadata]
+
+
+def make_room(features: DataFrame, new_names: Sequence[str]) -> DataFrame:
+    """Rename any columns whose names are about to be given to others; they keep their field's name."""
+    reserved = {name.lower() for name in new_names}
+    taken = reserved | {name.lower() for name in features.columns}
+    for column in features.schema:
+        if column.name.lower() in reserved:
+            renamed = _distinctly_named(column, taken)
+            features = features.withColumnRenamed(column.name, renamed.name).withMetadata(renamed.name, renamed.metadata)
+    return features
+
+
 def stored_name(column: StructField) -> str:
     """The name of the field that a column is read from and written to."""
     return column.metadata.get(NAME_KEY, column.name)
@@ -104,18 +122,6 @@ def stored_field(column: StructField) -> Field | None:
     return None
 
 
-def distinctly_named(column: StructField, taken: set[str]) -> StructField:
-    """Number a column whose name is among ``taken`` (lower case), since Spark ignores case."""
-    name, number = column.name, 1
-    while name.lower() in taken:
-        number += 1
-        name = f"{column.name}_{number}"
-    taken.add(name.lower())
-    if name == column.name:
-        return column
-    return StructField(name, column.dataType, metadata={**column.metadata, NAME_KEY: stored_name(column)})
-
-
 def check_readable(schema: StructType) -> None:
     """Refuse a declared schema that asks for a type which the files can't give."""
     for column in schema:
@@ -133,6 +139,18 @@ def check_readable(schema: StructType) -> None:
             raise TypeError(f"Cannot read column {name} as {data_type.simpleString()}")
 
 
+def _distinctly_named(column: StructField, taken: set[str]) -> StructField:
+    """Number a column whose name is among ``taken`` (lower case), since Spark ignores case."""
+    name, number = column.name, 1
+    while name.lower() in taken:
+        number += 1
+        name = f"{column.name}_{number}"
+    taken.add(name.lower())
+    if name == column.name:
+        return column
+    return StructField(name, column.dataType, metadata={**column.metadata, NAME_KEY: stored_name(column)})
+
+
 def _geometry_columns(definitions: Mapping[Field, str], may_mix: bool) -> list[StructField]:
     families = [(field.letter, file_path) for field, file_path in definitions.items()]
     if len(families) == 1:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from mapsheaf.kernels import ragged
 from mapsheaf.kernels.shapes import Shapes
@@ -56,6 +57,11 @@ def record_size(data: bytes) -> int:
     return RECORD_HEADER_BYTES + 2 * _CONTENT_WORDS.unpack_from(data)[0]
 
 
+def line_record_size(n_parts: Column, n_points: Column) -> Column:
+    """The bytes that a two-dimensional line or polygon record will take."""
+    return _PARTS_AT + 4 * n_parts + 16 * n_points
+
+
 def whole_records(data: bytes, limit: int) -> list[int]:
     """The sizes of the records that ``data`` holds in full, up to ``limit`` of them."""
     sizes, position, end = [], 0, len(data)

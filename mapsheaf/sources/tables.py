@@ -17,7 +17,7 @@ from mapsheaf.sources import storage
 
 STEPS_BEFORE_COMPACTION = 32
 
-_STEP_COLUMN = "__step__"
+_STEP_COLUMN = "write_attempt"
 
 
 class _Step(NamedTuple):
@@ -54,6 +54,10 @@ class StoredTable:
         """The labels of all writes so far; empty if the table doesn't exist yet."""
         return {step.label for step in self._steps()}
 
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the current rows."""
+        return [self._location(step.folder) for step in self._live_steps()]
+
     def append(self, rows: DataFrame, label: str = "", check: Callable[[DataFrame], None] | None = None) -> None:
         """Add rows. ``check`` sees them as stored, and can raise to keep them out of the table."""
         self._write(rows, "append", label, check)
@@ -83,7 +87,7 @@ class StoredTable:
         if label and any(step.label == label for step in steps):
             return
         step = _Step(f"{len(steps):010}", action, f"s{uuid.uuid4().hex[:16]}", label)
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._path}/{_STEP_COLUMN}={step.folder}")
+        rows.write.partitionBy(*self._partition_by).parquet(self._location(step.folder))
         if check:
             check(self._load([step.folder], rows.schema))
         storage.make_folder(self._markers)
@@ -91,7 +95,10 @@ class StoredTable:
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*(f"{self._path}/{_STEP_COLUMN}={folder}" for folder in folders)).drop(_STEP_COLUMN)
+        return reader.parquet(*map(self._location, folders)).drop(_STEP_COLUMN)
+
+    def _location(self, folder: str) -> str:
+        return f"{self._path}/{_STEP_COLUMN}={folder}"
 
     def _steps(self) -> list[_Step]:
         names = (entry.base_name for entry in storage.entries(self._markers))
