@@ -42,11 +42,11 @@ class Shapes:
         return np.bincount(self.rows, path_values, len(self.present)).astype(np.int64)
 
     def boxes(self) -> np.ndarray:
-        """Each row's x_min, y_min, x_max and y_max; NaN for a row without vertices."""
+        """Each row's x_min, y_min, x_max and y_max, without negative zeros; NaN for a row without vertices."""
         counts = self.per_row(self.sizes)
         x_min, x_max = ragged.extremes(self.points.real, counts)
         y_min, y_max = ragged.extremes(self.points.imag, counts)
-        return np.column_stack((x_min, y_min, x_max, y_max))
+        return np.column_stack((x_min, y_min, x_max, y_max)) + 0.0
 
     def with_vertices(self, index: np.ndarray, sizes: np.ndarray) -> Shapes:
         """The same paths, made of the vertices at ``index``."""

@@ -45,7 +45,7 @@ def feature_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     headers = runtime.checkpoint(inputs.archive_headers(spark, data_dir))
 
     def check(layer: str, features: DataFrame, table: StoredTable) -> DataFrame:
-        features = inputs.with_origin(make_room(features, [*ORIGIN, "faults", "outcome"]))
+        features = inputs.with_origin(make_room(features, ["faults", "outcome"]))
         checked = _with_faults(features, [spec for spec in specs if spec.layer_name == layer], headers)
         table.replace(checked.withColumn("outcome", F.when(F.size("faults") > 0, "quarantine").otherwise("clean")))
         quarantined = table.read().where(F.col("outcome") == "quarantine")
@@ -80,7 +80,7 @@ def layer_compaction(spark: SparkSession, data_dir: str, output: str | None = No
 def geojson_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the administrative areas as GeoJSON lines into a new folder, and parse them back."""
     folder = output_folder(spark, output, "geojson")
-    areas = make_room(read_layer(spark, archive_folder(spark, data_dir), inputs.ADMIN_AREAS.name, provenance=True), ORIGIN)
+    areas = read_layer(spark, archive_folder(spark, data_dir), inputs.ADMIN_AREAS.name, provenance=True)
     exported = areas.select(FILE, RECORD, *map(quoted, attribute_names(areas.schema)), GEOMETRY)
     write_geojson(inputs.with_origin(exported), folder)
     properties = f"file_path string, rec bigint, {inputs.ADMIN_AREAS.schema('AREA_ID', 'NAME', 'POP')}"

@@ -22,6 +22,7 @@ from mapsheaf.sources import catalog
 from mapsheaf.sources.layers import read_layer
 from mapsheaf.sources.listing import Paths
 from mapsheaf.sources.packed import restored_folder
+from mapsheaf.sources.schema import make_room
 
 ORIGIN = ["file_path", "rec"]
 
@@ -127,7 +128,7 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
 
 def with_origin(features: DataFrame) -> DataFrame:
     """Give the columns that say where a feature comes from the names that results use."""
-    return features.withColumnsRenamed({FILE: "file_path", RECORD: "rec"})
+    return make_room(features, ORIGIN).withColumnsRenamed({FILE: "file_path", RECORD: "rec"})
 
 
 def read_declared(spark: SparkSession, paths: Paths, layer: str | None, schema: str, **options: Any) -> DataFrame:

@@ -50,10 +50,10 @@ def drifted_layer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_layers_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of every set with its name, its ids and the number of fields that have a value."""
-    wide = read_layer(spark, archive_folder(spark, data_dir), geometry=False, provenance=True)
+    wide = inputs.with_origin(read_layer(spark, archive_folder(spark, data_dir), geometry=False, provenance=True))
     filled = [F.when(F.col(quoted(name)).isNotNull(), True) for name in attribute_names(wide.schema)]
     return conform(
-        inputs.with_origin(wide).withColumn("n_filled", F.size(F.array_compact(F.array(*filled)))),
+        wide.withColumn("n_filled", F.size(F.array_compact(F.array(*filled)))),
         "file_path string, rec bigint, NAME string, AREA_ID bigint, LINK_ID bigint, POI_ID bigint,"
         " SITE_ID bigint, n_filled int",
     )

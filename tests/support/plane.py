@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 def box(vertices):
     if not vertices:
         return None
-    xs, ys = [vertex[0] for vertex in vertices], [vertex[1] for vertex in vertices]
+    xs, ys = [vertex[0] + 0.0 for vertex in vertices], [vertex[1] + 0.0 for vertex in vertices]
     return min(xs), min(ys), max(xs), max(ys)
 
 
