@@ -18,6 +18,11 @@ def cells_between(low: Column, high: Column, side: Column | float) -> Column:
     return F.sequence(cell(low, side), cell(high, side))
 
 
+def with_cell(points: DataFrame, side: Column | float) -> DataFrame:
+    """Give each point (x, y) its cell_x and cell_y."""
+    return points.withColumns({f"cell_{axis}": cell(F.col(axis), side) for axis in "xy"})
+
+
 def with_covered_cells(
     frame: DataFrame, x_min: Column, y_min: Column, x_max: Column, y_max: Column, side: Column | float
 ) -> DataFrame:

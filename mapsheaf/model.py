@@ -52,6 +52,7 @@ SET_NAME = "__set__"
 
 # One geometry column per family, for reads that mix families; a feature fills at most one.
 FAMILY_COLUMNS = {family: f"__{family}__" for family in GEOMETRY_TYPES}
+GEOMETRY_COLUMNS = (GEOMETRY, *FAMILY_COLUMNS.values())
 
 BOX = ("x_min", "y_min", "x_max", "y_max")
 
@@ -103,3 +104,8 @@ def family_of_type(data_type: DataType) -> str:
         if data_type.simpleString() == expected.simpleString():
             return family
     raise TypeError(f"{data_type.simpleString()} is not a geometry type")
+
+
+def geometry_columns(schema: StructType) -> dict[str, str]:
+    """The geometry columns of a schema, each with its family."""
+    return {column.name: family_of_type(column.dataType) for column in schema if column.name in GEOMETRY_COLUMNS}

@@ -15,87 +15,82 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, grid
 from mapsheaf.model import GEOMETRY, POLYGON
+from mapsheaf.operators.joins import attach
+
+VERTICES_PER_TILE = 4
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequence[str]) -> DataFrame:
     """One row per point (x, y) and polygon that it is in or on, with ``polygon_ids`` and ``on_border``.
 
-    A point is in a polygon if a ray from it crosses the rings an odd number of times. ``polygon_ids``
-    must identify the polygons, whose geometry must be usable.
+    A point is in a polygon if a ray from it crosses the rings an odd number of times; a point in none
+    keeps one row with nulls. Each position is tested once, however many points share it.
+    ``polygon_ids`` must identify the polygons, whose geometry must be usable.
     """
-    shape, box = F.col(GEOMETRY), F.col("box")
+    shape, box, x, y = F.col(GEOMETRY), F.col("box"), F.col("x"), F.col("y")
     extent = F.greatest(box["x_max"] - box["x_min"], box["y_max"] - box["y_min"])
-    sized, found = runtime.checkpoint_with(
-        polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(shape, POLYGON).alias("box")).select(
-            *polygon_ids, GEOMETRY, grid.side_near(extent / F.sqrt(geometry.vertex_count(shape, POLYGON))).alias("side")
-        ),
-        sides=F.collect_set("side"),
-    )
-    x, y, side = F.col("x"), F.col("y"), F.col("side")
-    probes = points.withColumn("side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
-    probes = probes.withColumns({"cell_x": grid.cell(x, side), "cell_y": grid.cell(y, side)})
-    tested = probes.join(_tiles(sized, polygon_ids), ["side", "cell_x", "cell_y"])
+    side = grid.side_near(extent / F.sqrt(geometry.vertex_count(shape, POLYGON) / VERTICES_PER_TILE))
+    boxed = polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(shape, POLYGON).alias("box"))
+    sized, found = runtime.checkpoint_with(boxed.withColumn("side", side), sides=F.collect_set("side"))
 
-    on_border = F.exists("edges", lambda edge: _touches(edge, x, y))
+    probes = points.select(x, y).distinct().withColumn("side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
+    pairs = grid.with_cell(probes, F.col("side")).join(_tiles(sized, polygon_ids), ["cell_x", "cell_y", "side"])
     crossings = F.aggregate("edges", F.col("beyond"), lambda count, edge: count + _crossings(edge, x, y))
-    return tested.where((crossings % 2 == 1) | on_border).select(*points.columns, *polygon_ids, on_border.alias("on_border"))
+    # As a generator, the count both filters and gives on_border, yet is computed once.
+    if_inside = F.filter(F.array(crossings), lambda count: count.isNull() | (count % 2 == 1))
+    hits = (
+        pairs.where(geometry.boxes_overlap(box, x, y, x, y))
+        .select(x, y, *polygon_ids, F.explode(if_inside).alias("on_border"))
+        .withColumn("on_border", F.isnull("on_border"))
+    )
+    return attach(points, hits, ["x", "y"], "left")
 
 
 def _tiles(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per polygon and cell: the ``edges`` whose box meets the cell, and how many lie ``beyond`` it.
 
-    ``beyond`` counts the edges wholly to the right of the cell that cross the line of its bottom.
+    Edges run upwards. ``beyond`` counts those wholly to the ``right`` of the cell that cross the line
+    of its ``bottom``. Cells that are wholly outside the polygon are left out.
     """
-    edge, side = F.col("edge"), F.col("side")
-    rows = grid.cells_between(F.least(edge["y1"], edge["y2"]), F.greatest(edge["y1"], edge["y2"]), side)
-    bands = (
-        polygons.select(*ids, "side", F.explode(geometry.edges(F.col(GEOMETRY), POLYGON)).alias("edge"))
-        .withColumn("cell_y", F.explode(rows))
-        .groupBy(*ids, "side", "cell_y")
-        .agg(F.collect_list(edge).alias("band"), F.min(_x_min(edge)).alias("left"), F.max(_x_max(edge)).alias("right"))
-        .withColumn("cell_x", F.explode(grid.cells_between(F.col("left"), F.col("right"), side)))
+    side, left, right, bottom = map(F.col, ("side", "left", "right", "bottom"))
+    x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
+    upward = F.struct(
+        F.when(y1 <= y2, x1).otherwise(x2).alias("x1"),
+        F.least(y1, y2).alias("y1"),
+        F.when(y1 <= y2, x2).otherwise(x1).alias("x2"),
+        F.greatest(y1, y2).alias("y2"),
+        F.least(x1, x2).alias("x_min"),
+        F.greatest(x1, x2).alias("x_max"),
     )
-    left, right, bottom = _cell_walls()
-    near = F.filter("band", lambda one: (_x_min(one) <= right) & (_x_max(one) >= left))
-    beyond = F.size(F.filter("band", lambda one: (_x_min(one) > right) & _straddles(one, bottom)))
-    tile = F.array(F.struct(near.alias("edges"), beyond.alias("beyond")))
-    if_it_matters = F.filter(tile, lambda one: (F.size(one["edges"]) > 0) | (one["beyond"] % 2 == 1))
-    return bands.select(*ids, "side", "cell_x", "cell_y", F.inline(if_it_matters))
+    cells = (
+        polygons.select(*ids, "side", "box", F.inline(geometry.edges(F.col(GEOMETRY), POLYGON)))
+        .withColumn("cell_y", F.explode(grid.cells_between(upward["y1"], upward["y2"], side)))
+        .groupBy(*ids, "cell_y", "side", "box")
+        .agg(F.collect_list(upward).alias("band"))
+        .withColumn("cell_x", F.explode(grid.cells_between(F.array_min("band.x_min"), F.array_max("band.x_max"), side)))
+        .withColumns({"left": F.col("cell_x") * side, "right": (F.col("cell_x") + 1.0) * side, "bottom": F.col("cell_y") * side})
+    )
+    near = F.filter("band", lambda edge: (edge["x_min"] <= right) & (edge["x_max"] >= left))
+    beyond = F.filter("band", lambda edge: (edge["y1"] <= bottom) & (edge["y2"] > bottom) & (edge["x_min"] > right))
+    tile = F.array(F.struct(near.alias("edges"), F.size(beyond).alias("beyond")))
+    unless_outside = F.filter(tile, lambda one: (F.size(one["edges"]) > 0) | (one["beyond"] % 2 == 1))
+    return cells.select(*ids, "cell_x", "cell_y", "side", "box", right, bottom, F.inline(unless_outside))
 
 
 def _crossings(edge: Column, x: Column, y: Column) -> Column:
-    """What a tile's edge adds to the number of edges that a ray from (x, y) to the right crosses.
+    """What a tile's edge adds to the crossings of a ray from (x, y) to the right; null if it holds the point.
 
     That is one if the ray crosses the edge itself. Moreover, where the edge ends to the right of the
     cell its ring goes on among the edges beyond, so their count changes by one at the height of that end.
     """
-    _, right, bottom = _cell_walls()
-    crossed = _straddles(edge, y) & (_turn(edge, x, y) * (edge["y2"] - edge["y1"]) > 0)
-    ends = [(edge[f"x{end}"] > right) & (edge[f"y{end}"] > bottom) & (edge[f"y{end}"] <= y) for end in (1, 2)]
-    return crossed.cast("int") + ends[0].cast("int") + ends[1].cast("int")
-
-
-def _touches(edge: Column, x: Column, y: Column) -> Column:
-    level = y.between(F.least(edge["y1"], edge["y2"]), F.greatest(edge["y1"], edge["y2"]))
-    return level & x.between(_x_min(edge), _x_max(edge)) & (_turn(edge, x, y) == 0)
-
-
-def _turn(edge: Column, x: Column, y: Column) -> Column:
-    return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
-
-
-def _straddles(edge: Column, y: Column) -> Column:
-    return (edge["y1"] <= y) != (edge["y2"] <= y)
-
-
-def _cell_walls() -> tuple[Column, Column, Column]:
-    side = F.col("side")
-    return F.col("cell_x") * side, (F.col("cell_x") + 1.0) * side, F.col("cell_y") * side
-
-
-def _x_min(edge: Column) -> Column:
-    return F.least(edge["x1"], edge["x2"])
-
-
-def _x_max(edge: Column) -> Column:
-    return F.greatest(edge["x1"], edge["x2"])
+    turn = (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
+    own = (
+        F.when((y > edge["y2"]) | (x > edge["x_max"]), 0)
+        .when((x < edge["x_min"]) | (turn > 0), (y < edge["y2"]).cast("int"))
+        .when(turn < 0, 0)
+    )
+    first, second = (
+        ((edge[f"x{end}"] > F.col("right")) & (edge[f"y{end}"] > F.col("bottom")) & (edge[f"y{end}"] <= y)).cast("int")
+        for end in (1, 2)
+    )
+    return F.when(y < edge["y1"], 0).otherwise(own + first + second)

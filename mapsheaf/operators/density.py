@@ -9,6 +9,7 @@ all their points are neighbours, so the graph to connect has a few links per cel
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, grid
 from mapsheaf.functions.measures import squared_distance
+from mapsheaf.operators.joins import attach
 from mapsheaf.operators.networks import connected_components
 
-POSITIONS_PER_CELL = 512
+POSITIONS_PER_CELL = 256
 
 _CELL = ["cell_x", "cell_y"]
 _CLIQUE = ["clique_x", "clique_y"]
+_ROOT = ["root_x", "root_y"]
 _POSITION = ["x", "y"]
 _DIVISIONS = 4
 _FINEST_LEVEL = 12
@@ -38,37 +41,47 @@ def density_clusters(
     smallest cluster among its neighbouring cores, or null.
     """
     clique_side = 0.7 * radius
-    own_clique = [grid.cell(F.col(axis), clique_side).cast("double") for axis in _POSITION]
+    own_clique = [grid.cell(F.col(axis), clique_side) for axis in _POSITION]
     positions = runtime.checkpoint(
         points.groupBy(*_POSITION)
         .agg(F.count("*").alias("weight"), F.min(id_column).alias("least_id"))
         .withColumns(dict(zip(_CLIQUE, own_clique)))
     )
     pyramid = _Pyramid(positions, radius, positions_per_cell)
+
+    def count_neighbours(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("least_id").agg(F.sum("weight").alias("weight"))
+
+    neighbours = pyramid.summarize(positions.select(*_POSITION, "least_id"), positions, count_neighbours)
     counted = runtime.checkpoint(
-        pyramid.within_reach(positions, positions)
-        .groupBy(*positions.columns)
-        .agg(F.sum("found.weight").alias("n_neighbours"))
-        .withColumn("is_core", F.col("n_neighbours") >= min_points)
+        positions.join(neighbours.toDF("least_id", "n_neighbours"), "least_id").withColumn(
+            "is_core", F.col("n_neighbours") >= min_points
+        )
     )
     cores = counted.where("is_core")
 
+    def distinct_contacts(pairs: DataFrame) -> DataFrame:
+        return pairs.select("from_x", "from_y", "outsider", *_CLIQUE).distinct()
+
     # A core stands for its whole clique, whereas any other position has to be told apart.
-    origin = [F.when(F.col("is_core"), cell).otherwise(F.col(axis)).alias(axis) for axis, cell in zip(_POSITION, own_clique)]
-    contacts = runtime.checkpoint(
-        pyramid.within_reach(counted.select(*_POSITION, "is_core"), cores)
-        .select("is_core", *origin, *(f"found.{name}" for name in _CLIQUE))
-        .distinct()
+    outsider = F.when(~F.col("is_core"), F.col("least_id"))
+    probes = counted.select(*_POSITION, *_CLIQUE, outsider).toDF(*_POSITION, "from_x", "from_y", "outsider")
+    contacts = runtime.checkpoint(pyramid.summarize(probes, cores, distinct_contacts))
+    one_way = contacts.where(F.col("outsider").isNull() & (F.struct("from_x", "from_y") < F.struct(*_CLIQUE)))
+    links = one_way.select(*(F.col(name).cast("double") for name in ("from_x", "from_y", *_CLIQUE)))
+    roots = connected_components(links.toDF("x1", "y1", "x2", "y2"), resolution=1.0)
+    roots = roots.select(*(F.col(name).cast("bigint") for name in roots.columns)).toDF(*_CLIQUE, *_ROOT)
+
+    cliques = runtime.checkpoint(
+        cores.groupBy(*_CLIQUE)
+        .agg(F.min("least_id").alias("cluster_id"))
+        .join(roots, _CLIQUE, "left")
+        .withColumns({root: F.coalesce(root, own) for root, own in zip(_ROOT, _CLIQUE)})
     )
-    links = contacts.where("is_core").select(*_POSITION, *_CLIQUE).toDF("x1", "y1", "x2", "y2")
-    roots = connected_components(links, resolution=1.0).withColumnsRenamed(dict(zip(_POSITION, _CLIQUE)))
-    cliques = cores.groupBy(*_CLIQUE).agg(F.min("least_id").alias("least_id")).join(roots, _CLIQUE)
-    names = cliques.groupBy("root_x", "root_y").agg(F.min("least_id").alias("cluster_id"))
-    cluster_of_clique = roots.join(names, ["root_x", "root_y"])
-
-    memberships = cores.select(*_POSITION, *_CLIQUE).union(contacts.where(~F.col("is_core")).select(*_POSITION, *_CLIQUE))
-    clustered = memberships.join(cluster_of_clique, _CLIQUE).groupBy(*_POSITION).agg(F.min("cluster_id").alias("cluster_id"))
-    verdicts = counted.select(*_POSITION, "n_neighbours", "is_core").join(clustered, _POSITION, "left")
+    named = attach(cliques.drop("cluster_id"), cliques.groupBy(*_ROOT).agg(F.min("cluster_id").alias("cluster_id")), _ROOT)
+    memberships = cores.select("least_id", *_CLIQUE).union(contacts.select("outsider", *_CLIQUE).dropna())
+    clustered = memberships.join(named, _CLIQUE).groupBy("least_id").agg(F.min("cluster_id").alias("cluster_id"))
+    verdicts = counted.join(clustered, "least_id", "left").select(*_POSITION, "n_neighbours", "is_core", "cluster_id")
     return points.join(verdicts, _POSITION)
 
 
@@ -83,41 +96,44 @@ class _Pyramid:
             placed = self._placed(positions, level)
             box = geometry.extent(F.col("x"), F.col("y"))
             cells = placed.groupBy(*_CELL).agg(F.count("*").alias("n"), F.struct(*box).alias("crowd"))
-            crowded, counts = runtime.checkpoint_with(cells.where(F.col("n") > positions_per_cell).drop("n"), n=F.count("*"))
-            if not counts["n"]:
+            crowded = runtime.lookup_table(cells.where(F.col("n") > positions_per_cell).drop("n"))
+            if crowded is None:
                 break
             self._crowded.append(crowded)
             positions = placed.join(crowded, _CELL, "left_semi")
 
-    def within_reach(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Each probe with what is ``found`` within the radius: a weight and the clique that it is in."""
+    def summarize(self, probes: DataFrame, targets: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summary`` of the rows that pair each probe with the weight and clique of what is within reach.
+
+        Pairs are summarized as they are found, so ``summary`` must also accept its own results.
+        """
         x, y, crowd = F.col("x"), F.col("y"), F.col("crowd")
-        found = F.struct("weight", *_CLIQUE).alias("found")
-        results = []
+        pairs = []
         reach = x - self._radius, y - self._radius, x + self._radius, y + self._radius
         visits = grid.with_covered_cells(probes, *reach, self._top_side)
         for level, crowded in enumerate(self._crowded):
             placed = self._placed(targets, level)
-            results.append(self._one_by_one(visits, placed.join(crowded, _CELL, "left_anti"), found))
+            pairs.append(self._one_by_one(visits, placed.join(crowded, _CELL, "left_anti")))
             targets = placed.join(crowded, _CELL, "left_semi")
-            totals = targets.groupBy(*_CELL, *_CLIQUE).agg(F.sum("weight").alias("weight")).select(*_CELL, found)
+            totals = targets.groupBy(*_CELL, *_CLIQUE).agg(F.sum("weight").alias("weight"))
 
             gaps = [[crowd[f"{axis}_min"] - F.col(axis), F.col(axis) - crowd[f"{axis}_max"]] for axis in _POSITION]
             reaches_some = self._is_near(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps))
             reaches_all = self._is_near(*(F.least(*gap) for gap in gaps))
             at_crowds = visits.join(crowded, _CELL)
-            results.append(at_crowds.where(reaches_all).join(totals, _CELL))
+            pairs.append(at_crowds.where(reaches_all).join(totals, _CELL))
             visits = grid.with_child_cells(at_crowds.where(reaches_some & ~reaches_all).drop("crowd"), _DIVISIONS)
-        results.append(self._one_by_one(visits, self._placed(targets, len(self._crowded)), found))
-        return reduce(DataFrame.union, (result.select(*probes.columns, "found") for result in results))
+        pairs.append(self._one_by_one(visits, self._placed(targets, len(self._crowded))))
+        found = reduce(DataFrame.union, map(summary, pairs))
+        return summary(found) if self._crowded else found
 
-    def _one_by_one(self, visits: DataFrame, targets: DataFrame, found: Column) -> DataFrame:
-        offered = targets.select(*_CELL, F.col("x").alias("target_x"), F.col("y").alias("target_y"), found)
-        return visits.join(offered, _CELL).where(self._is_near(F.col("x") - F.col("target_x"), F.col("y") - F.col("target_y")))
+    def _one_by_one(self, visits: DataFrame, targets: DataFrame) -> DataFrame:
+        offered = targets.select(*_CELL, *_CLIQUE, "weight", F.col("x").alias("at_x"), F.col("y").alias("at_y"))
+        is_near = self._is_near(F.col("x") - F.col("at_x"), F.col("y") - F.col("at_y"))
+        return visits.join(offered, _CELL).where(is_near)
 
     def _placed(self, positions: DataFrame, level: int) -> DataFrame:
-        side = self._top_side / _DIVISIONS**level
-        return positions.withColumns({name: grid.cell(F.col(axis), side) for name, axis in zip(_CELL, _POSITION)})
+        return grid.with_cell(positions, self._top_side / _DIVISIONS**level)
 
     def _is_near(self, dx: Column, dy: Column) -> Column:
         return squared_distance(dx, dy) <= self._radius**2

@@ -37,7 +37,8 @@ def dissolve(polygons: DataFrame, key: str, edges_per_strip: int = EDGES_PER_STR
     )
     strips = (
         _in_strips(uncancelled, key, edges_per_strip)
-        .groupBy(key, "left", "right")
+        .repartition(key, "strip")
+        .groupBy(key, "strip", "left", "right")
         .agg(F.collect_list(F.struct(*_ENDS, "weight")).alias("edges"))
     )
     outlines = strips.select(key, F.arrow_udf(_strip_outline, _EDGE_LIST)("edges", "left", "right").alias("edges"))
@@ -52,11 +53,16 @@ def _in_strips(loose: DataFrame, key: str, edges_per_strip: int) -> DataFrame:
     strips are narrow where edges are dense. A key with few edges usually has a single strip.
     """
     carries_wall = F.pmod(F.xxhash64(*_ENDS), F.lit(edges_per_strip)) == 0
-    walls_of_key = loose.where(carries_wall).groupBy(key).agg(F.sort_array(F.collect_set("x1")).alias("walls"))
+    walls_of_key = runtime.lookup_table(
+        loose.where(carries_wall).groupBy(key).agg(F.sort_array(F.collect_set("x1")).alias("walls"))
+    )
+    if walls_of_key is None:
+        return loose.withColumns({"strip": F.lit(0), "left": F.lit(-math.inf), "right": F.lit(math.inf)})
     walls = F.coalesce("walls", F.array())
     strips = F.arrays_zip(F.array_prepend(walls, -math.inf).alias("left"), F.array_append(walls, math.inf).alias("right"))
     reached = F.filter(strips, lambda strip: (strip["left"] <= F.col("x2")) & (strip["right"] >= F.col("x1")))
-    return loose.join(walls_of_key, key, "left").select(*loose.columns, F.inline(reached))
+    placed = loose.join(walls_of_key, key, "left").select(*loose.columns, F.inline(reached))
+    return placed.withColumn("strip", F.hash("left"))
 
 
 def _directed_edges(column: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from mapsheaf import runtime
 from mapsheaf.functions import geometry, grid
 from mapsheaf.kernels import lines as line_kernels
 from mapsheaf.kernels import shapes
-from mapsheaf.model import GEOMETRY, GEOMETRY_TYPES, POLYLINE
+from mapsheaf.model import BOX, GEOMETRY, GEOMETRY_TYPES, POLYLINE
 
 
 def generalized(lines: DataFrame, tolerance: float) -> DataFrame:
@@ -29,8 +29,17 @@ def cut_along_grid(lines: DataFrame, ids: Sequence[str], side: float) -> DataFra
     """One row per feature and grid square (grid_x, grid_y), with the stretches that lie in the square.
 
     ``ids`` must identify the features, whose geometry must be usable. A stretch that runs on a grid
-    line belongs to the square north or east of it.
+    line belongs to the square north or east of it. Features within one square pass through untouched.
     """
+    box = F.col("box")
+    boxed = runtime.checkpoint(lines.select(*ids, GEOMETRY, geometry.envelope(F.col(GEOMETRY), POLYLINE).alias("box")))
+    left, bottom, right, top = (grid.cell(box[edge], side) for edge in BOX)
+    in_one_square = (left == right) & (bottom == top)
+    whole = boxed.where(in_one_square).select(*ids, left.alias("grid_x"), bottom.alias("grid_y"), GEOMETRY)
+    return whole.union(_cut(boxed.where(~in_one_square), ids, side))
+
+
+def _cut(lines: DataFrame, ids: Sequence[str], side: float) -> DataFrame:
     x1, y1, x2, y2 = (F.col(name) for name in ("x1", "y1", "x2", "y2"))
     segments = (
         lines.select(*ids, F.posexplode(geometry.edges(F.col(GEOMETRY), POLYLINE)).alias("position", "segment"))

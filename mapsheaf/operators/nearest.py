@@ -1,30 +1,35 @@
 """The nearest line to each point, within a greatest distance.
 
-Points and segments meet in grid cells. A cell keeps only the segments that could be nearest to some
-position in it, and a cell in which many points still face many segments is divided further, so the
-comparisons per point stay few however dense a town is. No candidate is lost on the way.
+Points and segments meet in grid cells. Where many points face many segments, the cell is divided,
+and each smaller cell keeps only the segments that could be nearest to some position in it. So the
+comparisons per point stay few however dense a town is, and no candidate is lost on the way.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, grid
 from mapsheaf.functions.measures import distance_to_segment
 from mapsheaf.model import GEOMETRY, POLYLINE
+from mapsheaf.operators.joins import attach
 
-COMPARISONS_PER_CELL = 200_000
+COMPARISONS_PER_CELL = 1_000_000
 
-_CELL = ["level", "cell_x", "cell_y"]
+_CELL = ["cell_x", "cell_y", "side"]
 _ENDS = ["x1", "y1", "x2", "y2"]
-_DIVISIONS = 8
-_FEW_POINTS = 16
-_FINEST_LEVEL = 8
+_DIVISIONS = 4
+_MOST_DIVISIONS = 12
+# Dividing a cell costs about as much as comparing its segments with this many positions.
+_FEW_POSITIONS = 32
+# Half the diagonal of a cell of side 1, rounded up.
+_CELL_RADIUS = 0.7072
 
 
 def nearest_lines(
@@ -38,99 +43,102 @@ def nearest_lines(
     """Add ``line_id`` and ``distance`` to each point (x, y); both are null if no line is ``within`` reach.
 
     Of lines whose distance is within ``tie`` of the least, that with the smallest id is named. The
-    lines' geometry must be usable.
+    lines' geometry must be usable; copies of a line do no harm.
     """
-    x, y, distance = F.col("x"), F.col("y"), F.col("distance")
-    search = _Search(within, tie, comparisons_per_cell)
-    positions, candidates = search.settle(points.select("x", "y").distinct(), _segments(lines, line_id))
-
-    at_position = [*_CELL, "x", "y"]
-    per_line = (
-        positions.join(candidates, _CELL)
-        .withColumn("distance", _distance_from(x, y))
-        .where(distance <= within + tie)
-        .groupBy(*at_position, line_id)
-        .agg(F.min(distance).alias("distance"))
-    )
-    nearest = (
-        per_line.withColumn("least", F.min(distance).over(Window.partitionBy(*at_position)))
-        .where((F.col("least") <= within) & (distance <= F.col("least") + tie))
-        .groupBy(*at_position)
-        .agg(F.min(line_id).alias(line_id), F.min(distance).alias("distance"))
-    )
-    return points.join(nearest.drop(*_CELL), ["x", "y"], "left")
-
-
-class _Search:
-    """Cells of level 0 are about as wide as the search reaches; each level divides them further."""
-
-    def __init__(self, within: float, tie: float, comparisons_per_cell: int):
-        self._reach, self._tie, self._comparisons = within + tie, tie, comparisons_per_cell
-        self._top_side = 2.0 ** math.ceil(math.log2(within))
-
-    def settle(self, positions: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each position with the cell in which it is compared, and the candidate segments of those cells."""
-        settled = []
-        candidates = self._around(segments)
-        for level in range(_FINEST_LEVEL + 1):
-            side = self._top_side / _DIVISIONS**level
-            cell = {"level": F.lit(level), "cell_x": grid.cell(F.col("x"), side), "cell_y": grid.cell(F.col("y"), side)}
-            positions = positions.withColumns(cell)
-            cells, counts = runtime.checkpoint_with(
-                self._cell_summary(positions, candidates, side, level), crowded=F.count_if("crowded")
-            )
-            could_win = _from_centre(side) <= F.col("farthest_useful")
-            kept = candidates.join(cells, _CELL).where(could_win).select(*candidates.columns, "crowded")
-            if not counts["crowded"]:
-                settled.append((positions, kept.drop("crowded")))
-                break
-            placed = runtime.checkpoint(positions.join(cells.select(*_CELL, "crowded"), _CELL))
-            kept = runtime.checkpoint(kept)
-            settled.append([frame.where(~F.col("crowded")).drop("crowded") for frame in (placed, kept)])
-            positions, crowded = (frame.where("crowded").drop("crowded") for frame in (placed, kept))
-            candidates = grid.with_child_cells(crowded, _DIVISIONS).withColumn("level", F.lit(level + 1))
-        return tuple(reduce(DataFrame.unionByName, frames) for frames in zip(*settled))
-
-    def _around(self, segments: DataFrame) -> DataFrame:
-        """Each segment in the top cells within reach, column by column so that a long one stays cheap."""
-        side, reach = self._top_side, self._reach
-        x1, y1, x2, y2 = (F.col(name) for name in _ENDS)
-        columns = grid.cells_between(F.least(x1, x2) - reach, F.greatest(x1, x2) + reach, side)
-
-        def y_at(x: Column, upright: float) -> Column:
-            share = F.when(x1 == x2, upright).otherwise((x - x1) / (x2 - x1))
-            return y1 + (y2 - y1) * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
-
-        left = F.col("cell_x") * side
-        heights = y_at(left - reach, 0.0), y_at(left + side + reach, 1.0)
-        rows = grid.cells_between(F.least(*heights) - reach, F.greatest(*heights) + reach, side)
-        placed = segments.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(rows))
-        return placed.withColumn("level", F.lit(0)).where(_from_centre(side) <= reach + _radius(side))
-
-    def _cell_summary(self, positions: DataFrame, candidates: DataFrame, side: float, level: int) -> DataFrame:
-        """Per cell with points and segments: how far from its centre a winner can be, and if it is crowded."""
-        n_points, n_segments = F.col("n_points"), F.col("n_segments")
-        offered = candidates.groupBy(*_CELL).agg(F.count("*").alias("n_segments"), F.min(_from_centre(side)).alias("best"))
-        both = positions.groupBy(*_CELL).agg(F.count("*").alias("n_points")).join(offered, _CELL)
-        farthest = F.least(F.col("best") + 2 * _radius(side) + self._tie, F.lit(self._reach + _radius(side)))
-        crowded = (n_points > _FEW_POINTS) & (n_segments > self._comparisons / n_points) & F.lit(level < _FINEST_LEVEL)
-        return both.select(*_CELL, farthest.alias("farthest_useful"), crowded.alias("crowded"))
-
-
-def _segments(lines: DataFrame, line_id: str) -> DataFrame:
-    """The distinct segments, each with the smallest id of the lines that have it."""
-    every = lines.select(line_id, F.inline(geometry.edges(F.col(GEOMETRY), POLYLINE)))
-    return runtime.checkpoint(every.groupBy(*_ENDS).agg(F.min(line_id).alias(line_id)))
-
-
-def _radius(side: float) -> float:
-    """Half the diagonal of a cell, rounded up."""
-    return 0.7072 * side
-
-
-def _from_centre(side: float) -> Column:
-    return _distance_from((F.col("cell_x") + 0.5) * side, (F.col("cell_y") + 0.5) * side)
+    every_segment = lines.select(line_id, F.inline(geometry.edges(F.col(GEOMETRY), POLYLINE)))
+    segments = runtime.checkpoint(every_segment.groupBy(*_ENDS).agg(F.min(line_id).alias(line_id)))
+    side = 2.0 ** math.ceil(math.log2(2 * within))
+    positions = _placed(runtime.checkpoint(points.select("x", "y").distinct()), side)
+    shares = _divide_crowded_cells(positions, _around(segments, side, within + tie), side, tie, comparisons_per_cell)
+
+    def nearest(positions: DataFrame, candidates: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # One pass finds the least distance and a second the lines that tie; no pair is ever shuffled.
+        position, distance = [*_CELL, "x", "y"], _distance_from(F.col("x"), F.col("y"))
+        close = prepare(positions).join(candidates, _CELL).where(_is_within(F.lit(within)))
+        least = close.groupBy(*position).agg(F.min(distance).alias("distance"))
+        tied = prepare(least).join(candidates, _CELL).where(_is_within(F.col("distance") + tie))
+        return tied.groupBy(*position, "distance").agg(F.min(line_id).alias(line_id))
+
+    found = reduce(DataFrame.union, (nearest(*share) for share in shares))
+    return attach(points, found.select("x", "y", line_id, "distance"), ["x", "y"], "left")
+
+
+def _divide_crowded_cells(
+    positions: DataFrame, candidates: DataFrame, side: float, tie: float, limit: int
+) -> list[tuple[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """Positions by cell, the candidate segments of those cells, and how to prepare the first for a join.
+
+    Most cells end up with few comparisons and are joined cell by cell. The rest hold a few positions
+    next to a mass of segments; those positions are sent to the segments instead.
+    """
+    ordinary, lopsided = [], []
+    for _ in range(_MOST_DIVISIONS):
+        n_positions, n_segments = (rows.groupBy(*_CELL).count() for rows in (positions, candidates))
+        sizes = n_positions.withColumnRenamed("count", "n").join(n_segments, _CELL)
+        is_lopsided = F.col("n") <= _FEW_POSITIONS
+        crowded, counts = runtime.checkpoint_with(
+            sizes.where(F.col("count") > limit / F.col("n")), all=F.count("*"), lopsided=F.count_if(is_lopsided)
+        )
+        if not counts["all"]:
+            break
+        crowded = runtime.broadcast_if_few(crowded, counts["all"])
+        ordinary.append([rows.join(crowded, _CELL, "left_anti") for rows in (positions, candidates)])
+        if counts["lopsided"]:
+            lopsided.append([rows.join(crowded.where(is_lopsided), _CELL, "left_semi") for rows in (positions, candidates)])
+        positions, candidates = (rows.join(crowded.where(~is_lopsided), _CELL, "left_semi") for rows in (positions, candidates))
+        if counts["lopsided"] == counts["all"]:
+            break
+        side /= _DIVISIONS
+        positions = runtime.checkpoint(_placed(positions, side))
+        inherited = grid.with_child_cells(candidates.hint("rebalance").withColumn("side", F.lit(side)), _DIVISIONS)
+        candidates = runtime.checkpoint(_possible_winners(inherited, positions, tie))
+    ordinary.append([positions, candidates])
+
+    def as_lookup(rows: DataFrame) -> DataFrame:
+        return runtime.lookup_table(rows) or rows.limit(0)
+
+    kinds = (ordinary, lambda rows: rows), (lopsided, as_lookup)
+    return [(*(reduce(DataFrame.unionByName, side) for side in zip(*parts)), prepare) for parts, prepare in kinds if parts]
+
+
+def _possible_winners(candidates: DataFrame, positions: DataFrame, tie: float) -> DataFrame:
+    """A segment can't win in a cell if it is a whole diagonal farther from the centre than another."""
+    best = candidates.groupBy(*_CELL).agg(F.min(_from_centre()).alias("best")).join(positions, _CELL, "left_semi")
+    could_win = _from_centre() <= F.col("best") + 2 * _CELL_RADIUS * F.col("side") + tie
+    return candidates.join(runtime.lookup_table(best), _CELL).where(could_win).drop("best")
+
+
+def _placed(positions: DataFrame, side: float) -> DataFrame:
+    return grid.with_cell(positions, side).withColumn("side", F.lit(side))
+
+
+def _around(segments: DataFrame, side: float, reach: float) -> DataFrame:
+    """Each segment in the cells within reach of it, found column by column so that a long one stays cheap."""
+    x1, y1, x2, y2 = map(F.col, _ENDS)
+    columns = grid.cells_between(F.least(x1, x2) - reach, F.greatest(x1, x2) + reach, side)
+
+    def y_at(x: Column, share_if_upright: float) -> Column:
+        share = F.when(x1 == x2, share_if_upright).otherwise((x - x1) / (x2 - x1))
+        return y1 + (y2 - y1) * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+    left = F.col("cell_x") * side
+    heights = y_at(left - reach, 0.0), y_at(left + side + reach, 1.0)
+    rows = grid.cells_between(F.least(*heights) - reach, F.greatest(*heights) + reach, side)
+    placed = segments.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(rows))
+    return placed.withColumn("side", F.lit(side))
+
+
+def _is_within(reach: Column) -> Column:
+    """Whether a position is within reach of a segment; the segment's box rules out most at little cost."""
+    near = F.lit(True)
+    for axis in "xy":
+        near &= F.col(axis).between(F.least(f"{axis}1", f"{axis}2") - 1.001 * reach, F.greatest(f"{axis}1", f"{axis}2") + 1.001 * reach)
+    return near & (_distance_from(F.col("x"), F.col("y")) <= reach)
+
+
+def _from_centre() -> Column:
+    return _distance_from(*((F.col(name) + 0.5) * F.col("side") for name in ("cell_x", "cell_y")))
 
 
 def _distance_from(x: Column, y: Column) -> Column:
-    return distance_to_segment(x, y, *(F.col(name) for name in _ENDS))
+    return distance_to_segment(x, y, *map(F.col, _ENDS))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
@@ -60,31 +60,32 @@ def connected_components(
 def shortest_distances(
     arcs: DataFrame, resolution: float, arcs_per_block: tuple[int, int] = ARCS_PER_BLOCK
 ) -> DataFrame:
-    """The least ``distance`` of each node (x, y) that can be reached from an origin.
+    """The least ``distance`` of each node (x, y) from an origin, or null if no route leads there.
 
     An arc leads from (x1, y1) to (x2, y2) at a ``cost`` that isn't negative; if its ``from_origin`` is
     true, it starts at an origin. ``resolution`` is about the length of an arc.
     """
     spark = arcs.sparkSession
     runtime.ship_package(spark)
-    arcs, counts = runtime.checkpoint_with(arcs.select(*_ENDS, "cost", "from_origin"), n_arcs=F.count("*"))
+    known = F.when(F.col("from_origin"), 0.0).alias("known")
+    arcs, counts = runtime.checkpoint_with(arcs.select(*_ENDS, "cost", known), n_arcs=F.count("*"))
     n_blocks = runtime.task_count(spark, counts["n_arcs"], *arcs_per_block)
+    if n_blocks == 1:
+        return _solved(arcs.coalesce(1).withColumn("block", F.lit(0)), gates_only=False).drop("block")
     blocks = runtime.checkpoint(_in_blocks(arcs, n_blocks, resolution).withColumn("block", F.spark_partition_id()))
 
-    def solve(chosen: DataFrame, gates: DataFrame) -> DataFrame:
-        # A known distance enters its block as an arc from the gate to itself.
+    def with_entries(gates: DataFrame, chosen: Column) -> DataFrame:
+        # What is known of a gate enters each of its blocks as an arc without cost from the gate to itself.
         entries = gates.select("block", *_NODE, *_NODE, "distance").toDF("block", *_ENDS, "known")
-        origins = chosen.withColumn("known", F.when(F.col("from_origin"), 0.0))
-        together = origins.unionByName(entries.dropna(), allowMissingColumns=True).repartitionById(n_blocks, "block")
-        return together.mapInArrow(_block_distances, "block int, x double, y double, distance double")
+        return blocks.unionByName(entries, allowMissingColumns=True).where(chosen).repartitionById(n_blocks, "block")
 
-    gates = _stored(_gates(blocks).withColumn("distance", F.lit(None).cast("double")))
-    unsettled = blocks if n_blocks > 1 else None
-    while unsettled is not None:
-        gates = _stored(_exchanged(gates, solve(unsettled, gates)))
-        behind = gates.where("is_news")
-        unsettled = None if behind.isEmpty() else blocks.join(behind, "block", "left_semi")
-    return solve(blocks, gates).groupBy(*_NODE).agg(F.min("distance").alias("distance"))
+    gates, _ = _exchanged(_ends_of_arcs(blocks))
+    unsettled = list(range(n_blocks))
+    while unsettled:
+        chosen = F.expr(f"block IN ({', '.join(map(str, unsettled))})")
+        gates, unsettled = _exchanged(_solved(with_entries(gates, chosen), gates_only=True).union(gates.where(~chosen)))
+    everywhere = _solved(with_entries(gates, F.lit(True)), gates_only=False)
+    return everywhere.groupBy(*_NODE).agg(F.min("distance").alias("distance"))
 
 
 def _in_blocks(arcs: DataFrame, n_blocks: int, resolution: float) -> DataFrame:
@@ -109,39 +110,48 @@ def _block_roots(arcs: DataFrame, seed: int) -> DataFrame:
     return arcs.withColumns(hashes).mapInArrow(solve, "x double, y double, root_x double, root_y double")
 
 
-def _block_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _whole(batches):
-        nodes, sources, targets = _numbered(block)
-        known = np.full(len(nodes), np.inf)
-        np.minimum.at(known, sources, block["known"].fill_null(np.inf).to_numpy())
-        distances = graphs.relax(sources, targets, block["cost"].fill_null(0).to_numpy(), known)
-        reached = distances < np.inf
-        columns = [pa.repeat(block["block"][0], reached.sum()), nodes.real[reached], nodes.imag[reached]]
-        yield pa.record_batch([*columns, distances[reached]], ["block", *_NODE, "distance"])
+def _solved(blocks: DataFrame, gates_only: bool) -> DataFrame:
+    """The distance of each node within its block, which must be a partition of its own."""
 
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole(batches):
+            nodes, sources, targets = _numbered(block)
+            known = np.full(len(nodes), np.inf)
+            np.minimum.at(known, sources, block["known"].fill_null(np.inf).to_numpy())
+            distances = graphs.relax(sources, targets, block["cost"].fill_null(0).to_numpy(), known)
+            if gates_only:
+                gates = sources[block["cost"].is_null().to_numpy()]
+                nodes, distances = nodes[gates], distances[gates]
+            number, found = pa.repeat(block["block"][0], len(nodes)), pa.array(distances, mask=distances == np.inf)
+            yield pa.record_batch([number, nodes.real, nodes.imag, found], ["block", *_NODE, "distance"])
 
-def _gates(blocks: DataFrame) -> DataFrame:
-    """One row per block and node that it shares with another block."""
-    ends = F.array(*(F.struct(F.col(f"x{end}").alias("x"), F.col(f"y{end}").alias("y")) for end in (1, 2)))
-    owners = blocks.select("block", F.inline(ends)).groupBy(*_NODE).agg(F.collect_set("block").alias("blocks"))
-    return owners.where(F.size("blocks") > 1).select(F.explode("blocks").alias("block"), *_NODE)
+    return blocks.mapInArrow(solve, "block int, x double, y double, distance double")
 
 
-def _exchanged(gates: DataFrame, solved: DataFrame) -> DataFrame:
-    """Give each gate the least distance that any of its blocks knows, noting for whom that ``is_news``."""
-    own = gates.join(solved.withColumnRenamed("distance", "found"), ["block", *_NODE], "left").select(
-        *_NODE, F.struct("block", F.least("distance", "found").alias("own")).alias("view")
-    )
-    pooled = own.groupBy(*_NODE).agg(F.min("view.own").alias("distance"), F.collect_list("view").alias("views"))
-    views = pooled.select(*_NODE, "distance", F.inline("views"))
-    return views.select("block", *_NODE, "distance", (~F.col("own").eqNullSafe(F.col("distance"))).alias("is_news"))
+def _ends_of_arcs(blocks: DataFrame) -> DataFrame:
+    ends = F.array(*(F.struct(F.col(f"x{end}").alias("x"), F.col(f"y{end}").alias("y")) for end in (1, 2)))
+    return blocks.select("block", F.inline(ends)).distinct().withColumn("distance", F.lit(None).cast("double"))
+
 
+def _exchanged(views: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Pool what the blocks know of the gates, the nodes that they share.
 
-def _stored(frame: DataFrame) -> DataFrame:
-    """Cut lineage through a table, which unlike a checkpoint also resets Spark's size estimates."""
-    folder = runtime.new_folder(frame.sparkSession, "gates")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    Returns a row per block and gate with the least distance, and the blocks to which that is news.
+    The rows go through a table, which unlike a checkpoint also resets Spark's growing size estimates.
+    """
+    spark, news = views.sparkSession, Observation()
+    own_view = F.struct("block", F.col("distance").alias("own"))
+    gates = (
+        views.groupBy(*_NODE)
+        .agg(F.min("distance").alias("distance"), F.collect_list(own_view).alias("views"))
+        .where(F.size("views") > 1)
+        .select(*_NODE, "distance", F.inline("views"))
+        .observe(news, F.collect_set(F.when(~F.col("own").eqNullSafe(F.col("distance")), F.col("block"))).alias("to"))
+        .select("block", *_NODE, "distance")
+    )
+    folder = runtime.new_folder(spark, "gates")
+    gates.write.parquet(folder)
+    return spark.read.schema(gates.schema).parquet(folder), list(news.get["to"])
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.kernels import projections, shapes
-from mapsheaf.model import GEOMETRY, GEOMETRY_TYPES, family_of_type
+from mapsheaf.model import GEOMETRY_TYPES, geometry_columns
 
 WGS_84 = (
     'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]],'
@@ -25,8 +25,12 @@ def to_longitude_latitude(features: DataFrame, prj: Column) -> DataFrame:
     Geographic systems and the transverse Mercator, Mercator and Lambert conformal conic projections
     are understood; any other raises. The datum is kept, not shifted. Unusable geometry becomes null.
     """
-    family = family_of_type(features.schema[GEOMETRY].dataType)
+    runtime.ship_package(features.sparkSession)
+    families = geometry_columns(features.schema)
+    return features.withColumns({name: _converted(F.col(name), family, prj) for name, family in families.items()})
+
 
+def _converted(geometry: Column, family: str, prj: Column) -> Column:
     def convert(column: pa.Array, systems: pa.Array) -> pa.Array:
         found, systems = shapes.from_arrow(column, family), systems.fill_null("no .prj").dictionary_encode()
         system_of_vertex = systems.indices.to_numpy()[np.repeat(found.rows, found.sizes)]
@@ -36,5 +40,4 @@ def to_longitude_latitude(features: DataFrame, prj: Column) -> DataFrame:
             degrees[chosen] = projections.to_degrees(found.points[chosen], systems.dictionary[system].as_py())
         return shapes.to_arrow(replace(found, points=degrees), family)
 
-    runtime.ship_package(features.sparkSession)
-    return features.withColumn(GEOMETRY, F.arrow_udf(convert, GEOMETRY_TYPES[family])(GEOMETRY, prj))
+    return F.arrow_udf(convert, GEOMETRY_TYPES[family])(geometry, prj)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.functions.geometry import let
 from mapsheaf.kernels import projections, ragged, rings, shapes, tiles
-from mapsheaf.model import GEOMETRY, MULTIPOINT, POINT, POLYGON, POLYLINE, family_of_type
+from mapsheaf.model import MULTIPOINT, POINT, POLYGON, POLYLINE, geometry_columns
 
 EXTENT, BUFFER = 4096, 64
 BYTES_PER_PART = 4 << 20
@@ -33,25 +33,15 @@ def tile_pieces(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
     A feature descends the pyramid, clipped at every level, so a large one is never copied whole into
     all the tiles that it covers. Where it is smaller than a tile unit it draws nothing.
     """
-    family = family_of_type(features.schema[GEOMETRY].dataType)
+    families = geometry_columns(features.schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shapes.from_arrow(batch[GEOMETRY], family)
-            found = rings.wind_for_storage(found) if family == POLYGON else found
-            found = replace(found, points=projections.to_unit_square(found.points) * EXTENT)
-            feature, tile, last_zoom = np.arange(batch.num_rows), np.zeros(batch.num_rows, complex), 0
-            for zoom in sorted(zooms):
-                found, parent, within = _descend(found, family, 2 ** (zoom - last_zoom))
-                feature, tile, last_zoom = feature[parent], tile[parent] * 2 ** (zoom - last_zoom) + within, zoom
-                drawn = tiles.commands(tiles.on_whole_units(found, family), family)
-                place = [np.full(len(tile), zoom, np.int32), tile.real.astype(np.int64), tile.imag.astype(np.int64)]
-                kind = np.full(len(tile), _GEOMETRY_TYPES[family], np.int32)
-                labels = batch.select(["layer", "name"]).take(feature).columns
-                yield pa.record_batch([*labels, *place, kind, drawn], ["layer", "name", *TILE, "kind", "commands"])
+            for column, family in families.items():
+                yield from _pyramid(batch.select(["layer", "name"]), shapes.from_arrow(batch[column], family), family, zooms)
 
     runtime.ship_package(features.sparkSession)
-    return features.select("layer", "name", GEOMETRY).mapInArrow(cut, _PIECE).where(F.length("commands") > 0)
+    return features.select("layer", "name", *families).mapInArrow(cut, _PIECE).where(F.length("commands") > 0)
 
 
 def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
@@ -62,11 +52,12 @@ def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> D
     """
     pieces = runtime.checkpoint(pieces.withColumn("serial", F.monotonically_increasing_id()))
     size = F.length("commands") + F.coalesce(F.octet_length("name"), F.lit(0))
-    crowded = pieces.groupBy(*TILE).agg(F.ceil(F.sum(size) / bytes_per_part).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("serial"), F.col("parts"))
+    needs = pieces.groupBy(*TILE).agg(F.ceil(F.sum(size) / bytes_per_part).alias("parts"))
+    crowded = runtime.lookup_table(needs.where("parts > 1"))
+    sized = pieces.withColumn("parts", F.lit(1)) if crowded is None else pieces.join(crowded, TILE, "left")
     layers = (
-        pieces.join(runtime.checkpoint(crowded), TILE, "left")
-        .withColumn("part", F.coalesce(part, F.lit(0)).cast("int"))
+        sized.withColumn("part", F.pmod(F.xxhash64("serial"), F.coalesce("parts", F.lit(1))).cast("int"))
+        .repartition(*TILE, "part")
         .groupBy(*TILE, "part", "layer")
         .agg(F.sort_array(F.collect_list(F.struct("name", "kind", "commands")), asc=False).alias("features"))
     )
@@ -78,6 +69,20 @@ def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> D
     )
 
 
+def _pyramid(labels: pa.RecordBatch, found: shapes.Shapes, family: str, zooms: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    found = rings.wind_for_storage(found) if family == POLYGON else found
+    found = replace(found, points=projections.to_unit_square(found.points) * EXTENT)
+    tile, last_zoom = np.zeros(labels.num_rows, complex), 0
+    for zoom in sorted(zooms):
+        scale = 2 ** (zoom - last_zoom)
+        found, parent, subtile = _descend(found, family, scale)
+        labels, tile, last_zoom = labels.take(parent), tile[parent] * scale + subtile, zoom
+        place = [np.full(len(tile), zoom, np.int32), tile.real.astype(np.int64), tile.imag.astype(np.int64)]
+        kind = np.full(len(tile), _GEOMETRY_TYPES[family], np.int32)
+        drawn = tiles.commands(tiles.on_whole_units(found, family), family)
+        yield pa.record_batch([*labels.columns, *place, kind, drawn], [*labels.schema.names, *TILE, "kind", "commands"])
+
+
 def _descend(found: shapes.Shapes, family: str, scale: int) -> tuple[shapes.Shapes, np.ndarray, np.ndarray]:
     """Divide each row's tile ``scale`` times per axis: a row per subtile met, its old row, and x + iy of it."""
     alive = np.flatnonzero(found.per_row(found.sizes))
@@ -117,12 +122,12 @@ def _number_field(number: int, value: Column) -> Column:
     return F.concat(F.lit(bytes([number << 3])), _varint(value))
 
 
-def _varint(value: Column) -> Column:
-    def byte(shift: Column) -> Column:
-        rest = F.call_function("shiftright", value, shift)
-        return F.when((rest > 0) | (shift == 0), F.lpad(F.hex(F.least(rest, rest % 128 + 128)), 2, "0"))
-
-    return F.unhex(F.array_join(F.transform(F.lit([0, 7, 14, 21, 28]), byte), ""))
+def _varint(value: Column, most_bytes: int = 5) -> Column:
+    """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
+    if most_bytes == 1:
+        return F.unhex(F.hex(value))
+    longer = F.concat(F.unhex(F.hex(value % 128 + 128)), _varint(F.shiftright(value, 7), most_bytes - 1))
+    return F.when(value < 128, _varint(value, 1)).otherwise(longer)
 
 
 def _joined(parts: Column) -> Column:

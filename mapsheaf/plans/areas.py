@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mapsheaf.functions import geometry, measures
 from mapsheaf.functions.names import conform
 from mapsheaf.model import GEOMETRY, POLYGON
+from mapsheaf.operators.adjacency import shared_borders
 from mapsheaf.operators.dissolve import dissolve
 from mapsheaf.operators.hierarchy import ancestry
 from mapsheaf.operators.overlay import common_areas
@@ -17,6 +18,15 @@ from mapsheaf.plans.side_files import parsed_addresses
 from mapsheaf.sources.layers import read_layer, write_layer
 from mapsheaf.sources.listing import Paths
 
+__all__ = [
+    "admin_area_summary",
+    "area_household_totals",
+    "area_dissolve",
+    "landuse_overlay",
+    "district_neighbours",
+    "district_ancestry",
+]
+
 COVERING_TIER = 3
 LEAST_OVERLAP_KM2 = 1e-5
 
@@ -90,20 +100,7 @@ def landuse_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of districts of one tier that have edges in common, with the length of their border."""
     districts = DISTRICTS.read_usable(spark, data_dir, "tier", GEOMETRY)
-    start, end = (F.struct(F.col(f"x{n}").alias("x"), F.col(f"y{n}").alias("y")) for n in (1, 2))
-    edge = ["tier", "low", "high"]
-    owned = (
-        districts.select("district_id", "tier", F.inline(geometry.edges(F.col(GEOMETRY), POLYGON)))
-        .where(start != end)
-        .select("district_id", "tier", F.least(start, end).alias("low"), F.greatest(start, end).alias("high"))
-        .distinct()
-    )
-    # The join yields one row per pair and common edge, which is no more than the result adds up.
-    shared = owned.join(owned.withColumnRenamed("district_id", "neighbour_id"), edge).where("district_id < neighbour_id")
-    length = F.hypot(F.col("high.x") - F.col("low.x"), F.col("high.y") - F.col("low.y"))
-    return shared.groupBy("district_id", "neighbour_id", "tier").agg(
-        F.count("*").alias("n_edges"), F.sum(length).alias("border_km")
-    )
+    return shared_borders(districts, "district_id", "tier").withColumnRenamed("length", "border_km")
 
 
 def district_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from mapsheaf.operators.conversion import convert_archive, layer_table
 from mapsheaf.plans import inputs
 from mapsheaf.plans.inputs import ORIGIN, ROADS, archive_folder, output_folder
 from mapsheaf.sources import catalog
-from mapsheaf.sources.block import GEOMETRY_COLUMNS
 from mapsheaf.sources.geojson import read_geojson, write_geojson
 from mapsheaf.sources.layers import read_layer, read_own_layers, write_layer
 from mapsheaf.sources.schema import LENGTH_KEY, attribute_names, make_room, stored_name
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = ["archive_to_tables", "feature_quarantine", "layer_compaction", "geojson_export"]
+
 _FAULT = "field_name string, reason string, found_value double"
 
 
@@ -91,14 +92,14 @@ def _feature_sizes(features: DataFrame, layer: str) -> DataFrame:
     def count(values: list[Column]) -> Column:
         return sum((F.coalesce(value.cast("int"), F.lit(0)) for value in values), F.lit(0))
 
-    shapes = [column for column in features.schema if column.name in GEOMETRY_COLUMNS]
+    shapes = model.geometry_columns(features.schema)
     return features.select(
         F.lit(layer).alias("own_layer"),
         "region",
         "file_path",
         F.lit(1).alias("n_features"),
-        count([F.isnotnull(column.name) for column in shapes]).alias("n_geometries"),
-        count([vertex_count(F.col(column.name), model.family_of_type(column.dataType)) for column in shapes]).alias("n_vertices"),
+        count([F.isnotnull(name) for name in shapes]).alias("n_geometries"),
+        count([vertex_count(F.col(name), family) for name, family in shapes.items()]).alias("n_vertices"),
         count([F.isnotnull(quoted(name)) for name in attribute_names(features.schema)]).alias("n_values"),
     )
 

@@ -15,6 +15,15 @@ from mapsheaf.operators.lines import generalized
 from mapsheaf.operators.validity import repaired, with_verdict
 from mapsheaf.plans.inputs import BUILDINGS, DISTRICTS, PLACES, STOP_GROUPS, STREETS, FeatureTable, table
 
+__all__ = [
+    "feature_envelopes",
+    "geometry_wkt",
+    "geometry_validity",
+    "polygon_measures",
+    "polygon_repair",
+    "line_generalize",
+]
+
 GENERALIZATION_KM = 0.02
 
 _ONE_OF_EACH_FAMILY = (PLACES, STOP_GROUPS, STREETS, DISTRICTS)

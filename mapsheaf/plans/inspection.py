@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from mapsheaf import model
 from mapsheaf.functions.names import quoted
@@ -13,7 +12,9 @@ from mapsheaf.model import CELLS, FAMILY_COLUMNS, FEATURE_ID, FILE, GEOMETRY, SH
 from mapsheaf.operators.reshape import properties
 from mapsheaf.plans import inputs
 from mapsheaf.sources.layers import read_layer
-from mapsheaf.sources.schema import attribute_names
+from mapsheaf.sources.schema import attribute_names, virtual_schema
+
+__all__ = ["road_feature_dump", "feature_properties_long", "first_feature_properties", "layer_preview"]
 
 PREVIEW_ROWS = 20
 
@@ -38,8 +39,7 @@ def feature_properties_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_feature_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """A specimen of each set: the properties of its first feature, under the set's own fields and family."""
-    columns = (*_ID_NAMES, CELLS, SHAPE_CODE, *FAMILY_COLUMNS.values())
-    schema = StructType([StructField(name, model.VIRTUAL_TYPES[name]) for name in columns])
+    schema = virtual_schema(*_ID_NAMES, CELLS, SHAPE_CODE, *FAMILY_COLUMNS.values())
     specimens = read_layer(spark, inputs.archive_folder(spark, data_dir), schema=schema, limitPerSet=1)
 
     def named(name: Column, *candidates: Column) -> Column:

@@ -13,6 +13,8 @@ from mapsheaf.sources.deliveries import SET_KEY, SOUND
 from mapsheaf.sources.packed import write_files
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = ["delivery_validation", "shx_index_rebuild", "header_box_audit"]
+
 
 def delivery_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The status of every delivered set.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mapsheaf.functions import names
 from mapsheaf.model import BOX, FILE, GEOMETRY, Z_CODES
+from mapsheaf.operators.joins import attach
 from mapsheaf.plans.inputs import archive_folder, archive_headers, table
 from mapsheaf.sources import catalog
 from mapsheaf.sources.dbf import REAL, TEXT, WHOLE
@@ -14,6 +15,16 @@ from mapsheaf.sources.layers import read_layer
 from mapsheaf.sources.listing import ENDINGS
 from mapsheaf.sources.packed import packed_catalog
 
+__all__ = [
+    "geometry_type_catalog",
+    "field_descriptors",
+    "layer_schema_inference",
+    "layer_listing",
+    "spec_conformance",
+    "sidecar_audit",
+    "sheet_coverage",
+]
+
 
 def geometry_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set with its layer, geometry family, record count and the extent that its header states."""
@@ -140,7 +151,7 @@ def sidecar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("has_shx"), "no_index")
         .otherwise("complete")
     )
-    return groups.join(originals, "identity", "left").select(
+    return attach(groups, originals, ["identity"], "left").select(
         *groups.drop("identity").columns, verdict.alias("verdict"), F.nullif("original", "base").alias("copy_of")
     )
 

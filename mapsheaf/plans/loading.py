@@ -17,6 +17,23 @@ from mapsheaf.sources.layers import read_layer
 from mapsheaf.sources.options import DECLARED_ENCODING
 from mapsheaf.sources.schema import attribute_names
 
+__all__ = [
+    "admin_area_load",
+    "road_layer_load",
+    "point_layer_load",
+    "multipoint_layer_load",
+    "attribute_table_read",
+    "drifted_layer_merge",
+    "all_layers_read",
+    "column_projection",
+    "user_schema_read",
+    "declared_encoding_read",
+    "logical_date_typing",
+    "zm_layer_vertices",
+    "simplified_polygons",
+    "simplified_lines",
+]
+
 
 def admin_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The administrative areas of all sheets with their true polygons, picked out of a pattern of files."""

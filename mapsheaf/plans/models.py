@@ -21,6 +21,8 @@ from mapsheaf.model import GEOMETRY, POLYGON, POLYLINE
 from mapsheaf.plans.inputs import BUILDINGS, STREETS, output_folder
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = ["building_usage_model", "street_speed_model"]
+
 HOLD_OUT_EVERY = 5
 # A sheet's own speed level counts fully only once it rests on many more streets than this.
 SHEET_PRIOR_STREETS = 10

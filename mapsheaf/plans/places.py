@@ -13,9 +13,18 @@ from mapsheaf.operators.containment import points_in_polygons
 from mapsheaf.operators.density import density_clusters
 from mapsheaf.operators.layout import with_balanced_blocks
 from mapsheaf.operators.nearest import nearest_lines
-from mapsheaf.plans.inputs import DISTRICTS, STREETS, output_folder, place_positions
+from mapsheaf.plans.inputs import DISTRICTS, STREETS, output_folder, place_positions, table
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = [
+    "place_density_pyramid",
+    "places_in_districts",
+    "nearest_street",
+    "place_clusters",
+    "place_service_centres",
+    "balanced_spatial_layout",
+]
+
 TOP_SQUARE_KM, FINEST_ZOOM = 32.0, 7
 STREET_REACH_KM, STREET_TIE_KM = 1.0, 1e-9
 NEIGHBOUR_KM, CORE_NEIGHBOURS = 0.1, 5
@@ -49,14 +58,13 @@ def place_density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district, at any tier, that each place is in or on; a place in none keeps one row of nulls."""
-    places = place_positions(spark, data_dir)
-    found = points_in_polygons(places, DISTRICTS.read_usable(spark, data_dir, "tier", GEOMETRY), ["district_id", "tier"])
-    return places.select("place_id").join(found.drop("x", "y"), "place_id", "left")
+    districts = DISTRICTS.read_usable(spark, data_dir, "tier", GEOMETRY)
+    return points_in_polygons(place_positions(spark, data_dir), districts, ["district_id", "tier"]).drop("x", "y")
 
 
 def nearest_street(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest street within a kilometre of each place; at a junction, the one with the smallest id."""
-    streets = STREETS.read_usable(spark, data_dir, GEOMETRY)
+    streets = table(spark, data_dir, STREETS.name).where(STREETS.is_usable())
     matched = nearest_lines(place_positions(spark, data_dir), streets, "street_id", STREET_REACH_KM, STREET_TIE_KM)
     return matched.select("place_id", "street_id", F.col("distance").alias("distance_km"))
 

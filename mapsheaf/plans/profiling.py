@@ -17,6 +17,9 @@ from mapsheaf.plans.inputs import archive_folder, archive_headers
 from mapsheaf.sources import catalog
 from mapsheaf.sources.dbf import REAL, WHOLE
 from mapsheaf.sources.layers import read_layer
+from mapsheaf.sources.schema import virtual_schema
+
+__all__ = ["integer_field_profile", "real_field_profile", "approx_field_distinct", "field_null_profile"]
 
 # 2^15 registers give a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -65,9 +68,8 @@ def field_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(spark: SparkSession, data_dir: str, members: list[str], *virtual_columns: str) -> DataFrame:
     """Every feature of the archive with its own layer and the named members of its cells."""
-    schema = StructType().add(CELLS, ArrayType(StructType([model.CELL[member] for member in ("name", *members)])))
-    for name in (FILE, *virtual_columns):
-        schema.add(name, model.VIRTUAL_TYPES[name])
+    cell = StructType([model.CELL[member] for member in ("name", *members)])
+    schema = virtual_schema(FILE, *virtual_columns).add(CELLS, ArrayType(cell))
     return read_layer(spark, archive_folder(spark, data_dir), schema=schema).withColumn("own_layer", own_layer(F.col(FILE)))
 
 

@@ -15,6 +15,15 @@ from mapsheaf.sources import shp
 from mapsheaf.sources.layers import read_layer, write_layer
 from mapsheaf.sources.schema import field_metadata
 
+__all__ = [
+    "dbf_table_write",
+    "line_layer_write",
+    "polygon_layer_write",
+    "point_z_layer_write",
+    "multipoint_layer_append",
+    "line_layer_retile",
+]
+
 STREET_NAME_BYTES = 80
 GRID_SIDE_KM = 5.0
 SLIVER_KM = 1e-6

@@ -12,6 +12,8 @@ from mapsheaf.plans.inputs import ORIGIN, ROAD_RULES, ROADS, archive_folder, fea
 from mapsheaf.sources.layers import create_view
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = ["sql_view_query", "border_link_dedup", "road_rules_join", "road_length_rollup"]
+
 _CLASS_SUMMARY = """
 SELECT CLASS,
        count(*) AS n_features,

@@ -12,6 +12,8 @@ from mapsheaf.model import FILE, GEOMETRY, POLYLINE
 from mapsheaf.plans.inputs import ORIGIN, ROADS, archive_folder, features, read_declared
 from mapsheaf.sources.layers import read_layer
 
+__all__ = ["layer_suffix_select", "path_list_read", "partition_folder_read", "attribute_filter", "bbox_filter"]
+
 LAYER_OPTIONS = ("ROAD_GENERAL1", "GENERAL1", "road_general1", "POI", "ADMINISTRATION", "ROAD", "LEGEND")
 ROAD_PATHS = ("region=1/*/*.dbf", "region=2/*/*", "region=3")
 WINDOW = (10.0, 20.0, 30.0, 40.0)

@@ -14,6 +14,8 @@ from mapsheaf.sources.layers import read_layer, write_layer
 from mapsheaf.sources.tables import StoredTable
 from mapsheaf.sources.text import infer_json_schema, read_csv_folder, read_json_lines
 
+__all__ = ["json_read_inferred", "json_read_declared", "csv_folder_read", "csv_to_point_layer"]
+
 # The agreed schema of the JSON lines; no list may hold a null.
 JSON_SCHEMA = (
     StructType()

@@ -28,6 +28,15 @@ from mapsheaf.sources.tables import StoredTable
 from mapsheaf.streaming.feeds import catch_up, catch_up_in_batches, table_stream, watch_layer
 from mapsheaf.streaming.pairing import ready_sets
 
+__all__ = [
+    "stream_archive_watch",
+    "stream_delivery_ingest",
+    "stream_road_upsert",
+    "stream_overdue_sets",
+    "stream_survey_counts",
+    "stream_layer_write",
+]
+
 BACKLOG_BATCHES = 3
 
 _SECOND = 1_000_000
@@ -153,7 +162,7 @@ def stream_survey_counts(spark: SparkSession, data_dir: str, output: str | None
         progress.append(batch.groupBy(*day).agg(*counts, *geometry.extent(F.col("x"), F.col("y"))), label)
 
     progress = StoredTable(spark, f"{folder}/days", fold=add_up)
-    catch_up_in_batches(places, f"{folder}/checkpoint", lambda batch, label: store(runtime.checkpoint(batch), label))
+    catch_up_in_batches(places, f"{folder}/checkpoint", store)
     return progress.read()
 
 
@@ -169,7 +178,7 @@ def stream_layer_write(spark: SparkSession, data_dir: str, output: str | None =
     )
     register(spark)
     layer = storage.normalize(f"{folder}/layer")
-    catch_up(points.writeStream.format(FORMAT_NAME).options(path=layer, shapeType="SURVEY"), f"{folder}/checkpoint")
+    catch_up(spark, points.writeStream.format(FORMAT_NAME).options(path=layer, shapeType="SURVEY"), f"{folder}/checkpoint")
     return read_layer(spark, layer, "SURVEY", schema=f"received_month string, {points.drop(SET_NAME).schema.toDDL()}")
 
 

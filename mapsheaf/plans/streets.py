@@ -11,6 +11,8 @@ from mapsheaf.model import GEOMETRY, POLYLINE
 from mapsheaf.operators.networks import connected_components, shortest_distances
 from mapsheaf.plans.inputs import STREETS
 
+__all__ = ["street_components", "street_reach", "approx_length_quantiles"]
+
 TYPICAL_STREET_KM = 0.5
 QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
 # Ranks are off by at most the number of streets divided by this.

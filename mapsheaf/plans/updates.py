@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.functions import names
 from mapsheaf.model import GEOMETRY
+from mapsheaf.operators.joins import attach
 from mapsheaf.operators.ranking import first_per_key, last_per_key, with_running_total_and_next
 from mapsheaf.plans import inputs
 from mapsheaf.plans.inputs import POINTS_OF_INTEREST, ROAD_CHANGES, ROADS, output_folder, table
@@ -19,6 +20,8 @@ from mapsheaf.plans.roads import freshest_first
 from mapsheaf.sources import catalog, deliveries
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = ["road_change_upsert", "road_version_history", "poi_set_replace", "poi_release_diff"]
+
 EDIT_ORDER = ["issued_at", "delivery_id", "file_name", "rec"]
 UPSERT, REMOVAL = "U", "D"
 
@@ -39,7 +42,7 @@ def road_change_upsert(spark: SparkSession, data_dir: str, output: str | None =
     links = inputs.features(spark, data_dir, ROADS).where("LINK_ID IS NOT NULL")
     archived = names.conform(first_per_key(links, ["LINK_ID"], freshest_first()), edits.schema)
 
-    roads = StoredTable(spark, f"{folder}/roads", fold=_last_edits)
+    roads = StoredTable(spark, f"{folder}/roads", fold=_with_edits_applied)
     runtime.run_concurrently(
         spark,
         [
@@ -123,15 +126,21 @@ def is_edit() -> Column:
     return F.col("LINK_ID").isNotNull() & F.col("EDIT").isNotNull() & F.col("EDIT").isin(UPSERT, REMOVAL)
 
 
-def _last_edits(rows: DataFrame) -> DataFrame:
-    """Rows from the archive have no issue time, so any edit beats them."""
-    return last_per_key(rows, ["LINK_ID"], F.struct(*EDIT_ORDER))
+def _last_edits(edits: DataFrame) -> DataFrame:
+    return last_per_key(edits, ["LINK_ID"], F.struct(*EDIT_ORDER))
+
+
+def _with_edits_applied(rows: DataFrame) -> DataFrame:
+    """Any edit beats the archive. While edited links are few, the archive's rows aren't even shuffled."""
+    edits, archived = rows.where("EDIT IS NOT NULL"), rows.where("EDIT IS NULL")
+    edited = runtime.lookup_table(edits.select("LINK_ID").distinct())
+    return archived if edited is None else archived.join(edited, "LINK_ID", "left_anti").unionByName(_last_edits(edits))
 
 
 def _newest_sets(rows: DataFrame) -> DataFrame:
     """Of each stem's rows, those of its newest release; stems without one keep the archive's."""
     newest = rows.where("rec IS NULL").groupBy("stem").agg(F.max_by("delivery_id", F.struct(*_RELEASE)).alias("newest"))
-    return rows.join(newest, "stem", "left").where("delivery_id <=> newest").drop("newest")
+    return attach(rows, newest, ["stem"], "left").where("delivery_id <=> newest").drop("newest")
 
 
 def _checked_sets(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:

@@ -7,17 +7,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapsheaf.functions.names import conform, quoted
-from mapsheaf.model import FILE, GEOMETRY, PROJECTION, SET_NAME
+from mapsheaf.functions.names import conform, own_layer, quoted
+from mapsheaf.model import FAMILY_COLUMNS, FILE, GEOMETRY, PROJECTION, SET_NAME
 from mapsheaf.operators.reprojection import WGS_84, to_longitude_latitude
 from mapsheaf.operators.tiling import TILE, assemble_tiles, tile_pieces
-from mapsheaf.plans import inputs
 from mapsheaf.plans.inputs import ADMIN_AREAS, archive_folder, output_folder
 from mapsheaf.sources.layers import read_layer, write_layer
 from mapsheaf.sources.packed import write_files
-from mapsheaf.sources.schema import attribute_names
+from mapsheaf.sources.schema import attribute_names, virtual_schema
 from mapsheaf.sources.tables import StoredTable
 
+__all__ = ["layer_reproject", "vector_tile_export"]
+
 # A local grid says nothing about where it lies. Unless the caller knows better, the archive's is
 # taken to be a transverse Mercator in kilometres with its origin at 10° east, 45° north.
 LOCAL_GRID = (
@@ -25,15 +26,6 @@ LOCAL_GRID = (
     'PARAMETER["Central_Meridian",10.0],PARAMETER["Latitude_Of_Origin",45.0],UNIT["Kilometer",1000.0]]'
 )
 ZOOMS = range(8, 13)
-TILED_LAYERS = (
-    ADMIN_AREAS,
-    inputs.LAND_USE,
-    inputs.ROADS,
-    inputs.RAILWAYS,
-    inputs.POINTS_OF_INTEREST,
-    inputs.SPOT_HEIGHTS,
-    inputs.ENTRANCES,
-)
 
 
 def layer_reproject(
@@ -57,18 +49,15 @@ def layer_reproject(
 def vector_tile_export(
     spark: SparkSession, data_dir: str, output: str | None = None, local_grid: str = LOCAL_GRID
 ) -> DataFrame:
-    """Publish the archive's map layers as ``tiles/<z>/<x>/<y>.mvt`` and as a ``table``; returns the tile index."""
-    archive, folder = archive_folder(spark, data_dir), output_folder(spark, output, "tiles")
-
-    def pieces(layer: inputs.Layer) -> DataFrame:
-        features = read_layer(spark, archive, layer.name, schema=f"NAME string, {PROJECTION} string, {layer.schema(GEOMETRY)}")
-        labelled = to_longitude_latitude(features, _system(local_grid)).select(
-            F.lit(layer.name).alias("layer"), F.nullif("NAME", F.lit("")).alias("name"), GEOMETRY
-        )
-        return tile_pieces(labelled, ZOOMS)
-
+    """Publish every layer that has geometry as ``tiles/<z>/<x>/<y>.mvt`` and as a ``table``; returns their index."""
+    folder = output_folder(spark, output, "tiles")
+    schema = virtual_schema(FILE, PROJECTION, *FAMILY_COLUMNS.values()).add("NAME", "string")
+    features = to_longitude_latitude(read_layer(spark, archive_folder(spark, data_dir), schema=schema), _system(local_grid))
+    labelled = features.select(
+        own_layer(F.col(FILE)).alias("layer"), F.nullif("NAME", F.lit("")).alias("name"), *FAMILY_COLUMNS.values()
+    )
     table = StoredTable(spark, f"{folder}/table")
-    table.replace(assemble_tiles(reduce(DataFrame.union, map(pieces, TILED_LAYERS))))
+    table.replace(assemble_tiles(tile_pieces(labelled, ZOOMS)))
     name = F.concat_ws(".", F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt"))
     write_files(table.read().select(name, "tile"), f"{folder}/tiles")
     return table.read().withColumn("n_bytes", F.length("tile")).drop("tile")

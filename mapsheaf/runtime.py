@@ -9,21 +9,33 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+MOST_BROADCAST_ROWS = 200_000
 
 _lock = threading.Lock()
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit batch runs of this library; any other session works too."""
+    return (
+        SparkSession.builder.appName("mapsheaf")
+        # Noting the Python call site of every column operation triples the time it takes to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -57,6 +69,35 @@ def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return checkpoint(observed), observation.get
 
 
+def lookup_table(frame: DataFrame) -> DataFrame | None:
+    """Checkpoint narrow rows for use in joins: broadcast if they prove to be few, None if there are none."""
+    stored, found = checkpoint_with(frame, n_rows=F.count("*"))
+    return broadcast_if_few(stored, found["n_rows"]) if found["n_rows"] else None
+
+
+def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a frame of counted, narrow rows for broadcast, unless it has too many."""
+    return F.broadcast(frame) if n_rows <= MOST_BROADCAST_ROWS else frame
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for a while, except those that the user has chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Without this, Spark's own file sources start one task for every file that they look up."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session's cluster."""
     context = spark.sparkContext

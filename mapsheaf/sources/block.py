@@ -25,8 +25,6 @@ from mapsheaf.sources.chunks import Chunk, naming
 from mapsheaf.sources.options import ReadOptions
 from mapsheaf.sources.schema import stored_name
 
-GEOMETRY_COLUMNS = (model.GEOMETRY, *model.FAMILY_COLUMNS.values())
-
 _CELL_MEMBERS = {dbf.WHOLE: "whole", dbf.REAL: "real", dbf.TEXT: "text"}
 
 
@@ -62,7 +60,7 @@ class Block:
     def column(self, column: StructField) -> pa.Array:
         """The values of one column of the read's schema."""
         name, target = stored_name(column), to_arrow_type(column.dataType)
-        if name in GEOMETRY_COLUMNS:
+        if name in model.GEOMETRY_COLUMNS:
             return self._geometry(model.family_of_type(column.dataType), name == model.GEOMETRY).cast(target)
         if name == model.RECORD:
             return pa.array(self._numbers[self._kept])

@@ -23,7 +23,7 @@ from mapsheaf.functions import names
 from mapsheaf.functions.geometry import family_of_code
 from mapsheaf.sources import dbf, shp, storage
 from mapsheaf.sources.chunks import naming
-from mapsheaf.sources.listing import Paths, Search, ShapeSet, Visit, folder_values
+from mapsheaf.sources.listing import Findings, Paths, Search, ShapeSet, Visit, folder_values
 from mapsheaf.sources.scan import Scan, read_headers
 from mapsheaf.sources.schema import INTEGER_FOLDER_VALUE
 
@@ -57,17 +57,17 @@ _HEADER = pa.schema(
 
 def find_sets(spark: SparkSession, paths: Paths, layer: str | None = None) -> DataFrame:
     """One row per set: where it is, the sizes of its files, its sidecars and its ``folders`` map."""
-    return run_search(spark, Search(paths, layer))
+    search = Search(paths, layer)
+    return complete_search(spark, search, search.first_steps())
 
 
-def run_search(spark: SparkSession, search: Search) -> DataFrame:
-    """Like ``find_sets``. A small archive is listed on the spot and any other by Spark jobs."""
+def complete_search(spark: SparkSession, search: Search, so_far: Findings) -> DataFrame:
+    """The sets of a search that has been begun on the spot; Spark jobs list whatever is left."""
     runtime.ship_package(spark)
-    few = search.sets_if_few()
-    if few is None:
-        return _walk_in_tasks(spark, search)
-    sets = spark.createDataFrame(pa.Table.from_pylist([_set_row(found) for found in sorted(few)], _SET))
-    return sets.coalesce(runtime.task_count(spark, len(few), *HEADERS_PER_TASK))
+    sets = spark.createDataFrame(pa.Table.from_pylist(list(map(_set_row, so_far.sets)), _SET))
+    if so_far.further:
+        return _walk_in_tasks(search, sets, so_far)
+    return sets.coalesce(runtime.task_count(spark, len(so_far.sets), *HEADERS_PER_TASK))
 
 
 def with_headers(sets: DataFrame, with_shapes: bool = True) -> DataFrame:
@@ -161,9 +161,9 @@ def write_index(sets: DataFrame, scan: Scan, group: Column) -> str:
     return folder
 
 
-def _walk_in_tasks(spark: SparkSession, search: Search) -> DataFrame:
+def _walk_in_tasks(search: Search, sets: DataFrame, so_far: Findings) -> DataFrame:
     """List one level of the folder tree per job, so that a crowded branch spreads over all tasks."""
-    finding = pa.unify_schemas([_SET, _VISIT])
+    spark, finding = sets.sparkSession, pa.unify_schemas([_SET, _VISIT])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visits = (Visit(**row) for batch in batches for row in batch.to_pylist())
@@ -175,8 +175,8 @@ def _walk_in_tasks(spark: SparkSession, search: Search) -> DataFrame:
         for some in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), finding)
 
-    visits = spark.createDataFrame(pa.Table.from_pylist([visit._asdict() for visit in search.starts], _VISIT))
-    levels, n_visits, n_sets = [], len(search.starts), 0
+    visits = spark.createDataFrame(pa.Table.from_pylist([visit._asdict() for visit in so_far.further], _VISIT))
+    levels, n_visits, n_sets = [sets], len(so_far.further), len(so_far.sets)
     while n_visits:
         spread = visits.repartition(runtime.task_count(spark, n_visits, *FOLDERS_PER_TASK))
         found, counts = runtime.checkpoint_with(

@@ -20,6 +20,8 @@ from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions, opt
 from mapsheaf.sources.scan import Scan
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, merge_schema
 
+# The most headers that are read while a query is planned, rather than by a Spark job.
+LOCAL_HEADER_LIMIT = 10_000
 # Sets of one name are filled by hash, so each aims at this share of the size limit.
 _VOLUME_FILL = 0.9
 
@@ -109,10 +111,12 @@ def _planned_options(
     given = _with_defaults(spark, options)
     parsed = ReadOptions.parse(given)
     search = parsed.search(paths)
-    few = search.sets_if_few() if partition_filter is None else None
-    if few is None:
-        return {**given, "index": _indexed(catalog.run_search(spark, search), parsed, schema, partition_filter)}
-    if not few and schema is None:
+    found = search.first_steps()
+    many_headers = schema is None and len(found.sets) > LOCAL_HEADER_LIMIT
+    if found.further or many_headers or partition_filter is not None:
+        sets = catalog.complete_search(spark, search, found)
+        return {**given, "index": _indexed(sets, parsed, schema, partition_filter)}
+    if not found.sets and schema is None:
         raise FileNotFoundError(NO_SETS_MESSAGE)
     listed = as_list(paths)
     return given | ({"path": listed[0]} if len(listed) == 1 else {"paths": option_text(listed)})
@@ -136,10 +140,14 @@ def _indexed(sets: DataFrame, options: ReadOptions, schema: StructType | None, c
 
 def _one_task_per_volume(frame: DataFrame, set_bytes: DataFrame, limit: int) -> DataFrame:
     volumes = F.ceil(F.col("n_bytes") / (limit * _VOLUME_FILL)).alias("__volumes__")
-    oversized = set_bytes.where(F.col("n_bytes") > limit).select(SET_NAME, volumes)
-    volume = F.pmod(F.xxhash64(*(quoted(name) for name in frame.columns)), F.col("__volumes__"))
-    spread = frame.join(oversized, SET_NAME, "left").repartition(F.col(SET_NAME), volume)
-    return spread.drop("__volumes__").sortWithinPartitions(SET_NAME)
+    oversized = runtime.lookup_table(set_bytes.where(F.col("n_bytes") > limit).select(SET_NAME, volumes))
+    if oversized is None:
+        return frame.repartition(SET_NAME).sortWithinPartitions(SET_NAME)
+    # Rows may be identical, so they are dealt out by a serial number, which a checkpoint keeps stable.
+    numbered = runtime.checkpoint(frame.withColumn("__serial__", F.monotonically_increasing_id()))
+    volume = F.pmod(F.xxhash64("__serial__"), F.col("__volumes__"))
+    spread = numbered.join(oversized, SET_NAME, "left").repartition(F.col(SET_NAME), volume)
+    return spread.drop("__volumes__", "__serial__").sortWithinPartitions(SET_NAME)
 
 
 def _load(spark: SparkSession, schema: StructType | None, options: dict[str, str]) -> DataFrame:

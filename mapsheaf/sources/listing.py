@@ -6,9 +6,11 @@ a time, so that one process can do it for a small archive and Spark tasks for a
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,9 +22,10 @@ Paths = str | os.PathLike | Sequence[str | os.PathLike]
 ENDINGS = (".dbf", ".shp", ".shx", ".prj", ".cpg")
 
 # The most that one process lists before the work goes to Spark tasks.
-LOCAL_ENTRY_LIMIT = 50_000
-LOCAL_FOLDER_LIMIT = 2_000
+LOCAL_ENTRY_LIMIT = 200_000
+LOCAL_FOLDER_LIMIT = 4_000
 
+_VISITS_AT_ONCE = 64
 _WILDCARD = re.compile(r"[*?\[]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -86,28 +89,22 @@ class Search:
 
     def sets(self) -> list[ShapeSet]:
         """Walk everything in this process; the sets come in order of their paths."""
-        found = (shape_set for findings in self._walk() for shape_set in findings.sets)
-        return sorted(found, key=lambda shape_set: shape_set.file_path)
-
-    def sets_if_few(self) -> list[ShapeSet] | None:
-        """All sets, or None as soon as the archive proves too large for one process."""
-        found, n_entries, n_folders = [], 0, 0
-        for findings in self._walk():
-            found += findings.sets
-            n_entries += findings.n_entries
-            n_folders += len(findings.further)
-            if n_entries > LOCAL_ENTRY_LIMIT or n_folders > LOCAL_FOLDER_LIMIT:
-                return None
-        return found
-
-    def _walk(self) -> Iterator[Findings]:
-        level = self.starts
-        while level:
-            further = []
-            for findings in storage.overlapped(self.look, level, self.base):
-                further += findings.further
-                yield findings
-            level = further
+        return self._walk(math.inf, math.inf).sets
+
+    def first_steps(self) -> Findings:
+        """Walk as far as suits one process. No ``further`` visits are left if that was everything."""
+        return self._walk(LOCAL_ENTRY_LIMIT, LOCAL_FOLDER_LIMIT)
+
+    def _walk(self, entry_limit: float, folder_limit: float) -> Findings:
+        sets, waiting, n_entries, n_visited = [], deque(self.starts), 0, 0
+        while waiting and n_entries <= entry_limit and n_visited + len(waiting) <= folder_limit:
+            visits = [waiting.popleft() for _ in range(min(len(waiting), _VISITS_AT_ONCE))]
+            for findings in storage.overlapped(self.look, visits, self.base):
+                sets += findings.sets
+                waiting += findings.further
+                n_entries += findings.n_entries
+            n_visited += len(visits)
+        return Findings(sorted(sets, key=lambda shape_set: shape_set.file_path), list(waiting), n_entries)
 
     def _named_set(self, path: str) -> list[ShapeSet]:
         folder, _, name = path.rpartition("/")

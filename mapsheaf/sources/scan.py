@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from mapsheaf import model
 from mapsheaf.sources import dbf, shp, storage
-from mapsheaf.sources.block import GEOMETRY_COLUMNS, Block
+from mapsheaf.sources.block import Block
 from mapsheaf.sources.chunks import OpenSet, bundled, naming
 from mapsheaf.sources.listing import ShapeSet, folder_values
 from mapsheaf.sources.options import DECLARED_ENCODING, ReadOptions
@@ -55,7 +55,7 @@ class Scan:
 
     def __init__(self, schema: StructType, options: ReadOptions):
         self.schema, self.options = schema, options
-        shape_columns = {*GEOMETRY_COLUMNS, model.SHAPE_CODE}
+        shape_columns = {*model.GEOMETRY_COLUMNS, model.SHAPE_CODE}
         self.needs_shapes = options.window is not None or not shape_columns.isdisjoint(schema.names)
 
     def task_bytes(self, n_sets: int, dbf_bytes: int, shp_bytes: int) -> float:

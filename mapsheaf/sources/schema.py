@@ -74,6 +74,11 @@ def merge_schema(
     return StructType(columns)
 
 
+def virtual_schema(*names: str) -> StructType:
+    """A schema of virtual columns, to declare for a read."""
+    return StructType([StructField(name, VIRTUAL_TYPES[name]) for name in names])
+
+
 def folder_columns(folders: Iterable[Mapping[str, str | None]]) -> dict[str, DataType]:
     """The type of each folder key: int if all its values are, else string."""
     numeric: dict[str, bool] = {}

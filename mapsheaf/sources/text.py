@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
+from mapsheaf import runtime
+
 _CORRUPT = "__corrupt__"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def read_csv_folder(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
     """``file_name`` and one string column per header name. Short lines get nulls; long ones are cut."""
-    return spark.read.options(header=True, **options).csv(folder).select(_file_name(), "*")
+    with runtime.defaults(spark, runtime.listing_settings(spark)):
+        return spark.read.options(header=True, **options).csv(folder).select(_file_name(), "*")
 
 
 def infer_json_schema(spark: SparkSession, folder: str, hints: str | None = None) -> StructType:
     """The schema of all lines in a folder. Keys in ``hints`` are always there, with the type given."""
-    inferred = spark.read.options(**_STRICT_JSON).json(folder).schema
+    with runtime.defaults(spark, runtime.listing_settings(spark)):
+        inferred = spark.read.options(**_STRICT_JSON).json(folder).schema
     hinted = DataType.fromDDL(hints).fields if hints else []
     taken = {_CORRUPT, *(field.name.lower() for field in hinted)}
     return StructType(hinted + [field for field in inferred if field.name.lower() not in taken])

@@ -22,6 +22,11 @@ from mapsheaf.sources.tables import StoredTable
 
 # By default Spark's file source ignores a new file that is a week older than the newest one.
 _ANY_AGE = {"maxFileAge": "1000000d"}
+# State that no watermark ever clears has to live on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -61,15 +66,24 @@ def table_stream(spark: SparkSession, path: str, batches: int, staging: str) ->
     return spark.readStream.options(maxFilesPerTrigger=math.ceil(n_files / batches), **_ANY_AGE).schema(rows.schema).parquet(path)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what is available and stop. Called again with the same ``checkpoint``, it goes on from there."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with runtime.defaults(spark, {**_STATE_ON_DISK, **runtime.listing_settings(spark)}):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def catch_up_in_batches(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None]) -> None:
     """Call ``store(batch, label)`` for each batch; a batch that is run again has the same label."""
-    catch_up(stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch-{number}")), checkpoint)
+    may_repeat = storage.exists(storage.normalize(checkpoint))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # ``store`` may skip a batch that it has seen, but the stream's state only advances if it is computed.
+        nonlocal may_repeat
+        store(runtime.checkpoint(batch) if may_repeat else batch, f"batch-{number}")
+        may_repeat = False
+
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint)
