@@ -20,7 +20,9 @@ from mapsheaf.sources.layers import read_layer
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs of ``mapsheaf.plans`` by name: what its modules list in ``__all__``."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    ]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
@@ -44,7 +46,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _layers(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     layers = catalog.with_headers(catalog.find_sets(spark, given.path)).groupBy("own_layer", "family")
-    return layers.agg(F.count("*").alias("n_sets"), F.sum("n_records").alias("n_records")).orderBy("own_layer", "family")
+    return layers.agg(
+        F.count("*").alias("n_sets"), F.sum("n_records").alias("n_records")
+    ).orderBy("own_layer", "family")
 
 
 def _show(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -82,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     command("layers", _layers, "list the layers under a folder or pattern", "path")
     command("show", _show, "print the schema and first features of a layer", "path", "layer")
     command("summary", _summary, "summarize a layer of administrative areas", "path", "layer")
-    convert = command("convert", _convert, "convert an archive into one table per layer, or go on doing so", "path", "target")
+    convert = command(
+        "convert", _convert, "convert an archive into one table per layer, or go on doing so", "path", "target"
+    )
     convert.add_argument("--folder-key", default="region", help="the key=<integer> folder to partition by")
     run = command("run", _run, "run a job on a folder of Parquet tables", "job", "data_dir")
     run.add_argument("--output", help="where the job keeps what it stores")

@@ -131,7 +131,9 @@ def extent(x: Column, y: Column) -> list[Column]:
     return [F.min(x).alias("x_min"), F.min(y).alias("y_min"), F.max(x).alias("x_max"), F.max(y).alias("y_max")]
 
 
-def boxes_overlap(box: Column, x_min: Column | float, y_min: Column | float, x_max: Column | float, y_max: Column | float) -> Column:
+def boxes_overlap(
+    box: Column, x_min: Column | float, y_min: Column | float, x_max: Column | float, y_max: Column | float
+) -> Column:
     """Whether an envelope meets a rectangle, edges and corners included."""
     return (box["x_min"] <= x_max) & (box["x_max"] >= x_min) & (box["y_min"] <= y_max) & (box["y_max"] >= y_min)
 

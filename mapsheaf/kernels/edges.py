@@ -6,6 +6,7 @@ features is handled by a few array operations.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -13,10 +14,11 @@ from typing import NamedTuple
 import numpy as np
 
 from mapsheaf.kernels import ragged
-from mapsheaf.kernels.rings import nest_rings, next_vertices, side, signed_areas
+from mapsheaf.kernels.rings import exact, nest_rings, next_vertices, side, signed_areas
 from mapsheaf.kernels.shapes import Shapes
 
-_MOST_CUTTING_PASSES = 32
+_PASSES_BEFORE_SNAPPING = 3
+_MOST_CUTTING_PASSES = 40
 
 
 class Edges(NamedTuple):
@@ -64,7 +66,8 @@ def node(edges: Edges, walls: np.ndarray | None = None) -> Edges:
 
     ``walls`` gives each group a least and a greatest x; only what lies from the first up to the
     second is kept. New vertices are correctly rounded, so equal points come out equal wherever they
-    are computed. Rounding can cause further crossings, which later passes cut.
+    are computed. Rounding can cause further crossings, which later passes cut; vertices that keep
+    doing so are moved, by a few units in the last place, until they merge.
     """
     edges = _merged(edges)
     settled = []
@@ -75,7 +78,11 @@ def node(edges: Edges, walls: np.ndarray | None = None) -> Edges:
         index, points = map(np.concatenate, zip(*cuts))
         changed = np.unique(edges.group[index])
         if len(index):
-            edges = _merged(_cut(edges, index, points))
+            involved = np.concatenate((points, edges.start[index], edges.end[index]))
+            edges = _cut(edges, index, points)
+            if attempt >= _PASSES_BEFORE_SNAPPING:
+                edges = _snapped(edges, involved, attempt, walls)
+            edges = _merged(edges)
         if walls is not None:
             left, right = walls[edges.group].T
             edges = edges.take((edges.start.real >= left) & (edges.start.real < right))
@@ -196,22 +203,37 @@ def _wall_crossings(edges: Edges, wall: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _meeting_point(*corners: complex) -> complex:
     """Where the line through the first two points meets that through the other two, worked out exactly."""
-    (x1, y1), (x2, y2), (x3, y3), (x4, y4) = ((Fraction(point.real), Fraction(point.imag)) for point in corners)
+    (x1, y1), (x2, y2), (x3, y3), (x4, y4) = map(exact, corners)
     share = ((x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)) / ((x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3))
     return complex(x1 + share * (x2 - x1), y1 + share * (y2 - y1))
 
 
 def _cut(edges: Edges, index: np.ndarray, points: np.ndarray) -> Edges:
     everything = np.arange(len(edges.group))
-    along = ((points - edges.start[index]) * np.conj(edges.end[index] - edges.start[index])).real
     owner = np.concatenate((everything, index, everything))
     stops = np.concatenate((edges.start, points, edges.end))
-    order = np.lexsort((np.concatenate((everything - np.inf, along, everything + np.inf)), owner))
+    # Rounding keeps order, so along an edge x never falls and y only moves one way.
+    climb = np.sign(edges.end.imag - edges.start.imag)[owner]
+    order = np.lexsort((stops.imag * climb, stops.real, owner))
     owner, stops = owner[order], stops[order]
     pieces = np.flatnonzero(owner[:-1] == owner[1:])
     return Edges(edges.group[owner[pieces]], stops[pieces], stops[pieces + 1], edges.weight[owner[pieces]])
 
 
+def _snapped(edges: Edges, vertices: np.ndarray, bits: int, walls: np.ndarray | None) -> Edges:
+    """Clear the last ``bits`` of some vertices, without moving any onto, off or over a wall."""
+
+    def snap(points: np.ndarray) -> np.ndarray:
+        step = np.spacing(np.maximum(np.abs(points), np.abs(vertices).mean() * 2.0**-20)) * 2**bits
+        moved, chosen = np.rint(points / step) * step, np.isin(points, vertices)
+        if walls is not None:
+            left, right = walls[edges.group].T
+            chosen &= (left < points.real - step) & (points.real + step < right)
+        return np.where(chosen, moved, points)
+
+    return edges._replace(start=snap(edges.start), end=snap(edges.end))
+
+
 def _merged(edges: Edges) -> Edges:
     edges = edges.rightward()
     edges = edges.take(np.lexsort((edges.end, edges.start, edges.group)))
@@ -234,13 +256,19 @@ def _successors(border: Edges) -> tuple[list[int], list[int]]:
     degrees = np.diff(firsts, append=len(leaving))
     for first, degree in zip(firsts[degrees > 1], degrees[degrees > 1]):
         ways_in, ways_out = arriving[first : first + degree], leaving[first : first + degree]
-        bearings = np.angle(border.end[ways_out] - border.start[ways_out])
-        order = np.argsort(bearings)
-        looking_back = np.angle(border.start[ways_in] - border.end[ways_in])
-        following[ways_in] = ways_out[order][np.searchsorted(bearings[order], looking_back) % degree]
+        ahead = sorted((_bearing(border.start[way], border.end[way]), way) for way in ways_out)
+        for way in ways_in:
+            following[way] = ahead[bisect(ahead, (_bearing(border.end[way], border.start[way]),)) % degree][1]
     return following.tolist(), vertex.tolist()
 
 
+def _bearing(origin: complex, target: complex) -> Fraction:
+    """An exact number that grows as the direction turns counter-clockwise from east."""
+    dx, dy = (to - start for start, to in zip(exact(origin), exact(target)))
+    eastward = dx / (abs(dx) + abs(dy))
+    return 1 - eastward if dy >= 0 else 3 + eastward
+
+
 def _simple_cycles(following: list[int], vertex: list[int]) -> Iterator[list[int]]:
     """Follow the edges, splitting off a ring whenever the walk is back at one of its vertices."""
     walked = [False] * len(following)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 
@@ -18,11 +19,22 @@ def cross(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def side(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """1 where a point is left of its line, -1 where it is right, 0 where doubles can't tell."""
+    """1 where a point is left of its line, -1 where it is right and 0 where it is on it.
+
+    The answer is exact: the rare cases that doubles can't decide are worked out in fractions.
+    """
     along, towards = end - start, point - start
     left, right = along.real * towards.imag, along.imag * towards.real
-    turn = left - right
-    return np.sign(turn) * (np.abs(turn) > _ROUNDING * np.abs(left + right))
+    sides = np.sign(left - right)
+    for doubt in np.flatnonzero((np.abs(left - right) < _ROUNDING * np.abs(left + right)) & (point != end)):
+        (x1, y1), (x2, y2), (x, y) = map(exact, (start[doubt], end[doubt], point[doubt]))
+        turn = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        sides[doubt] = (turn > 0) - (turn < 0)
+    return sides
+
+
+def exact(point: complex) -> tuple[Fraction, Fraction]:
+    return Fraction(point.real), Fraction(point.imag)
 
 
 def next_vertices(shapes: Shapes) -> np.ndarray:

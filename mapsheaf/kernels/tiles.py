@@ -75,4 +75,6 @@ def commands(shapes: Shapes, family: str) -> pa.BinaryArray:
     used = (groups > 0) | (np.arange(5) == 0)
     data = (groups & 0x7F | (groups > 0x7F) << 7)[used].astype(np.uint8)
     byte_bounds = ragged.offsets(used.sum(axis=1))[ragged.offsets(shapes.per_row(lengths))].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(shapes.present), [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(shapes.present), [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)]
+    )

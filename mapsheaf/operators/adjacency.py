@@ -37,7 +37,9 @@ def shared_borders(polygons: DataFrame, id_column: str, within: str) -> DataFram
     if counts["crowded"]:
         crowded = runtime.broadcast_if_few(shared.where(is_crowded), counts["crowded"])
         members = runtime.checkpoint(owned.join(crowded, edge, "left_semi").distinct())
-        pairs = pairs.unionByName(members.join(members.withColumnRenamed(id_column, "neighbour_id"), edge).where(is_pair))
+        pairs = pairs.unionByName(
+            members.join(members.withColumnRenamed(id_column, "neighbour_id"), edge).where(is_pair)
+        )
     return pairs.groupBy(id_column, "neighbour_id", within).agg(
         F.count("*").alias("n_edges"), F.sum(F.hypot(x2 - x1, y2 - y1)).alias("length")
     )

@@ -50,7 +50,9 @@ def _refined(positions: DataFrame, centres: list[Centre], k: int, tolerance: flo
             )
             .collect()
         )
-        gain = sum(group.weight * abs(complex(group.x, group.y) - complex(*centres[group.number])) ** 2 for group in groups)
+        gain = sum(
+            group.weight * abs(complex(group.x, group.y) - complex(*centres[group.number])) ** 2 for group in groups
+        )
         means = [(group.x, group.y) for group in sorted(groups)]
         if len(groups) == k and (gain <= tolerance * sum(group.cost for group in groups) or means == centres):
             return centres

@@ -33,7 +33,9 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequ
     boxed = polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(shape, POLYGON).alias("box"))
     sized, found = runtime.checkpoint_with(boxed.withColumn("side", side), sides=F.collect_set("side"))
 
-    probes = points.select(x, y).distinct().withColumn("side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
+    probes = (
+        points.select(x, y).distinct().withColumn("side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
+    )
     pairs = grid.with_cell(probes, F.col("side")).join(_tiles(sized, polygon_ids), ["cell_x", "cell_y", "side"])
     crossings = F.aggregate("edges", F.col("beyond"), lambda count, edge: count + _crossings(edge, x, y))
     # As a generator, the count both filters and gives on_border, yet is computed once.
@@ -68,7 +70,9 @@ def _tiles(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:
         .groupBy(*ids, "cell_y", "side", "box")
         .agg(F.collect_list(upward).alias("band"))
         .withColumn("cell_x", F.explode(grid.cells_between(F.array_min("band.x_min"), F.array_max("band.x_max"), side)))
-        .withColumns({"left": F.col("cell_x") * side, "right": (F.col("cell_x") + 1.0) * side, "bottom": F.col("cell_y") * side})
+        .withColumns(
+            {"left": F.col("cell_x") * side, "right": (F.col("cell_x") + 1.0) * side, "bottom": F.col("cell_y") * side}
+        )
     )
     near = F.filter("band", lambda edge: (edge["x_min"] <= right) & (edge["x_max"] >= left))
     beyond = F.filter("band", lambda edge: (edge["y1"] <= bottom) & (edge["y2"] > bottom) & (edge["x_min"] > right))

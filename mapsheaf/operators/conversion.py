@@ -40,7 +40,10 @@ def convert_archive(spark: SparkSession, archive: Paths, target: str, folder_key
         records = read_own_layers(headers, pending, provenance=True, includeDeleted=True, mixedGeometry=True)
         runtime.run_concurrently(
             spark,
-            (partial(_store, records[layer], count, tables[layer], folder_key, run) for layer, count in record_counts.items()),
+            (
+                partial(_store, records[layer], count, tables[layer], folder_key, run)
+                for layer, count in record_counts.items()
+            ),
         )
     return tables
 

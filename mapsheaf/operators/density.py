@@ -78,7 +78,9 @@ def density_clusters(
         .join(roots, _CLIQUE, "left")
         .withColumns({root: F.coalesce(root, own) for root, own in zip(_ROOT, _CLIQUE)})
     )
-    named = attach(cliques.drop("cluster_id"), cliques.groupBy(*_ROOT).agg(F.min("cluster_id").alias("cluster_id")), _ROOT)
+    named = attach(
+        cliques.drop("cluster_id"), cliques.groupBy(*_ROOT).agg(F.min("cluster_id").alias("cluster_id")), _ROOT
+    )
     memberships = cores.select("least_id", *_CLIQUE).union(contacts.select("outsider", *_CLIQUE).dropna())
     clustered = memberships.join(named, _CLIQUE).groupBy("least_id").agg(F.min("cluster_id").alias("cluster_id"))
     verdicts = counted.join(clustered, "least_id", "left").select(*_POSITION, "n_neighbours", "is_core", "cluster_id")

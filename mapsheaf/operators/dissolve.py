@@ -59,7 +59,9 @@ def _in_strips(loose: DataFrame, key: str, edges_per_strip: int) -> DataFrame:
     if walls_of_key is None:
         return loose.withColumns({"strip": F.lit(0), "left": F.lit(-math.inf), "right": F.lit(math.inf)})
     walls = F.coalesce("walls", F.array())
-    strips = F.arrays_zip(F.array_prepend(walls, -math.inf).alias("left"), F.array_append(walls, math.inf).alias("right"))
+    strips = F.arrays_zip(
+        F.array_prepend(walls, -math.inf).alias("left"), F.array_append(walls, math.inf).alias("right")
+    )
     reached = F.filter(strips, lambda strip: (strip["left"] <= F.col("x2")) & (strip["right"] >= F.col("x1")))
     placed = loose.join(walls_of_key, key, "left").select(*loose.columns, F.inline(reached))
     return placed.withColumn("strip", F.hash("left"))

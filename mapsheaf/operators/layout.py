@@ -25,4 +25,6 @@ def with_balanced_blocks(points: DataFrame, per_axis: int) -> DataFrame:
     strips = points.withColumn("strip", cuts_below("x", F.lit(x_cuts).cast("array<double>")))
     y_cuts = dict(strips.groupBy("strip").agg(F.percentile_approx("y", shares, QUANTILE_ACCURACY)).collect())
     table = F.lit([y_cuts.get(strip, []) for strip in range(per_axis)]).cast("array<array<double>>")
-    return strips.withColumn("block_no", F.col("strip") * per_axis + cuts_below("y", F.get(table, "strip"))).drop("strip")
+    return strips.withColumn(
+        "block_no", F.col("strip") * per_axis + cuts_below("y", F.get(table, "strip"))
+    ).drop("strip")

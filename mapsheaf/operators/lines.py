@@ -57,10 +57,14 @@ def _cut(lines: DataFrame, ids: Sequence[str], side: float) -> DataFrame:
         .withColumn("start", F.get(stops, "step"))
         .where(start[0] < end[0])
     )
-    square = [grid.cell((start[axis] + end[axis]) / 2, side).alias(name) for axis, name in ((1, "grid_x"), (2, "grid_y"))]
+    square = [
+        grid.cell((start[axis] + end[axis]) / 2, side).alias(name) for axis, name in ((1, "grid_x"), (2, "grid_y"))
+    ]
     stretch = F.struct("position", "step", F.slice(start, 2, 2).alias("start"), F.slice(end, 2, 2).alias("end"))
     gathered = stretches.groupBy(*ids, *square).agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
-    return gathered.select(*ids, "grid_x", "grid_y", F.struct(_joined(F.col("stretches")).alias("lines")).alias(GEOMETRY))
+    return gathered.select(
+        *ids, "grid_x", "grid_y", F.struct(_joined(F.col("stretches")).alias("lines")).alias(GEOMETRY)
+    )
 
 
 def _grid_crossings(start: Column, end: Column, side: float, stop: Callable[[Column, Column], Column]) -> Column:
@@ -80,7 +84,9 @@ def _joined(stretches: Column) -> Column:
     def between(breaks: Column) -> Column:
         def line(stop: Column, number: Column) -> Column:
             first = F.get(breaks, number)
-            return F.concat(F.array(F.get(stretches, first)["start"]), F.slice(stretches, first + 1, stop - first)["end"])
+            return F.concat(
+                F.array(F.get(stretches, first)["start"]), F.slice(stretches, first + 1, stop - first)["end"]
+            )
 
         return F.transform(F.slice(breaks, 2, count), line)
 

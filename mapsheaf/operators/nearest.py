@@ -84,8 +84,12 @@ def _divide_crowded_cells(
         crowded = runtime.broadcast_if_few(crowded, counts["all"])
         ordinary.append([rows.join(crowded, _CELL, "left_anti") for rows in (positions, candidates)])
         if counts["lopsided"]:
-            lopsided.append([rows.join(crowded.where(is_lopsided), _CELL, "left_semi") for rows in (positions, candidates)])
-        positions, candidates = (rows.join(crowded.where(~is_lopsided), _CELL, "left_semi") for rows in (positions, candidates))
+            lopsided.append(
+                [rows.join(crowded.where(is_lopsided), _CELL, "left_semi") for rows in (positions, candidates)]
+            )
+        positions, candidates = (
+            rows.join(crowded.where(~is_lopsided), _CELL, "left_semi") for rows in (positions, candidates)
+        )
         if counts["lopsided"] == counts["all"]:
             break
         side /= _DIVISIONS
@@ -98,7 +102,9 @@ def _divide_crowded_cells(
         return runtime.lookup_table(rows) or rows.limit(0)
 
     kinds = (ordinary, lambda rows: rows), (lopsided, as_lookup)
-    return [(*(reduce(DataFrame.unionByName, side) for side in zip(*parts)), prepare) for parts, prepare in kinds if parts]
+    return [
+        (*(reduce(DataFrame.unionByName, side) for side in zip(*parts)), prepare) for parts, prepare in kinds if parts
+    ]
 
 
 def _possible_winners(candidates: DataFrame, positions: DataFrame, tie: float) -> DataFrame:
@@ -132,7 +138,9 @@ def _is_within(reach: Column) -> Column:
     """Whether a position is within reach of a segment; the segment's box rules out most at little cost."""
     near = F.lit(True)
     for axis in "xy":
-        near &= F.col(axis).between(F.least(f"{axis}1", f"{axis}2") - 1.001 * reach, F.greatest(f"{axis}1", f"{axis}2") + 1.001 * reach)
+        near &= F.col(axis).between(
+            F.least(f"{axis}1", f"{axis}2") - 1.001 * reach, F.greatest(f"{axis}1", f"{axis}2") + 1.001 * reach
+        )
     return near & (_distance_from(F.col("x"), F.col("y")) <= reach)
 
 

@@ -72,7 +72,11 @@ def _trapezoids(polygons: DataFrame) -> tuple[DataFrame, Sequence[float]]:
     runtime.ship_package(polygons.sparkSession)
     schema = ", ".join([polygons.select(*ids).schema.toDDL(), *(f"{name} double" for name in _MEASURES)])
     pieces = polygons.mapInArrow(divide, schema).withColumns(
-        {"y_min": F.least(*_CORNERS), "y_max": F.greatest(*_CORNERS), "own_side": grid.side_near(F.col("whole_extent") / 2)}
+        {
+            "y_min": F.least(*_CORNERS),
+            "y_max": F.greatest(*_CORNERS),
+            "own_side": grid.side_near(F.col("whole_extent") / 2),
+        }
     )
     stored, found = runtime.checkpoint_with(pieces.drop("whole_extent"), sides=F.collect_set("own_side"))
     return stored, list(found["sides"])

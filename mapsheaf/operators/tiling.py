@@ -38,7 +38,9 @@ def tile_pieces(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for column, family in families.items():
-                yield from _pyramid(batch.select(["layer", "name"]), shapes.from_arrow(batch[column], family), family, zooms)
+                yield from _pyramid(
+                    batch.select(["layer", "name"]), shapes.from_arrow(batch[column], family), family, zooms
+                )
 
     runtime.ship_package(features.sparkSession)
     return features.select("layer", "name", *families).mapInArrow(cut, _PIECE).where(F.length("commands") > 0)
@@ -61,7 +63,9 @@ def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> D
         .groupBy(*TILE, "part", "layer")
         .agg(F.sort_array(F.collect_list(F.struct("name", "kind", "commands")), asc=False).alias("features"))
     )
-    encoded = layers.select(*TILE, "part", "layer", F.size("features").alias("n"), _layer(F.col("layer"), F.col("features")).alias("bytes"))
+    encoded = layers.select(
+        *TILE, "part", "layer", F.size("features").alias("n"), _layer(F.col("layer"), F.col("features")).alias("bytes")
+    )
     return encoded.groupBy(*TILE, "part").agg(
         F.sort_array(F.collect_list("layer")).alias("layers"),
         F.sum("n").alias("n_features"),
@@ -69,7 +73,9 @@ def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> D
     )
 
 
-def _pyramid(labels: pa.RecordBatch, found: shapes.Shapes, family: str, zooms: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _pyramid(
+    labels: pa.RecordBatch, found: shapes.Shapes, family: str, zooms: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
     found = rings.wind_for_storage(found) if family == POLYGON else found
     found = replace(found, points=projections.to_unit_square(found.points) * EXTENT)
     tile, last_zoom = np.zeros(labels.num_rows, complex), 0

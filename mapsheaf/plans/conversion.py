@@ -53,7 +53,10 @@ def feature_quarantine(spark: SparkSession, data_dir: str, output: str | None =
         return quarantined.select(*ORIGIN, F.lit(layer).alias("own_layer"), F.inline("faults"))
 
     layers = read_own_layers(headers, provenance=True, mixedGeometry=True)
-    jobs = (partial(check, layer, features, layer_table(spark, folder, layer, "outcome")) for layer, features in layers.items())
+    jobs = (
+        partial(check, layer, features, layer_table(spark, folder, layer, "outcome"))
+        for layer, features in layers.items()
+    )
     faults = reduce(DataFrame.union, runtime.run_concurrently(spark, jobs))
     return faults.select(*ORIGIN, "field_name", "own_layer", "reason", "found_value")
 
@@ -75,7 +78,9 @@ def layer_compaction(spark: SparkSession, data_dir: str, output: str | None = No
 
     compacted = read_layer(spark, folder, ROADS.name)
     name_width = compacted.schema["NAME"].metadata[LENGTH_KEY] if "NAME" in compacted.columns else None
-    return conform(compacted.withColumn("name_width", F.lit(name_width)), f"region int, {ROADS.schema()}, name_width int")
+    return conform(
+        compacted.withColumn("name_width", F.lit(name_width)), f"region int, {ROADS.schema()}, name_width int"
+    )
 
 
 def geojson_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -122,11 +127,15 @@ def _with_faults(features: DataFrame, specs: list[Row], headers: DataFrame) -> D
             .when(number < F.lit(spec.min_value), "too_low")
             .when(number > F.lit(spec.max_value), "too_high")
         )
-        faults.append(F.when(reason.isNotNull(), F.struct(F.lit(spec.field_name), reason, number).cast(f"struct<{_FAULT}>")))
+        faults.append(
+            F.when(reason.isNotNull(), F.struct(F.lit(spec.field_name), reason, number).cast(f"struct<{_FAULT}>"))
+        )
     if needs_own_types:
         numeric = F.filter("fields", lambda field: field["letter"].isin("N", "F"))["name"]
         features = features.join(headers.select("file_path", numeric.alias("__numeric__")), "file_path")
-    return features.withColumn("faults", F.array_compact(F.array(*faults).cast(f"array<struct<{_FAULT}>>"))).drop("__numeric__")
+    return features.withColumn(
+        "faults", F.array_compact(F.array(*faults).cast(f"array<struct<{_FAULT}>>"))
+    ).drop("__numeric__")
 
 
 def _region_set(path: Column) -> Column:

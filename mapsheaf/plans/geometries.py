@@ -38,7 +38,9 @@ def feature_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     boxes = _stacked(spark, data_dir, _ONE_OF_EACH_FAMILY, columns)
     on_sheet = geometry.boxes_overlap(F.col("box"), *map(F.col, BOX))
-    return boxes.join(table(spark, data_dir, "map_sheets"), "sheet_id", "left").select(*_FEATURE, "box.*", on_sheet.alias("on_sheet"))
+    return boxes.join(table(spark, data_dir, "map_sheets"), "sheet_id", "left").select(
+        *_FEATURE, "box.*", on_sheet.alias("on_sheet")
+    )
 
 
 def geometry_wkt(spark: SparkSession, data_dir: str) -> DataFrame:

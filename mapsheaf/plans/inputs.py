@@ -75,7 +75,9 @@ class FeatureTable(NamedTuple):
     def is_usable(self) -> Column:
         return is_usable(F.col(GEOMETRY), self.family)
 
-    def read(self, spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None
+    ) -> DataFrame:
         """The id and ``columns`` of each feature once. They are computed before copies are shuffled out."""
         rows = table(spark, data_dir, self.name)
         rows = (rows if where is None else rows.where(where)).select(self.id_column, *columns)

@@ -32,7 +32,9 @@ def feature_properties_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property of every point of interest as a name and a text value, geometry included."""
     folder = inputs.archive_folder(spark, data_dir)
     layer = read_layer(spark, folder, inputs.POINTS_OF_INTEREST.name, provenance=True, featureId=True)
-    shape = GEOMETRY if GEOMETRY in layer.columns else F.lit(None).cast(model.GEOMETRY_TYPES[model.POINT]).alias(GEOMETRY)
+    shape = (
+        GEOMETRY if GEOMETRY in layer.columns else F.lit(None).cast(model.GEOMETRY_TYPES[model.POINT]).alias(GEOMETRY)
+    )
     described = layer.select(*_ID_NAMES, *map(quoted, attribute_names(layer.schema)), shape)
     return properties(described, list(_ID_NAMES)).withColumnsRenamed(_ID_NAMES)
 
@@ -56,5 +58,7 @@ def first_feature_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first administrative areas by file and record. No set is read further than the preview is long."""
     heads = inputs.features(spark, data_dir, inputs.ADMIN_AREAS, limitPerSet=PREVIEW_ROWS)
-    first = heads.orderBy(*inputs.ORIGIN).limit(PREVIEW_ROWS).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
+    first = (
+        heads.orderBy(*inputs.ORIGIN).limit(PREVIEW_ROWS).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
+    )
     return first.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("row_no"), "col.*")

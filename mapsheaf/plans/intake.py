@@ -42,7 +42,9 @@ def shx_index_rebuild(spark: SparkSession, data_dir: str, output: str | None = N
     files = table(spark, data_dir, "delivery_files")
     sets = deliveries.sound(deliveries.check_sets(deliveries.pair_files(files, endings=("dbf", "shp", "shx"))))
     records, entries, old = F.col("records"), F.col("entries"), F.col("shx")
-    hex_entries = F.transform(records, lambda record: F.concat(_hex32(record["offset_words"]), _hex32(record["length_words"])))
+    hex_entries = F.transform(
+        records, lambda record: F.concat(_hex32(record["offset_words"]), _hex32(record["length_words"]))
+    )
     # An index starts with the header of its .shp, apart from the file length in bytes 25 to 28.
     length = F.unhex(_hex32((F.length(entries) + shp.HEADER_BYTES) / 2))
     index = F.concat(F.substring("shp", 1, 24), length, F.substring("shp", 29, 72), entries)

@@ -84,7 +84,8 @@ def layer_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layers in the archive by geometry family, with their size and how many field layouts they use."""
-    layouts = packed_catalog(table(spark, data_dir, "archive_files").drop("surveyor")).groupBy("own_layer", "family", "fields").agg(
+    sets = packed_catalog(table(spark, data_dir, "archive_files").drop("surveyor"))
+    layouts = sets.groupBy("own_layer", "family", "fields").agg(
         F.count("*").alias("n_sets"),
         F.sum("n_records").alias("n_records"),
         (F.sum("dbf_size") + F.coalesce(F.sum("shp_size"), F.lit(0))).alias("total_bytes"),
@@ -105,12 +106,16 @@ def spec_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = table(spark, data_dir, "layer_specs").groupBy(F.col("layer_name").alias("own_layer")).agg(
         F.map_from_entries(F.collect_set(agreed_field)).alias("agreed")
     )
-    stated = F.transform("fields", lambda field: F.struct(field["name"], _definition(field["letter"], field["width"], field["decimals"])))
+    stated = F.transform(
+        "fields", lambda field: F.struct(field["name"], _definition(field["letter"], field["width"], field["decimals"]))
+    )
     sets = packed_catalog(table(spark, data_dir, "archive_files").drop("modified_at"), with_shapes=False)
     compared = sets.join(specs, "own_layer", "left")
 
     def finding(name: Column, problem: Column, expected: Column, found: Column) -> Column:
-        return F.struct(name.alias("field_name"), problem.alias("problem"), expected.alias("expected_def"), found.alias("found_def"))
+        return F.struct(
+            name.alias("field_name"), problem.alias("problem"), expected.alias("expected_def"), found.alias("found_def")
+        )
 
     def compare(name: Column, expected: Column, found: Column) -> Column:
         problem = (
@@ -123,7 +128,9 @@ def spec_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     per_field = F.map_values(F.map_zip_with("agreed", F.map_from_entries(stated), compare))
     unknown = F.array(finding(F.lit(""), F.lit("unknown_layer"), F.lit(None), F.lit(None)))
-    return compared.select("file_path", F.inline(F.coalesce(per_field, unknown)), "surveyor").where("problem IS NOT NULL")
+    return compared.select(
+        "file_path", F.inline(F.coalesce(per_field, unknown)), "surveyor"
+    ).where("problem IS NOT NULL")
 
 
 def sidecar_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,15 +54,30 @@ def field_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     shape = F.struct(F.when(code.isNotNull(), GEOMETRY), F.nullif(code, F.lit(0)), F.lit(None), F.lit(None))
     cells = features.select("own_layer", F.inline(F.array_append(CELLS, shape.cast(cell_type))))
     is_null = F.col("whole").isNull() & F.col("real").isNull() & F.col("text").isNull()
-    states = cells.select("own_layer", "name", F.when(is_null, "null").when(F.col("text") == "", "empty").otherwise("filled").alias("state"))
-    offered = archive_headers(spark, data_dir).select("own_layer", F.explode(catalog.offered_columns()["name"]).alias("name"))
+    states = cells.select(
+        "own_layer",
+        "name",
+        F.when(is_null, "null").when(F.col("text") == "", "empty").otherwise("filled").alias("state"),
+    )
+    offered = archive_headers(spark, data_dir).select(
+        "own_layer", F.explode(catalog.offered_columns()["name"]).alias("name")
+    )
 
     counts = [F.count_if(F.col("state") == state).alias(f"n_{state}") for state in ("null", "empty", "filled")]
-    counted = states.unionByName(offered, allowMissingColumns=True).groupBy("own_layer", "name").agg(F.count("state").alias("n"), *counts)
+    counted = (
+        states.unionByName(offered, allowMissingColumns=True)
+        .groupBy("own_layer", "name")
+        .agg(F.count("state").alias("n"), *counts)
+    )
     is_extra_cell = F.col("name").isNull() | (F.col("name") == GEOMETRY)
     n_features = F.sum(F.when(is_extra_cell, F.col("n")).otherwise(0)).over(Window.partitionBy("own_layer"))
     return counted.select(
-        "own_layer", F.col("name").alias("column_name"), (n_features - F.col("n")).alias("n_absent"), "n_null", "n_empty", "n_filled"
+        "own_layer",
+        F.col("name").alias("column_name"),
+        (n_features - F.col("n")).alias("n_absent"),
+        "n_null",
+        "n_empty",
+        "n_filled"
     ).where("column_name IS NOT NULL")
 
 
@@ -70,7 +85,9 @@ def _features(spark: SparkSession, data_dir: str, members: list[str], *virtual_c
     """Every feature of the archive with its own layer and the named members of its cells."""
     cell = StructType([model.CELL[member] for member in ("name", *members)])
     schema = virtual_schema(FILE, *virtual_columns).add(CELLS, ArrayType(cell))
-    return read_layer(spark, archive_folder(spark, data_dir), schema=schema).withColumn("own_layer", own_layer(F.col(FILE)))
+    return read_layer(spark, archive_folder(spark, data_dir), schema=schema).withColumn(
+        "own_layer", own_layer(F.col(FILE))
+    )
 
 
 def _number_profile(spark: SparkSession, data_dir: str, kind: str, member: str, summary: Column) -> DataFrame:

@@ -33,7 +33,14 @@ def dbf_table_write(spark: SparkSession, data_dir: str, output: str | None = Non
     """The attributes of places as plain .dbf tables, with text cut to what a field can hold."""
     folder = output_folder(spark, output, "place-table")
     places = table(spark, data_dir, PLACES.name).select(
-        *_fields(PLACE_ID="place_id", NAME="place_name", CATEGORY="category", RATING="rating", IS_OPEN="is_open", OPENED="opened_on")
+        *_fields(
+            PLACE_ID="place_id",
+            NAME="place_name",
+            CATEGORY="category",
+            RATING="rating",
+            IS_OPEN="is_open",
+            OPENED="opened_on",
+        )
     )
     write_layer(places, folder, "PLACES", truncateText=True)
     return read_layer(spark, folder, "PLACES")
@@ -91,7 +98,9 @@ def line_layer_retile(spark: SparkSession, data_dir: str, output: str | None = N
     length = measures.length(shape, POLYLINE)
     clipped = cut_along_grid(STREETS.read_usable(spark, data_dir, GEOMETRY), ["street_id"], GRID_SIDE_KM)
     square = F.concat(F.lit("X"), F.col("grid_x").cast("string"), F.lit("Y"), F.col("grid_y").cast("string"))
-    pieces = runtime.checkpoint(clipped.where(length > SLIVER_KM).select(*_fields(STREET_ID="street_id"), GEOMETRY, square.alias(SET_NAME)))
+    pieces = runtime.checkpoint(
+        clipped.where(length > SLIVER_KM).select(*_fields(STREET_ID="street_id"), GEOMETRY, square.alias(SET_NAME))
+    )
     record_bytes = shp.line_record_size(F.size(shape["lines"]), vertex_count(shape, POLYLINE))
     write_layer(pieces, folder, "STREETS", set_bytes=pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes")))
     return read_layer(spark, folder, "STREETS", provenance=True).select(

@@ -53,7 +53,9 @@ def road_rules_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with a summary of its traffic rules, including links without rules and rules without links."""
     roads = _measured_roads(spark, data_dir, "CLASS").where("LINK_ID IS NOT NULL")
     links = first_per_key(roads, ["LINK_ID"], F.struct(*ORIGIN))
-    distinct_rules = features(spark, data_dir, ROAD_RULES, "LINK_ID", "RULE", "AMOUNT", "SINCE").drop(*ORIGIN).distinct()
+    distinct_rules = (
+        features(spark, data_dir, ROAD_RULES, "LINK_ID", "RULE", "AMOUNT", "SINCE").drop(*ORIGIN).distinct()
+    )
     rules = distinct_rules.where("LINK_ID IS NOT NULL").groupBy("LINK_ID").agg(
         F.count("*").alias("n_rules"),
         F.min(F.when(F.col("RULE") == "weight", F.col("AMOUNT"))).alias("weight_limit"),
@@ -76,7 +78,8 @@ def road_length_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     roads = _measured_roads(spark, data_dir, "CLASS", "LANES").withColumn("unidentified", unidentified)
     links = first_per_key(roads, ["LINK_ID", "unidentified"], F.struct(*ORIGIN))
     grain = F.when(F.grouping("region") == 1, "all").when(F.grouping("CLASS") == 1, "region").otherwise("class")
-    totals = links.withColumn("region", names.folder_number(F.col("file_path"), "region")).rollup("region", "CLASS").agg(
+    located = links.withColumn("region", names.folder_number(F.col("file_path"), "region"))
+    totals = located.rollup("region", "CLASS").agg(
         grain.alias("grain"),
         F.count("*").alias("n_links"),
         F.coalesce(F.sum("length_km"), F.lit(0.0)).alias("length_km"),

@@ -48,7 +48,10 @@ def path_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [f"{folder}/{path}" for path in ROAD_PATHS]
     schema, shape = ROADS.schema("LINK_ID", GEOMETRY), F.col(GEOMETRY)
     return read_declared(spark, paths, ROADS.name, schema, basePath=folder, ignoreMissingPaths=True).select(
-        *ORIGIN, "LINK_ID", F.array_size(shape["lines"]).alias("n_lines"), vertex_count(shape, POLYLINE).alias("n_vertices")
+        *ORIGIN,
+        "LINK_ID",
+        F.array_size(shape["lines"]).alias("n_lines"),
+        vertex_count(shape, POLYLINE).alias("n_vertices")
     )
 
 

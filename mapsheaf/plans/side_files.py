@@ -31,7 +31,9 @@ def json_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = text_folder(spark, data_dir, "json_files")
     hints = "`key-a` bigint, `key-b` array<array<bigint>>, `key-c` string, `key-d` double"
     lines = read_json_lines(spark, folder, infer_json_schema(spark, folder, hints))
-    return lines.select("file_name", *_json_values("abcd"), F.when(F.col("parsed").isNull(), F.col("line")).alias("bad_line"))
+    return lines.select(
+        "file_name", *_json_values("abcd"), F.when(F.col("parsed").isNull(), F.col("line")).alias("bad_line")
+    )
 
 
 def json_read_declared(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +56,11 @@ def csv_to_point_layer(spark: SparkSession, data_dir: str, output: str | None =
     is_good = F.col("address_id").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
     StoredTable(spark, f"{folder}/quarantine").replace(lines.where(~is_good).select("written.*"))
     numbers = [F.col(name).alias(name.upper()) for name in ("address_id", "area_id", "households")]
-    write_layer(lines.where(is_good).select(*numbers, point(F.col("x"), F.col("y")).alias(GEOMETRY)), f"{folder}/layer", "ADDRESS")
+    write_layer(
+        lines.where(is_good).select(*numbers, point(F.col("x"), F.col("y")).alias(GEOMETRY)),
+        f"{folder}/layer",
+        "ADDRESS",
+    )
     return read_layer(spark, f"{folder}/layer", "ADDRESS")
 
 

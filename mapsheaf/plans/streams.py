@@ -68,7 +68,9 @@ def watch_road_rules(spark: SparkSession, archive: str, folder: str) -> DataFram
     backlog = catalog.find_sets(spark, archive, ROAD_RULES.name).count()
     rules = watch_layer(spark, archive, ROAD_RULES.name, schema, max(math.ceil(backlog / BACKLOG_BATCHES), 1))
     totals = StoredTable(spark, f"{folder}/totals", fold=add_up)
-    catch_up_in_batches(rules, f"{folder}/checkpoint", lambda batch, label: totals.append(add_up(per_set(batch)), label))
+    catch_up_in_batches(
+        rules, f"{folder}/checkpoint", lambda batch, label: totals.append(add_up(per_set(batch)), label)
+    )
     return totals.read() if totals.labels() else add_up(per_set(spark.createDataFrame([], schema)))
 
 
@@ -79,7 +81,9 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str, output: str | Non
 
     def store(sets: DataFrame, label: str) -> None:
         checked = runtime.checkpoint(deliveries.check_sets(sets))
-        features = deliveries.read_features(deliveries.sound(checked), POINTS_OF_INTEREST.schema(), [*SET_KEY, "ready_at"])
+        features = deliveries.read_features(
+            deliveries.sound(checked), POINTS_OF_INTEREST.schema(), [*SET_KEY, "ready_at"]
+        )
         _append_all({points: features, quarantine: deliveries.unsound(checked)}, label)
 
     files = _stream(spark, data_dir, "delivery_files", folder)
@@ -103,13 +107,17 @@ def stream_road_upsert(spark: SparkSession, data_dir: str, output: str | None =
         checked = runtime.checkpoint(deliveries.check_sets(sets))
         records = runtime.checkpoint(updates.change_records(checked, "LINK_ID", "EDIT", *values))
         edits = last_edit(records.where(updates.is_edit()).withColumn("n_edits", F.lit(1)))
-        _append_all({links: edits, unsound: deliveries.unsound(checked), unusable: records.where(~updates.is_edit())}, label)
+        _append_all(
+            {links: edits, unsound: deliveries.unsound(checked), unusable: records.where(~updates.is_edit())}, label
+        )
 
     files = _stream(spark, data_dir, "delivery_files", folder)
     catch_up_in_batches(ready_sets(files, ROAD_CHANGES.name), f"{folder}/checkpoint", store)
     is_removed = F.col("EDIT") == updates.REMOVAL
     kept_values = [F.when(~is_removed, F.col(name)).alias(name) for name in values]
-    return links.read().select("LINK_ID", is_removed.alias("is_removed"), "delivery_id", "issued_at", *kept_values, "n_edits")
+    return links.read().select(
+        "LINK_ID", is_removed.alias("is_removed"), "delivery_id", "issued_at", *kept_values, "n_edits"
+    )
 
 
 def stream_overdue_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,12 +128,18 @@ def stream_overdue_sets(spark: SparkSession, data_dir: str, output: str | None =
 
     def revise(arrivals: DataFrame) -> DataFrame:
         status = F.when(wait.isNull(), "unfinished").when(wait > _DAY, "late").otherwise("on_time")
-        return arrivals.groupBy(*SET_KEY).agg(F.min(dbf_at).alias("dbf_at"), F.min(shp_at).alias("shp_at")).withColumn("status", status)
+        return (
+            arrivals.groupBy(*SET_KEY)
+            .agg(F.min(dbf_at).alias("dbf_at"), F.min(shp_at).alias("shp_at"))
+            .withColumn("status", status)
+        )
 
     parts = deliveries.delivered_parts(_stream(spark, data_dir, "delivery_files", folder), ("dbf", "shp"))
     times = [F.when(F.col("ending") == ending, F.col("arrived_at")).alias(f"{ending}_at") for ending in ("dbf", "shp")]
     alerts = StoredTable(spark, f"{folder}/alerts", fold=revise)
-    catch_up_in_batches(parts.select(*SET_KEY, *times), f"{folder}/checkpoint", lambda batch, label: alerts.append(revise(batch), label))
+    catch_up_in_batches(
+        parts.select(*SET_KEY, *times), f"{folder}/checkpoint", lambda batch, label: alerts.append(revise(batch), label)
+    )
     return alerts.read().where("status != 'on_time'").select(
         *SET_KEY,
         "status",
@@ -178,7 +192,9 @@ def stream_layer_write(spark: SparkSession, data_dir: str, output: str | None =
     )
     register(spark)
     layer = storage.normalize(f"{folder}/layer")
-    catch_up(spark, points.writeStream.format(FORMAT_NAME).options(path=layer, shapeType="SURVEY"), f"{folder}/checkpoint")
+    catch_up(
+        spark, points.writeStream.format(FORMAT_NAME).options(path=layer, shapeType="SURVEY"), f"{folder}/checkpoint"
+    )
     return read_layer(spark, layer, "SURVEY", schema=f"received_month string, {points.drop(SET_NAME).schema.toDDL()}")
 
 

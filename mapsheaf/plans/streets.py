@@ -27,7 +27,9 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     components = rooted.groupBy(*root).agg(
         F.min("street_id").alias("component_id"), F.count("*").alias("n_streets"), F.sum("cost").alias("component_km")
     )
-    return rooted.join(runtime.checkpoint(components), root).select("street_id", "component_id", "n_streets", "component_km")
+    return rooted.join(runtime.checkpoint(components), root).select(
+        "street_id", "component_id", "n_streets", "component_km"
+    )
 
 
 def street_reach(spark: SparkSession, data_dir: str) -> DataFrame:

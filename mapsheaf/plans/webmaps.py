@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +50,9 @@ def vector_tile_export(
     """Publish every layer that has geometry as ``tiles/<z>/<x>/<y>.mvt`` and as a ``table``; returns their index."""
     folder = output_folder(spark, output, "tiles")
     schema = virtual_schema(FILE, PROJECTION, *FAMILY_COLUMNS.values()).add("NAME", "string")
-    features = to_longitude_latitude(read_layer(spark, archive_folder(spark, data_dir), schema=schema), _system(local_grid))
+    features = to_longitude_latitude(
+        read_layer(spark, archive_folder(spark, data_dir), schema=schema), _system(local_grid)
+    )
     labelled = features.select(
         own_layer(F.col(FILE)).alias("layer"), F.nullif("NAME", F.lit("")).alias("name"), *FAMILY_COLUMNS.values()
     )

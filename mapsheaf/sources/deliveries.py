@@ -163,5 +163,7 @@ def _directory(shp_files: pa.Array) -> pa.Array:
     sides = [pa.array(side, from_pandas=True) for side in boxes.T]
     members = [starts // 2, (sizes - shp.RECORD_HEADER_BYTES) // 2, *sides]
     records = nest(pa.StructArray.from_arrays(members, ["offset_words", "length_words", *model.BOX]), shapes.counts)
-    stated = pa.array([header and header.box for header in shapes.headers], pa.struct(dict.fromkeys(model.BOX, pa.float64())))
+    stated = pa.array(
+        [header and header.box for header in shapes.headers], pa.struct(dict.fromkeys(model.BOX, pa.float64()))
+    )
     return pa.StructArray.from_arrays([stated, records], ["stated_box", "records"])

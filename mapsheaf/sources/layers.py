@@ -44,7 +44,9 @@ def read_layer(
     columns, and no record is read from a folder that fails it. Other ``options`` are the format's.
     """
     declared = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    planned = _planned_options(spark, paths, {**options, "shapeType": layer, "columns": columns}, declared, partition_filter)
+    planned = _planned_options(
+        spark, paths, {**options, "shapeType": layer, "columns": columns}, declared, partition_filter
+    )
     return _load(spark, declared, planned)
 
 

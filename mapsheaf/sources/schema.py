@@ -106,7 +106,9 @@ def make_room(features: DataFrame, new_names: Sequence[str]) -> DataFrame:
     for column in features.schema:
         if column.name.lower() in reserved:
             renamed = _distinctly_named(column, taken)
-            features = features.withColumnRenamed(column.name, renamed.name).withMetadata(renamed.name, renamed.metadata)
+            features = features.withColumnRenamed(column.name, renamed.name).withMetadata(
+                renamed.name, renamed.metadata
+            )
     return features
 
 

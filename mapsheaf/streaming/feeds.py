@@ -24,13 +24,17 @@ from mapsheaf.sources.tables import StoredTable
 _ANY_AGE = {"maxFileAge": "1000000d"}
 # State that no watermark ever clears has to live on disk rather than on the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_layer(spark: SparkSession, folder: str, layer: str, schema: str, sets_per_batch: int, **options: Any) -> DataFrame:
+def watch_layer(
+    spark: SparkSession, folder: str, layer: str, schema: str, sets_per_batch: int, **options: Any
+) -> DataFrame:
     """The features of a layer as a stream, taking each set once, when its .dbf appears below ``folder``.
 
     Spark's file source keeps track of the names, and tasks read the sets. The other files of a set
@@ -48,7 +52,9 @@ def watch_layer(spark: SparkSession, folder: str, layer: str, schema: str, sets_
             yield from scan.batches([Split(shape_set) for found in findings for shape_set in found.sets])
 
     pattern = "*" + re.sub(r"(\W)", r"\\\1", search.suffix)
-    files = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=sets_per_batch, **_ANY_AGE)
+    files = spark.readStream.options(
+        recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=sets_per_batch, **_ANY_AGE
+    )
     return files.load(str(folder), "binaryFile", _FILE_LISTING).select("path").mapInArrow(read, declared)
 
 
@@ -63,7 +69,11 @@ def table_stream(spark: SparkSession, path: str, batches: int, staging: str) ->
     if n_files < batches or copy.labels():
         copy.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)), label="copy")
         (path,), n_files = copy.folders(), len(copy.read().inputFiles())
-    return spark.readStream.options(maxFilesPerTrigger=math.ceil(n_files / batches), **_ANY_AGE).schema(rows.schema).parquet(path)
+    return (
+        spark.readStream.options(maxFilesPerTrigger=math.ceil(n_files / batches), **_ANY_AGE)
+        .schema(rows.schema)
+        .parquet(path)
+    )
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

@@ -26,9 +26,15 @@ def ready_sets(files: DataFrame, layer: str) -> DataFrame:
     """
     runtime.ship_package(files.sparkSession)
     parts = delivered_parts(files, ("dbf", "shp"), layer).select(
-        *SET_KEY, "ending", "file_bytes", F.unix_micros("issued_at").alias("issued"), F.unix_micros("arrived_at").alias("arrived")
+        *SET_KEY,
+        "ending",
+        "file_bytes",
+        F.unix_micros("issued_at").alias("issued"),
+        F.unix_micros("arrived_at").alias("arrived")
+    )
+    ready = parts.groupBy(*SET_KEY).applyInPandasWithState(
+        _pair, _READY_SET, _HELD_FILE, "append", GroupStateTimeout.NoTimeout
     )
-    ready = parts.groupBy(*SET_KEY).applyInPandasWithState(_pair, _READY_SET, _HELD_FILE, "append", GroupStateTimeout.NoTimeout)
     return ready.select(
         *SET_KEY,
         F.timestamp_micros("issued").alias("issued_at"),

@@ -20,7 +20,9 @@ def release(one):
 
 def edits_by_link(data):
     sets = sorted(data.sound("ROAD_CHANGE"), key=lambda one: (*release(one), one.path))
-    edits = [edit for one in sets for edit in one.features if edit["LINK_ID"] is not None and edit["EDIT"] in ("U", "D")]
+    edits = [
+        edit for one in sets for edit in one.features if edit["LINK_ID"] is not None and edit["EDIT"] in ("U", "D")
+    ]
     return grouped(edits, lambda edit: edit["LINK_ID"])
 
 
@@ -35,16 +37,26 @@ def test_delivery_validation(spark, data, tmp_path):
     for one in data.deliveries:
         counts = [None] * 3
         if one.status == "sound":
-            counts = len(one.records), len(one.records) - len(one.features), sum(feature[G] is None for feature in one.features)
+            counts = (
+                len(one.records),
+                len(one.records) - len(one.features),
+                sum(feature[G] is None for feature in one.features),
+            )
         expected.append((one.row["delivery_id"], one.stem, one.status, *counts))
     schema = f"{SET}, status string, n_records bigint, n_deleted bigint, n_null_shapes bigint"
     check(intake.delivery_validation(spark, data.folder, tmp_path), schema, expected)
 
-    parts = [(one.row["delivery_id"], f"{one.stem}.{end}", one.status, one.parts[end]) for one in data.deliveries for end in one.parts]
+    parts = [
+        (one.row["delivery_id"], f"{one.stem}.{end}", one.status, one.parts[end])
+        for one in data.deliveries
+        for end in one.parts
+    ]
     accepted = {(path.parent.name, path.name): path.read_bytes() for path in tmp_path.glob("accepted/*/*")}
     sound = {(f"delivery={key}", name): content for key, name, status, content in parts if status == "sound"}
     assert accepted == {key: content for key, content in sound.items() if content is not None}
-    quarantined = StoredTable(spark, tmp_path / "quarantine").read().select("delivery_id", "file_name", "status", "file_bytes")
+    quarantined = (
+        StoredTable(spark, tmp_path / "quarantine").read().select("delivery_id", "file_name", "status", "file_bytes")
+    )
     check(quarantined, None, [part for part in parts if part[2] != "sound"])
 
 
@@ -74,7 +86,9 @@ def test_header_box_audit(spark, data):
 
 def test_road_change_upsert_can_be_repeated(spark, data, tmp_path):
     archived = grouped(data.features("ROAD_GENERAL1"), lambda one: one["LINK_ID"])
-    links = {key: max(group, key=lambda one: one["SURVEYED"] or "") for key, group in archived.items() if key is not None}
+    links = {
+        key: max(group, key=lambda one: one["SURVEYED"] or "") for key, group in archived.items() if key is not None
+    }
     links |= {key: edits[-1] for key, edits in edits_by_link(data).items()}
     names = f"LINK_ID NAME CLASS LANES WIDTH SPEED ONEWAY SURVEYED {G}"
     expected = [(*one.pick(names), one.set.row.get("delivery_id")) for one in links.values() if one["EDIT"] != "D"]
@@ -92,7 +106,8 @@ def test_road_version_history(spark, data):
         for number, (edit, end) in enumerate(versions, 1):
             issued_at, delivery = release(edit.set)
             expected.append((key, number, issued_at, *end, delivery, *edit.pick(VALUE_NAMES)))
-    schema = "LINK_ID bigint, version_no int, valid_from timestamp, valid_to timestamp, ended_by string, delivery_id bigint"
+    schema = """LINK_ID bigint, version_no int, valid_from timestamp, valid_to timestamp,
+        ended_by string, delivery_id bigint"""
     check(updates.road_version_history(spark, data.folder), f"{schema}, {VALUES}", expected)
 
 
@@ -104,7 +119,11 @@ def test_poi_set_replace_can_be_repeated(spark, data, tmp_path):
         for feature in one.features
     ]
     for _ in range(2):
-        check(updates.poi_set_replace(spark, data.folder, tmp_path), f"stem string, rec bigint, delivery_id bigint, {POI}", expected)
+        check(
+            updates.poi_set_replace(spark, data.folder, tmp_path),
+            f"stem string, rec bigint, delivery_id bigint, {POI}",
+            expected,
+        )
 
 
 def test_poi_release_diff(spark, data):
@@ -128,7 +147,11 @@ def test_stream_delivery_ingest(spark, data, tmp_path):
         for ready_at in [max(one.row["rows"][ending]["arrived_at"] for ending in ("dbf", "shp"))]
         for feature in one.features
     ]
-    check(streams.stream_delivery_ingest(spark, data.folder, tmp_path), f"{SET}, rec bigint, ready_at timestamp, {POI}", expected)
+    check(
+        streams.stream_delivery_ingest(spark, data.folder, tmp_path),
+        f"{SET}, rec bigint, ready_at timestamp, {POI}",
+        expected,
+    )
     unsound = [
         (one.row["delivery_id"], one.stem, one.status)
         for one in data.deliveries
@@ -150,10 +173,14 @@ def test_stream_road_upsert(spark, data):
 def test_stream_overdue_sets(spark, data):
     expected = []
     for one in data.deliveries:
-        times = sorted((row["arrived_at"], ending) for ending, row in one.row["rows"].items() if ending in ("dbf", "shp"))
+        times = sorted(
+            (row["arrived_at"], ending) for ending, row in one.row["rows"].items() if ending in ("dbf", "shp")
+        )
         (first_at, first), (last_at, last) = times[0], times[-1]
         if len(times) == 1:
-            expected.append((one.row["delivery_id"], one.stem, "unfinished", "shp" if first == "dbf" else "dbf", first_at, None))
+            expected.append(
+                (one.row["delivery_id"], one.stem, "unfinished", "shp" if first == "dbf" else "dbf", first_at, None)
+            )
         elif (wait := last_at - first_at) > datetime.timedelta(days=1):
             expected.append((one.row["delivery_id"], one.stem, "late", last, first_at, int(wait.total_seconds())))
     schema = f"{SET}, status string, awaited string, first_at timestamp, wait_seconds bigint"

@@ -17,15 +17,29 @@ def cells(data, kind=None):
 
 def test_geometry_type_catalog(spark, data):
     expected = [
-        (one.path, one.own_layer, one.code, one.family, one.code in (11, 13, 15, 18), len(one.records), len(one.fields), *one.box)
+        (
+            one.path,
+            one.own_layer,
+            one.code,
+            one.family,
+            one.code in (11, 13, 15, 18),
+            len(one.records),
+            len(one.fields),
+            *one.box,
+        )
         for one in data.sets
     ]
-    schema = "file_path string, own_layer string, shape_code int, family string, has_z boolean, n_records bigint, n_fields int"
+    schema = """file_path string, own_layer string, shape_code int, family string, has_z boolean,
+        n_records bigint, n_fields int"""
     check(inventory.geometry_type_catalog(spark, data.folder), f"{schema}, {BOX}", expected)
 
 
 def test_field_descriptors(spark, data):
-    expected = [(one.path, ordinal, *field, field.kind, True) for one in data.sets for ordinal, field in enumerate(one.fields, 1)]
+    expected = [
+        (one.path, ordinal, *field, field.kind, True)
+        for one in data.sets
+        for ordinal, field in enumerate(one.fields, 1)
+    ]
     schema = """file_path string, ordinal int, field_name string, dbf_type string, field_length int,
         decimal_count int, spark_type string, is_nullable boolean"""
     check(inventory.field_descriptors(spark, data.folder), schema, expected)
@@ -67,7 +81,10 @@ def test_layer_listing(spark, data):
 def test_spec_conformance(spark, data):
     specs, expected = grouped(data.table("layer_specs"), lambda spec: spec["layer_name"]), []
     for one in data.sets:
-        agreed = {spec["field_name"]: "{dbf_type}({field_length},{decimal_count})".format(**spec) for spec in specs[one.own_layer]}
+        agreed = {
+            spec["field_name"]: "{dbf_type}({field_length},{decimal_count})".format(**spec)
+            for spec in specs[one.own_layer]
+        }
         stated = {name: f"{letter}({width},{decimals})" for name, letter, width, decimals in one.fields}
         if not agreed:
             expected.append((one.path, "", "unknown_layer", None, None, one.row["surveyor"]))
@@ -75,9 +92,12 @@ def test_spec_conformance(spark, data):
         for name in {*agreed, *stated}:
             wanted, found = agreed.get(name), stated.get(name)
             if wanted != found:
-                problem = "missing" if not found else "extra" if not wanted else "type" if wanted[0] != found[0] else "size"
+                problem = (
+                    "missing" if not found else "extra" if not wanted else "type" if wanted[0] != found[0] else "size"
+                )
                 expected.append((one.path, name, problem, wanted, found, one.row["surveyor"]))
-    schema = "file_path string, field_name string, problem string, expected_def string, found_def string, surveyor string"
+    schema = """file_path string, field_name string, problem string, expected_def string,
+        found_def string, surveyor string"""
     check(inventory.spec_conformance(spark, data.folder), schema, expected)
 
 
@@ -103,7 +123,9 @@ def test_sheet_coverage(spark, data):
     for sheet in data.once("map_sheets"):
         for layer in data.once("layer_specs"):
             counts = [len(one.features) for one in held[sheet, layer]]
-            expected.append((sheet, layer, len(counts), sum(counts), "present" if any(counts) else "empty" if counts else "missing"))
+            expected.append(
+                (sheet, layer, len(counts), sum(counts), "present" if any(counts) else "empty" if counts else "missing")
+            )
     schema = "sheet_id bigint, layer_name string, n_sets bigint, n_features bigint, status string"
     check(inventory.sheet_coverage(spark, data.folder), schema, expected)
 
@@ -143,7 +165,9 @@ def test_field_null_profile(spark, data):
     for layer, sets in grouped(data.sets, lambda one: one.own_layer).items():
         for name in set().union(*map(columns, sets)):
             values = [feature[name] for one in sets if name in columns(one) for feature in one.features]
-            absent, null, empty = sum(len(one.features) for one in sets) - len(values), values.count(None), values.count("")
+            absent, null, empty = (
+                sum(len(one.features) for one in sets) - len(values), values.count(None), values.count("")
+            )
             expected.append((layer, name, absent, null, empty, len(values) - null - empty))
     schema = "own_layer string, column_name string, n_absent bigint, n_null bigint, n_empty bigint, n_filled bigint"
     check(profiling.field_null_profile(spark, data.folder), schema, expected)

@@ -1,4 +1,5 @@
 import datetime
+import re
 
 import numpy as np
 import pytest
@@ -10,13 +11,15 @@ from tests.support.dataset import G
 
 ORIGIN = "file_path string, rec bigint"
 ADMIN, ROADS = "P_AREA_ADMINISTRATION", "ROAD_GENERAL1"
-AREA = f"AREA_ID bigint, NAME string, KIND string, COUNTY bigint, POP bigint, FOUNDED string, COASTAL string, {G} {POLYGONS}"
-ROAD = "LINK_ID bigint, NAME string, CLASS bigint, LANES bigint, WIDTH double, SPEED double, ONEWAY string, SURVEYED string"
+AREA = f"""AREA_ID bigint, NAME string, KIND string, COUNTY bigint, POP bigint, FOUNDED string,
+    COASTAL string, {G} {POLYGONS}"""
+ROAD = """LINK_ID bigint, NAME string, CLASS bigint, LANES bigint, WIDTH double, SPEED double,
+    ONEWAY string, SURVEYED string"""
 PROPERTIES = "file_path string, fid string, property_name string, property_value string"
 
 
 def names_in(schema):
-    return " ".join(column.split()[0] for column in schema.split(", "))
+    return " ".join(column.split()[0] for column in re.split(r",\s+", schema))
 
 
 def check_features(frame, schema, features):
@@ -38,7 +41,11 @@ def unless_null(convert, value):
         (loading.road_layer_load, ROADS, f"{ROAD}, {G} {LINES}"),
         (loading.point_layer_load, "POI", f"POI_ID bigint, NAME string, CATEGORY bigint, RATING double, {G} {POINT}"),
         (loading.multipoint_layer_load, "ENTRANCE", f"SITE_ID bigint, NAME string, {G} {MULTIPOINT}"),
-        (loading.attribute_table_read, "ROAD_RULES", "LINK_ID bigint, RULE string, AMOUNT double, SINCE string, MEMO string"),
+        (
+            loading.attribute_table_read,
+            "ROAD_RULES",
+            "LINK_ID bigint, RULE string, AMOUNT double, SINCE string, MEMO string",
+        ),
     ],
     ids=["polygons", "lines", "points", "multipoints", "no geometry"],
 )
@@ -49,9 +56,16 @@ def test_layer_loads(spark, data, job, layer, schema):
 
 
 def test_drifted_layer_merge(spark, data):
-    schema = f"{ORIGIN}, PARCEL_ID bigint, COVER string, SCORE double, ZONING string, HOLDER string, REMARK string, {G} {POLYGONS}"
+    schema = f"""{ORIGIN}, PARCEL_ID bigint, COVER string, SCORE double, ZONING string,
+        HOLDER string, REMARK string, {G} {POLYGONS}"""
     expected = [
-        (*one.origin, *one.pick("PARCEL_ID COVER"), unless_null(float, one["SCORE"]), text(one["ZONING"]), *one.pick(f"HOLDER REMARK {G}"))
+        (
+            *one.origin,
+            *one.pick("PARCEL_ID COVER"),
+            unless_null(float, one["SCORE"]),
+            text(one["ZONING"]),
+            *one.pick(f"HOLDER REMARK {G}"),
+        )
         for one in data.features("LANDUSE")
     ]
     check(loading.drifted_layer_merge(spark, data.folder), schema, expected)
@@ -68,16 +82,23 @@ def test_all_layers_read(spark, data):
 
 def test_column_projection(spark, data):
     schema = "SURVEYED string, LANES bigint, LINK_ID bigint"
-    check(loading.column_projection(spark, data.folder), schema, [one.pick(names_in(schema)) for one in data.features(ROADS)])
+    check(
+        loading.column_projection(spark, data.folder),
+        schema,
+        [one.pick(names_in(schema)) for one in data.features(ROADS)],
+    )
 
 
 def test_user_schema_read(spark, data):
-    schema = f"{ORIGIN}, WIDTH float, LINK_ID string, CLASS int, LANES bigint, SPEED string, SURVEYED string, TOLL double"
+    schema = f"""{ORIGIN}, WIDTH float, LINK_ID string, CLASS int, LANES bigint, SPEED string,
+        SURVEYED string, TOLL double"""
     expected = []
     for one in data.features(ROADS):
         width = unless_null(lambda real: float(np.float32(real)), one["WIDTH"])
         speed = unless_null(lambda digits: digits if "." in digits else f"{digits}.0", text(one["SPEED"]))
-        expected.append((*one.origin, width, text(one["LINK_ID"]), *one.pick("CLASS LANES"), speed, one["SURVEYED"], None))
+        expected.append(
+            (*one.origin, width, text(one["LINK_ID"]), *one.pick("CLASS LANES"), speed, one["SURVEYED"], None)
+        )
     check(loading.user_schema_read(spark, data.folder), schema, expected)
 
 
@@ -104,9 +125,15 @@ def test_logical_date_typing(spark, data):
 
 def test_zm_layer_vertices(spark, data):
     expected = []
-    for one in (one for layer in ("SPOT_HEIGHT", "ENTRANCE", "RAIL_GENERAL1", "LANDUSE") for one in data.features(layer)):
+    for one in (
+        one for layer in ("SPOT_HEIGHT", "ENTRANCE", "RAIL_GENERAL1", "LANDUSE") for one in data.features(layer)
+    ):
         shape = files.geometry(one.set.family, one.paths, 3) or []
-        pieces = [plane.paths([part]) for part in shape] if isinstance(shape, list) else [[path] for path in plane.paths(shape)]
+        pieces = (
+            [plane.paths([part]) for part in shape]
+            if isinstance(shape, list)
+            else [[path] for path in plane.paths(shape)]
+        )
         expected += [
             (*one.origin, piece_no, ring_no, vertex_no, one.set.family, *[*vertex, None][:3])
             for piece_no, rings in enumerate(pieces, 1)
@@ -141,7 +168,8 @@ def test_layer_suffix_select(spark, data):
         paths = [one.set.path for one in data.features(layer)]
         error = None if data.layer_sets(layer) else "No dbf file found"
         expected.append((layer, len(set(paths)), len(paths), min(paths, default=None), max(paths, default=None), error))
-    schema = "layer_option string, n_sets bigint, n_features bigint, first_path string, last_path string, error_text string"
+    schema = """layer_option string, n_sets bigint, n_features bigint, first_path string,
+        last_path string, error_text string"""
     check(selection.layer_suffix_select(spark, data.folder), schema, expected)
 
 
@@ -151,7 +179,9 @@ def test_path_list_read(spark, data):
         for one in data.features(ROADS)
         if one.set.region in (1, 2, 3)
     ]
-    check(selection.path_list_read(spark, data.folder), f"{ORIGIN}, LINK_ID bigint, n_lines int, n_vertices int", expected)
+    check(
+        selection.path_list_read(spark, data.folder), f"{ORIGIN}, LINK_ID bigint, n_lines int, n_vertices int", expected
+    )
 
 
 def test_partition_folder_read(spark, data):
@@ -174,12 +204,18 @@ def test_attribute_filter(spark, data):
 
 
 def test_bbox_filter(spark, data):
-    inside = [one for one in data.features(ROADS) if one[G] and plane.boxes_meet(plane.box(plane.vertices(one[G])), (10, 20, 30, 40))]
+    inside = [
+        one
+        for one in data.features(ROADS)
+        if one[G] and plane.boxes_meet(plane.box(plane.vertices(one[G])), (10, 20, 30, 40))
+    ]
     check_features(selection.bbox_filter(spark, data.folder), f"LINK_ID bigint, NAME string, {G} {LINES}", inside)
 
 
 def test_layer_preview(spark, data):
-    expected = [(number, *one.origin, *one.pick(names_in(AREA))) for number, one in enumerate(data.features(ADMIN)[:20], 1)]
+    expected = [
+        (number, *one.origin, *one.pick(names_in(AREA))) for number, one in enumerate(data.features(ADMIN)[:20], 1)
+    ]
     check(inspection.layer_preview(spark, data.folder), f"row_no int, {ORIGIN}, {AREA}", expected)
 
 

@@ -20,7 +20,9 @@ def with_labels(data, folder, table, column, relabel):
     """A copy of one table in which ``relabel(id, label)`` has replaced each label."""
     original = pq.read_table(f"{data.folder}/{table}.parquet")
     labels = pa.array(map(relabel, original[0].to_pylist(), original[column].to_pylist()), original[column].type)
-    pq.write_table(original.set_column(original.column_names.index(column), column, labels), folder / f"{table}.parquet")
+    pq.write_table(
+        original.set_column(original.column_names.index(column), column, labels), folder / f"{table}.parquet"
+    )
     return str(folder)
 
 
@@ -42,7 +44,10 @@ def test_building_usage_model(spark, data, tmp_path):
 
 
 def test_street_speed_model(spark, data, tmp_path):
-    found = rows(models.street_speed_model(spark, data.folder), "street_id bigint, data_role string, speed_kmh double, predicted_kmh double")
+    found = rows(
+        models.street_speed_model(spark, data.folder),
+        "street_id bigint, data_role string, speed_kmh double, predicted_kmh double",
+    )
     speeds = {key: row["speed_kmh"] for key, row in data.usable("streets").items()}
     roles = [(key, role(key, speed is not None and math.isfinite(speed)), speed) for key, speed in speeds.items()]
     same_rows([row[:3] for row in found], roles)

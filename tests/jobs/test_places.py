@@ -16,7 +16,9 @@ def test_place_density_pyramid(spark, data):
     expected = []
     for level in range(8):
         side = 32 / 2**level
-        squares = grouped(data.usable("places").values(), lambda row: tuple(math.floor(at / side) for at in row[G]["point"][:2]))
+        squares = grouped(
+            data.usable("places").values(), lambda row: tuple(math.floor(at / side) for at in row[G]["point"][:2])
+        )
         for square, group in squares.items():
             counts = Counter(known(row["category"] for row in group))
             top = min(counts, key=lambda category: (-counts[category], category), default=None)
@@ -33,12 +35,21 @@ def test_places_in_districts(spark, data):
             if plane.in_rings(point := data.positions[ids[at]], rings):
                 expected.append((ids[at], key, row["tier"], plane.on_rings(point, rings)))
     expected += [(key, None, None, None) for key in set(ids) - {row[0] for row in expected}]
-    check(places.places_in_districts(spark, data.folder), "place_id bigint, district_id bigint, tier int, on_border boolean", expected)
+    check(
+        places.places_in_districts(spark, data.folder),
+        "place_id bigint, district_id bigint, tier int, on_border boolean",
+        expected,
+    )
 
 
 def test_nearest_street(spark, data):
     expected = graphs.nearest(data.positions, {key: row[G] for key, row in data.usable("streets").items()}, 1.0, 1e-9)
-    check(places.nearest_street(spark, data.folder), "place_id bigint, street_id bigint, distance_km double", expected, 1e-9)
+    check(
+        places.nearest_street(spark, data.folder),
+        "place_id bigint, street_id bigint, distance_km double",
+        expected,
+        1e-9,
+    )
 
 
 def test_place_clusters(spark, data):
@@ -57,13 +68,18 @@ def test_place_service_centres(spark, data):
     points, numbers = np.array([row[1:3] for row in found]), np.array([row[3] for row in found])
     costs = ((points[:, None] - np.array(centres)[:, 1:]) ** 2).sum(axis=2)
     assert np.array_equal(costs[np.arange(len(found)), numbers], costs.min(axis=1))
-    cost, at_means = costs.min(axis=1).sum(), sum(points[numbers == n].var(axis=0).sum() * (numbers == n).sum() for n in range(12))
+    cost, at_means = (
+        costs.min(axis=1).sum(), sum(points[numbers == n].var(axis=0).sum() * (numbers == n).sum() for n in range(12))
+    )
     assert at_means >= 0.99 * cost
     assert cost <= points.var(axis=0).sum() * len(points) / 4
 
 
 def test_balanced_spatial_layout(spark, data, tmp_path):
-    found = rows(places.balanced_spatial_layout(spark, data.folder, tmp_path), "place_id bigint, x double, y double, block_no int")
+    found = rows(
+        places.balanced_spatial_layout(spark, data.folder, tmp_path),
+        "place_id bigint, x double, y double, block_no int",
+    )
     same_rows([row[:3] for row in found], [(key, *point) for key, point in data.positions.items()])
     assert len({row[1:] for row in found}) == len({row[1:3] for row in found})
     blocks = {number: [row[1:3] for row in group] for number, group in grouped(found, lambda row: row[3]).items()}
@@ -82,13 +98,23 @@ def test_stream_survey_counts(spark, data):
         late = sum(row["received_at"] - row["surveyed_at"] > datetime.timedelta(days=1) for row in group)
         box = plane.box([row[G]["point"] for row in group if plane.usable(row[G])])
         expected.append((*key, len(group), late, *(box or [None] * 4)))
-    schema = "sheet_id bigint, survey_day date, n_places bigint, n_late bigint, x_min double, y_min double, x_max double, y_max double"
+    schema = """sheet_id bigint, survey_day date, n_places bigint, n_late bigint, x_min double,
+        y_min double, x_max double, y_max double"""
     check(streams.stream_survey_counts(spark, data.folder), schema, expected)
 
 
 def test_stream_layer_write(spark, data):
     expected = [
-        (f"{row['received_at']:%Y-%m}", row["place_id"], row["sheet_id"], {"point": row[G]["point"][:2]} if plane.usable(row[G]) else None)
+        (
+            f"{row['received_at']:%Y-%m}",
+            row["place_id"],
+            row["sheet_id"],
+            {"point": row[G]["point"][:2]} if plane.usable(row[G]) else None,
+        )
         for row in data.table("places")
     ]
-    check(streams.stream_layer_write(spark, data.folder), f"received_month string, PLACE_ID bigint, SHEET_ID bigint, {G} {POINT}", expected)
+    check(
+        streams.stream_layer_write(spark, data.folder),
+        f"received_month string, PLACE_ID bigint, SHEET_ID bigint, {G} {POINT}",
+        expected,
+    )

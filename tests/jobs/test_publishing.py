@@ -22,7 +22,9 @@ def check_headers(folder, code):
         found_code, box, records = files.parse_shp(path.read_bytes())
         shapes = [record[2] for record in records]
         assert found_code == code
-        assert box == (plane.box([vertex for shape in known(shapes) for part in shape for vertex in part]) or (0, 0, 0, 0))
+        assert (
+            box == (plane.box([vertex for shape in known(shapes) for part in shape for vertex in part]) or (0, 0, 0, 0))
+        )
         assert len(files.parse_dbf(path.with_suffix(".dbf").read_bytes())[1]) == len(records)
         assert [path.read_bytes(), path.with_suffix(".shx").read_bytes()] == files.make_shp(code, shapes)
 
@@ -123,7 +125,13 @@ def test_layer_compaction(spark, data, tmp_path):
     roads = data.features("ROAD_GENERAL1")
     width = max(field.width for one in data.layer_sets("ROAD_GENERAL1") for field in one.fields if field.name == "NAME")
     expected = [
-        (one.set.region, one["LINK_ID"], one["NAME"] or "", *one.pick(f"CLASS LANES WIDTH SPEED ONEWAY SURVEYED {G}"), width)
+        (
+            one.set.region,
+            one["LINK_ID"],
+            one["NAME"] or "",
+            *one.pick(f"CLASS LANES WIDTH SPEED ONEWAY SURVEYED {G}"),
+            width,
+        )
         for one in roads
     ]
     schema = f"""region int, LINK_ID bigint, NAME string, CLASS bigint, LANES bigint, WIDTH double, SPEED double,
@@ -138,10 +146,17 @@ def test_layer_compaction(spark, data, tmp_path):
 def test_geojson_export(spark, data):
     def coordinates(part):
         rings = enumerate(plane.paths([part]))
-        return [ring[::-1] if plane.signed_area(ring) * (-1 if position else 1) < 0 else ring for position, ring in rings]
+        return [
+            ring[::-1] if plane.signed_area(ring) * (-1 if position else 1) < 0 else ring for position, ring in rings
+        ]
 
     expected = [
-        (*one.origin, *one.pick("AREA_ID NAME POP"), one[G] and "MultiPolygon", one[G] and list(map(coordinates, one[G])))
+        (
+            *one.origin,
+            *one.pick("AREA_ID NAME POP"),
+            one[G] and "MultiPolygon",
+            one[G] and list(map(coordinates, one[G])),
+        )
         for one in data.features("P_AREA_ADMINISTRATION")
     ]
     schema = """file_path string, rec bigint, AREA_ID bigint, NAME string, POP bigint, geometry_type string,
@@ -161,7 +176,8 @@ def test_archive_to_tables_can_be_repeated(spark, data, tmp_path):
         )
         for key, group in grouped(data.features(), lambda one: (one.set.own_layer, one.set.region)).items()
     ]
-    schema = "own_layer string, region int, n_sets bigint, n_features bigint, n_geometries bigint, n_vertices bigint, n_values bigint"
+    schema = """own_layer string, region int, n_sets bigint, n_features bigint, n_geometries bigint,
+        n_vertices bigint, n_values bigint"""
     for _ in range(2):
         check(conversion.archive_to_tables(spark, data.folder, tmp_path), schema, expected)
 
@@ -174,8 +190,12 @@ def test_feature_quarantine(spark, data, tmp_path):
             if value in (None, ""):
                 expected += [(*where, "missing", None)] * spec["is_required"]
             elif not isinstance(value, str):
-                expected += [(*where, "too_low", float(value))] * (spec["min_value"] is not None and value < spec["min_value"])
-                expected += [(*where, "too_high", float(value))] * (spec["max_value"] is not None and value > spec["max_value"])
+                expected += (
+                    [(*where, "too_low", float(value))] * (spec["min_value"] is not None and value < spec["min_value"])
+                )
+                expected += (
+                    [(*where, "too_high", float(value))] * (spec["max_value"] is not None and value > spec["max_value"])
+                )
     schema = "file_path string, rec bigint, field_name string, own_layer string, reason string, found_value double"
     check(conversion.feature_quarantine(spark, data.folder, tmp_path), schema, expected)
 

@@ -48,16 +48,22 @@ def test_border_link_dedup(spark, data):
 def test_road_rules_join(spark, data):
     links, rules, expected = by_link(data, ROADS), by_link(data, "ROAD_RULES"), []
     for key in {*links, *rules}:
-        road = [(True, one["CLASS"], one[G] and plane.length(one[G])) for one in links[key][:1]] or [(False, None, None)]
+        road = (
+            [(True, one["CLASS"], one[G] and plane.length(one[G])) for one in links[key][:1]] or [(False, None, None)]
+        )
         distinct = {one.pick("RULE AMOUNT SINCE") for one in rules[key]}
         weight = min(known(amount for rule, amount, _ in distinct if rule == "weight"), default=None)
         expected.append((key, *road[0], len(distinct), weight, max(known(rule[2] for rule in distinct), default=None)))
-    schema = "LINK_ID bigint, has_road boolean, CLASS bigint, length_km double, n_rules bigint, weight_limit double, latest_since string"
+    schema = """LINK_ID bigint, has_road boolean, CLASS bigint, length_km double, n_rules bigint,
+        weight_limit double, latest_since string"""
     check(roads.road_rules_join(spark, data.folder), schema, expected, 1e-12)
 
 
 def test_road_length_rollup(spark, data):
-    links = [group[0] for group in by_link(data, ROADS).values()] + [one for one in data.features(ROADS) if one["LINK_ID"] is None]
+    links = (
+        [group[0] for group in by_link(data, ROADS).values()]
+        + [one for one in data.features(ROADS) if one["LINK_ID"] is None]
+    )
     totals = {}
     for one in links:
         length = plane.length(one[G]) if one[G] else 0.0
@@ -70,7 +76,12 @@ def test_road_length_rollup(spark, data):
 
 def test_stream_archive_watch(spark, data):
     expected = [
-        (*key, len(group), len({one.set.path for one in group}), max(known(one["AMOUNT"] for one in group), default=None))
+        (
+            *key,
+            len(group),
+            len({one.set.path for one in group}),
+            max(known(one["AMOUNT"] for one in group), default=None),
+        )
         for key, group in grouped(data.features("ROAD_RULES"), lambda one: (one.set.region, one["RULE"])).items()
     ]
     schema = "region int, RULE string, n_rules bigint, n_sets bigint, max_amount double"
@@ -81,7 +92,9 @@ def test_street_components(spark, data):
     usable = data.usable("streets").values()
     roots, expected = graphs.components(map(ends, usable)), []
     for group in grouped(usable, lambda street: roots[ends(street)[0]]).values():
-        summary = min(street["street_id"] for street in group), len(group), sum(plane.length(street[G]) for street in group)
+        summary = (
+            min(street["street_id"] for street in group), len(group), sum(plane.length(street[G]) for street in group)
+        )
         expected += [(street["street_id"], *summary) for street in group]
     schema = "street_id bigint, component_id bigint, n_streets bigint, component_km double"
     check(streets.street_components(spark, data.folder), schema, expected, 1e-9)
@@ -91,7 +104,9 @@ def test_street_reach(spark, data):
     usable = data.usable("streets").values()
     arcs = [(*ends(street), plane.length(street[G])) for street in usable]
     arcs += [(end, start, cost) for (start, end, cost), street in zip(arcs, usable) if not street["one_way"]]
-    found = graphs.distances(arcs, [end for street in usable if street["road_class"] == "trunk" for end in ends(street)])
+    found = graphs.distances(
+        arcs, [end for street in usable if street["road_class"] == "trunk" for end in ends(street)]
+    )
     expected = [(street["street_id"], *map(found.get, ends(street))) for street in usable]
     check(streets.street_reach(spark, data.folder), "street_id bigint, start_km double, end_km double", expected, 1e-9)
 

@@ -24,7 +24,10 @@ def json_objects(data):
 
 
 def addresses(data):
-    return [(name, *[value or None for value in [*next(csv.reader([line])), *[""] * 6][:6]]) for name, line in lines_of(data, "csv_files", 1)]
+    return [
+        (name, *[value or None for value in [*next(csv.reader([line])), *[""] * 6][:6]])
+        for name, line in lines_of(data, "csv_files", 1)
+    ]
 
 
 def number(value, pattern="[0-9]{1,18}", convert=int):
@@ -85,6 +88,8 @@ def test_area_household_totals(spark, data):
     for key, (first, *_) in grouped(data.features("P_AREA_ADMINISTRATION"), lambda one: one["AREA_ID"]).items():
         if key is not None:
             size, households = first[G] and plane.area(first[G]), sum(known(line[2] for line in lines[key]))
-            expected.append((key, first["NAME"], size, len(lines[key]), households, households / size if size else None))
+            expected.append(
+                (key, first["NAME"], size, len(lines[key]), households, households / size if size else None)
+            )
     schema = "AREA_ID bigint, NAME string, area_km2 double, n_addresses bigint, n_households bigint, per_km2 double"
     check(areas.area_household_totals(spark, data.folder), schema, expected, 1e-9)

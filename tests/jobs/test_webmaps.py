@@ -63,15 +63,30 @@ def degrees(x, y):
 @pytest.mark.parametrize(
     ("prj", "point", "expected"),
     [
-        (system(CLARKE_1866, "Transverse_Mercator", Central_Meridian=-75, Scale_Factor=0.9996), 127106.5 + 4484124.4j, -73.5 + 40.5j),
+        (
+            system(CLARKE_1866, "Transverse_Mercator", Central_Meridian=-75, Scale_Factor=0.9996),
+            127106.5 + 4484124.4j,
+            -73.5 + 40.5j,
+        ),
         (system(CLARKE_1866, "Mercator", Central_Meridian=-180), 11688673.7 + 4139145.6j, -75 + 35j),
         (
-            system(CLARKE_1866, "Lambert_Conformal_Conic", Central_Meridian=-96, Latitude_Of_Origin=23, Standard_Parallel_1=33, Standard_Parallel_2=45),
+            system(
+                CLARKE_1866,
+                "Lambert_Conformal_Conic",
+                Central_Meridian=-96,
+                Latitude_Of_Origin=23,
+                Standard_Parallel_1=33,
+                Standard_Parallel_2=45,
+            ),
             1894410.9 + 1564649.5j,
             -75 + 35j,
         ),
         (system(WGS_84, "Mercator_Auxiliary_Sphere"), 10018754.17 + 20037508.34j, 90 + 85.0511288j),
-        (system(WGS_84, "Transverse_Mercator", Latitude_Of_Origin=-36, False_Easting=5, False_Northing=7), 5 + 7j, -36j),
+        (
+            system(WGS_84, "Transverse_Mercator", Latitude_Of_Origin=-36, False_Easting=5, False_Northing=7),
+            5 + 7j,
+            -36j,
+        ),
         (system(WGS_84, "Lambert_Conformal_Conic_1SP", Latitude_Of_Origin=-30, Central_Meridian=20), 0j, 20 - 30j),
         (WGS_84, 12.5 - 3j, 12.5 - 3j),
     ],
@@ -88,7 +103,9 @@ def test_systems_that_cannot_be_converted_are_refused(prj):
 
 def test_layer_reproject_keeps_features_and_their_lengths(spark, data, tmp_path):
     def kilometres(shape):
-        steps = [((x2 - x1) * math.cos(math.radians(y1)), y2 - y1) for (x1, y1), (x2, y2) in plane.edges(plane.paths(shape))]
+        steps = [
+            ((x2 - x1) * math.cos(math.radians(y1)), y2 - y1) for (x1, y1), (x2, y2) in plane.edges(plane.paths(shape))
+        ]
         return 111.3 * sum(math.hypot(*step) for step in steps)
 
     found = rows(webmaps.layer_reproject(spark, data.folder, tmp_path).select("NAME", G))
@@ -100,7 +117,9 @@ def test_layer_reproject_keeps_features_and_their_lengths(spark, data, tmp_path)
 
 
 def test_features_are_clipped_to_the_buffer_of_each_tile(spark):
-    shell, hole = ([degrees(*vertex) for vertex in ring] for ring in (plane.square(3000, 1000, 2000), plane.square(3100, 1100, 10)))
+    shell, hole = (
+        [degrees(*vertex) for vertex in ring] for ring in (plane.square(3000, 1000, 2000), plane.square(3100, 1100, 10))
+    )
     line = [degrees(*vertex) for vertex in ((4000, 10), (5000, 10), (5000, 20), (4000, 20))]
     features = spark.createDataFrame(
         [("areas", "Café", [plane.polygon(shell, hole)], None), ("ways", None, None, {"lines": [line]})],

@@ -53,8 +53,13 @@ def write_awkward_tables(folder: Path) -> Path:
     def write(name, columns, rows):
         pq.write_table(pa.table(list(zip(*rows)), schema=pa.schema(columns)), folder / f"{name}.parquet")
 
-    archive = [(path, None if number % 3 else "Firm", _at(-number * 999), content) for number, (path, content) in enumerate(_archive().items())]
-    write("archive_files", {"file_path": TEXT, "surveyor": TEXT, "modified_at": TIME, "file_bytes": pa.binary()}, archive)
+    archive = [
+        (path, None if number % 3 else "Firm", _at(-number * 999), content)
+        for number, (path, content) in enumerate(_archive().items())
+    ]
+    write(
+        "archive_files", {"file_path": TEXT, "surveyor": TEXT, "modified_at": TIME, "file_bytes": pa.binary()}, archive
+    )
     columns = {"delivery_id": LONG, "file_name": TEXT, "issued_at": TIME, "arrived_at": TIME, "file_bytes": pa.binary()}
     write("delivery_files", columns, _deliveries())
     write("json_files", {"file_name": TEXT, "file_text": TEXT}, _json_files())
@@ -70,20 +75,50 @@ def write_awkward_tables(folder: Path) -> Path:
         ("CANAL", "NAME", "C", 4, 0, True, None, None),
     ]
     write("layer_specs", {**columns, "is_required": pa.bool_(), "min_value": REAL, "max_value": REAL}, specs)
-    columns = {"sheet_id": LONG, "sheet_name": TEXT, "region_no": INT, **dict.fromkeys(("x_min", "y_min", "x_max", "y_max"), REAL)}
-    write("map_sheets", columns, [(1, None, 1, 0.0, 0.0, 8.0, 8.0), (2, "Two", 1, 8.0, 0.0, 16.0, 8.0), (3, "", 2, 0, 8, 8, 16)])
+    columns = {
+        "sheet_id": LONG,
+        "sheet_name": TEXT,
+        "region_no": INT,
+        **dict.fromkeys(("x_min", "y_min", "x_max", "y_max"), REAL),
+    }
+    write(
+        "map_sheets",
+        columns,
+        [(1, None, 1, 0.0, 0.0, 8.0, 8.0), (2, "Two", 1, 8.0, 0.0, 16.0, 8.0), (3, "", 2, 0, 8, 8, 16)],
+    )
 
     parents = [None, 1, 2, 3, 4, 5, 7, 9, 8, 9, 999, 11, *[1] * 8]
-    districts = [(key, parents[key - 1], 1 if key == 13 else 3, key % 4, None, shape) for key, shape in enumerate(ODD_POLYGONS, 1)]
+    districts = [
+        (key, parents[key - 1], 1 if key == 13 else 3, key % 4, None, shape)
+        for key, shape in enumerate(ODD_POLYGONS, 1)
+    ]
     columns = {"district_id": LONG, "parent_id": LONG, "tier": INT, "sheet_id": LONG, "district_name": TEXT}
     write("districts", {**columns, "__geometry__": POLYGONS}, districts)
-    buildings = [(key, 1, None if key % 3 == 0 else "house", None, 1990, shape) for key, shape in enumerate(ODD_POLYGONS, -3)]
+    buildings = [
+        (key, 1, None if key % 3 == 0 else "house", None, 1990, shape) for key, shape in enumerate(ODD_POLYGONS, -3)
+    ]
     columns = {"building_id": LONG, "sheet_id": LONG, "usage_label": TEXT, "floors": INT, "built_year": INT}
     write("buildings", {**columns, "__geometry__": POLYGONS}, buildings + buildings[:3])
 
-    columns = {"street_id": LONG, "sheet_id": LONG, "street_name": TEXT, "road_class": TEXT, "lanes": INT, "speed_kmh": REAL}
-    write("streets", {**columns, "one_way": pa.bool_(), "__geometry__": pa.struct({"lines": pa.list_(PATH)})}, _streets())
-    columns = {"place_id": LONG, "sheet_id": LONG, "place_name": TEXT, "category": TEXT, "rating": REAL, "is_open": pa.bool_()}
+    columns = {
+        "street_id": LONG,
+        "sheet_id": LONG,
+        "street_name": TEXT,
+        "road_class": TEXT,
+        "lanes": INT,
+        "speed_kmh": REAL,
+    }
+    write(
+        "streets", {**columns, "one_way": pa.bool_(), "__geometry__": pa.struct({"lines": pa.list_(PATH)})}, _streets()
+    )
+    columns = {
+        "place_id": LONG,
+        "sheet_id": LONG,
+        "place_name": TEXT,
+        "category": TEXT,
+        "rating": REAL,
+        "is_open": pa.bool_(),
+    }
     columns |= {"opened_on": pa.date32(), "surveyed_at": TIME, "received_at": TIME}
     write("places", {**columns, "__geometry__": pa.struct({"point": VERTEX})}, _places())
     points = [[[1.0, 2.0], [1.0, 2.0, 3.0]], [[1e21, -(2.0**-14)], [12345678.5, 1e15]], [], None, [None], [[1.0]]]
@@ -127,8 +162,22 @@ def _archive():
         (9, "Deleted", 1, 1, "1", "1", "F", "20200101"),
         ("007", "0", 2, -1, "-.0625", "1,5", "N", "19600101"),
     ]
-    lines = [[[[0, 0], [3, 4]], [[30, 40], [31, 41]]], [[[5, 45], [35, 15]]], None, [[[9, 19], [9.5, 50]]], None, [[[1, 1], [1, 1]]]]
-    drifted = [("SURFACE", "C", 10), ("SURVEYED", "D", 8), ("NAME", "C", 60), ("LINK_ID", "N", 9), ("name", "C", 3), ("SPEED", "F", 8)]
+    lines = [
+        [[[0, 0], [3, 4]], [[30, 40], [31, 41]]],
+        [[[5, 45], [35, 15]]],
+        None,
+        [[[9, 19], [9.5, 50]]],
+        None,
+        [[[1, 1], [1, 1]]],
+    ]
+    drifted = [
+        ("SURFACE", "C", 10),
+        ("SURVEYED", "D", 8),
+        ("NAME", "C", 60),
+        ("LINK_ID", "N", 9),
+        ("name", "C", 3),
+        ("SPEED", "F", 8),
+    ]
     names = [(1, "日本語".encode(), 1, "4.5"), (2, b"\x85a\t", "", ""), (2, "Twin", 3, "1"), ("", "", 4, "2")]
     spots = [[[[1, 2]]], None, [[[-0.0, 2.0**-12]]], [[[3, 4]]]]
     parcels = [("PARCEL_ID", "N", 12), ("SCORE", "N", 6), ("ZONING", "N", 4), ("COVER", "C", 12)]
@@ -152,15 +201,23 @@ def _archive():
         **make_set(f"{two}Z4_POI", POI, names, 1, spots),
         f"{two}Z5_POI.DBF": make_dbf(POI, names),
         **make_set(f"{one}Z1_LANDUSE", parcels, [(1, 5, "007", "wood"), (2, "", "", "")], 15, [raised, None]),
-        **make_set(f"{two}Z2_LANDUSE", [("ZONING", "C", 8), ("SCORE", "F", 19, 11)], [("007", "1.5")], 25, [[BOW_TIE[::-1]]]),
-        **make_set(f"{one}Z1_ENTRANCE", [("SITE_ID", "N", 20)], [(2**63 - 1,)] * 2 + [(2**63,)], 18, [[[[1, 2, 3]] * 2]] * 3),
+        **make_set(
+            f"{two}Z2_LANDUSE", [("ZONING", "C", 8), ("SCORE", "F", 19, 11)], [("007", "1.5")], 25, [[BOW_TIE[::-1]]]
+        ),
+        **make_set(
+            f"{one}Z1_ENTRANCE", [("SITE_ID", "N", 20)], [(2**63 - 1,)] * 2 + [(2**63,)], 18, [[[[1, 2, 3]] * 2]] * 3
+        ),
         **make_set(f"{one}Z1_SPOT_HEIGHT", [("SPOT_ID", "N", 12)], [(1,)], 11, [[[[1, 2, 3]]]], measures=True),
         **make_set(f"{one}Z2_SPOT_HEIGHT", [("SPOT_ID", "N", 12)], [(2,)], 21, [[[[1, 2]]]], measures=True),
-        **make_set(f"{one}Z1_NOTE", [("REC", "N", 3), ("a.b", "C", 2), ("REGION", "C", 5)], [(1, "x", "north")], 1, spots[:1]),
+        **make_set(
+            f"{one}Z1_NOTE", [("REC", "N", 3), ("a.b", "C", 2), ("REGION", "C", 5)], [(1, "x", "north")], 1, spots[:1]
+        ),
         **make_set(f"{one}Z2_NOTE", [("NAME", "C", 3)], [("a",)], 3, lines[:1]),
         **make_set(f"{one}Z1_LANDMARK", [("NAME", "C", 3)], [("a",)], 31, lines[:1]),
         "LEGEND.dbf": make_dbf([("NAME", "C", 60)], [("Key",)], closed=False),
-        f"{one}Z1_ROAD_RULES.dbf": make_dbf(RULE, [(1, "weight", "3.5", "20200101", "007")] * 2 + [(77, "", "", "", "")]),
+        f"{one}Z1_ROAD_RULES.dbf": make_dbf(
+            RULE, [(1, "weight", "3.5", "20200101", "007")] * 2 + [(77, "", "", "", "")]
+        ),
         f"{two}Z1_ROAD_RULES.dbf": make_dbf(RULE, [(1, "Weight", "1", "20210101", ""), ("", "weight", "9", "", "")]),
         "loose files/Z1_ROAD_RULES.dbf": make_dbf(RULE[:1], [(77,)]),
     }
@@ -168,7 +225,10 @@ def _archive():
 
 def _deliveries():
     def changes(stem, *edits, deleted=()):
-        records = [(link, f"Edit {number}", 1, 2, "3", "40", "T", "20240101", edit) for number, (link, edit) in enumerate(edits)]
+        records = [
+            (link, f"Edit {number}", 1, 2, "3", "40", "T", "20240101", edit)
+            for number, (link, edit) in enumerate(edits)
+        ]
         shapes = [None if edit == "D" else [[[number, 0], [1, 1]]] for number, (_, edit) in enumerate(edits)]
         return make_set(f"{stem}_ROAD_CHANGE", [*ROAD, ("EDIT", "C", 1)], records, 3, shapes, deleted)
 
@@ -180,13 +240,25 @@ def _deliveries():
 
     usual = points("Z1", (1, "日本語".encode(), 1, "4.5"), (2, "New", "", "3"), (3, "Added", 1, ""))
     sets = [
-        (5, changes("Z1", (1, "U"), (1, "D"), (1, "U"), (2, "D"), (50, "U"), ("", "U"), (7, "u"), (7, "D"), deleted=[8])),
+        (
+            5,
+            changes(
+                "Z1", (1, "U"), (1, "D"), (1, "U"), (2, "D"), (50, "U"), ("", "U"), (7, "u"), (7, "D"), deleted=[8]
+            ),
+        ),
         (2, changes("Z2", (2, "U"), (60, "D"), (50, "D"))),
         (5, {**changes("Z2", (50, "U")), **changes("Z10", (50, "U"))}),
         (9, altered(changes("Z3", (7, "D")), "shp", lambda data: data[:-2])),
         (9, altered(changes("Z3", (7, "U")), "shp", lambda data: data[:148] + struct.pack("<i", 99) + data[152:])),
         (1, usual),
-        (1, altered(points("Z1", (2, "Moved", 1, ""), (4, "Gone", "", ""), box=(0, 0, 9, 9), deleted=[2]), "shx", lambda data: None)),
+        (
+            1,
+            altered(
+                points("Z1", (2, "Moved", 1, ""), (4, "Gone", "", ""), box=(0, 0, 9, 9), deleted=[2]),
+                "shx",
+                lambda data: None,
+            ),
+        ),
         (8, altered(usual, "dbf", lambda data: None)),
         (8, altered(usual, "dbf", lambda data: data[:-9])),
         (8, altered(usual, "shp", lambda data: b"")),
@@ -268,14 +340,35 @@ def _streets():
     classes = ["trunk", None, "local", "local", "", "Trunk"]
     speeds = [50.0, None, math.nan, 30.0]
     rows = [
-        (key, key % 3 - 1, names[key % 5], classes[key % 6], key % 3 or None, speeds[key % 4], [True, None, False][key % 3], {"lines": lines})
+        (
+            key,
+            key % 3 - 1,
+            names[key % 5],
+            classes[key % 6],
+            key % 3 or None,
+            speeds[key % 4],
+            [True, None, False][key % 3],
+            {"lines": lines},
+        )
         for key, lines in enumerate(shapes)
     ]
     return [*rows, *rows[:4], (99, 1, None, None, None, None, None, None)]
 
 
 def _places():
-    points = [[0, 0], [-0.0, 0, 7], [8, 4], [3.5, 3.5], [2.5, 2.5], [5, 5], [1, 1], [2, -1], [40, 41], [21, 2], [9e6, 9e6]]
+    points = [
+        [0, 0],
+        [-0.0, 0, 7],
+        [8, 4],
+        [3.5, 3.5],
+        [2.5, 2.5],
+        [5, 5],
+        [1, 1],
+        [2, -1],
+        [40, 41],
+        [21, 2],
+        [9e6, 9e6],
+    ]
     points += [[-4.5, -4.5], [31.5, 1.5], [10, 10], *[[60, 60]] * 4, [60.09375, 60], [60.1875, 60], [-160, -145.5]]
     points += [[1], [1, None], [1, 2, math.nan], [1, 2, 3, 4], [], None]
     names = [None, " Café 日本 😀", "x" * 253 + " y", "\0nul"]
@@ -283,7 +376,12 @@ def _places():
     days = [None, datetime.date(1, 1, 1), datetime.date(2020, 2, 29)]
     rows = [
         (key, key % 2, names[key % 4], ["food", "Food", None][key % 3], math.nan if key == 10 else ratings[key % 5])
-        + ([True, False, None][key % 3], days[key % 3], None if key % 7 == 6 else _at(key % 2), _at([0, 24, 25, 700][key % 4]))
+        + (
+            [True, False, None][key % 3],
+            days[key % 3],
+            None if key % 7 == 6 else _at(key % 2),
+            _at([0, 24, 25, 700][key % 4]),
+        )
         + ({"point": point},)
         for key, point in enumerate(points)
     ]

@@ -86,7 +86,9 @@ class Dataset:
         rows = {row["file_path"]: row for row in self.table("archive_files")}
 
         def parts(path):
-            return {end: rows[path[:-3] + end]["file_bytes"] for end in ("dbf", "shp", "cpg") if path[:-3] + end in rows}
+            return {
+                end: rows[path[:-3] + end]["file_bytes"] for end in ("dbf", "shp", "cpg") if path[:-3] + end in rows
+            }
 
         return [Set(path, rows[path], parts(path)) for path in sorted(rows) if path.endswith(".dbf")]
 
@@ -97,7 +99,11 @@ class Dataset:
             stem, _, ending = row["file_name"].rpartition(".")
             groups.setdefault((row["delivery_id"], stem), {})[ending] = row
         return [
-            Set(f"{stem}.dbf", {**(rows.get("dbf") or rows["shp"]), "rows": rows}, {end: row["file_bytes"] for end, row in rows.items()})
+            Set(
+                f"{stem}.dbf",
+                {**(rows.get("dbf") or rows["shp"]), "rows": rows},
+                {end: row["file_bytes"] for end, row in rows.items()},
+            )
             for (_, stem), rows in groups.items()
             if "dbf" in rows or "shp" in rows
         ]
@@ -109,7 +115,9 @@ class Dataset:
         return [feature for one in (self.layer_sets(layer) if layer else self.sets) for feature in one.features]
 
     def sound(self, layer=None):
-        return [one for one in self.deliveries if one.status == "sound" and one.stem.endswith(f"_{layer}" if layer else "")]
+        return [
+            one for one in self.deliveries if one.status == "sound" and one.stem.endswith(f"_{layer}" if layer else "")
+        ]
 
     def once(self, name):
         """The rows of a feature table by id."""

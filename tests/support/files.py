@@ -35,7 +35,9 @@ def make_dbf(fields, records, deleted=(), closed=True):
     sizes = len(records), 33 + 32 * len(fields), 1 + sum(field.width for field in fields)
     data = struct.pack("<BBBBIHH20x", 3, 124, 1, 1, *sizes)
     for name, letter, width, decimals in fields:
-        data += name.encode("latin-1").ljust(11, b"\0") + letter.encode() + bytes([0, 0, 0, 0, width, decimals]) + bytes(14)
+        data += (
+            name.encode("latin-1").ljust(11, b"\0") + letter.encode() + bytes([0, 0, 0, 0, width, decimals]) + bytes(14)
+        )
     parts = [data, b"\r"]
     for number, record in enumerate(records, start=1):
         parts.append(b"*" if number in deleted else b" ")
@@ -55,7 +57,10 @@ def make_shp(code, shapes, measures=False, box=None):
         entries.append(struct.pack(">ii", at, len(content) // 2))
         at += 4 + len(content) // 2
     bodies = b"".join(records), b"".join(entries)
-    return [struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii4d32x", 1000, code, *box) + body for body in bodies]
+    return [
+        struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii4d32x", 1000, code, *box) + body
+        for body in bodies
+    ]
 
 
 def make_set(stem, fields, records, code=None, shapes=(), deleted=(), **shp_options):
@@ -83,7 +88,9 @@ def parse_dbf(data):
     while data[at : at + 1] != b"\r":
         if at + 32 >= min(start, len(data)):
             raise Damaged
-        fields.append(Field(data[at : at + 11].split(b"\0")[0].decode("latin-1"), chr(data[at + 11]), *data[at + 16 : at + 18]))
+        fields.append(
+            Field(data[at : at + 11].split(b"\0")[0].decode("latin-1"), chr(data[at + 11]), *data[at + 16 : at + 18])
+        )
         at += 32
     distinct = len({field.name for field in fields}) == len(fields)
     if not distinct or sum(field.width for field in fields) != size - 1 or len(data) < start + count * size:
@@ -138,7 +145,13 @@ def geometry(family, paths, dimensions=2):
     paths = [[list(vertex[:dimensions]) for vertex in path] for path in paths]
     if family == "polygon":
         return plane.nested(paths)
-    return {"lines": paths} if family == "polyline" else {"points": paths[0]} if family == "multipoint" else {"point": paths[0][0]}
+    return (
+        {"lines": paths}
+        if family == "polyline"
+        else {"points": paths[0]}
+        if family == "multipoint"
+        else {"point": paths[0][0]}
+    )
 
 
 def _content(code, paths, measures):

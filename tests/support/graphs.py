@@ -58,7 +58,9 @@ def nearest(points, lines, within, tie):
     rows = []
     for key, (x, y) in points.items():
         reach = 1.1 * within
-        close = np.flatnonzero((boxes[0] < x + reach) & (boxes[2] > x - reach) & (boxes[1] < y + reach) & (boxes[3] > y - reach))
+        close = np.flatnonzero(
+            (boxes[0] < x + reach) & (boxes[2] > x - reach) & (boxes[1] < y + reach) & (boxes[3] > y - reach)
+        )
         found = [(math.sqrt(plane.squared_distance((x, y), *segments[at][1:])), segments[at][0]) for at in close]
         least = min(found, default=(math.inf,))[0]
         winner = min((line for distance, line in found if distance <= least + tie), default=None)

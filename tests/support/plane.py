@@ -66,7 +66,10 @@ def signed_area(ring):
 
 
 def area(polygons):
-    return sum(abs(signed_area(part["shell"])) - sum(abs(signed_area(hole)) for hole in part["holes"] or []) for part in polygons)
+    return sum(
+        abs(signed_area(part["shell"])) - sum(abs(signed_area(hole)) for hole in part["holes"] or [])
+        for part in polygons
+    )
 
 
 def length(geometry):
@@ -99,7 +102,9 @@ def nested(rings):
 
 
 def cross(first, second):
-    return turn(*first, second[0]) * turn(*first, second[1]) < 0 and turn(*second, first[0]) * turn(*second, first[1]) < 0
+    return (
+        turn(*first, second[0]) * turn(*first, second[1]) < 0 and turn(*second, first[0]) * turn(*second, first[1]) < 0
+    )
 
 
 def verdict(polygons):
@@ -112,7 +117,8 @@ def verdict(polygons):
         "no_area": any(signed_area(ring) == 0 for ring in rings),
         "hole_outside": any(not in_rings(vertex, [shell]) for hole, shell in holes for vertex in hole),
         "repeated_vertex": any(start == end for start, end in edges(rings)),
-        "winding": any(signed_area(part["shell"]) > 0 for part in polygons) or any(signed_area(hole) < 0 for hole, _ in holes),
+        "winding": any(signed_area(part["shell"]) > 0 for part in polygons)
+        or any(signed_area(hole) < 0 for hole, _ in holes),
     }
     return next((name for name, found in faults.items() if found), "valid")
 
@@ -129,7 +135,10 @@ def covered_area(regions, rule):
     for left, right in pairwise(sorted(walls)):
         x, inside = (left + right) / 2, [False] * len(regions)
         spanning = [(number, start, end) for number, start, end in owned if start[0] <= left and right <= end[0]]
-        heights = sorted((start[1] + (end[1] - start[1]) * (x - start[0]) / (end[0] - start[0]), number) for number, start, end in spanning)
+        heights = sorted(
+            (start[1] + (end[1] - start[1]) * (x - start[0]) / (end[0] - start[0]), number)
+            for number, start, end in spanning
+        )
         for (low, number), (high, _) in pairwise(heights):
             inside[number] = not inside[number]
             total += (high - low) * (right - left) * rule(inside)

@@ -16,15 +16,30 @@ def test_every_job_is_documented_and_takes_a_session_and_a_folder(capsys):
 
 @pytest.mark.parametrize(
     ("command", "expected"),
-    [(["layers"], "polygon"), (["show", "AREAS"], "Z1_AREAS.1"), (["summary", "AREAS"], "hamlet"), (["convert", "{}/tables"], "AREAS")],
+    [
+        (["layers"], "polygon"),
+        (["show", "AREAS"], "Z1_AREAS.1"),
+        (["summary", "AREAS"], "hamlet"),
+        (["convert", "{}/tables"], "AREAS"),
+    ],
 )
 def test_commands_on_a_folder(spark, tmp_path, capsys, command, expected):
-    folder = save(tmp_path / "maps", make_set("Z1_AREAS", AREA, [(1, "", "hamlet", 1, 5, "", "")], 5, [[square(0, 0, 1)]]))
+    folder = save(
+        tmp_path / "maps", make_set("Z1_AREAS", AREA, [(1, "", "hamlet", 1, 5, "", "")], 5, [[square(0, 0, 1)]])
+    )
     cli.main([command[0], folder, *(argument.format(tmp_path) for argument in command[1:])])
     assert expected in capsys.readouterr().out
 
 
 def test_running_a_job_and_saving_its_result(spark, tmp_path):
-    cli.main(["run", "polygon_layer_write", str(write_awkward_tables(tmp_path)), f"--output={tmp_path}/layer", f"--save={tmp_path}/result"])
+    cli.main(
+        [
+            "run",
+            "polygon_layer_write",
+            str(write_awkward_tables(tmp_path)),
+            f"--output={tmp_path}/layer",
+            f"--save={tmp_path}/result",
+        ]
+    )
     assert list(tmp_path.glob("layer/*_DISTRICTS.shp"))
     assert spark.read.parquet(f"{tmp_path}/result").count() == 20

@@ -14,7 +14,10 @@ def test_plain_numbers_are_the_shortest_that_read_back(spark):
     reals = [0.0, -0.0, 1e7, 1e15, 1e21, 2e23, 1e-3, 9.99e-4, 5e-324, -(2.0**-12), 12345678.9, 0.1 + 0.2, None]
     reals += [generator.uniform(-1, 1) * 10 ** generator.randint(-20, 14) for _ in range(3000)]
     frame = spark.createDataFrame([(real,) for real in [*reals, math.nan, -math.inf]], "value double")
-    assert [row[0] for row in rows(frame.select(functions.plain_number(F.col("value"))))] == [*map(text, reals), "NaN", "-Infinity"]
+    assert (
+        [row[0] for row in rows(frame.select(functions.plain_number(F.col("value"))))]
+        == [*map(text, reals), "NaN", "-Infinity"]
+    )
 
 
 @pytest.mark.parametrize(
@@ -44,7 +47,9 @@ def test_expressions_on_each_family_stay_in_the_jvm(spark, capsys, family, data_
 
 def test_measures_do_not_depend_on_winding_or_distance_from_the_origin(spark):
     column, far = F.col("shape"), 1e9 + 0.5
-    shapes = [([polygon(square(at, at, 4, turn), square(at, at, 2, turn))], at) for at in (0.0, far) for turn in (True, False)]
+    shapes = [
+        ([polygon(square(at, at, 4, turn), square(at, at, 2, turn))], at) for at in (0.0, far) for turn in (True, False)
+    ]
     mass = functions.area_and_centroid(column)
     measures = functions.area(column), functions.length(column, "polygon"), mass["area"], mass["x"] - F.col("at")
     found = rows(spark.createDataFrame(shapes, f"shape {POLYGONS}, at double").select(*measures))

@@ -17,7 +17,9 @@ thorough = settings(deadline=None, database=None, derandomize=True, max_examples
 
 
 def flattened(tangles):
-    return shapes.from_arrow(pa.array([[plane.polygon(ring) for ring in tangle] for tangle in tangles], POLYGONS), "polygon")
+    return shapes.from_arrow(
+        pa.array([[plane.polygon(ring) for ring in tangle] for tangle in tangles], POLYGONS), "polygon"
+    )
 
 
 @thorough
@@ -39,14 +41,19 @@ def test_outlines_and_trapezoids_cover_what_the_rings_enclose(tangles, scale):
 @thorough
 @given(TANGLES)
 def test_rings_nest_as_by_exhaustive_search(tangles):
-    assert shapes.to_arrow(rings.nest_rings(flattened(tangles)), "polygon").to_pylist() == list(map(plane.nested, tangles))
+    assert (
+        shapes.to_arrow(rings.nest_rings(flattened(tangles)), "polygon").to_pylist() == list(map(plane.nested, tangles))
+    )
 
 
 @thorough
 @given(st.lists(st.lists(VERTEX, min_size=2, max_size=12), min_size=1, max_size=3))
 def test_thinning_breaks_ties_like_the_recursive_rule(paths):
     found = shapes.from_arrow(pa.array([{"lines": paths}], pa.struct({"lines": pa.list_(PATH)})), "polyline")
-    assert shapes.to_arrow(lines.thin(found, 1.0), "polyline").to_pylist() == [{"lines": [plane.thinned(path, 1) for path in paths]}]
+    assert (
+        shapes.to_arrow(lines.thin(found, 1.0), "polyline").to_pylist()
+        == [{"lines": [plane.thinned(path, 1) for path in paths]}]
+    )
 
 
 def test_matches_come_in_bounded_slices(monkeypatch):

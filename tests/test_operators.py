@@ -39,7 +39,9 @@ def polygon_frame(spark, shapes, id_column):
 def crowded_points(dice):
     """A third of the points share one position, a third form a dense blob, and the rest are scattered."""
     blob = [(dice.gauss(1, 0.08), dice.gauss(1, 0.08)) for _ in range(500)]
-    return dict(enumerate([(0.0, 0.0)] * 500 + blob + [(dice.uniform(-1, 1.5), dice.uniform(-1, 1.5)) for _ in range(500)]))
+    return dict(
+        enumerate([(0.0, 0.0)] * 500 + blob + [(dice.uniform(-1, 1.5), dice.uniform(-1, 1.5)) for _ in range(500)])
+    )
 
 
 def tangle(dice, scale, corners):
@@ -50,7 +52,13 @@ def tangle(dice, scale, corners):
 
 def network(dice):
     """A patchy lattice, a hub with a third of the links, and a long chain."""
-    lattice = [((x, y), (x + dx, y + 1 - dx)) for x in range(-9, 9) for y in range(-9, 9) for dx in (0, 1) if dice.random() < 0.5]
+    lattice = [
+        ((x, y), (x + dx, y + 1 - dx))
+        for x in range(-9, 9)
+        for y in range(-9, 9)
+        for dx in (0, 1)
+        if dice.random() < 0.5
+    ]
     hub = [((0, 0), (dice.randint(50, 99), dice.randint(50, 99))) for _ in range(300)]
     links = lattice + hub + list(pairwise((-x, 0) for x in range(300)))
     return [tuple(tuple(map(float, end)) for end in link) for link in links]
@@ -58,12 +66,21 @@ def network(dice):
 
 def test_points_in_tangled_polygons_of_all_sizes(spark, dice):
     shapes = [tangle(dice, scale, corners) for scale in (1 / 32, 0.25, 0.5, 1, 8, 64) for corners in (3, 9, 60)]
-    points = [(x / 2, y / 2) for x in range(-24, 25) for y in range(-24, 25)] + [tuple(shape[0]["shell"][1]) for shape in shapes]
+    points = (
+        [(x / 2, y / 2) for x in range(-24, 25) for y in range(-24, 25)]
+        + [tuple(shape[0]["shell"][1]) for shape in shapes]
+    )
     expected = []
     for key, point in enumerate(points):
-        hits = [(number, plane.on_rings(point, rings)) for number, rings in enumerate(map(plane.paths, shapes)) if plane.in_rings(point, rings)]
+        hits = [
+            (number, plane.on_rings(point, rings))
+            for number, rings in enumerate(map(plane.paths, shapes))
+            if plane.in_rings(point, rings)
+        ]
         expected += [(key, *hit) for hit in hits or [(None, None)]]
-    found = points_in_polygons(point_frame(spark, dict(enumerate(points))), polygon_frame(spark, enumerate(shapes), "area"), ["area"])
+    found = points_in_polygons(
+        point_frame(spark, dict(enumerate(points))), polygon_frame(spark, enumerate(shapes), "area"), ["area"]
+    )
     check(found.drop("x", "y"), "id bigint, area bigint, on_border boolean", expected)
 
 
@@ -85,7 +102,11 @@ def test_dissolve(spark, dice, edges_per_strip):
     open_sides = sum((x + dx, y + dy) not in tiles for x, y in tiles for dx, dy in ((0, 1), (1, 0), (0, -1), (-1, 0)))
     mosaic = [[plane.polygon(plane.square(x, y, 1, dice.random() < 0.5))] for x, y in tiles]
     overlapping = [tangle(dice, 2, 5) for _ in range(8)]
-    keyed = [(1, shape) for shape in mosaic + mosaic[:20]] + [(2, shape) for shape in overlapping] + [(None, mosaic[0]), (3, None)]
+    keyed = (
+        [(1, shape) for shape in mosaic + mosaic[:20]]
+        + [(2, shape) for shape in overlapping]
+        + [(None, mosaic[0]), (3, None)]
+    )
     outlines = dict(rows(dissolve(polygon_frame(spark, keyed, "key"), "key", edges_per_strip)))
     assert {key: plane.verdict(outline) for key, outline in outlines.items()} == {1: "valid", 2: "valid"}
     assert (plane.area(outlines[1]), plane.length(outlines[1])) == (len(tiles), open_sides)
@@ -99,7 +120,14 @@ def test_nearest_lines_in_a_crowd(spark, dice, monkeypatch, most_broadcast_rows)
     spokes = [[[1.0, 1.0], [dice.gauss(1, 0.2), dice.gauss(1, 0.2)]] for _ in range(150)]
     others = [[[-0.25, -900.0], [-0.25, 900.0]], [[-900.0, 900.3], [900.0, -900.0]], [[0.5, -0.9], [0.5, -0.9]]]
     lines = {key: {"lines": [line]} for key, line in enumerate(spokes + others + spokes[:9])}
-    found = nearest_lines(point_frame(spark, points), spark.createDataFrame(lines.items(), f"line int, {G} {LINES}"), "line", 0.25, 1e-9, 500)
+    found = nearest_lines(
+        point_frame(spark, points),
+        spark.createDataFrame(lines.items(), f"line int, {G} {LINES}"),
+        "line",
+        0.25,
+        1e-9,
+        500,
+    )
     check(found.select("id", "line", "distance"), None, graphs.nearest(points, lines, 0.25, 1e-9), 1e-12)
 
 
@@ -111,22 +139,40 @@ def test_density_clusters_in_a_crowd(spark, dice):
 
 def test_components_across_many_blocks(spark, dice):
     links = network(dice)
-    found = rows(connected_components(spark.createDataFrame([start + end for start, end in links], ENDS), 1.0, (10, 60)))
+    found = rows(
+        connected_components(spark.createDataFrame([start + end for start, end in links], ENDS), 1.0, (10, 60))
+    )
     roots = graphs.components(links)
     groups = [[row[:2] for row in group] for group in grouped(found, lambda row: row[2:]).values()]
     assert sorted(map(sorted, groups)) == sorted(map(sorted, grouped(roots, roots.get).values()))
 
 
 def test_distances_across_many_blocks(spark, dice):
-    arcs = [(*way, float(dice.randint(0, 9))) for link in network(dice) for way in (link, link[::-1]) if dice.random() < 0.99]
+    arcs = [
+        (*way, float(dice.randint(0, 9)))
+        for link in network(dice)
+        for way in (link, link[::-1])
+        if dice.random() < 0.99
+    ]
     origins = {arcs[0][0], (0.0, 0.0)}
-    frame = spark.createDataFrame([(*start, *end, cost, start in origins) for start, end, cost in arcs], f"{ENDS}, cost double, from_origin boolean")
+    frame = spark.createDataFrame(
+        [(*start, *end, cost, start in origins) for start, end, cost in arcs],
+        f"{ENDS}, cost double, from_origin boolean",
+    )
     distances = graphs.distances(arcs, origins)
-    check(shortest_distances(frame, 1.0, (10, 250)), None, {(*node, distances.get(node)) for arc in arcs for node in arc[:2]})
+    check(
+        shortest_distances(frame, 1.0, (10, 250)),
+        None,
+        {(*node, distances.get(node)) for arc in arcs for node in arc[:2]},
+    )
 
 
 def test_ancestry_of_deep_chains_and_long_cycles(spark):
-    parents = {key: key - 1 or None for key in range(1, 71)} | {key: 100 + (key + 1) % 50 for key in range(100, 160)} | {200: 999}
+    parents = (
+        {key: key - 1 or None for key in range(1, 71)}
+        | {key: 100 + (key + 1) % 50 for key in range(100, 160)}
+        | {200: 999}
+    )
     expected = [(key, "rooted", list(range(key - 1, 0, -1))) for key in range(1, 71)]
     expected += [(key, "cycle", None) for key in range(100, 160)] + [(200, "orphan", [])]
     check(ancestry(spark.createDataFrame(parents.items(), "id int, parent int"), "id", "parent"), None, expected)
@@ -134,7 +180,9 @@ def test_ancestry_of_deep_chains_and_long_cycles(spark):
 
 def test_a_long_history_is_ordered_across_ranges(spark, dice):
     histories = {key: [dice.randint(0, 1) for _ in range(size)] for key, size in enumerate([3, 2000, 1, 40])}
-    frame = spark.createDataFrame([(key, at, n) for key, amounts in histories.items() for at, n in enumerate(amounts)], "key int, at int, n int")
+    frame = spark.createDataFrame(
+        [(key, at, n) for key, amounts in histories.items() for at, n in enumerate(amounts)], "key int, at int, n int"
+    )
     with runtime.defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = with_running_total_and_next(frame, "key", ["at"], F.col("n"), F.col("at")).drop("n")
     expected = [

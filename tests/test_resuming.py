@@ -42,7 +42,11 @@ def test_a_table_folds_compacts_and_ignores_repeats_and_failures(spark, tmp_path
 
 def test_a_conversion_goes_on_after_a_stop_and_takes_in_new_sets(spark, tmp_path, monkeypatch):
     whole, text = [("V", "N", 4)], [("NEW", "C", 2), ("V", "C", 4)]
-    archive = save(tmp_path / "in", make_set("zone=1/A_ONE", whole, [(1,), (2,)], deleted=[2]), make_set("zone=1/A_TWO", whole, [(3,)]))
+    archive = save(
+        tmp_path / "in",
+        make_set("zone=1/A_ONE", whole, [(1,), (2,)], deleted=[2]),
+        make_set("zone=1/A_TWO", whole, [(3,)]),
+    )
     stop_before_committing(monkeypatch, "layer-TWO")
     with pytest.raises(OSError, match="stopped"):
         convert_archive(spark, archive, tmp_path / "out", "zone")
@@ -51,7 +55,11 @@ def test_a_conversion_goes_on_after_a_stop_and_takes_in_new_sets(spark, tmp_path
     save(tmp_path / "in", make_set("zone=2/B_ONE", text, [("x", "four")]), make_set("zone=2/B_TWO", whole, [(5,)]))
     converted = convert_archive(spark, archive, tmp_path / "out", "zone")
     schema = "V string, NEW string, file_path string, rec bigint, zone int"
-    check(converted["ONE"].read(), schema, [("1", None, "zone=1/A_ONE.dbf", 1, 1), ("four", "x", "zone=2/B_ONE.dbf", 1, 2)])
+    check(
+        converted["ONE"].read(),
+        schema,
+        [("1", None, "zone=1/A_ONE.dbf", 1, 1), ("four", "x", "zone=2/B_ONE.dbf", 1, 2)],
+    )
     check(converted["TWO"].read().select("V"), None, [(3,), (5,)])
     assert converted["TWO"].read().schema["V"].metadata == {"fieldLength": 4, "decimalCount": 0, "fieldType": 78}
 

@@ -56,8 +56,14 @@ def test_default_fields(spark, tmp_path):
     write_layer(spark.createDataFrame([row, [None] * 7], schema).coalesce(1), tmp_path)
     (table,) = tmp_path.iterdir()
     fields, records = files.parse_dbf(table.read_bytes())
-    assert [field[1:] for field in fields] == [("C", 254, 0), ("N", 20, 0), ("N", 11, 0), ("F", 24, 15), ("L", 1, 0), ("D", 8, 0), ("N", 5, 2)]
-    assert list(records[0][1].values()) == [b"\xe9", b"-9223372036854775808", b"7", b"0.100000000000000", b"T", b"19691231", b"-0.25"]
+    assert (
+        [field[1:] for field in fields]
+        == [("C", 254, 0), ("N", 20, 0), ("N", 11, 0), ("F", 24, 15), ("L", 1, 0), ("D", 8, 0), ("N", 5, 2)]
+    )
+    assert (
+        list(records[0][1].values())
+        == [b"\xe9", b"-9223372036854775808", b"7", b"0.100000000000000", b"T", b"19691231", b"-0.25"]
+    )
     assert list(records[1][1].values()) == [b"", b"", b"", b"", b"?", b"", b""]
 
 
@@ -69,7 +75,10 @@ def test_records_with_heights_have_the_published_layout(spark, tmp_path, code, d
     write_layer(spark.createDataFrame(shapes, f"{G} {data_type}").coalesce(1), tmp_path, dimensions=3)
     heights = [vertex[2] for path in paths for vertex in path]
     for ending, expected in zip((".shp", ".shx"), files.make_shp(code, [None, paths])):
-        assert next(tmp_path.glob(f"*{ending}")).read_bytes() == expected[:68] + struct.pack("<2d", min(heights), max(heights)) + expected[84:]
+        assert (
+            next(tmp_path.glob(f"*{ending}")).read_bytes()
+            == expected[:68] + struct.pack("<2d", min(heights), max(heights)) + expected[84:]
+        )
 
 
 @settings(deadline=None, database=None)
@@ -89,7 +98,9 @@ def test_a_real_that_was_read_from_a_field_fits_it_again(stored, decimals):
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(), min_size=1), st.sampled_from(["UTF-8", "Shift_JIS", dbf.LATIN_1]))
 def test_text_is_cut_between_characters(texts, encoding):
-    cells = attributes.encode(pa.array(texts), dbf.Field("V", "C", 7, 0), WriteOptions("", encoding=encoding, truncate_text=True))
+    cells = attributes.encode(
+        pa.array(texts), dbf.Field("V", "C", 7, 0), WriteOptions("", encoding=encoding, truncate_text=True)
+    )
     for text, found in zip(texts, dbf.stored_text(cells, encoding).to_pylist()):
         while len(text.encode(encoding, "replace")) > 7:
             text = text[:-1]

@@ -45,7 +45,9 @@ def test_the_layer_option_is_a_case_sensitive_suffix_under_a_name_in_any_case(sh
 
 
 def test_files_folders_patterns_and_uris(shape, tmp_path):
-    folder = save(tmp_path / "my maps", numbered("a/X", 1), numbered("b/Y", 2), numbered("c[1]/d/Z", 3), numbered("_old/X", 4))
+    folder = save(
+        tmp_path / "my maps", numbered("a/X", 1), numbered("b/Y", 2), numbered("c[1]/d/Z", 3), numbered("_old/X", 4)
+    )
     assert values(shape().load(f"file://{folder}")) == [1, 2, 3]
     assert values(shape().load(f"{folder}/{{a,b,missing}}")) == [1, 2]
     assert values(shape().load([f"{folder}/a/X.dbf", f"{folder}/[a-b]/?.dbf", f"{folder}/c[1]"])) == [1, 1, 2, 3]
@@ -63,8 +65,16 @@ def test_sql_views_and_repeated_actions(spark, shape, tmp_path):
 @pytest.mark.parametrize(
     ("field", "stored", "decoded"),
     [
-        (("N", 20), ["+007", "-5", "", "1.0", "**", "1 2", "+-1", str(-(2**63)), str(2**63)], [7, -5, *[None] * 5, -(2**63), None]),
-        (("F", 9), ["50", ".75", "5.", "-2.2E-02", "+4.5", "1,5", "NaN", ".", "1e"], [50.0, 0.75, 5.0, -0.022, 4.5, *[None] * 4]),
+        (
+            ("N", 20),
+            ["+007", "-5", "", "1.0", "**", "1 2", "+-1", str(-(2**63)), str(2**63)],
+            [7, -5, *[None] * 5, -(2**63), None],
+        ),
+        (
+            ("F", 9),
+            ["50", ".75", "5.", "-2.2E-02", "+4.5", "1,5", "NaN", ".", "1e"],
+            [50.0, 0.75, 5.0, -0.022, 4.5, *[None] * 4],
+        ),
         (("L", 1), "TyFn?1 ", ["true", "true", "false", "false", None, None, None]),
         (("D", 8), ["20220301", "20220230", "19000229", "20221301", "00000101", ""], ["2022-03-01", *[None] * 5]),
         (("C", 5), [b"\0 \xe9 \0", b"", b"\xa0a\t", b"a\0b"], ["é", "", "\xa0a\t", "a\0b"]),
@@ -83,14 +93,22 @@ def test_plain_z_and_m_shapes_read_as_one_type(shape, tmp_path, base):
     paths = {1: [ring[:1]], 3: [ring[:2], ring[2:]], 5: [ring], 8: [ring]}[base]
     variants = [(base, False), (base + 10, False), (base + 10, True), (base + 20, False), (base + 20, True)]
     for code, measures in variants:
-        save(tmp_path, make_set(f"S{code}{measures}", ID, [(code,), (0,), (code,)], code, [paths, None, paths], measures=measures))
+        save(
+            tmp_path,
+            make_set(f"S{code}{measures}", ID, [(code,), (0,), (code,)], code, [paths, None, paths], measures=measures),
+        )
     for dimensions in (2, 3):
-        shapes = [(code, files.geometry(files.FAMILIES[base], paths, dimensions if code == base + 10 else 2)) for code, _ in variants]
+        shapes = [
+            (code, files.geometry(files.FAMILIES[base], paths, dimensions if code == base + 10 else 2))
+            for code, _ in variants
+        ]
         check(shape(dimensions=dimensions).load(str(tmp_path)), None, shapes * 2 + [(0, None)] * 5)
 
 
 def test_holes_go_to_the_smallest_shell_around_them(shape, tmp_path):
-    land, lake, island, pond, stray = square(0, 0, 9), square(1, 1, 7, False), square(2, 2, 5), square(2, 2, 1, False), square(8, 8, 2, False)
+    land, lake, island, pond, stray = (
+        square(0, 0, 9), square(1, 1, 7, False), square(2, 2, 5), square(2, 2, 1, False), square(8, 8, 2, False)
+    )
     folder = save(tmp_path, numbered("P", 1, code=5, shape=[pond, stray, land, island, lake]))
     assert values(shape().load(folder), G) == [[polygon(stray), polygon(land, lake), polygon(island, pond)]]
 
@@ -104,10 +122,16 @@ def test_schemas_merge_by_name_in_order_of_first_occurrence(shape, tmp_path):
         make_set("D", [("LATE", "D", 8)], [], 0),
     )
     frame = shape().load(folder)
-    expected = [("7", 1.0, {"point": [1.0, 2.0]}, None, None), ("3.0", 2.5, None, "x", None), ("07", None, None, None, None)]
+    expected = [
+        ("7", 1.0, {"point": [1.0, 2.0]}, None, None),
+        ("3.0", 2.5, None, "x", None),
+        ("07", None, None, None, None),
+    ]
     check(frame, f"V string, W double, {G} struct<point:array<double>>, w_2 string, LATE string", expected)
     assert frame.schema["LATE"].metadata == {"fieldLength": 8, "decimalCount": 0, "fieldType": 68}
-    assert frame.schema["W"].metadata == {"fieldLength": 3, "decimalCount": 0, "fieldType": 78, "widenedField": "N(8,2)"}
+    assert (
+        frame.schema["W"].metadata == {"fieldLength": 3, "decimalCount": 0, "fieldType": 78, "widenedField": "N(8,2)"}
+    )
 
 
 def test_mixed_families_need_asking_for(shape, tmp_path):
@@ -121,7 +145,9 @@ def test_mixed_families_need_asking_for(shape, tmp_path):
 
 
 def test_declared_types_that_lose_digits_or_cannot_be_read(shape, tmp_path):
-    folder = save(tmp_path, make_set("T", [("BIG", "N", 12), ("HALF", "N", 4, 1)], [(3_000_000_000, "1.5"), (1, "2.0")]))
+    folder = save(
+        tmp_path, make_set("T", [("BIG", "N", 12), ("HALF", "N", 4, 1)], [(3_000_000_000, "1.5"), (1, "2.0")])
+    )
     for schema in ("BIG int", "HALF bigint"):
         with pytest.raises(Exception, match="T.dbf doesn't fit"):
             shape().schema(schema).load(folder).collect()
@@ -131,7 +157,9 @@ def test_declared_types_that_lose_digits_or_cannot_be_read(shape, tmp_path):
 
 
 def test_deleted_records_use_up_their_number_and_their_shape(shape, tmp_path):
-    folder = save(tmp_path, make_set("x/Z1_POI", ID, [(1,), (2,), (3,)], 1, [[[[n, n]]] for n in (1, 2, 3)], deleted=[2]))
+    folder = save(
+        tmp_path, make_set("x/Z1_POI", ID, [(1,), (2,), (3,)], 1, [[[[n, n]]] for n in (1, 2, 3)], deleted=[2])
+    )
     check(shape(featureId=True).load(folder), None, [(n, {"point": [n * 1.0] * 2}, f"Z1_POI.{n}") for n in (1, 3)])
     assert values(shape(limitPerSet=2).load(folder)) == [1, 3]
     assert values(shape(includeDeleted=True).load(folder).where("__deleted__")) == [2]
@@ -142,7 +170,9 @@ def test_rows_do_not_depend_on_how_a_file_is_divided(shape, tmp_path, index):
     lines = [[[[float(key), float(step)] for step in range(2 + key % 5)]] for key in range(300)]
     parts = make_set("BIG", ID, [(key,) for key in range(300)], 3, lines, deleted=[1, 150])
     parts["BIG.shx"] = {"right": parts["BIG.shx"], "missing": None, "stale": make_shp(3, lines[1:200])[1]}[index]
-    frame = shape(maxPartitionBytes=5000, provenance=True).load(save(tmp_path, {name: data for name, data in parts.items() if data}))
+    frame = shape(maxPartitionBytes=5000, provenance=True).load(
+        save(tmp_path, {name: data for name, data in parts.items() if data})
+    )
     assert frame.rdd.getNumPartitions() > 5
     check(frame, None, [(key, {"lines": lines[key]}, "BIG.dbf", key + 1) for key in range(300) if key not in (0, 149)])
 
@@ -165,7 +195,12 @@ DAMAGE = {
 @pytest.mark.parametrize("kind", DAMAGE)
 def test_damage_fails_the_read_and_names_the_file(spark, tmp_path, kind):
     (ending, spoil), parts = DAMAGE[kind], numbered("Z2_BAD", 1, 2, code=3, shape=LINE)
-    folder = save(tmp_path, numbered("Z1_GOOD", 1, code=3, shape=LINE), parts, {f"Z2_BAD{ending}": spoil(parts[f"Z2_BAD{ending}"])})
+    folder = save(
+        tmp_path,
+        numbered("Z1_GOOD", 1, code=3, shape=LINE),
+        parts,
+        {f"Z2_BAD{ending}": spoil(parts[f"Z2_BAD{ending}"])},
+    )
     with pytest.raises(Exception, match="Damaged set .*Z2_BAD.dbf"):
         mapsheaf.read_layer(spark, folder).collect()
 
@@ -177,8 +212,14 @@ def test_attributes_are_read_without_opening_the_shapes(spark, tmp_path):
 
 def test_excluded_folders_are_not_read(spark, tmp_path):
     folder = save(tmp_path, numbered("zone=9/by=a%20b/X", 1), numbered("zone=10/by=7/X", 2), numbered("Y", 3))
-    check(mapsheaf.read_layer(spark, folder), "ID bigint, zone int, by string", [(1, 9, "a b"), (2, 10, "7"), (3, None, None)])
-    assert rows(mapsheaf.read_layer(spark, folder, partition_filter="zone > 99"), "ID bigint, zone int, by string") == []
+    check(
+        mapsheaf.read_layer(spark, folder),
+        "ID bigint, zone int, by string",
+        [(1, 9, "a b"), (2, 10, "7"), (3, None, None)],
+    )
+    assert (
+        rows(mapsheaf.read_layer(spark, folder, partition_filter="zone > 99"), "ID bigint, zone int, by string") == []
+    )
     save(tmp_path, {"zone=10/by=7/X.dbf": b"not a table"})
     assert values(mapsheaf.read_layer(spark, folder, schema="ID int", partition_filter=F.col("zone") < 10)) == [1]
 
@@ -186,7 +227,10 @@ def test_excluded_folders_are_not_read(spark, tmp_path):
 def test_a_large_archive_is_planned_by_spark_jobs_with_the_same_result(spark, tmp_path, monkeypatch):
     for number in range(12):
         fields = [*ID, (f"F{number % 3}", "N", 5, number % 2)]
-        save(tmp_path, make_set(f"a={number % 4}/{'deep/' * (number % 3)}Z{number}_L", fields, [(number, 1)] * 9, 3, [LINE] * 9))
+        save(
+            tmp_path,
+            make_set(f"a={number % 4}/{'deep/' * (number % 3)}Z{number}_L", fields, [(number, 1)] * 9, 3, [LINE] * 9),
+        )
     local = mapsheaf.read_layer(spark, tmp_path, "L", provenance=True)
     monkeypatch.setattr(listing, "LOCAL_FOLDER_LIMIT", 2)
     monkeypatch.setattr(layers, "LOCAL_HEADER_LIMIT", 0)
@@ -199,7 +243,10 @@ def test_a_large_archive_is_planned_by_spark_jobs_with_the_same_result(spark, tm
 def test_a_huge_shape_is_read_whole_and_files_close_when_reading_stops(monkeypatch):
     monkeypatch.setattr(chunks, "CHUNK_BYTES", 100)
     table, shapes = make_dbf(ID, [(1,), (2,), (3,)]), make_shp(3, [LINE, [LINE[0] * 50], LINE])[0]
-    assert b"".join(chunk.shapes for chunk in chunks.OpenSet("", *map(pa.BufferReader, (table, shapes))).chunks()) == shapes[100:]
+    assert (
+        b"".join(chunk.shapes for chunk in chunks.OpenSet("", *map(pa.BufferReader, (table, shapes))).chunks())
+        == shapes[100:]
+    )
 
     opened = chunks.OpenSet("", *map(pa.BufferReader, (table, shapes)))
     reading = opened.chunks()
