@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mapsheaf.functions.building import accepts_name, is_finite, let
 from mapsheaf.model import GEOMETRY_TYPES, MULTIPOINT, NO_FAMILY, POINT, POLYGON, POLYLINE, SHAPE_CODES, codes_of_family
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
-
-
-def total(values: Column) -> Column:
-    """The sum of an array of reals, to which nulls add nothing."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(value, F.lit(0.0)))
-
-
-def is_finite(value: Column) -> Column:
-    # Spark orders NaN above infinity.
-    return F.abs(value) < math.inf
-
-
 def family_of_code(code: Column) -> Column:
     """The family of a shape code, or 'none'."""
     return F.coalesce(*(F.when(code.isin(*codes_of_family(name)), name) for name in SHAPE_CODES), F.lit(NO_FAMILY))
@@ -45,6 +28,7 @@ def paths(geometry: Column, family: str) -> Column:
     return F.when(geometry.isNotNull(), F.array(vertices(geometry, family)))
 
 
+@accepts_name
 def vertices(geometry: Column, family: str) -> Column:
     """All vertices of a geometry in one array, closing ones included."""
     if family == POINT:
@@ -56,10 +40,12 @@ def vertices(geometry: Column, family: str) -> Column:
     raise ValueError(f"Unknown geometry family {family!r}")
 
 
+@accepts_name
 def vertex_count(geometry: Column, family: str) -> Column:
     return F.aggregate(paths(geometry, family), F.lit(0), lambda count, path: count + F.array_size(path))
 
 
+@accepts_name
 def hole_count(polygons: Column) -> Column:
     return F.aggregate(polygons, F.lit(0), lambda count, one: count + F.coalesce(F.array_size(one["holes"]), F.lit(0)))
 
@@ -80,11 +66,13 @@ def segments(path: Column) -> Column:
     return F.transform(F.slice(path, 2, F.array_size(path)), ending_at)
 
 
+@accepts_name
 def edges(geometry: Column, family: str) -> Column:
     """The segments of all lines or rings of a geometry."""
     return F.flatten(F.transform(paths(geometry, family), segments))
 
 
+@accepts_name
 def is_usable(geometry: Column, family: str) -> Column:
     """Whether a geometry can be measured and written; never null.
 
@@ -106,6 +94,7 @@ def is_usable(geometry: Column, family: str) -> Column:
     return F.coalesce(verdict, F.lit(False))
 
 
+@accepts_name
 def envelope(geometry: Column, family: str) -> Column:
     """The smallest upright rectangle around all vertices: a struct of x_min, y_min, x_max and y_max."""
 
@@ -138,11 +127,13 @@ def boxes_overlap(
     return (box["x_min"] <= x_max) & (box["x_max"] >= x_min) & (box["y_min"] <= y_max) & (box["y_max"] >= y_min)
 
 
+@accepts_name
 def bbox_intersects(geometry: Column, family: str, x_min: float, y_min: float, x_max: float, y_max: float) -> Column:
     """Whether a geometry's envelope meets a window, edges and corners included."""
     return let(envelope(geometry, family), lambda box: boxes_overlap(box, x_min, y_min, x_max, y_max))
 
 
+@accepts_name
 def simplified(geometry: Column, family: str) -> Column:
     """A stand-in for drawing at a small scale.
 

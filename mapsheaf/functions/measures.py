@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapsheaf.functions.geometry import let, paths, polygon_rings, total
+from mapsheaf.functions.building import accepts_name, let, total
+from mapsheaf.functions.geometry import paths, polygon_rings
 
 
 def squared_distance(dx: Column, dy: Column) -> Column:
     return dx * dx + dy * dy
 
 
+@accepts_name
 def length(geometry: Column, family: str) -> Column:
     """The length of all lines or rings; gaps between them don't count."""
 
@@ -32,11 +34,13 @@ def signed_area(ring: Column) -> Column:
     return _sum_over_edges(ring, lambda x1, y1, x2, y2: x1 * y2 - x2 * y1) / 2
 
 
+@accepts_name
 def area(polygons: Column) -> Column:
     """The area of the shells less that of the holes, however they are wound."""
     return total(_for_each_ring(polygons, lambda ring, sign: sign * F.abs(signed_area(ring))))
 
 
+@accepts_name
 def area_and_centroid(polygons: Column) -> Column:
     """A struct of ``area`` and the centroid's ``x`` and ``y``, which are null unless there is area."""
 

@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapsheaf.functions.geometry import is_finite, let, polygon_rings
+from mapsheaf.functions.building import accepts_name, is_finite, let
+from mapsheaf.functions.geometry import polygon_rings
 from mapsheaf.model import MULTIPOINT, POINT, POLYGON, POLYLINE
 
 _MOST_DIGITS = 17
 
 
+@accepts_name
 def plain_number(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, without exponent or trailing ".0"."""
     size = F.abs(value)
@@ -24,6 +26,7 @@ def plain_number(value: Column) -> Column:
     )
 
 
+@accepts_name
 def to_wkt(geometry: Column, family: str) -> Column:
     """Well-known text in x and y. Lines and polygons always take their MULTI form; null stays null."""
 

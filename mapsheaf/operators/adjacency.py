@@ -24,7 +24,7 @@ def shared_borders(polygons: DataFrame, id_column: str, within: str) -> DataFram
     swaps = {"x1": (x1, x2), "y1": (y1, y2), "x2": (x2, x1), "y2": (y2, y1)}
     edge = [*swaps, within]
     owned = (
-        polygons.select(id_column, within, F.inline(geometry.edges(F.col(GEOMETRY), POLYGON)))
+        polygons.select(id_column, within, F.inline(geometry.edges(GEOMETRY, POLYGON)))
         .where((x1 != x2) | (y1 != y2))
         .withColumns({name: F.when(forward, own).otherwise(other) for name, (own, other) in swaps.items()})
     )

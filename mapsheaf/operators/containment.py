@@ -27,16 +27,18 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequ
     keeps one row with nulls. Each position is tested once, however many points share it.
     ``polygon_ids`` must identify the polygons, whose geometry must be usable.
     """
-    shape, box, x, y = F.col(GEOMETRY), F.col("box"), F.col("x"), F.col("y")
+    box, x, y = F.col("box"), F.col("x"), F.col("y")
     extent = F.greatest(box["x_max"] - box["x_min"], box["y_max"] - box["y_min"])
-    side = grid.side_near(extent / F.sqrt(geometry.vertex_count(shape, POLYGON) / VERTICES_PER_TILE))
-    boxed = polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(shape, POLYGON).alias("box"))
+    side = grid.side_near(extent / F.sqrt(geometry.vertex_count(GEOMETRY, POLYGON) / VERTICES_PER_TILE))
+    boxed = polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(GEOMETRY, POLYGON).alias("box"))
     sized, found = runtime.checkpoint_with(boxed.withColumn("side", side), sides=F.collect_set("side"))
 
     probes = (
         points.select(x, y).distinct().withColumn("side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
     )
-    pairs = grid.with_cell(probes, F.col("side")).join(_tiles(sized, polygon_ids), ["cell_x", "cell_y", "side"])
+    # Spark can't foresee how many tiles there will be, so it mustn't decide to broadcast them.
+    tiles = _tiles(runtime.over_all_cores(sized), polygon_ids).hint("merge")
+    pairs = grid.with_cell(probes, F.col("side")).join(tiles, ["cell_x", "cell_y", "side"])
     crossings = F.aggregate("edges", F.col("beyond"), lambda count, edge: count + _crossings(edge, x, y))
     # As a generator, the count both filters and gives on_border, yet is computed once.
     if_inside = F.filter(F.array(crossings), lambda count: count.isNull() | (count % 2 == 1))
@@ -65,7 +67,7 @@ def _tiles(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:
         F.greatest(x1, x2).alias("x_max"),
     )
     cells = (
-        polygons.select(*ids, "side", "box", F.inline(geometry.edges(F.col(GEOMETRY), POLYGON)))
+        polygons.select(*ids, "side", "box", F.inline(geometry.edges(GEOMETRY, POLYGON)))
         .withColumn("cell_y", F.explode(grid.cells_between(upward["y1"], upward["y2"], side)))
         .groupBy(*ids, "cell_y", "side", "box")
         .agg(F.collect_list(upward).alias("band"))

@@ -15,7 +15,7 @@ from mapsheaf.model import DELETED, FILE, RECORD
 from mapsheaf.sources import catalog
 from mapsheaf.sources.layers import read_own_layers
 from mapsheaf.sources.listing import Paths
-from mapsheaf.sources.schema import make_room
+from mapsheaf.sources.schema import NO_SETS_MESSAGE, make_room
 from mapsheaf.sources.tables import StoredTable
 
 
@@ -30,6 +30,8 @@ def convert_archive(spark: SparkSession, archive: Paths, target: str, folder_key
     headers, found = runtime.checkpoint_with(
         catalog.with_headers(catalog.find_sets(spark, archive)), layers=F.collect_set("own_layer")
     )
+    if not found["layers"]:
+        raise FileNotFoundError(NO_SETS_MESSAGE)
     tables = {layer: layer_table(spark, target, layer, folder_key) for layer in found["layers"]}
     ledger = StoredTable(spark, f"{target}/ledger")
     pending = _not_converted(headers, ledger, tables)

@@ -1,4 +1,4 @@
-"""Joining per-key results back to rows of which a large share may have the same key."""
+"""Joins for which Spark's own choice of plan would go wrong."""
 
 from __future__ import annotations
 
@@ -14,3 +14,13 @@ def attach(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str =
     an aggregation by the same key doesn't. Rebalancing the results makes sure that they do.
     """
     return rows.join(results.hint("rebalance"), list(keys), how)
+
+
+def co_partitioned(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Prepare frames for a join that compares many pairs per key and has no hot keys.
+
+    Spark judges by the bytes that go in. It would merge the partitions of such a join into too few,
+    or broadcast a side without knowing how many rows it is about to be exploded into.
+    """
+    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [frame.repartition(partitions, *keys).hint("merge") for frame in frames]

@@ -32,7 +32,7 @@ def cut_along_grid(lines: DataFrame, ids: Sequence[str], side: float) -> DataFra
     line belongs to the square north or east of it. Features within one square pass through untouched.
     """
     box = F.col("box")
-    boxed = runtime.checkpoint(lines.select(*ids, GEOMETRY, geometry.envelope(F.col(GEOMETRY), POLYLINE).alias("box")))
+    boxed = runtime.checkpoint(lines.select(*ids, GEOMETRY, geometry.envelope(GEOMETRY, POLYLINE).alias("box")))
     left, bottom, right, top = (grid.cell(box[edge], side) for edge in BOX)
     in_one_square = (left == right) & (bottom == top)
     whole = boxed.where(in_one_square).select(*ids, left.alias("grid_x"), bottom.alias("grid_y"), GEOMETRY)
@@ -42,7 +42,7 @@ def cut_along_grid(lines: DataFrame, ids: Sequence[str], side: float) -> DataFra
 def _cut(lines: DataFrame, ids: Sequence[str], side: float) -> DataFrame:
     x1, y1, x2, y2 = (F.col(name) for name in ("x1", "y1", "x2", "y2"))
     segments = (
-        lines.select(*ids, F.posexplode(geometry.edges(F.col(GEOMETRY), POLYLINE)).alias("position", "segment"))
+        lines.select(*ids, F.posexplode(geometry.edges(GEOMETRY, POLYLINE)).alias("position", "segment"))
         .select(*ids, "position", "segment.*")
         .where((x1 != x2) | (y1 != y2))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,19 @@ from mapsheaf import runtime
 from mapsheaf.functions import geometry, grid
 from mapsheaf.functions.measures import distance_to_segment
 from mapsheaf.model import GEOMETRY, POLYLINE
-from mapsheaf.operators.joins import attach
+from mapsheaf.operators.joins import attach, co_partitioned
 
 COMPARISONS_PER_CELL = 1_000_000
 
-_CELL = ["cell_x", "cell_y", "side"]
+_CELL = ["cell_x", "cell_y", "level"]
+_KEY = ["column", "cell_y"]
 _ENDS = ["x1", "y1", "x2", "y2"]
 _DIVISIONS = 4
-_MOST_DIVISIONS = 12
+_FINEST_LEVEL = 12
 # Dividing a cell costs about as much as comparing its segments with this many positions.
 _FEW_POSITIONS = 32
-# Half the diagonal of a cell of side 1, rounded up.
-_CELL_RADIUS = 0.7072
+# The diagonal of a cell of side 1, rounded up.
+_DIAGONAL = 1.4143
 
 
 def nearest_lines(
@@ -45,77 +47,90 @@ def nearest_lines(
     Of lines whose distance is within ``tie`` of the least, that with the smallest id is named. The
     lines' geometry must be usable; copies of a line do no harm.
     """
-    every_segment = lines.select(line_id, F.inline(geometry.edges(F.col(GEOMETRY), POLYLINE)))
-    segments = runtime.checkpoint(every_segment.groupBy(*_ENDS).agg(F.min(line_id).alias(line_id)))
     side = 2.0 ** math.ceil(math.log2(2 * within))
-    positions = _placed(runtime.checkpoint(points.select("x", "y").distinct()), side)
-    shares = _divide_crowded_cells(positions, _around(segments, side, within + tie), side, tie, comparisons_per_cell)
-
-    def nearest(positions: DataFrame, candidates: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        # One pass finds the least distance and a second the lines that tie; no pair is ever shuffled.
-        position, distance = [*_CELL, "x", "y"], _distance_from(F.col("x"), F.col("y"))
-        close = prepare(positions).join(candidates, _CELL).where(_is_within(F.lit(within)))
-        least = close.groupBy(*position).agg(F.min(distance).alias("distance"))
-        tied = prepare(least).join(candidates, _CELL).where(_is_within(F.col("distance") + tie))
+    every_segment = lines.select(line_id, F.inline(geometry.edges(GEOMETRY, POLYLINE)))
+    positions, segments = runtime.checkpoint_all(
+        points.select("x", "y").distinct(), every_segment.groupBy(*_ENDS).agg(F.min(line_id).alias(line_id))
+    )
+    top = _Cells(
+        grid.with_cell(positions, side), _around(segments.where(F.isnotnull(line_id)), side, within + tie)
+    ).at_level(0)
+    ordinary, lopsided = _divide_crowded_cells(top, side, tie, comparisons_per_cell)
+
+    def nearest(cells: _Cells, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # One pass finds the nearest line and a second those that tie with it; no pair is ever shuffled.
+        position, distance = [*_KEY, "x", "y"], _distance_from(F.col("x"), F.col("y"))
+        close = prepare(cells.positions).join(cells.segments, _KEY).where(_is_within(distance, F.lit(within)))
+        least = close.groupBy(*position).agg(
+            F.min(distance).alias("distance"), F.min_by(line_id, distance).alias("first")
+        )
+        ties = (F.col(line_id) <= F.col("first")) & _is_within(distance, F.col("distance") + tie)
+        tied = prepare(least).join(cells.segments, _KEY).where(ties)
         return tied.groupBy(*position, "distance").agg(F.min(line_id).alias(line_id))
 
-    found = reduce(DataFrame.union, (nearest(*share) for share in shares))
+    found = nearest(_Cells(*co_partitioned(_stacked(ordinary), _KEY)), lambda rows: rows)
+    if lopsided:
+        # A few positions next to a mass of segments: the positions travel, and the segments stay spread out.
+        found = found.union(nearest(_stacked(lopsided), lambda rows: runtime.lookup_table(rows) or rows))
     return attach(points, found.select("x", "y", line_id, "distance"), ["x", "y"], "left")
 
 
-def _divide_crowded_cells(
-    positions: DataFrame, candidates: DataFrame, side: float, tie: float, limit: int
-) -> list[tuple[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]]]:
-    """Positions by cell, the candidate segments of those cells, and how to prepare the first for a join.
+class _Cells(NamedTuple):
+    """Positions with the cell that they are in, and segments with each cell in which they could be nearest."""
 
-    Most cells end up with few comparisons and are joined cell by cell. The rest hold a few positions
-    next to a mass of segments; those positions are sent to the segments instead.
-    """
+    positions: DataFrame
+    segments: DataFrame
+
+    def at_level(self, level: int) -> _Cells:
+        return _Cells(*(rows.withColumn("level", F.lit(level)) for rows in self))
+
+    def only(self, cells: DataFrame) -> _Cells:
+        return _Cells(*(rows.join(cells, _CELL, "left_semi") for rows in self))
+
+    def without(self, cells: DataFrame) -> _Cells:
+        return _Cells(*(rows.join(cells, _CELL, "left_anti") for rows in self))
+
+
+def _stacked(levels: list[_Cells]) -> _Cells:
+    """The cells of several levels together, with the level folded into the join key."""
+    column = F.shiftleft("cell_x", _FINEST_LEVEL.bit_length()).bitwiseOR(F.col("level"))
+    return _Cells(*(reduce(DataFrame.unionByName, rows).withColumn("column", column) for rows in zip(*levels)))
+
+
+def _divide_crowded_cells(cells: _Cells, side: float, tie: float, limit: int) -> tuple[list[_Cells], list[_Cells]]:
+    """The cells that need few comparisons, and the lopsided ones that need many but have few positions."""
     ordinary, lopsided = [], []
-    for _ in range(_MOST_DIVISIONS):
-        n_positions, n_segments = (rows.groupBy(*_CELL).count() for rows in (positions, candidates))
-        sizes = n_positions.withColumnRenamed("count", "n").join(n_segments, _CELL)
-        is_lopsided = F.col("n") <= _FEW_POSITIONS
+    is_lopsided = F.col("n_positions") <= _FEW_POSITIONS
+    for level in range(1, _FINEST_LEVEL + 1):
+        n_positions, n_segments = (rows.groupBy(*_CELL).count() for rows in cells)
+        sizes = n_positions.withColumnRenamed("count", "n_positions").join(n_segments.hint("merge"), _CELL)
         crowded, counts = runtime.checkpoint_with(
-            sizes.where(F.col("count") > limit / F.col("n")), all=F.count("*"), lopsided=F.count_if(is_lopsided)
+            sizes.where(F.col("count") > limit / F.col("n_positions")),
+            all=F.count("*"),
+            lopsided=F.count_if(is_lopsided),
         )
         if not counts["all"]:
             break
         crowded = runtime.broadcast_if_few(crowded, counts["all"])
-        ordinary.append([rows.join(crowded, _CELL, "left_anti") for rows in (positions, candidates)])
+        ordinary.append(cells.without(crowded))
         if counts["lopsided"]:
-            lopsided.append(
-                [rows.join(crowded.where(is_lopsided), _CELL, "left_semi") for rows in (positions, candidates)]
-            )
-        positions, candidates = (
-            rows.join(crowded.where(~is_lopsided), _CELL, "left_semi") for rows in (positions, candidates)
-        )
+            lopsided.append(cells.only(crowded.where(is_lopsided)))
         if counts["lopsided"] == counts["all"]:
-            break
-        side /= _DIVISIONS
-        positions = runtime.checkpoint(_placed(positions, side))
-        inherited = grid.with_child_cells(candidates.hint("rebalance").withColumn("side", F.lit(side)), _DIVISIONS)
-        candidates = runtime.checkpoint(_possible_winners(inherited, positions, tie))
-    ordinary.append([positions, candidates])
-
-    def as_lookup(rows: DataFrame) -> DataFrame:
-        return runtime.lookup_table(rows) or rows.limit(0)
+            return ordinary, lopsided
+        cells = _divided(cells.only(crowded.where(~is_lopsided)), level, side / _DIVISIONS**level, tie)
+    return [*ordinary, cells], lopsided
 
-    kinds = (ordinary, lambda rows: rows), (lopsided, as_lookup)
-    return [
-        (*(reduce(DataFrame.unionByName, side) for side in zip(*parts)), prepare) for parts, prepare in kinds if parts
-    ]
 
-
-def _possible_winners(candidates: DataFrame, positions: DataFrame, tie: float) -> DataFrame:
+def _divided(cells: _Cells, level: int, side: float, tie: float) -> _Cells:
     """A segment can't win in a cell if it is a whole diagonal farther from the centre than another."""
-    best = candidates.groupBy(*_CELL).agg(F.min(_from_centre()).alias("best")).join(positions, _CELL, "left_semi")
-    could_win = _from_centre() <= F.col("best") + 2 * _CELL_RADIUS * F.col("side") + tie
-    return candidates.join(runtime.lookup_table(best), _CELL).where(could_win).drop("best")
-
-
-def _placed(positions: DataFrame, side: float) -> DataFrame:
-    return grid.with_cell(positions, side).withColumn("side", F.lit(side))
+    children = grid.with_child_cells(cells.segments.hint("rebalance"), _DIVISIONS)
+    positions, inherited = _Cells(grid.with_cell(cells.positions, side), children).at_level(level)
+    positions = runtime.checkpoint(positions)
+    from_centre = _distance_from((F.col("cell_x") + 0.5) * side, (F.col("cell_y") + 0.5) * side)
+    best = inherited.groupBy(*_CELL).agg(F.min(from_centre).alias("best")).join(positions, _CELL, "left_semi")
+    could_win = from_centre <= F.col("best") + (_DIAGONAL * side + tie)
+    contenders = inherited.join(runtime.lookup_table(best), _CELL).where(could_win).drop("best")
+    return _Cells(positions, runtime.checkpoint(contenders))
 
 
 def _around(segments: DataFrame, side: float, reach: float) -> DataFrame:
@@ -130,22 +145,17 @@ def _around(segments: DataFrame, side: float, reach: float) -> DataFrame:
     left = F.col("cell_x") * side
     heights = y_at(left - reach, 0.0), y_at(left + side + reach, 1.0)
     rows = grid.cells_between(F.least(*heights) - reach, F.greatest(*heights) + reach, side)
-    placed = segments.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(rows))
-    return placed.withColumn("side", F.lit(side))
-
-
-def _is_within(reach: Column) -> Column:
-    """Whether a position is within reach of a segment; the segment's box rules out most at little cost."""
-    near = F.lit(True)
-    for axis in "xy":
-        near &= F.col(axis).between(
-            F.least(f"{axis}1", f"{axis}2") - 1.001 * reach, F.greatest(f"{axis}1", f"{axis}2") + 1.001 * reach
-        )
-    return near & (_distance_from(F.col("x"), F.col("y")) <= reach)
+    return segments.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(rows))
 
 
-def _from_centre() -> Column:
-    return _distance_from(*((F.col(name) + 0.5) * F.col("side") for name in ("cell_x", "cell_y")))
+def _is_within(distance: Column, reach: Column) -> Column:
+    """The segment's box, with a margin for rounding, rules out most pairs before the distance is worked out."""
+    margin = 1.001 * reach
+    near_x, near_y = (
+        F.col(axis).between(F.least(f"{axis}1", f"{axis}2") - margin, F.greatest(f"{axis}1", f"{axis}2") + margin)
+        for axis in "xy"
+    )
+    return near_x & near_y & (distance <= reach)
 
 
 def _distance_from(x: Column, y: Column) -> Column:

@@ -7,6 +7,7 @@ has a closed form, so the rest is an aggregation, and no task ever holds a pair
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ def common_areas(left: DataFrame, right: DataFrame) -> DataFrame:
     points from which a ray crosses its rings an odd number of times. Polygons that only touch can
     appear with an area of the size of a rounding error.
     """
-    left_pieces, left_sides = _trapezoids(left)
-    right_pieces, right_sides = _trapezoids(right)
+    divisions = (partial(_trapezoids, polygons) for polygons in (left, right))
+    (left_pieces, left_sides), (right_pieces, right_sides) = runtime.run_concurrently(left.sparkSession, divisions)
     first, second, side = F.col("first"), F.col("second"), F.col("side")
     # A pair meets on the coarser of its two grids, and counts in the cell where its overlap begins.
     counts_here = (
@@ -40,7 +41,7 @@ def common_areas(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     pairs = (
         _on_grids(left_pieces, right_sides, "first")
-        .join(_on_grids(right_pieces, left_sides, "second"), ["side", "cell_x", "cell_y"])
+        .join(_on_grids(right_pieces, left_sides, "second").hint("merge"), ["cell_x", "cell_y", "side"])
         .where(geometry.boxes_overlap(first, *(second[name] for name in BOX)) & counts_here)
     )
     ids = [piece[name].alias(name) for piece, frame in ((first, left), (second, right)) for name in _ids(frame)]

@@ -55,5 +55,5 @@ def vertex_table(features: DataFrame, ids: Sequence[str]) -> DataFrame:
 def _as_text(column: StructField) -> Column:
     value = F.col(quoted(column.name))
     if column.name == GEOMETRY:
-        return to_wkt(value, family_of_type(column.dataType))
+        return to_wkt(GEOMETRY, family_of_type(column.dataType))
     return plain_number(value) if column.dataType == DoubleType() else value.cast("string")

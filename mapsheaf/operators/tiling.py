@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.functions.geometry import let
+from mapsheaf.functions.building import let
 from mapsheaf.kernels import projections, ragged, rings, shapes, tiles
 from mapsheaf.model import MULTIPOINT, POINT, POLYGON, POLYLINE, geometry_columns
 

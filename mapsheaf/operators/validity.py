@@ -36,7 +36,7 @@ def with_verdict(polygons: DataFrame) -> DataFrame:
     examined = polygons.withColumns(
         {
             "__faults__": F.arrow_udf(_edge_faults, "crossing boolean, hole_outside boolean")(shape),
-            "__areas__": F.when(geometry.is_usable(shape, POLYGON), F.flatten(ring_areas)),
+            "__areas__": F.when(geometry.is_usable(GEOMETRY, POLYGON), F.flatten(ring_areas)),
         }
     )
     verdict = (
@@ -45,7 +45,7 @@ def with_verdict(polygons: DataFrame) -> DataFrame:
         .when(faults["crossing"], "crossing")
         .when(F.exists(areas, lambda area: area == 0), "no_area")
         .when(faults["hole_outside"], "hole_outside")
-        .when(F.exists(geometry.edges(shape, POLYGON), has_no_length), "repeated_vertex")
+        .when(F.exists(geometry.edges(GEOMETRY, POLYGON), has_no_length), "repeated_vertex")
         .when(F.array_min(areas) < 0, "winding")
         .otherwise("valid")
     )

@@ -36,10 +36,10 @@ def summarize_areas(spark: SparkSession, folder: Paths, layer: str = ADMIN_AREAS
     columns = ["KIND", "POP", GEOMETRY]
     areas = conform(read_layer(spark, folder, layer, columns=columns), ADMIN_AREAS.schema(*columns))
     shape = F.col(GEOMETRY)
-    return areas.withColumn("box", geometry.envelope(shape, POLYGON)).groupBy("KIND").agg(
+    return areas.withColumn("box", geometry.envelope(GEOMETRY, POLYGON)).groupBy("KIND").agg(
         F.count("*").alias("n_features"),
         F.coalesce(F.sum(F.array_size(shape)), F.lit(0)).alias("n_polygons"),
-        F.coalesce(F.sum(geometry.hole_count(shape)), F.lit(0)).alias("n_holes"),
+        F.coalesce(F.sum(geometry.hole_count(GEOMETRY)), F.lit(0)).alias("n_holes"),
         F.sum("POP").alias("population"),
         F.max("box.x_max").alias("x_max"),
         F.max("box.y_max").alias("y_max"),
@@ -54,7 +54,7 @@ def admin_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_household_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, households and households per square kilometre of each administrative area."""
     described = features(spark, data_dir, ADMIN_AREAS, "AREA_ID", "NAME", GEOMETRY).where("AREA_ID IS NOT NULL")
-    measured = described.withColumn("area_km2", measures.area(F.col(GEOMETRY))).drop(GEOMETRY)
+    measured = described.withColumn("area_km2", measures.area(GEOMETRY)).drop(GEOMETRY)
     areas = first_per_key(measured, ["AREA_ID"], F.struct(*ORIGIN)).drop(*ORIGIN)
     addresses = (
         parsed_addresses(spark, data_dir)
@@ -70,7 +70,7 @@ def area_household_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_dissolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the areas of each county into one outline, and publish those as the layer COUNTIES."""
-    folder, shape = output_folder(spark, output, "counties"), F.col(GEOMETRY)
+    folder = output_folder(spark, output, "counties")
     schema = ADMIN_AREAS.schema("COUNTY", GEOMETRY)
     areas = read_layer(spark, archive_folder(spark, data_dir), ADMIN_AREAS.name, schema=schema).dropna()
     counts = areas.groupBy("COUNTY").agg(F.count("*").alias("n_features"))
@@ -78,8 +78,8 @@ def area_dissolve(spark: SparkSession, data_dir: str, output: str | None = None)
     return read_layer(spark, folder, "COUNTIES").select(
         "COUNTY",
         "n_features",
-        F.coalesce(measures.area(shape), F.lit(0.0)).alias("area_km2"),
-        F.coalesce(measures.length(shape, POLYGON), F.lit(0.0)).alias("boundary_km"),
+        F.coalesce(measures.area(GEOMETRY), F.lit(0.0)).alias("area_km2"),
+        F.coalesce(measures.length(GEOMETRY, POLYGON), F.lit(0.0)).alias("boundary_km"),
         GEOMETRY,
     )
 

@@ -104,7 +104,7 @@ def _feature_sizes(features: DataFrame, layer: str) -> DataFrame:
         "file_path",
         F.lit(1).alias("n_features"),
         count([F.isnotnull(name) for name in shapes]).alias("n_geometries"),
-        count([vertex_count(F.col(name), family) for name, family in shapes.items()]).alias("n_vertices"),
+        count([vertex_count(name, family) for name, family in shapes.items()]).alias("n_vertices"),
         count([F.isnotnull(quoted(name)) for name in attribute_names(features.schema)]).alias("n_values"),
     )
 

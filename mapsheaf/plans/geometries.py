@@ -34,7 +34,7 @@ def feature_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope of every feature, and whether it touches the sheet that it is filed under."""
 
     def columns(source: FeatureTable) -> list[Column | str]:
-        return ["sheet_id", F.when(source.is_usable(), geometry.envelope(F.col(GEOMETRY), source.family)).alias("box")]
+        return ["sheet_id", F.when(source.is_usable(), geometry.envelope(GEOMETRY, source.family)).alias("box")]
 
     boxes = _stacked(spark, data_dir, _ONE_OF_EACH_FAMILY, columns)
     on_sheet = geometry.boxes_overlap(F.col("box"), *map(F.col, BOX))
@@ -47,7 +47,7 @@ def geometry_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature as well-known text that restores each x and y exactly; null if it isn't usable."""
 
     def columns(source: FeatureTable) -> list[Column]:
-        return [F.when(source.is_usable(), to_wkt(F.col(GEOMETRY), source.family)).alias("wkt")]
+        return [F.when(source.is_usable(), to_wkt(GEOMETRY, source.family)).alias("wkt")]
 
     return _stacked(spark, data_dir, _ONE_OF_EACH_FAMILY, columns)
 
@@ -62,28 +62,28 @@ def polygon_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, perimeter, centroid and size of each district; all null if its geometry isn't usable."""
     shape = F.col(GEOMETRY)
     districts = DISTRICTS.read(spark, data_dir, F.when(DISTRICTS.is_usable(), shape).alias(GEOMETRY))
-    return districts.withColumn("mass", measures.area_and_centroid(shape)).select(
+    return districts.withColumn("mass", measures.area_and_centroid(GEOMETRY)).select(
         "district_id",
         F.col("mass.area").alias("area_km2"),
-        measures.length(shape, POLYGON).alias("perimeter_km"),
+        measures.length(GEOMETRY, POLYGON).alias("perimeter_km"),
         F.col("mass.x").alias("centroid_x"),
         F.col("mass.y").alias("centroid_y"),
         F.array_size(shape).alias("n_polygons"),
-        geometry.hole_count(shape).alias("n_holes"),
-        geometry.vertex_count(shape, POLYGON).alias("n_vertices"),
+        geometry.hole_count(GEOMETRY).alias("n_holes"),
+        geometry.vertex_count(GEOMETRY, POLYGON).alias("n_vertices"),
     )
 
 
 def polygon_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building footprints made valid: untangled, wound correctly and with holes inside their shells."""
     footprints = repaired(BUILDINGS.read_usable(spark, data_dir, GEOMETRY))
-    area = F.coalesce(measures.area(F.col(GEOMETRY)), F.lit(0.0))
+    area = F.coalesce(measures.area(GEOMETRY), F.lit(0.0))
     return footprints.select("building_id", area.alias("area_km2"), GEOMETRY)
 
 
 def line_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets with fewer vertices for small-scale maps, nowhere more than 20 metres off the original."""
-    count = geometry.vertex_count(F.col(GEOMETRY), POLYLINE)
+    count = geometry.vertex_count(GEOMETRY, POLYLINE)
     streets = STREETS.read_usable(spark, data_dir, GEOMETRY, count.alias("n_before"))
     return generalized(streets, GENERALIZATION_KM).withColumn("n_after", count)
 

@@ -73,7 +73,7 @@ class FeatureTable(NamedTuple):
     has_copies: bool
 
     def is_usable(self) -> Column:
-        return is_usable(F.col(GEOMETRY), self.family)
+        return is_usable(GEOMETRY, self.family)
 
     def read(
         self, spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None

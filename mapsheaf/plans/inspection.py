@@ -25,7 +25,7 @@ def road_feature_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road as its stable feature id, ``<stem>.<record number>``, and its well-known text."""
     schema = f"{FILE} string, {FEATURE_ID} string, {inputs.ROADS.schema(GEOMETRY)}"
     roads = read_layer(spark, inputs.archive_folder(spark, data_dir), inputs.ROADS.name, schema=schema)
-    return roads.select(*_ID_NAMES, to_wkt(F.col(GEOMETRY), model.POLYLINE).alias("wkt")).withColumnsRenamed(_ID_NAMES)
+    return roads.select(*_ID_NAMES, to_wkt(GEOMETRY, model.POLYLINE).alias("wkt")).withColumnsRenamed(_ID_NAMES)
 
 
 def feature_properties_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def first_feature_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = F.transform(
         CELLS, lambda cell: named(cell["name"], cell["text"], cell["whole"].cast("string"), plain_number(cell["real"]))
     )
-    shape = named(F.lit(GEOMETRY), *(to_wkt(F.col(column), family) for family, column in FAMILY_COLUMNS.items()))
+    shape = named(F.lit(GEOMETRY), *(to_wkt(column, family) for family, column in FAMILY_COLUMNS.items()))
     shapes = F.when(F.col(SHAPE_CODE).isNotNull(), F.array(shape)).otherwise(F.array())
     return specimens.select(*_ID_NAMES, F.inline(F.concat(attributes, shapes))).withColumnsRenamed(_ID_NAMES)
 

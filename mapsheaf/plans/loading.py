@@ -116,10 +116,10 @@ def zm_layer_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplified_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The administrative areas as their bounding rectangles, for overview maps and coarse filters."""
     areas = features(spark, data_dir, inputs.ADMIN_AREAS, "AREA_ID", GEOMETRY)
-    return areas.withColumn(GEOMETRY, simplified(F.col(GEOMETRY), POLYGON))
+    return areas.withColumn(GEOMETRY, simplified(GEOMETRY, POLYGON))
 
 
 def simplified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roads and railways, which share a name ending, as the diagonals of their bounding rectangles."""
     lines = features(spark, data_dir, inputs.Layer("GENERAL1", POLYLINE, "NAME string"))
-    return lines.withColumn(GEOMETRY, simplified(F.col(GEOMETRY), POLYLINE))
+    return lines.withColumn(GEOMETRY, simplified(GEOMETRY, POLYLINE))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, measures
+from mapsheaf.functions.building import is_finite
 from mapsheaf.model import GEOMETRY, POLYGON, POLYLINE
 from mapsheaf.plans.inputs import BUILDINGS, STREETS, output_folder
 from mapsheaf.sources.tables import StoredTable
@@ -33,7 +34,7 @@ _log = logging.getLogger(__name__)
 
 def building_usage_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict what each building is used for from its footprint, floors and age, with a decision tree."""
-    shape, area, perimeter = F.col(GEOMETRY), F.col("area"), F.col("perimeter")
+    area, perimeter = F.col("area"), F.col("perimeter")
     footprints = BUILDINGS.read_usable(
         spark,
         data_dir,
@@ -41,9 +42,9 @@ def building_usage_model(spark: SparkSession, data_dir: str, output: str | None
         "usage_label",
         "floors",
         "built_year",
-        measures.area(shape).alias("area"),
-        measures.length(shape, POLYGON).alias("perimeter"),
-        geometry.vertex_count(shape, POLYGON).alias("corners"),
+        measures.area(GEOMETRY).alias("area"),
+        measures.length(GEOMETRY, POLYGON).alias("perimeter"),
+        geometry.vertex_count(GEOMETRY, POLYGON).alias("corners"),
     )
     traits = {name: F.col(name) for name in ("floors", "built_year", "area", "perimeter", "corners")}
     traits["compactness"] = F.try_divide(area, perimeter * perimeter)
@@ -71,13 +72,13 @@ def street_speed_model(spark: SparkSession, data_dir: str, output: str | None =
     described = STREETS.read_usable(
         spark,
         data_dir,
-        _data_role("street_id", geometry.is_finite(speed)),
+        _data_role("street_id", is_finite(speed)),
         "speed_kmh",
         "sheet_id",
         "lanes",
         "one_way",
         F.coalesce("road_class", F.lit("")).alias("class"),
-        measures.length(shape, POLYLINE).alias("length"),
+        measures.length(GEOMETRY, POLYLINE).alias("length"),
         F.hypot(end[0] - start[0], end[1] - start[1]).alias("chord"),
     )
     traits = {
@@ -115,7 +116,7 @@ def _data_role(id_column: str, is_labelled: Column) -> Column:
 def _prepared(rows: DataFrame, traits: dict[str, Column]) -> tuple[DataFrame, DataFrame | None]:
     """All rows with their traits as finite numbers, and the training rows if there are any."""
     numbers = {name: trait.cast("double") for name, trait in traits.items()}
-    finite = {name: F.when(geometry.is_finite(number), number).otherwise(_UNKNOWN) for name, number in numbers.items()}
+    finite = {name: F.when(is_finite(number), number).otherwise(_UNKNOWN) for name, number in numbers.items()}
     is_training = F.col("data_role") == "train"
     stored, counts = runtime.checkpoint_with(rows.withColumns(finite), training=F.count_if(is_training))
     return stored, stored.where(is_training) if counts["training"] else None

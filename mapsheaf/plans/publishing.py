@@ -95,13 +95,13 @@ def line_layer_retile(spark: SparkSession, data_dir: str, output: str | None = N
     """Streets cut along a new grid, one set per square. Returns how much of each street each square holds."""
     folder = output_folder(spark, output, "street-squares")
     shape = F.col(GEOMETRY)
-    length = measures.length(shape, POLYLINE)
+    length = measures.length(GEOMETRY, POLYLINE)
     clipped = cut_along_grid(STREETS.read_usable(spark, data_dir, GEOMETRY), ["street_id"], GRID_SIDE_KM)
     square = F.concat(F.lit("X"), F.col("grid_x").cast("string"), F.lit("Y"), F.col("grid_y").cast("string"))
     pieces = runtime.checkpoint(
         clipped.where(length > SLIVER_KM).select(*_fields(STREET_ID="street_id"), GEOMETRY, square.alias(SET_NAME))
     )
-    record_bytes = shp.line_record_size(F.size(shape["lines"]), vertex_count(shape, POLYLINE))
+    record_bytes = shp.line_record_size(F.size(shape["lines"]), vertex_count(GEOMETRY, POLYLINE))
     write_layer(pieces, folder, "STREETS", set_bytes=pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes")))
     return read_layer(spark, folder, "STREETS", provenance=True).select(
         F.col("STREET_ID").alias("street_id"),

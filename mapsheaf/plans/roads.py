@@ -97,4 +97,4 @@ def freshest_first() -> Column:
 def _measured_roads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Roads with their length in place of their geometry, which so never enters a shuffle."""
     roads = features(spark, data_dir, ROADS, "LINK_ID", *columns, GEOMETRY)
-    return roads.withColumn("length_km", measures.length(F.col(GEOMETRY), POLYLINE)).drop(GEOMETRY)
+    return roads.withColumn("length_km", measures.length(GEOMETRY, POLYLINE)).drop(GEOMETRY)

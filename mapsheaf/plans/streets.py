@@ -49,7 +49,7 @@ def street_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of street lengths in each road class, from mergeable sketches rather than a sort."""
-    lengths = STREETS.read_usable(spark, data_dir, "road_class", measures.length(F.col(GEOMETRY), POLYLINE).alias("km"))
+    lengths = STREETS.read_usable(spark, data_dir, "road_class", measures.length(GEOMETRY, POLYLINE).alias("km"))
     estimates = F.percentile_approx("km", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return lengths.groupBy("road_class").agg(
         F.count("*").alias("n_streets"),
@@ -63,5 +63,5 @@ def _links(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFr
     shape = F.col(GEOMETRY)
     ends = enumerate(geometry.line_ends(shape), start=1)
     ordinates = [vertex[axis].alias(f"{name}{end}") for end, vertex in ends for axis, name in enumerate("xy")]
-    cost = measures.length(shape, POLYLINE).alias("cost")
+    cost = measures.length(GEOMETRY, POLYLINE).alias("cost")
     return runtime.checkpoint(STREETS.read_usable(spark, data_dir, *ordinates, cost, *columns))

@@ -12,6 +12,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -62,6 +63,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent frames side by side."""
+    return run_concurrently(frames[0].sparkSession, (partial(checkpoint, frame) for frame in frames))
+
+
 def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``frame`` and evaluate aggregates over it in the same pass."""
     observation = Observation()
@@ -69,6 +75,18 @@ def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return checkpoint(observed), observation.get
 
 
+def over_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out a checkpoint or a file scan before costly work, if it has too few parts to keep all cores busy.
+
+    Spark sizes partitions by bytes, and can't divide a Parquet row group. Only small input is ever
+    shuffled here, since large input has many partitions anyway.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    partitions, files = stored.rdd.getNumPartitions(), len(stored.inputFiles())
+    is_narrow = partitions <= cores and min(partitions, files or partitions) <= cores // 2
+    return stored.repartition(cores) if is_narrow else stored
+
+
 def lookup_table(frame: DataFrame) -> DataFrame | None:
     """Checkpoint narrow rows for use in joins: broadcast if they prove to be few, None if there are none."""
     stored, found = checkpoint_with(frame, n_rows=F.count("*"))

@@ -67,6 +67,8 @@ def read_own_layers(headers: DataFrame, chosen: DataFrame | None = None, **optio
     given = _with_defaults(spark, options)
     parsed = ReadOptions.parse(given)
     offers = catalog.first_offers(headers, F.col("own_layer"))
+    if not offers:
+        raise FileNotFoundError(NO_SETS_MESSAGE)
     schemas = {layer: merge_schema(fields, {}, parsed) for layer, fields in offers.items()}
     all_columns = StructType([column for schema in schemas.values() for column in schema])
     index = catalog.write_index(headers if chosen is None else chosen, Scan(all_columns, parsed), F.md5("own_layer"))
@@ -131,8 +133,9 @@ def _indexed(sets: DataFrame, options: ReadOptions, schema: StructType | None, c
         if not offers:
             raise FileNotFoundError(NO_SETS_MESSAGE)
         schema = merge_schema(offers["all"], folders, options)
-    if condition is not None:
-        values = [F.try_element_at("folders", F.lit(key)).cast(kind).alias(key) for key, kind in folders.items()]
+    if condition is not None and (folders or not sets.isEmpty()):
+        types = {key: schema[key].dataType if key in schema.names else found for key, found in folders.items()}
+        values = [F.try_element_at("folders", F.lit(key)).try_cast(kind).alias(key) for key, kind in types.items()]
         sets = sets.select(F.struct("*").alias(SET_NAME), *values).where(condition).select(f"{SET_NAME}.*")
     index = catalog.write_index(sets, Scan(schema, options), F.lit("all")) + "/group=all"
     storage.make_folder(index)

@@ -44,8 +44,7 @@ def restored_folder(spark: SparkSession, table: str, path_column: str, content_c
     folder = f"{runtime.shared_folder(spark)}/restored-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
     if not storage.exists(f"{folder}.complete"):
         files = spark.read.parquet(table).select(path_column, content_column)
-        cores = spark.sparkContext.defaultParallelism
-        write_files(files.repartition(cores) if len(files.inputFiles()) < cores else files, folder)
+        write_files(runtime.over_all_cores(files), folder)
         storage.write(f"{folder}.complete")
     return folder
 

@@ -78,7 +78,9 @@ def table_stream(spark: SparkSession, path: str, batches: int, staging: str) ->
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what is available and stop. Called again with the same ``checkpoint``, it goes on from there."""
-    with runtime.defaults(spark, {**_STATE_ON_DISK, **runtime.listing_settings(spark)}):
+    # A stream's shuffles aren't adaptive, and each partition is a state store of its own.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with runtime.defaults(spark, _STATE_ON_DISK | partitions | runtime.listing_settings(spark)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
