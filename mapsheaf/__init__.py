@@ -1,5 +1,6 @@
 """Shapefile archives as Spark tables."""
 
+from mapsheaf import runtime
 from mapsheaf.model import GEOMETRY, MULTIPOINT, POINT, POLYGON, POLYLINE
 from mapsheaf.sources.datasource import register
 from mapsheaf.sources.layers import create_view, read_layer, write_layer
@@ -15,3 +16,5 @@ __all__ = [
     "register",
     "write_layer",
 ]
+
+runtime.prepare_worker()

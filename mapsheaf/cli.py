@@ -51,6 +51,10 @@ def _layers(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     ).orderBy("own_layer", "family")
 
 
+def _check(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return catalog.with_damage(catalog.find_sets(spark, given.path)).select("file_path", "damage").dropna()
+
+
 def _show(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return read_layer(spark, given.path, given.layer, featureId=True)
 
@@ -84,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("layers", _layers, "list the layers under a folder or pattern", "path")
+    command("check", _check, "list the damaged sets under a folder or pattern", "path")
     command("show", _show, "print the schema and first features of a layer", "path", "layer")
     command("summary", _summary, "summarize a layer of administrative areas", "path", "layer")
     convert = command(

@@ -31,6 +31,12 @@ def folder_number(path: Column, key: str) -> Column:
     return F.regexp_extract(path, rf"(?:^|/)\Q{key}\E=(-?[0-9]+)/", 1).try_cast("int")
 
 
+def partition_folder(column_name: str) -> Column:
+    """The ``key=value`` folder for a column's value, escaped as in a URL; null has an empty value."""
+    escaped = F.replace(F.url_encode(F.col(quoted(column_name)).cast("string")), F.lit("+"), F.lit("%20"))
+    return F.concat_ws("", F.lit(f"{column_name}="), escaped)
+
+
 def quoted(column_name: str) -> str:
     """A column name that Spark takes literally, dots and all."""
     return "`" + column_name.replace("`", "``") + "`"

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from mapsheaf import model, runtime
 from mapsheaf.functions.geometry import vertex_count
 from mapsheaf.functions.names import conform, folder_number, quoted
 from mapsheaf.model import FILE, GEOMETRY, RECORD, SET_NAME
+from mapsheaf.operators.checks import FieldRule, with_faults
 from mapsheaf.operators.conversion import convert_archive, layer_table
 from mapsheaf.plans import inputs
 from mapsheaf.plans.inputs import ORIGIN, ROADS, archive_folder, output_folder
 from mapsheaf.sources import catalog
+from mapsheaf.sources.attributes import WIDEST_FIELD
 from mapsheaf.sources.geojson import read_geojson, write_geojson
 from mapsheaf.sources.layers import read_layer, read_own_layers, write_layer
-from mapsheaf.sources.schema import LENGTH_KEY, attribute_names, make_room, stored_name
-from mapsheaf.sources.tables import StoredTable
+from mapsheaf.sources.options import DECLARED_ENCODING
+from mapsheaf.sources.schema import LENGTH_KEY, NAME_KEY, attribute_names, field_metadata, make_room, stored_field
 
-__all__ = ["archive_to_tables", "feature_quarantine", "layer_compaction", "geojson_export"]
+__all__ = ["archive_to_tables", "feature_quarantine", "layer_compaction", "layer_transcode", "geojson_export"]
 
-_FAULT = "field_name string, reason string, found_value double"
+# The most that one stored byte can grow to: a half-width kana, or the mark for a cut character.
+UTF8_BYTES_PER_BYTE = 3
 
 
 def archive_to_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,23 +45,21 @@ def feature_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     quarantined feature is stored once, with all its ``faults``.
     """
     folder = output_folder(spark, output, "checked")
-    specs = inputs.table(spark, data_dir, "layer_specs").collect()
+    # The specification has one row per agreed field, however large the archive is.
+    specs = inputs.table(spark, data_dir, "layer_specs").select("layer_name", *FieldRule._fields).collect()
     headers = runtime.checkpoint(inputs.archive_headers(spark, data_dir))
 
-    def check(layer: str, features: DataFrame, table: StoredTable) -> DataFrame:
-        features = inputs.with_origin(make_room(features, ["faults", "outcome"]))
-        checked = _with_faults(features, [spec for spec in specs if spec.layer_name == layer], headers)
+    def check(layer: str, features: DataFrame) -> DataFrame:
+        rules = [FieldRule(*rule) for layer_name, *rule in specs if layer_name == layer]
+        checked = inputs.with_origin(with_faults(make_room(features, ["faults", "outcome"]), rules, headers))
+        table = layer_table(spark, folder, layer, "outcome")
         table.replace(checked.withColumn("outcome", F.when(F.size("faults") > 0, "quarantine").otherwise("clean")))
         quarantined = table.read().where(F.col("outcome") == "quarantine")
         return quarantined.select(*ORIGIN, F.lit(layer).alias("own_layer"), F.inline("faults"))
 
     layers = read_own_layers(headers, provenance=True, mixedGeometry=True)
-    jobs = (
-        partial(check, layer, features, layer_table(spark, folder, layer, "outcome"))
-        for layer, features in layers.items()
-    )
-    faults = reduce(DataFrame.union, runtime.run_concurrently(spark, jobs))
-    return faults.select(*ORIGIN, "field_name", "own_layer", "reason", "found_value")
+    faults = runtime.run_concurrently(spark, (partial(check, *layer) for layer in layers.items()))
+    return reduce(DataFrame.union, faults).select(*ORIGIN, "field_name", "own_layer", "reason", "found_value")
 
 
 def layer_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,9 +84,28 @@ def layer_compaction(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def layer_transcode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the points of interest again in UTF-8 throughout, whatever character set each set declared.
+
+    Text fields are widened so that no name is cut. Returns what reading the new sets back gives.
+    """
+    folder, layer = output_folder(spark, output, "transcoded"), inputs.POINTS_OF_INTEREST
+    points = read_layer(spark, archive_folder(spark, data_dir), layer.name, encoding=DECLARED_ENCODING)
+    attributes = attribute_names(points.schema)
+    for name in attributes:
+        field = stored_field(points.schema[name])
+        if field.letter == "C":
+            width = min(UTF8_BYTES_PER_BYTE * field.width, WIDEST_FIELD)
+            points = points.withMetadata(name, {NAME_KEY: field.name, **field_metadata("C", width)})
+    folders = [name for name in points.columns if name not in (*attributes, GEOMETRY)]
+    write_layer(points, folder, layer.name, partition_by=folders, encoding="UTF-8")
+    transcoded = read_layer(spark, folder, layer.name, encoding=DECLARED_ENCODING)
+    return conform(transcoded, f"region int, edition string, {layer.schema()}")
+
+
 def geojson_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the administrative areas as GeoJSON lines into a new folder, and parse them back."""
-    folder = output_folder(spark, output, "geojson")
+    """Write the administrative areas as GeoJSON lines, each time into a new subfolder, and parse them back."""
+    folder = f"{output_folder(spark, output, 'geojson')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     areas = read_layer(spark, archive_folder(spark, data_dir), inputs.ADMIN_AREAS.name, provenance=True)
     exported = areas.select(FILE, RECORD, *map(quoted, attribute_names(areas.schema)), GEOMETRY)
     write_geojson(inputs.with_origin(exported), folder)
@@ -109,35 +129,6 @@ def _feature_sizes(features: DataFrame, layer: str) -> DataFrame:
     )
 
 
-def _with_faults(features: DataFrame, specs: list[Row], headers: DataFrame) -> DataFrame:
-    """Add the array ``faults``, with an entry for each specified field that a feature fails."""
-    columns = {stored_name(features.schema[name]): features.schema[name] for name in attribute_names(features.schema)}
-    faults, needs_own_types = [], False
-    for spec in specs:
-        column = columns.get(spec.field_name)
-        value = F.col(quoted(column.name)) if column else F.lit(None)
-        number, is_missing = value.try_cast("double"), value.isNull()
-        if column and column.dataType == StringType():
-            is_missing |= value == ""
-            if spec.min_value is not None or spec.max_value is not None:
-                # A column widened to text only has a range in the sets that store it as a number.
-                number, needs_own_types = F.when(F.array_contains("__numeric__", spec.field_name), number), True
-        reason = (
-            F.when(F.lit(spec.is_required) & is_missing, "missing")
-            .when(number < F.lit(spec.min_value), "too_low")
-            .when(number > F.lit(spec.max_value), "too_high")
-        )
-        faults.append(
-            F.when(reason.isNotNull(), F.struct(F.lit(spec.field_name), reason, number).cast(f"struct<{_FAULT}>"))
-        )
-    if needs_own_types:
-        numeric = F.filter("fields", lambda field: field["letter"].isin("N", "F"))["name"]
-        features = features.join(headers.select("file_path", numeric.alias("__numeric__")), "file_path")
-    return features.withColumn(
-        "faults", F.array_compact(F.array(*faults).cast(f"array<struct<{_FAULT}>>"))
-    ).drop("__numeric__")
-
-
 def _region_set(path: Column) -> Column:
     region = folder_number(path, "region").cast("string")
     return F.coalesce(F.concat(F.lit("region="), region, F.lit("/R"), region), F.lit("R")).alias(SET_NAME)

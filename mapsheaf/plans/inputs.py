@@ -1,9 +1,9 @@
 """The tables that the jobs read, and the layers of the archive.
 
-``archive_files``, ``json_files`` and ``csv_files`` hold folders of files, one row per file, and
-``delivery_files`` is the upload log of later updates. ``places``, ``stop_groups``, ``streets``,
-``buildings`` and ``districts`` are feature tables; ``map_sheets`` and ``layer_specs`` describe the
-archive. Coordinates are planar kilometres.
+Each of ``TABLES`` is ``<data_dir>/<name>.parquet``; coordinates are planar kilometres.
+
+If ``<data_dir>/archive_files``, ``json_files`` or ``csv_files`` exists as a plain folder, jobs that read
+files take them from there. Otherwise the table is first restored to a folder, once per application.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from mapsheaf import runtime
 from mapsheaf.functions.geometry import is_usable
 from mapsheaf.functions.names import conform
 from mapsheaf.model import FILE, GEOMETRY, GEOMETRY_TYPES, MULTIPOINT, POINT, POLYGON, POLYLINE, RECORD
-from mapsheaf.sources import catalog
+from mapsheaf.sources import catalog, storage
 from mapsheaf.sources.layers import read_layer
 from mapsheaf.sources.listing import Paths
 from mapsheaf.sources.packed import restored_folder
@@ -26,6 +26,34 @@ from mapsheaf.sources.schema import make_room
 
 ORIGIN = ["file_path", "rec"]
 
+_SHAPE = {family: f"{GEOMETRY} {data_type.simpleString()}" for family, data_type in GEOMETRY_TYPES.items()}
+
+TABLES = {
+    # The archive, one row per file, under paths like region=3/edition=2023b/Z<sheet id>_<layer>.dbf.
+    "archive_files": "file_path string, surveyor string, modified_at timestamp, file_bytes binary",
+    # The upload log of later updates, one row per received file.
+    "delivery_files": """delivery_id bigint, file_name string, issued_at timestamp, arrived_at timestamp,
+        file_bytes binary""",
+    # JSON lines and address lists that come with the maps, one row per file.
+    "json_files": "file_name string, file_text string",
+    "csv_files": "file_name string, file_text string",
+    # The agreed fields of each layer, and the sheet index.
+    "layer_specs": """layer_name string, field_name string, dbf_type string, field_length int, decimal_count int,
+        is_required boolean, min_value double, max_value double""",
+    "map_sheets": """sheet_id bigint, sheet_name string, region_no int,
+        x_min double, y_min double, x_max double, y_max double""",
+    # Extracts of a map database.
+    "places": f"""place_id bigint, sheet_id bigint, place_name string, category string, rating double,
+        is_open boolean, opened_on date, surveyed_at timestamp, received_at timestamp, {_SHAPE[POINT]}""",
+    "stop_groups": f"group_id bigint, sheet_id bigint, group_name string, transport string, {_SHAPE[MULTIPOINT]}",
+    "streets": f"""street_id bigint, sheet_id bigint, street_name string, road_class string, lanes int,
+        speed_kmh double, one_way boolean, {_SHAPE[POLYLINE]}""",
+    "buildings": f"""building_id bigint, sheet_id bigint, usage_label string, floors int, built_year int,
+        {_SHAPE[POLYGON]}""",
+    "districts": f"""district_id bigint, parent_id bigint, tier int, sheet_id bigint, district_name string,
+        {_SHAPE[POLYGON]}""",
+}
+
 
 class Layer(NamedTuple):
     """A layer of the archive: its name, geometry family, and usual fields with their types."""
@@ -100,7 +128,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def place_positions(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
@@ -111,12 +139,12 @@ def place_positions(spark: SparkSession, data_dir: str, *columns: Column | str)
 
 def archive_folder(spark: SparkSession, data_dir: str) -> str:
     """The archive as a folder tree of files."""
-    return restored_folder(spark, table_path(data_dir, "archive_files"), "file_path", "file_bytes")
+    return _as_folder(spark, data_dir, "archive_files", "file_path", "file_bytes")
 
 
 def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """``json_files`` or ``csv_files`` as a folder of files."""
-    return restored_folder(spark, table_path(data_dir, name), "file_name", "file_text")
+    return _as_folder(spark, data_dir, name, "file_name", "file_text")
 
 
 def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +153,7 @@ def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
-    return str(output) if output else runtime.new_folder(spark, purpose)
+    return runtime.qualified(spark, output) if output else runtime.new_folder(spark, purpose)
 
 
 def with_origin(features: DataFrame) -> DataFrame:
@@ -147,3 +175,10 @@ def read_inferred(spark: SparkSession, paths: Paths, layer: Layer) -> DataFrame:
     """file_path, rec and the usual columns of a layer, under the schema that its headers give."""
     wanted = DataType.fromDDL(f"{FILE} string, {RECORD} bigint, {layer.schema()}")
     return with_origin(conform(read_layer(spark, paths, layer.name, columns=wanted.names), wanted))
+
+
+def _as_folder(spark: SparkSession, data_dir: str, name: str, path_column: str, content_column: str) -> str:
+    folder = runtime.qualified(spark, f"{data_dir}/{name}")
+    if storage.exists(storage.normalize(folder)):
+        return folder
+    return restored_folder(spark, table_path(data_dir, name), path_column, content_column)

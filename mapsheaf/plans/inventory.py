@@ -22,6 +22,7 @@ __all__ = [
     "layer_listing",
     "spec_conformance",
     "sidecar_audit",
+    "archive_damage_scan",
     "sheet_coverage",
 ]
 
@@ -163,17 +164,26 @@ def sidecar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_damage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every set with its number of features or what is wrong with it, to find all damage before a load meets any."""
+    sets = catalog.find_sets(spark, archive_folder(spark, data_dir))
+    return catalog.with_damage(sets).select("file_path", "n_features", "damage")
+
+
 def sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sheet of the index and every agreed layer, whether the archive has it, and how much."""
     folder = archive_folder(spark, data_dir)
-    sets = catalog.find_sets(spark, folder).select("file_path", F.lit(1).alias("n_sets"))
-    per_set = read_layer(spark, folder, schema=f"{FILE} string").groupBy(F.col(FILE).alias("file_path")).agg(
-        F.count("*").alias("n_features")
+    path = F.col("file_path")
+    sheet = F.regexp_extract(names.stem(path), "^Z([0-9]+)", 1).try_cast("bigint")
+    sets = catalog.find_sets(spark, folder).select(path, F.lit(1).alias("n_sets"))
+    held = (
+        read_layer(spark, folder, schema=f"{FILE} string")
+        .groupBy(F.col(FILE).alias("file_path"))
+        .count()
+        .unionByName(sets, allowMissingColumns=True)
+        .groupBy(sheet.alias("sheet_id"), names.own_layer(path).alias("layer_name"))
+        .agg(F.sum("n_sets").alias("n_sets"), F.sum("count").alias("n_features"))
     )
-    held = sets.unionByName(per_set, allowMissingColumns=True).groupBy(
-        F.regexp_extract(names.stem(F.col("file_path")), "^Z([0-9]+)", 1).try_cast("bigint").alias("sheet_id"),
-        names.own_layer(F.col("file_path")).alias("layer_name"),
-    ).agg(F.sum("n_sets").alias("n_sets"), F.sum("n_features").alias("n_features"))
 
     agreed_layers = table(spark, data_dir, "layer_specs").agg(F.collect_set("layer_name")).scalar()
     sheets = table(spark, data_dir, "map_sheets").select("sheet_id", agreed_layers.alias("layers"))

@@ -77,7 +77,8 @@ def street_speed_model(spark: SparkSession, data_dir: str, output: str | None =
         "sheet_id",
         "lanes",
         "one_way",
-        F.coalesce("road_class", F.lit("")).alias("class"),
+        # The encoder takes neither null nor empty labels.
+        F.concat_ws(" ", F.lit("class"), "road_class").alias("class"),
         measures.length(GEOMETRY, POLYLINE).alias("length"),
         F.hypot(end[0] - start[0], end[1] - start[1]).alias("chord"),
     )
@@ -88,7 +89,7 @@ def street_speed_model(spark: SparkSession, data_dir: str, output: str | None =
         "log_length": F.log1p("length"),
         "straightness": F.least(F.try_divide("chord", "length"), F.lit(1.0)),
     }
-    streets, training = _prepared(described.withColumn("class", F.concat(F.lit("class "), "class")), traits)
+    streets, training = _prepared(described, traits)
 
     predicted = streets.withColumn("predicted_kmh", F.lit(None).cast("double"))
     if training is not None:

@@ -199,7 +199,8 @@ def stream_layer_write(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
-    return table_stream(spark, inputs.table_path(data_dir, table), BACKLOG_BATCHES, f"{folder}/feed")
+    path = inputs.table_path(data_dir, table)
+    return table_stream(spark, path, inputs.TABLES[table], BACKLOG_BATCHES, f"{folder}/feed")
 
 
 def _append_all(additions: dict[StoredTable, DataFrame], label: str) -> None:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+import importlib
 import math
+import os
 import re
 import tempfile
 import threading
@@ -16,7 +19,7 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkFiles, TaskContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +55,17 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
+    """A path as Spark understands it: one without a scheme is on the cluster's default file system."""
+    path = os.fspath(path)
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:")
+    if default.startswith("file:") or re.match(r"[a-z][a-z0-9+.-]*:/", path):
+        return path
+    if not path.startswith("/"):
+        raise ValueError(f"On a cluster, give {path!r} as an absolute path or a URI")
+    return default.rstrip("/") + path
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -133,6 +147,17 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
+def prepare_worker() -> None:
+    """In a Python worker, spare the modules loaded so far from garbage collection.
+
+    Spark runs a full collection after every task, and walking through pandas and Arrow each time takes
+    longer than a small task does. Arrow would load pandas on first use anyway.
+    """
+    if TaskContext.get() is not None:
+        importlib.import_module("pandas")
+        gc.freeze()
+
+
 def task_count(spark: SparkSession, amount: float, least: float, most: float) -> int:
     """How many tasks ``amount`` of work needs.
 

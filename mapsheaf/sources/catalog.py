@@ -7,6 +7,7 @@ field definitions and a few totals are collected.
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -23,9 +24,10 @@ from mapsheaf.functions import names
 from mapsheaf.functions.geometry import family_of_code
 from mapsheaf.sources import dbf, shp, storage
 from mapsheaf.sources.chunks import naming
-from mapsheaf.sources.listing import Findings, Paths, Search, ShapeSet, Visit, folder_values
-from mapsheaf.sources.scan import Scan, read_headers
-from mapsheaf.sources.schema import INTEGER_FOLDER_VALUE
+from mapsheaf.sources.listing import Findings, Paths, Search, ShapeSet, Visit, as_list, folder_values
+from mapsheaf.sources.options import ReadOptions
+from mapsheaf.sources.scan import Scan, Split, read_headers
+from mapsheaf.sources.schema import INTEGER_FOLDER_VALUE, virtual_schema
 
 FOLDERS_PER_TASK = (16, 1_000)
 HEADERS_PER_TASK = (500, 50_000)
@@ -57,7 +59,7 @@ _HEADER = pa.schema(
 
 def find_sets(spark: SparkSession, paths: Paths, layer: str | None = None) -> DataFrame:
     """One row per set: where it is, the sizes of its files, its sidecars and its ``folders`` map."""
-    search = Search(paths, layer)
+    search = Search([runtime.qualified(spark, path) for path in as_list(paths)], layer)
     return complete_search(spark, search, search.first_steps())
 
 
@@ -82,6 +84,29 @@ def with_headers(sets: DataFrame, with_shapes: bool = True) -> DataFrame:
     return _classified(sets.mapInArrow(describe, _with_header_columns(sets)))
 
 
+def with_damage(sets: DataFrame) -> DataFrame:
+    """Read each set to its end and add ``damage``, which says what is wrong with it, or else n_features."""
+    scan = Scan(virtual_schema(model.SHAPE_CODE), ReadOptions())
+
+    def examine(shape_set: ShapeSet) -> tuple[int | None, str | None]:
+        try:
+            return sum(batch.num_rows for batch in scan.batches([Split(shape_set)])), None
+        except model.DamagedFile as damage:
+            return None, str(damage.__cause__)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, damage = zip(*map(examine, shape_sets(batch)))
+            counted = batch.append_column("n_features", pa.array(counts, pa.int64()))
+            yield counted.append_column("damage", pa.array(damage, pa.string()))
+
+    totals = _totals(sets)
+    tasks = math.ceil(scan.cost(*totals) / scan.task_bytes(*totals))
+    return sets.repartition(max(tasks, 1)).mapInArrow(
+        describe, f"{sets.schema.toDDL()}, n_features bigint, damage string"
+    )
+
+
 def with_packed_headers(sets: DataFrame) -> DataFrame:
     """Like ``with_headers``, for rows that hold the start of each file in dbf_head and shp_head."""
     heads = ["dbf_head", "shp_head"]
@@ -145,8 +170,7 @@ def write_index(sets: DataFrame, scan: Scan, group: Column) -> str:
     Returns a folder in which ``group=<value>`` is the index of the sets with that value of ``group``.
     Sets that follow one another by path stay together, so a task mostly reads from one folder.
     """
-    totals = sets.agg(F.count("*"), F.sum("dbf_size"), F.sum("shp_size")).first()
-    task_bytes = scan.task_bytes(*(total or 0 for total in totals))
+    task_bytes = scan.task_bytes(*_totals(sets))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), shape_sets(batch)))
@@ -189,6 +213,11 @@ def _walk_in_tasks(search: Search, sets: DataFrame, so_far: Findings) -> DataFra
     return runtime.checkpoint(reduce(DataFrame.union, levels).repartitionByRange(tasks, "file_path"))
 
 
+def _totals(sets: DataFrame) -> list[int]:
+    """The number of sets and the bytes of their .dbf and .shp files."""
+    return [total or 0 for total in sets.agg(F.count("*"), F.sum("dbf_size"), F.sum("shp_size")).first()]
+
+
 def _set_row(shape_set: ShapeSet) -> dict:
     return {**shape_set._asdict(), "folders": folder_values(shape_set.file_path)}
 

@@ -72,7 +72,7 @@ def naming(file_name: str) -> Iterator[None]:
     try:
         yield
     except DamagedFile as damage:
-        raise DamagedFile(f"Damaged set {file_name}: {damage}") from None
+        raise DamagedFile(f"Damaged set {file_name}: {damage}") from damage
 
 
 def bundled(chunks: Iterable[Chunk]) -> Iterator[list[Chunk]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from mapsheaf import runtime
-from mapsheaf.functions.names import quoted
+from mapsheaf.functions.names import partition_folder, quoted
 from mapsheaf.model import SET_NAME
 from mapsheaf.sources import catalog, storage
 from mapsheaf.sources.datasource import INDEX_SCHEMA_FILE, register
@@ -19,6 +19,7 @@ from mapsheaf.sources.listing import Paths, as_list
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions, option_text
 from mapsheaf.sources.scan import Scan
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, merge_schema
+from mapsheaf.sources.volumes import DEFAULT_SET_NAME
 
 # The most headers that are read while a query is planned, rather than by a Spark job.
 LOCAL_HEADER_LIMIT = 10_000
@@ -84,18 +85,24 @@ def write_layer(
     layer: str | None = None,
     *,
     mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
     set_bytes: DataFrame | None = None,
     **options: Any,
 ) -> None:
     """Write a table as sets named ``<set name>V<number>_<layer>``.
 
-    A string column ``__set__`` gives each row's set name, which may start with folders; rows are
-    then brought together by name, and a name with very many rows is spread over several tasks. To
-    get exactly one set per name wherever it fits ``maxFileBytes``, pass ``set_bytes``: one row per
-    ``__set__`` with the size of its largest file in ``n_bytes``.
+    A string column ``__set__`` gives each row's set name, which may start with folders, and the columns
+    in ``partition_by`` become ``key=value`` folders before it. Rows are then brought together by name,
+    and a name with very many rows is spread over several tasks. To get exactly one set per name
+    wherever it fits ``maxFileBytes``, pass ``set_bytes``: one row per ``__set__`` with the size of its
+    largest file in ``n_bytes``.
     """
     register(frame.sparkSession)
-    given = _as_text({**options, "shapeType": layer, "path": storage.normalize(path)})
+    given = _as_text({**options, "shapeType": layer, "path": runtime.qualified(frame.sparkSession, path)})
+    if partition_by:
+        name = F.col(SET_NAME) if SET_NAME in frame.columns else F.lit(None)
+        steps = [*map(partition_folder, partition_by), F.coalesce(name, F.lit(DEFAULT_SET_NAME))]
+        frame = frame.withColumn(SET_NAME, F.concat_ws("/", *steps)).drop(*partition_by)
     if set_bytes is not None:
         frame = _one_task_per_volume(frame, set_bytes, WriteOptions.parse(given).max_file_bytes)
     elif SET_NAME in frame.columns:
@@ -114,7 +121,8 @@ def _planned_options(
     register(spark)
     given = _with_defaults(spark, options)
     parsed = ReadOptions.parse(given)
-    search = parsed.search(paths)
+    listed = [runtime.qualified(spark, path) for path in as_list(paths)]
+    search = parsed.search(listed)
     found = search.first_steps()
     many_headers = schema is None and len(found.sets) > LOCAL_HEADER_LIMIT
     if found.further or many_headers or partition_filter is not None:
@@ -122,7 +130,7 @@ def _planned_options(
         return {**given, "index": _indexed(sets, parsed, schema, partition_filter)}
     if not found.sets and schema is None:
         raise FileNotFoundError(NO_SETS_MESSAGE)
-    listed = as_list(paths)
+    listed = [storage.normalize(path) for path in listed]
     return given | ({"path": listed[0]} if len(listed) == 1 else {"paths": option_text(listed)})
 
 

@@ -64,7 +64,7 @@ class Search:
 
     def __init__(self, paths: Paths, layer: str | None = None, base_path: str | None = None, missing_ok: bool = False):
         self.suffix = ".dbf" if layer is None else f"_{layer}.dbf"
-        self.starts = [visit for path in as_list(paths) for visit in _first_visits(path, missing_ok)]
+        self.starts = [visit for path in as_list(paths) for visit in _first_visits(storage.normalize(path), missing_ok)]
         self.base = storage.normalize(base_path) if base_path else _common_folder(self.starts)
         for start in self.starts:
             if not f"{start.path}/".startswith(f"{self.base.rstrip('/')}/"):
@@ -121,8 +121,8 @@ class Search:
 
 
 def as_list(paths: Paths) -> list[str]:
-    """One path or several, as a list of normalized paths."""
-    return [storage.normalize(path) for path in ([paths] if isinstance(paths, (str, os.PathLike)) else paths)]
+    """One path or several, as a list."""
+    return [os.fspath(path) for path in ([paths] if isinstance(paths, str | os.PathLike) else paths)]
 
 
 def folder_values(file_path: str) -> dict[str, str | None]:

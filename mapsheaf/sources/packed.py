@@ -19,7 +19,7 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     A file appears whole or not at all, so tasks can be retried and the folder watched meanwhile.
     """
-    folder = storage.normalize(folder)
+    folder = storage.normalize(runtime.qualified(files.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,6 +40,7 @@ def restored_folder(spark: SparkSession, table: str, path_column: str, content_c
 
     The application restores each state of a table once; all its jobs then read the same folder.
     """
+    table = runtime.qualified(spark, table)
     state = repr((table, path_column, content_column, _file_states(storage.normalize(table))))
     folder = f"{runtime.shared_folder(spark)}/restored-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
     if not storage.exists(f"{folder}.complete"):

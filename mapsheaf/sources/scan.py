@@ -58,10 +58,14 @@ class Scan:
         shape_columns = {*model.GEOMETRY_COLUMNS, model.SHAPE_CODE}
         self.needs_shapes = options.window is not None or not shape_columns.isdisjoint(schema.names)
 
+    def cost(self, n_sets: int, dbf_bytes: int, shp_bytes: int) -> int:
+        """The work of a read of this size, in bytes."""
+        return n_sets * OPEN_COST_BYTES + dbf_bytes + shp_bytes * self.needs_shapes
+
     def task_bytes(self, n_sets: int, dbf_bytes: int, shp_bytes: int) -> float:
-        """How much of a read of this size each task should get."""
-        cost = n_sets * OPEN_COST_BYTES + dbf_bytes + shp_bytes * self.needs_shapes
-        return min(max(cost / self.options.min_partitions, LEAST_TASK_BYTES), self.options.max_partition_bytes)
+        """How much of that work each task should get."""
+        even_share = self.cost(n_sets, dbf_bytes, shp_bytes) / self.options.min_partitions
+        return min(max(even_share, LEAST_TASK_BYTES), self.options.max_partition_bytes)
 
     def pack(self, sets: Iterable[ShapeSet], task_bytes: float) -> Iterator[list[Split]]:
         """The splits of each task: neighbouring small sets go together and large ones are divided."""

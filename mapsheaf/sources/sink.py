@@ -114,8 +114,8 @@ def _stage(batches: Iterator[pa.RecordBatch], layout: SetFormat) -> Staged:
 
 
 def _arrivals(messages: Sequence[Staged], options: WriteOptions) -> list[Move]:
-    """Name each staged set ``<set name>V<number>_<layer>``, with numbers that are new to the folder."""
-    write_number = 10**10 + secrets.randbelow(9 * 10**10)
+    """Name each staged set ``<set name>V<number>_<layer>``, with a random number that no other write will use."""
+    write_number = 10**19 + secrets.randbelow(9 * 10**19)
     layer = "" if options.layer is None else f"_{options.layer}"
     return [
         (staged.location + ending, storage.below(options.path, f"{staged.name}V{write_number}{serial}{layer}{ending}"))

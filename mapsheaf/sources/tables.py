@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mapsheaf import runtime
 from mapsheaf.functions.names import conform
 from mapsheaf.sources import storage
 
@@ -47,8 +48,9 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         fold: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._spark, self._path, self._partition_by, self._fold = spark, str(path), partition_by, fold
-        self._markers = f"{storage.normalize(path)}/_steps"
+        self._spark, self._partition_by, self._fold = spark, partition_by, fold
+        self._path = runtime.qualified(spark, path)
+        self._markers = f"{storage.normalize(self._path)}/_steps"
 
     def labels(self) -> set[str]:
         """The labels of all writes so far; empty if the table doesn't exist yet."""

@@ -41,6 +41,7 @@ def watch_layer(
     must be in place before its .dbf, as they are when this library writes them.
     """
     runtime.ship_package(spark)
+    folder = runtime.qualified(spark, folder)
     declared = DataType.fromDDL(schema)
     check_readable(declared)
     search, scan = Search(folder, layer), Scan(declared, ReadOptions.parse(options))
@@ -55,23 +56,23 @@ def watch_layer(
     files = spark.readStream.options(
         recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=sets_per_batch, **_ANY_AGE
     )
-    return files.load(str(folder), "binaryFile", _FILE_LISTING).select("path").mapInArrow(read, declared)
+    return files.load(folder, "binaryFile", _FILE_LISTING).select("path").mapInArrow(read, declared)
 
 
-def table_stream(spark: SparkSession, path: str, batches: int, staging: str) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema: str, batches: int, staging: str) -> DataFrame:
     """The rows of a Parquet table as a stream that takes about ``batches`` batches to catch up.
 
     A table of enough files is streamed where it lies, and files added later are picked up. A stream
     can't take part of a file, so a table of fewer is first copied to ``staging`` in pieces, once.
     """
-    rows, copy = spark.read.parquet(path), StoredTable(spark, staging)
+    rows, copy = spark.read.schema(schema).parquet(path), StoredTable(spark, staging)
     n_files = len(rows.inputFiles())
     if n_files < batches or copy.labels():
         copy.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)), label="copy")
         (path,), n_files = copy.folders(), len(copy.read().inputFiles())
     return (
         spark.readStream.options(maxFilesPerTrigger=math.ceil(n_files / batches), **_ANY_AGE)
-        .schema(rows.schema)
+        .schema(schema)
         .parquet(path)
     )
 
@@ -81,7 +82,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     # A stream's shuffles aren't adaptive, and each partition is a state store of its own.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with runtime.defaults(spark, _STATE_ON_DISK | partitions | runtime.listing_settings(spark)):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = (
+            writer.option("checkpointLocation", runtime.qualified(spark, checkpoint)).trigger(availableNow=True).start()
+        )
         try:
             query.awaitTermination()
         finally:
@@ -90,7 +93,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
 
 def catch_up_in_batches(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None]) -> None:
     """Call ``store(batch, label)`` for each batch; a batch that is run again has the same label."""
-    may_repeat = storage.exists(storage.normalize(checkpoint))
+    may_repeat = storage.exists(storage.normalize(runtime.qualified(stream.sparkSession, checkpoint)))
 
     def handle(batch: DataFrame, number: int) -> None:
         # ``store`` may skip a batch that it has seen, but the stream's state only advances if it is computed.

@@ -33,6 +33,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        # The tests run many short queries, which are over before the optimizing compiler pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, so that a result which depends on the time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

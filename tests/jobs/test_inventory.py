@@ -116,6 +116,15 @@ def test_sidecar_audit(spark, data):
     check(inventory.sidecar_audit(spark, data.folder), schema, expected)
 
 
+def test_archive_damage_scan(spark, data):
+    expected = [(one.path, len(one.features), None) for one in data.sets]
+    check(
+        inventory.archive_damage_scan(spark, data.folder),
+        "file_path string, n_features bigint, damage string",
+        expected,
+    )
+
+
 def test_sheet_coverage(spark, data):
     named = [one for one in data.sets if re.match(r"Z\d", one.stem)]
     held = grouped(named, lambda one: (int(re.match(r"Z(\d+)", one.stem)[1]), one.own_layer))

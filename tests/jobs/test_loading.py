@@ -105,10 +105,8 @@ def test_user_schema_read(spark, data):
 def test_declared_encoding_read(spark, data):
     expected = []
     for one in data.features("POI"):
-        declared = one.set.parts.get("cpg", b"").strip().lower()
-        charset = {b"utf-8": "UTF-8", b"shift_jis": "Shift_JIS"}.get(declared, "ISO-8859-1")
-        name = one.stored["NAME"].decode(charset, "replace")
-        expected.append((*one.origin, one["POI_ID"], charset, name, len(name)))
+        name = one.stored["NAME"].decode(one.set.charset, "replace")
+        expected.append((*one.origin, one["POI_ID"], one.set.charset, name, len(name)))
     schema = f"{ORIGIN}, POI_ID bigint, charset_name string, NAME string, n_chars int"
     check(loading.declared_encoding_read(spark, data.folder), schema, expected)
 

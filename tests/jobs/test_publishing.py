@@ -143,6 +143,23 @@ def test_layer_compaction(spark, data, tmp_path):
     assert kept <= set(files.parse_dbf(tables[0].read_bytes())[0])
 
 
+def test_layer_transcode(spark, data, tmp_path):
+    expected = [
+        (
+            one.set.region,
+            one.set.path.split("edition=")[1].split("/")[0],
+            one["POI_ID"],
+            name,
+            *one.pick(f"CATEGORY RATING {G}"),
+        )
+        for one in data.features("POI")
+        for name in [one.stored["NAME"].decode(one.set.charset, "replace")]
+    ]
+    schema = f"region int, edition string, POI_ID bigint, NAME string, CATEGORY bigint, RATING double, {G} {POINT}"
+    check(conversion.layer_transcode(spark, data.folder, tmp_path), schema, expected)
+    assert {table.with_suffix(".cpg").read_text() for table in tmp_path.rglob("*.dbf")} == {"UTF-8"}
+
+
 def test_geojson_export(spark, data):
     def coordinates(part):
         rings = enumerate(plane.paths([part]))

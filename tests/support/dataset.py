@@ -1,9 +1,9 @@
 """A folder of tables, decoded into plain Python objects."""
 
+import re
 from dataclasses import dataclass, field
 from functools import cache, cached_property
 from pathlib import Path
-import re
 
 import pyarrow.parquet as pq
 
@@ -31,6 +31,8 @@ class Set:
         self.own_layer = self.stem.split("_", 1)[-1]
         region = re.search(r"region=(\d+)/", self.path)
         self.region = region and int(region[1])
+        declared = (self.parts.get("cpg") or b"").strip().lower()
+        self.charset = {b"utf-8": "UTF-8", b"shift_jis": "Shift_JIS"}.get(declared, "ISO-8859-1")
         faults = [f"no_{ending}" for ending in ("dbf", "shp") if ending not in self.parts]
         try:
             self.fields, self.records = files.parse_dbf(self.parts.get("dbf"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapsheaf.operators.conversion import convert_archive
-from mapsheaf.plans import streams
+from mapsheaf.plans import loading, streams
 from mapsheaf.sources import storage, tables
 from mapsheaf.sources.packed import restored_folder, write_files
 from mapsheaf.sources.tables import StoredTable
@@ -96,6 +96,14 @@ def test_a_stream_that_repeats_a_batch_and_gets_more_rows_ends_like_an_undisturb
     same_rows(rows(job(spark, str(feed.parent), tmp_path / "out")), expected)
 
 
+def test_jobs_read_a_plain_archive_folder_where_it_lies(spark, tmp_path):
+    save(tmp_path / "archive_files", make_set("Z1_ROAD_RULES", RULE, [(1, "weight", "3.5", "", "")]))
+    assert (
+        rows(loading.attribute_table_read(spark, str(tmp_path)))
+        == [("Z1_ROAD_RULES.dbf", 1, 1, "weight", 3.5, None, "")]
+    )
+
+
 def test_a_table_of_files_is_restored_again_when_it_changes(spark, tmp_path):
     write_awkward_tables(tmp_path)
     arguments = spark, str(tmp_path / "json_files.parquet"), "file_name", "file_text"

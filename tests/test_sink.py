@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructType
 
 from mapsheaf import read_layer, write_layer
 from mapsheaf.sources import attributes, dbf, storage
+from mapsheaf.sources.datasource import ShapeDataSource
 from mapsheaf.sources.listing import Search
 from mapsheaf.sources.options import WriteOptions
 from mapsheaf.sources.schema import field_metadata
@@ -151,6 +152,32 @@ def test_a_set_name_takes_more_sets_only_when_a_file_would_be_too_large(spark, t
     assert sorted(rows(read_layer(spark, tmp_path))) == [(key, {"point": [1.0, 2.0]}) for key in range(1000)]
 
 
+def test_partition_columns_come_back_from_the_folder_names(spark, tmp_path):
+    written = [(1, 7, "a/b c+é"), (2, 7, ".."), (3, None, None)]
+    write_layer(
+        spark.createDataFrame(written, "id bigint, zone int, firm string"), tmp_path, partition_by=["zone", "firm"]
+    )
+    assert sorted(rows(read_layer(spark, tmp_path), "id bigint, zone int, firm string")) == written
+
+
+def test_the_sets_of_a_lost_task_attempt_stay_invisible(tmp_path):
+    writer = ShapeWriter(layout(tmp_path), overwrite=False)
+    stage(writer, 1)
+    writer.commit(stage(writer, 1, 2))
+    assert visible_ids(tmp_path) == [1, 2]
+
+
+def test_a_store_behind_a_uri_is_written_and_read_like_a_folder():
+    folder = "mock:///maps/layer"
+    for ids in (range(40), range(100, 140)):
+        writer = ShapeWriter(layout(folder), overwrite=True)
+        writer.commit(stage(writer, *ids))
+    source = ShapeDataSource({"path": f"{folder}/*.dbf"})
+    reader = source.reader(source.schema())
+    batches = [batch for partition in reader.partitions() for batch in reader.read(partition)]
+    assert sorted(pa.Table.from_batches(batches)["id"].to_pylist()) == list(range(100, 140))
+
+
 @pytest.mark.parametrize("failing_move", range(1, 7))
 def test_a_commit_that_breaks_off_restores_the_folder(tmp_path, monkeypatch, failing_move):
     writer = ShapeWriter(layout(tmp_path), overwrite=True)

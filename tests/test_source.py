@@ -205,6 +205,17 @@ def test_damage_fails_the_read_and_names_the_file(spark, tmp_path, kind):
         mapsheaf.read_layer(spark, folder).collect()
 
 
+def test_a_damage_scan_reports_every_bad_set_instead_of_failing(spark, tmp_path):
+    for kind, (ending, spoil) in DAMAGE.items():
+        parts = numbered(kind, 1, 2, code=3, shape=LINE)
+        save(tmp_path, parts, {kind + ending: spoil(parts[kind + ending])}, numbered("good", 1, 2, code=3, shape=LINE))
+    scanned = catalog.with_damage(catalog.find_sets(spark, tmp_path)).select("file_path", "n_features", "damage")
+    found = {row[0]: row[1:] for row in rows(scanned)}
+    assert found.pop("good.dbf") == (2, None)
+    assert found["fewer shapes.dbf"] == (None, "the .shp has fewer records than the .dbf")
+    assert {name for name, (_, damage) in found.items() if damage} == {f"{kind}.dbf" for kind in DAMAGE}
+
+
 def test_attributes_are_read_without_opening_the_shapes(spark, tmp_path):
     folder = save(tmp_path, numbered("A", 1), {"A.shp": b"not a shapefile"})
     assert rows(mapsheaf.read_layer(spark, folder, columns=["ID"])) == [(1,)]
