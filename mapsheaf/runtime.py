@@ -74,7 +74,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that its rows survive lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # New column identities let the result be joined back to the frames that it was computed from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
