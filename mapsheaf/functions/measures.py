@@ -31,7 +31,7 @@ def length(geometry: Column, family: str) -> Column:
 
 def signed_area(ring: Column) -> Column:
     """A ring's area, positive if it runs counter-clockwise."""
-    return _sum_over_edges(ring, lambda x1, y1, x2, y2: x1 * y2 - x2 * y1) / 2
+    return total(_fan(ring))
 
 
 @accepts_name
@@ -45,16 +45,18 @@ def area_and_centroid(polygons: Column) -> Column:
     """A struct of ``area`` and the centroid's ``x`` and ``y``, which are null unless there is area."""
 
     def moments(ring: Column, sign: Column) -> Column:
-        about_first_vertex = (
-            _sum_over_edges(ring, lambda x1, y1, x2, y2: (x1 + x2) * (x1 * y2 - x2 * y1)) / 6,
-            _sum_over_edges(ring, lambda x1, y1, x2, y2: (y1 + y2) * (x1 * y2 - x2 * y1)) / 6,
-        )
+        def of_triangles(areas: Column) -> Column:
+            def moment(size: Column, axis: int) -> Column:
+                # A triangle's centroid is the mean of its corners, one of which is the ring's first vertex.
+                outer = F.transform(areas, lambda area, at: area * (F.get(ring, at - 1)[axis] + ring[at][axis]))
+                return (total(outer) + size * F.get(ring, 0)[axis]) / 3
 
-        def about_origin(size: Column) -> Column:
-            shifted = [moment + size * F.get(ring, 0)[axis] for axis, moment in enumerate(about_first_vertex)]
-            return F.array(*(sign * F.signum(size) * value for value in (size, *shifted)))
+            def weighted(size: Column) -> Column:
+                return F.array(*(sign * F.signum(size) * value for value in (size, moment(size, 0), moment(size, 1))))
 
-        return let(signed_area(ring), about_origin)
+            return let(total(areas), weighted)
+
+        return let(_fan(ring), of_triangles)
 
     def add(so_far: Column, more: Column) -> Column:
         return F.zip_with(so_far, more, lambda first, second: first + second)
@@ -86,14 +88,18 @@ def _for_each_ring(polygons: Column, function: Callable[[Column, Column], Column
     return F.flatten(F.transform(polygons, lambda polygon: F.transform(polygon_rings(polygon), signed)))
 
 
-def _sum_over_edges(ring: Column, term: Callable[..., Column]) -> Column:
-    """Coordinates are taken from the ring's first vertex, so that distant shapes lose no precision."""
+def _fan(ring: Column) -> Column:
+    """For each vertex but the first, the signed area between the edge that ends there and the first vertex.
+
+    Measuring from a vertex rather than from the origin keeps distant shapes from losing precision.
+    """
 
     def about(origin: Column) -> Column:
-        def edge(vertex: Column, position: Column) -> Column:
+        def triangle(vertex: Column, position: Column) -> Column:
             ends = F.get(ring, position - 1), vertex
-            return term(*(end[axis] - origin[axis] for end in ends for axis in (0, 1)))
+            x1, y1, x2, y2 = (end[axis] - origin[axis] for end in ends for axis in (0, 1))
+            return (x1 * y2 - x2 * y1) * 0.5
 
-        return total(F.transform(ring, edge))
+        return F.transform(ring, triangle)
 
     return let(F.get(ring, 0), about)

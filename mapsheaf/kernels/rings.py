@@ -26,7 +26,8 @@ def side(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
     along, towards = end - start, point - start
     left, right = along.real * towards.imag, along.imag * towards.real
     sides = np.sign(left - right)
-    for doubt in np.flatnonzero((np.abs(left - right) < _ROUNDING * np.abs(left + right)) & (point != end)):
+    close = np.flatnonzero((np.abs(left - right) < _ROUNDING * np.abs(left + right)) & (point != end))
+    for doubt in close[~(_is_short_step(start[close], end[close]) & _is_short_step(start[close], point[close]))]:
         (x1, y1), (x2, y2), (x, y) = map(exact, (start[doubt], end[doubt], point[doubt]))
         turn = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
         sides[doubt] = (turn > 0) - (turn < 0)
@@ -110,3 +111,9 @@ def nest_rings(shapes: Shapes, larger_shells_only: bool = False) -> Shapes:
                 owner[inner] = outer
     is_hole = owner != np.arange(len(areas))
     return replace(shapes, holes=is_hole).with_paths(np.lexsort((is_hole, owner)))
+
+
+def _is_short_step(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether a difference is exact and has so few digits that its products with others like it are too."""
+    step = end - start
+    return (start + step == end) & (end - step == start) & (step.astype(np.complex64) == step)

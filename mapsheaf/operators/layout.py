@@ -18,8 +18,7 @@ def with_balanced_blocks(points: DataFrame, per_axis: int) -> DataFrame:
     shares = [step / per_axis for step in range(1, per_axis)]
 
     def cuts_below(ordinate: str, cuts: Column) -> Column:
-        passed = (F.when(F.col(ordinate) > F.get(cuts, step), 1).otherwise(0) for step in range(len(shares)))
-        return sum(passed, F.lit(0))
+        return F.size(F.filter(cuts, lambda cut: cut < F.col(ordinate)))
 
     (x_cuts,) = points.agg(F.percentile_approx("x", shares, QUANTILE_ACCURACY)).first()
     strips = points.withColumn("strip", cuts_below("x", F.lit(x_cuts).cast("array<double>")))

@@ -60,8 +60,10 @@ def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> D
     layers = (
         sized.withColumn("part", F.pmod(F.xxhash64("serial"), F.coalesce("parts", F.lit(1))).cast("int"))
         .repartition(*TILE, "part")
+        .withColumn("value", _field(4, _field(1, F.col("name").cast("binary"))))
+        .withColumn("shape", F.concat(_number_field(3, F.col("kind")), _field(4, F.col("commands"))))
         .groupBy(*TILE, "part", "layer")
-        .agg(F.sort_array(F.collect_list(F.struct("name", "kind", "commands")), asc=False).alias("features"))
+        .agg(F.sort_array(F.collect_list(F.struct("value", "shape")), asc=False).alias("features"))
     )
     encoded = layers.select(
         *TILE, "part", "layer", F.size("features").alias("n"), _layer(F.col("layer"), F.col("features")).alias("bytes")
@@ -111,17 +113,17 @@ def _layer(name: Column, features: Column) -> Column:
     """A layer message. Features with a name come first, so a feature's place is also that of its value."""
 
     def feature(one: Column, place: Column) -> Column:
-        tags = F.when(one["name"].isNotNull(), _field(2, F.concat(F.lit(b"\0"), _varint(place)))).otherwise(b"")
-        return _field(2, F.concat(tags, _number_field(3, one["kind"]), _field(4, one["commands"])))
+        tags = let(F.concat(F.lit(b"\0"), _varint(place)), lambda key_and_value: _field(2, key_and_value))
+        content = F.concat(F.when(one["value"].isNotNull(), tags).otherwise(b""), one["shape"])
+        return let(content, lambda message: _field(2, message))
 
-    values = F.transform(F.array_compact(features["name"]), lambda text: _field(4, _field(1, text.cast("binary"))))
     head = [_number_field(15, F.lit(2)), _field(1, name.cast("binary"))]
-    tail = [_field(3, F.lit(b"name")), _joined(values), _number_field(5, F.lit(EXTENT))]
-    return _field(3, F.concat(*head, _joined(F.transform(features, feature)), *tail))
+    tail = [_field(3, F.lit(b"name")), _joined(features["value"]), _number_field(5, F.lit(EXTENT))]
+    return let(F.concat(*head, _joined(F.transform(features, feature)), *tail), lambda message: _field(3, message))
 
 
 def _field(number: int, content: Column) -> Column:
-    return let(content, lambda data: F.concat(F.lit(bytes([number << 3 | 2])), _varint(F.length(data)), data))
+    return F.concat(F.lit(bytes([number << 3 | 2])), _varint(F.length(content)), content)
 
 
 def _number_field(number: int, value: Column) -> Column:

@@ -27,6 +27,8 @@ from mapsheaf.sources.sink import ShapeStreamWriter, ShapeWriter
 from mapsheaf.sources.volumes import SetFormat
 
 INDEX_SCHEMA_FILE = "_schema.json"
+# Hands over the sets, as JSON, where the caller has listed them already.
+LISTING_OPTION = "listing"
 
 _registered_in: weakref.WeakSet = weakref.WeakSet()
 
@@ -76,6 +78,8 @@ class ShapeDataSource(DataSource):
 
     @cached_property
     def _sets(self) -> list[ShapeSet]:
+        if LISTING_OPTION in self.options:
+            return [ShapeSet(*found) for found in json.loads(self.options.pop(LISTING_OPTION))]
         paths = json.loads(self.options.get("paths", "[]"))
         if self.options.get("path"):
             paths.append(self.options["path"])

@@ -14,7 +14,7 @@ from mapsheaf import runtime
 from mapsheaf.functions.names import partition_folder, quoted
 from mapsheaf.model import SET_NAME
 from mapsheaf.sources import catalog, storage
-from mapsheaf.sources.datasource import INDEX_SCHEMA_FILE, register
+from mapsheaf.sources.datasource import INDEX_SCHEMA_FILE, LISTING_OPTION, register
 from mapsheaf.sources.listing import Paths, as_list
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions, option_text
 from mapsheaf.sources.scan import Scan
@@ -54,6 +54,7 @@ def read_layer(
 def create_view(spark: SparkSession, name: str, path: str, layer: str | None = None, **options: Any) -> None:
     """Declare a layer as a temporary SQL view over the ``shape`` format."""
     planned = _planned_options(spark, path, {**options, "shapeType": layer})
+    planned.pop(LISTING_OPTION, None)
     listed = ", ".join(f"{quoted(key)} {_sql_string(value)}" for key, value in planned.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} USING {FORMAT_NAME} OPTIONS ({listed})")
 
@@ -117,11 +118,12 @@ def _planned_options(
     schema: StructType | None = None,
     partition_filter: Column | str | None = None,
 ) -> dict[str, str]:
-    """The options of a read: its paths if one process can plan it, else an index made by Spark jobs."""
+    """The options of a read: with its listing if one process can plan it, else with an index made by Spark jobs."""
     register(spark)
     given = _with_defaults(spark, options)
     parsed = ReadOptions.parse(given)
-    listed = [runtime.qualified(spark, path) for path in as_list(paths)]
+    listed = [storage.normalize(runtime.qualified(spark, path)) for path in as_list(paths)]
+    given |= {"path": listed[0]} if len(listed) == 1 else {"paths": option_text(listed)}
     search = parsed.search(listed)
     found = search.first_steps()
     many_headers = schema is None and len(found.sets) > LOCAL_HEADER_LIMIT
@@ -130,8 +132,7 @@ def _planned_options(
         return {**given, "index": _indexed(sets, parsed, schema, partition_filter)}
     if not found.sets and schema is None:
         raise FileNotFoundError(NO_SETS_MESSAGE)
-    listed = [storage.normalize(path) for path in listed]
-    return given | ({"path": listed[0]} if len(listed) == 1 else {"paths": option_text(listed)})
+    return {**given, LISTING_OPTION: option_text(found.sets)}
 
 
 def _indexed(sets: DataFrame, options: ReadOptions, schema: StructType | None, condition: Column | str | None) -> str:

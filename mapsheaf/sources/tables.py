@@ -97,7 +97,8 @@ class StoredTable:
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self._location, folders)).drop(_STEP_COLUMN)
+        with runtime.defaults(self._spark, runtime.listing_settings(self._spark)):
+            return reader.parquet(*map(self._location, folders)).drop(_STEP_COLUMN)
 
     def _location(self, folder: str) -> str:
         return f"{self._path}/{_STEP_COLUMN}={folder}"
