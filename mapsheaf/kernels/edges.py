@@ -136,15 +136,22 @@ def trapezoids(border: Edges) -> dict[str, np.ndarray]:
     ends = ragged.paired(np.tile(edges.group, 2), np.concatenate((lefts, rights)))
     walls, wall_of_end = np.unique(ends, return_inverse=True)
     first, last = np.split(wall_of_end, 2)
-    edge, slab = ragged.owners(last - first), ragged.ranges(first, last - first)
-    stacked = np.lexsort((height(edge, walls.imag[slab]) + height(edge, walls.imag[slab + 1]), slab))
-    bottom, top, slab = edge[stacked[::2]], edge[stacked[1::2]], slab[stacked[::2]]
-
-    order = np.lexsort((slab, bottom))
-    bottom, top, slab = bottom[order], top[order], slab[order]
-    opens = ragged.run_starts(bottom, top, slab - np.arange(len(slab)))
-    x_min, x_max = walls.imag[slab[opens]], walls.imag[slab[np.roll(opens, -1)] + 1]
-    bottom, top = bottom[opens], top[opens]
+
+    def of_slabs(low: int, high: int) -> tuple[np.ndarray, ...]:
+        since = np.clip(first, low, high)
+        counts = np.clip(last, low, high) - since
+        edge, slab = ragged.owners(counts), ragged.ranges(since, counts)
+        stacked = np.lexsort((height(edge, walls.imag[slab]) + height(edge, walls.imag[slab + 1]), slab))
+        bottom, top, slab = edge[stacked[::2]], edge[stacked[1::2]], slab[stacked[::2]]
+        # Neighbouring slabs with the same two edges make one trapezoid.
+        order = np.lexsort((slab, bottom))
+        bottom, top, slab = bottom[order], top[order], slab[order]
+        opens = ragged.run_starts(bottom, top, slab - np.arange(len(slab)))
+        return bottom[opens], top[opens], walls.imag[slab[opens]], walls.imag[slab[np.roll(opens, -1)] + 1]
+
+    edges_per_slab = np.cumsum(np.bincount(first, minlength=len(walls)) - np.bincount(last, minlength=len(walls)))
+    found = [of_slabs(*bounds) for bounds in ragged.bounded_slices(edges_per_slab) or [(0, 0)]]
+    bottom, top, x_min, x_max = map(np.concatenate, zip(*found))
     return {
         "group": edges.group[bottom],
         "x_min": x_min,

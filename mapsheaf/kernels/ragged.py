@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -49,6 +50,11 @@ def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return result
 
 
+def bounded_slices(sizes: np.ndarray) -> list[tuple[int, int]]:
+    """The start and stop of runs of lists that hold about ``MATCHES_AT_ONCE`` items each."""
+    return list(pairwise([*np.flatnonzero(run_starts(offsets(sizes)[:-1] // MATCHES_AT_ONCE)), len(sizes)]))
+
+
 def within_intervals(
     groups: np.ndarray, low: np.ndarray, high: np.ndarray, value_groups: np.ndarray, values: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -61,6 +67,5 @@ def within_intervals(
     keys = keys[order]
     first = np.searchsorted(keys, paired(groups, low), "left")
     counts = np.maximum(np.searchsorted(keys, paired(groups, high), "right") - first, 0)
-    cuts = [*np.flatnonzero(run_starts(offsets(counts)[:-1] // MATCHES_AT_ONCE)), len(counts)]
-    for start, stop in zip(cuts, cuts[1:]):
+    for start, stop in bounded_slices(counts):
         yield start + owners(counts[start:stop]), order[ranges(first[start:stop], counts[start:stop])]

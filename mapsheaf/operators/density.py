@@ -2,8 +2,8 @@
 
 Points at one position are merged first. Neighbours are then counted through a pyramid of grids: a
 cell that lies wholly within reach counts as one weighted row, a sparse cell is compared point by
-point, and a crowded cell on the rim of the reach is divided. Clusters grow from cells so small that
-all their points are neighbours, so the graph to connect has a few links per cell, not per pair.
+point, and a crowded cell on the rim of the reach is divided. Clusters grow from cliques, cells so
+small that all their points are neighbours, so the graph to connect has a few links per clique.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _CELL = ["cell_x", "cell_y"]
 _CLIQUE = ["clique_x", "clique_y"]
 _ROOT = ["root_x", "root_y"]
 _POSITION = ["x", "y"]
+# In radii; the diagonal of such a cell is just under one.
+_CLIQUE_SIDE = 0.7
 _DIVISIONS = 4
 _FINEST_LEVEL = 12
 
@@ -40,51 +42,57 @@ def density_clusters(
     more. A cluster is named by the smallest id among its cores; a point that is no core takes the
     smallest cluster among its neighbouring cores, or null.
     """
-    clique_side = 0.7 * radius
-    own_clique = [grid.cell(F.col(axis), clique_side) for axis in _POSITION]
+    # A position goes by the least id of its points, and weighs as many as they are.
     positions = runtime.checkpoint(
         points.groupBy(*_POSITION)
         .agg(F.count("*").alias("weight"), F.min(id_column).alias("least_id"))
-        .withColumns(dict(zip(_CLIQUE, own_clique)))
+        .withColumns({name: grid.cell(F.col(axis), _CLIQUE_SIDE * radius) for name, axis in zip(_CLIQUE, _POSITION)})
     )
     pyramid = _Pyramid(positions, radius, positions_per_cell)
+    counted = _with_neighbour_counts(positions, pyramid).withColumn("is_core", F.col("n_neighbours") >= min_points)
+    cores, contacts = counted.where("is_core"), _contacts(counted, pyramid)
 
-    def count_neighbours(pairs: DataFrame) -> DataFrame:
+    memberships = cores.select("least_id", *_CLIQUE).union(contacts.select("outsider", *_CLIQUE).dropna())
+    clustered = (
+        memberships.join(_cluster_of_clique(cores, contacts), _CLIQUE)
+        .groupBy("least_id")
+        .agg(F.min("cluster_id").alias("cluster_id"))
+    )
+    verdicts = counted.join(clustered, "least_id", "left").select(*_POSITION, "n_neighbours", "is_core", "cluster_id")
+    return points.join(verdicts, _POSITION)
+
+
+def _with_neighbour_counts(positions: DataFrame, pyramid: _Pyramid) -> DataFrame:
+    def add_up(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("least_id").agg(F.sum("weight").alias("weight"))
 
-    neighbours = pyramid.summarize(positions.select(*_POSITION, "least_id"), positions, count_neighbours)
-    counted = runtime.checkpoint(
-        positions.join(neighbours.toDF("least_id", "n_neighbours"), "least_id").withColumn(
-            "is_core", F.col("n_neighbours") >= min_points
-        )
-    )
-    cores = counted.where("is_core")
+    counts = pyramid.summarize(positions.select(*_POSITION, "least_id"), positions, add_up)
+    return runtime.checkpoint(positions.join(counts.toDF("least_id", "n_neighbours"), "least_id"))
+
 
-    def distinct_contacts(pairs: DataFrame) -> DataFrame:
+def _contacts(counted: DataFrame, pyramid: _Pyramid) -> DataFrame:
+    """The cliques with a core in reach: of the cores of clique (from_x, from_y), or of an ``outsider``, no core."""
+
+    def distinct(pairs: DataFrame) -> DataFrame:
         return pairs.select("from_x", "from_y", "outsider", *_CLIQUE).distinct()
 
-    # A core stands for its whole clique, whereas any other position has to be told apart.
     outsider = F.when(~F.col("is_core"), F.col("least_id"))
     probes = counted.select(*_POSITION, *_CLIQUE, outsider).toDF(*_POSITION, "from_x", "from_y", "outsider")
-    contacts = runtime.checkpoint(pyramid.summarize(probes, cores, distinct_contacts))
+    return runtime.checkpoint(pyramid.summarize(probes, counted.where("is_core"), distinct))
+
+
+def _cluster_of_clique(cores: DataFrame, contacts: DataFrame) -> DataFrame:
     one_way = contacts.where(F.col("outsider").isNull() & (F.struct("from_x", "from_y") < F.struct(*_CLIQUE)))
     links = one_way.select(*(F.col(name).cast("double") for name in ("from_x", "from_y", *_CLIQUE)))
     roots = connected_components(links.toDF("x1", "y1", "x2", "y2"), resolution=1.0)
     roots = roots.select(*(F.col(name).cast("bigint") for name in roots.columns)).toDF(*_CLIQUE, *_ROOT)
-
     cliques = runtime.checkpoint(
         cores.groupBy(*_CLIQUE)
-        .agg(F.min("least_id").alias("cluster_id"))
+        .agg(F.min("least_id").alias("least_id"))
         .join(roots, _CLIQUE, "left")
         .withColumns({root: F.coalesce(root, own) for root, own in zip(_ROOT, _CLIQUE)})
     )
-    named = attach(
-        cliques.drop("cluster_id"), cliques.groupBy(*_ROOT).agg(F.min("cluster_id").alias("cluster_id")), _ROOT
-    )
-    memberships = cores.select("least_id", *_CLIQUE).union(contacts.select("outsider", *_CLIQUE).dropna())
-    clustered = memberships.join(named, _CLIQUE).groupBy("least_id").agg(F.min("cluster_id").alias("cluster_id"))
-    verdicts = counted.join(clustered, "least_id", "left").select(*_POSITION, "n_neighbours", "is_core", "cluster_id")
-    return points.join(verdicts, _POSITION)
+    return attach(cliques.drop("least_id"), cliques.groupBy(*_ROOT).agg(F.min("least_id").alias("cluster_id")), _ROOT)
 
 
 class _Pyramid:

@@ -33,28 +33,8 @@ def connected_components(
 
     ``resolution`` is about the length of a link; it only affects how compact the blocks are.
     """
-    spark = links.sparkSession
-    runtime.ship_package(spark)
-    links, counts = runtime.checkpoint_with(links.select(*_ENDS), n_links=F.count("*"))
-    n_blocks = runtime.task_count(spark, counts["n_links"], *arcs_per_block)
-    if n_blocks == 1:
-        return runtime.checkpoint(_block_roots(links.coalesce(1), 0))
-
-    # With both directions a block sees all neighbours of its nodes, so every pass merges many of them.
-    arcs = links.union(links.select("x2", "y2", "x1", "y1"))
-    rooted = runtime.checkpoint(_block_roots(_in_blocks(arcs, n_blocks, resolution), counts["n_links"]))
-    root = F.struct("root_x", "root_y")
-    chosen = runtime.checkpoint(rooted.groupBy(*_NODE).agg(F.min(root).alias("root"), F.count("*").alias("n_blocks")))
-    bridges = (
-        rooted.join(chosen.where(F.col("n_blocks") > 1), _NODE)
-        .where(root != F.col("root"))
-        .select("root_x", "root_y", F.col("root.root_x").alias("x2"), F.col("root.root_y").alias("y2"))
-        .toDF(*_ENDS)
-        .distinct()
-    )
-    merged = connected_components(bridges, resolution, arcs_per_block).toDF("root_x", "root_y", "top_x", "top_y")
-    tops = [F.coalesce(f"top_{axis}", f"root_{axis}").alias(f"root_{axis}") for axis in _NODE]
-    return chosen.select(*_NODE, "root.*").join(merged, ["root_x", "root_y"], "left").select(*_NODE, *tops)
+    runtime.ship_package(links.sparkSession)
+    return _components(links.select(*_ENDS), resolution, arcs_per_block, depth=0)
 
 
 def shortest_distances(
@@ -88,6 +68,30 @@ def shortest_distances(
     return everywhere.groupBy(*_NODE).agg(F.min("distance").alias("distance"))
 
 
+def _components(links: DataFrame, resolution: float, arcs_per_block: tuple[int, int], depth: int) -> DataFrame:
+    """Shrink each block's pieces to their roots, connect the roots that share a node, and carry the result back."""
+    links, counts = runtime.checkpoint_with(links, n_links=F.count("*"))
+    n_blocks = runtime.task_count(links.sparkSession, counts["n_links"], *arcs_per_block)
+    if n_blocks == 1:
+        return runtime.checkpoint(_block_roots(links.coalesce(1), depth))
+
+    # With both directions a block sees all neighbours of its nodes, so every pass merges many of them.
+    arcs = links.union(links.select("x2", "y2", "x1", "y1"))
+    rooted = runtime.checkpoint(_block_roots(_in_blocks(arcs, n_blocks, resolution), depth))
+    root = F.struct("root_x", "root_y")
+    chosen = runtime.checkpoint(rooted.groupBy(*_NODE).agg(F.min(root).alias("root"), F.count("*").alias("n_blocks")))
+    bridges = (
+        rooted.join(chosen.where(F.col("n_blocks") > 1), _NODE)
+        .where(root != F.col("root"))
+        .select("root_x", "root_y", F.col("root.root_x").alias("x2"), F.col("root.root_y").alias("y2"))
+        .toDF(*_ENDS)
+        .distinct()
+    )
+    merged = _components(bridges, resolution, arcs_per_block, depth + 1).toDF("root_x", "root_y", "top_x", "top_y")
+    tops = [F.coalesce(f"top_{axis}", f"root_{axis}").alias(f"root_{axis}") for axis in _NODE]
+    return chosen.select(*_NODE, "root.*").join(merged, ["root_x", "root_y"], "left").select(*_NODE, *tops)
+
+
 def _in_blocks(arcs: DataFrame, n_blocks: int, resolution: float) -> DataFrame:
     placed = arcs.withColumn("__place__", grid.z_order(F.col("x1"), F.col("y1"), resolution))
     return placed.repartitionByRange(n_blocks, "__place__", *_ENDS).drop("__place__")

@@ -20,7 +20,7 @@ from mapsheaf.kernels import edges, shapes
 from mapsheaf.model import BOX, GEOMETRY, POLYGON
 
 _CORNERS = ("bottom_left", "bottom_right", "top_left", "top_right")
-_MEASURES = ("x_min", "x_max", *_CORNERS, "whole_area", "whole_extent")
+_MEASURES = ("x_min", "x_max", *_CORNERS, "whole_area", "own_side")
 
 
 def common_areas(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -66,7 +66,9 @@ def _trapezoids(polygons: DataFrame) -> tuple[DataFrame, Sequence[float]]:
             rows, boxes = pieces["group"], found.boxes()
             heights = pieces["top_left"] - pieces["bottom_left"] + (pieces["top_right"] - pieces["bottom_right"])
             pieces["whole_area"] = np.bincount(rows, heights * (pieces["x_max"] - pieces["x_min"]))[rows] / 2
-            pieces["whole_extent"] = (boxes[:, 2:] - boxes[:, :2]).max(axis=1)[rows]
+            # A polygon of many pieces gets a finer grid, so that few of them meet in one cell.
+            cells_across = np.maximum(np.sqrt(np.bincount(rows)[rows]) / 4, 2)
+            pieces["own_side"] = (boxes[:, 2:] - boxes[:, :2]).max(axis=1)[rows] / cells_across
             columns = [*batch.select(ids).take(rows).columns, *(pieces[name] for name in _MEASURES)]
             yield pa.record_batch(columns, [*ids, *_MEASURES])
 
@@ -76,10 +78,10 @@ def _trapezoids(polygons: DataFrame) -> tuple[DataFrame, Sequence[float]]:
         {
             "y_min": F.least(*_CORNERS),
             "y_max": F.greatest(*_CORNERS),
-            "own_side": grid.side_near(F.col("whole_extent") / 2),
+            "own_side": grid.side_near(F.col("own_side")),
         }
     )
-    stored, found = runtime.checkpoint_with(pieces.drop("whole_extent"), sides=F.collect_set("own_side"))
+    stored, found = runtime.checkpoint_with(pieces, sides=F.collect_set("own_side"))
     return stored, list(found["sides"])
 
 

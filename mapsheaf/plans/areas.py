@@ -74,7 +74,7 @@ def area_dissolve(spark: SparkSession, data_dir: str, output: str | None = None)
     schema = ADMIN_AREAS.schema("COUNTY", GEOMETRY)
     areas = read_layer(spark, archive_folder(spark, data_dir), ADMIN_AREAS.name, schema=schema).dropna()
     counts = areas.groupBy("COUNTY").agg(F.count("*").alias("n_features"))
-    write_layer(counts.join(dissolve(areas, "COUNTY"), "COUNTY", "left"), folder, "COUNTIES")
+    write_layer(counts.join(dissolve(areas, "COUNTY"), "COUNTY", "left"), folder, "COUNTIES", mode="overwrite")
     return read_layer(spark, folder, "COUNTIES").select(
         "COUNTY",
         "n_features",

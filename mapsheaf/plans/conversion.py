@@ -75,7 +75,7 @@ def layer_compaction(spark: SparkSession, data_dir: str, output: str | None = No
         .groupBy(_region_set(F.col("file_path")))
         .agg(F.greatest(F.sum("dbf_size"), F.sum("shp_size")).alias("n_bytes"))
     )
-    write_layer(roads.select(*content, _region_set(F.col(FILE))), folder, ROADS.name, set_bytes=sizes)
+    write_layer(roads.select(*content, _region_set(F.col(FILE))), folder, ROADS.name, mode="overwrite", set_bytes=sizes)
 
     compacted = read_layer(spark, folder, ROADS.name)
     name_width = compacted.schema["NAME"].metadata[LENGTH_KEY] if "NAME" in compacted.columns else None
@@ -98,7 +98,7 @@ def layer_transcode(spark: SparkSession, data_dir: str, output: str | None = Non
             width = min(UTF8_BYTES_PER_BYTE * field.width, WIDEST_FIELD)
             points = points.withMetadata(name, {NAME_KEY: field.name, **field_metadata("C", width)})
     folders = [name for name in points.columns if name not in (*attributes, GEOMETRY)]
-    write_layer(points, folder, layer.name, partition_by=folders, encoding="UTF-8")
+    write_layer(points, folder, layer.name, mode="overwrite", partition_by=folders, encoding="UTF-8")
     transcoded = read_layer(spark, folder, layer.name, encoding=DECLARED_ENCODING)
     return conform(transcoded, f"region int, edition string, {layer.schema()}")
 

@@ -42,7 +42,7 @@ def dbf_table_write(spark: SparkSession, data_dir: str, output: str | None = Non
             OPENED="opened_on",
         )
     )
-    write_layer(places, folder, "PLACES", truncateText=True)
+    write_layer(places, folder, "PLACES", mode="overwrite", truncateText=True)
     return read_layer(spark, folder, "PLACES")
 
 
@@ -56,7 +56,7 @@ def line_layer_write(spark: SparkSession, data_dir: str, output: str | None = No
         GEOMETRY,
         F.concat(F.lit("Z"), F.col("sheet_id").cast("string")).alias(SET_NAME),
     )
-    write_layer(streets, folder, "STREETS", encoding="UTF-8", truncateText=True)
+    write_layer(streets, folder, "STREETS", mode="overwrite", encoding="UTF-8", truncateText=True)
     stored = read_layer(spark, folder, "STREETS", encoding="UTF-8", provenance=True)
     return stored.select("STREET_ID", _number_after("^Z").alias("sheet_id"), "NAME", "LANES", "ONEWAY", GEOMETRY)
 
@@ -65,7 +65,7 @@ def polygon_layer_write(spark: SparkSession, data_dir: str, output: str | None =
     """Districts as the polygon layer DISTRICTS; the writer turns rings to wind as the format demands."""
     folder = output_folder(spark, output, "districts")
     fields = _fields(DIST_ID="district_id", PARENT_ID="parent_id", TIER="tier")
-    write_layer(table(spark, data_dir, DISTRICTS.name).select(*fields, GEOMETRY), folder, "DISTRICTS")
+    write_layer(table(spark, data_dir, DISTRICTS.name).select(*fields, GEOMETRY), folder, "DISTRICTS", mode="overwrite")
     return read_layer(spark, folder, "DISTRICTS")
 
 
@@ -102,7 +102,13 @@ def line_layer_retile(spark: SparkSession, data_dir: str, output: str | None = N
         clipped.where(length > SLIVER_KM).select(*_fields(STREET_ID="street_id"), GEOMETRY, square.alias(SET_NAME))
     )
     record_bytes = shp.line_record_size(F.size(shape["lines"]), vertex_count(GEOMETRY, POLYLINE))
-    write_layer(pieces, folder, "STREETS", set_bytes=pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes")))
+    write_layer(
+        pieces,
+        folder,
+        "STREETS",
+        mode="overwrite",
+        set_bytes=pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes")),
+    )
     return read_layer(spark, folder, "STREETS", provenance=True).select(
         F.col("STREET_ID").alias("street_id"),
         _number_after("^X").alias("grid_x"),

@@ -59,7 +59,7 @@ def csv_to_point_layer(spark: SparkSession, data_dir: str, output: str | None =
     write_layer(
         lines.where(is_good).select(*numbers, point(F.col("x"), F.col("y")).alias(GEOMETRY)),
         f"{folder}/layer",
-        "ADDRESS",
+        "ADDRESS", mode="overwrite",
     )
     return read_layer(spark, f"{folder}/layer", "ADDRESS")
 

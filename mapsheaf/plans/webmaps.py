@@ -40,7 +40,7 @@ def layer_reproject(
         GEOMETRY,
         F.regexp_replace(FILE, r"[^/]+\z", "part").alias(SET_NAME),
     )
-    write_layer(converted, folder, ADMIN_AREAS.name, prj=WGS_84)
+    write_layer(converted, folder, ADMIN_AREAS.name, mode="overwrite", prj=WGS_84)
     return conform(read_layer(spark, folder, ADMIN_AREAS.name), f"region int, edition string, {ADMIN_AREAS.schema()}")
 
 

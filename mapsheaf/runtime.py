@@ -18,11 +18,15 @@ from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote
 
+from pyarrow import parquet
 from pyspark import SparkFiles, TaskContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mapsheaf.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 MOST_BROADCAST_ROWS = 200_000
@@ -91,15 +95,16 @@ def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
 
 
 def over_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal out a checkpoint or a file scan before costly work, if it has too few parts to keep all cores busy.
+    """Deal out a checkpoint or a Parquet scan before costly work, if it has too few parts to keep all cores busy.
 
     Spark sizes partitions by bytes, and can't divide a Parquet row group. Only small input is ever
     shuffled here, since large input has many partitions anyway.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    partitions, files = stored.rdd.getNumPartitions(), len(stored.inputFiles())
-    is_narrow = partitions <= cores and min(partitions, files or partitions) <= cores // 2
-    return stored.repartition(cores) if is_narrow else stored
+    n_parts = stored.rdd.getNumPartitions()
+    if cores // 2 < n_parts <= cores and 0 < len(files := stored.inputFiles()) <= cores // 2:
+        n_parts = sum(map(_row_groups, files))
+    return stored.repartition(cores) if n_parts <= cores // 2 else stored
 
 
 def lookup_table(frame: DataFrame) -> DataFrame | None:
@@ -172,3 +177,8 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) ->
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def _row_groups(uri: str) -> int:
+    with storage.open_file(unquote(uri)) as file:
+        return parquet.read_metadata(file).num_row_groups

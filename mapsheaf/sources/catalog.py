@@ -29,7 +29,8 @@ from mapsheaf.sources.options import ReadOptions
 from mapsheaf.sources.scan import Scan, Split, read_headers
 from mapsheaf.sources.schema import INTEGER_FOLDER_VALUE, virtual_schema
 
-FOLDERS_PER_TASK = (16, 1_000)
+# The least and the most that a task is given.
+FOLDERS_PER_TASK = (1, 1_000)
 HEADERS_PER_TASK = (500, 50_000)
 _ROWS_PER_BATCH = 10_000
 
@@ -45,7 +46,7 @@ _SET = pa.schema(
         "folders": pa.map_(pa.string(), pa.string()),
     }
 )
-_VISIT = pa.schema({"path": pa.string(), "pattern": pa.string()})
+_VISIT = pa.schema({"path": pa.string(), "pattern": pa.string(), "share": pa.int32(), "n_shares": pa.int32()})
 _FIELD = pa.struct({"name": pa.string(), "letter": pa.string(), "width": pa.int32(), "decimals": pa.int32()})
 _HEADER = pa.schema(
     {

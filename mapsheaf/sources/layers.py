@@ -15,7 +15,7 @@ from mapsheaf.functions.names import partition_folder, quoted
 from mapsheaf.model import SET_NAME
 from mapsheaf.sources import catalog, storage
 from mapsheaf.sources.datasource import INDEX_SCHEMA_FILE, LISTING_OPTION, register
-from mapsheaf.sources.listing import Paths, as_list
+from mapsheaf.sources.listing import Paths, Search, as_list
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions, option_text
 from mapsheaf.sources.scan import Scan
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, merge_schema
@@ -85,13 +85,15 @@ def write_layer(
     path: str,
     layer: str | None = None,
     *,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     set_bytes: DataFrame | None = None,
     **options: Any,
 ) -> None:
     """Write a table as sets named ``<set name>V<number>_<layer>``.
 
+    ``mode`` is one of Spark's save modes, where a folder counts as existing if it holds any set.
+
     A string column ``__set__`` gives each row's set name, which may start with folders, and the columns
     in ``partition_by`` become ``key=value`` folders before it. Rows are then brought together by name,
     and a name with very many rows is spread over several tasks. To get exactly one set per name
@@ -100,6 +102,13 @@ def write_layer(
     """
     register(frame.sparkSession)
     given = _as_text({**options, "shapeType": layer, "path": runtime.qualified(frame.sparkSession, path)})
+    if mode in ("error", "errorifexists", "ignore"):
+        found = Search(given["path"], missing_ok=True).first_steps()
+        if found.sets or found.further:
+            if mode == "ignore":
+                return
+            raise FileExistsError(f"{path} already holds sets; write with mode 'append' or 'overwrite'")
+        mode = "append"
     if partition_by:
         name = F.col(SET_NAME) if SET_NAME in frame.columns else F.lit(None)
         steps = [*map(partition_folder, partition_by), F.coalesce(name, F.lit(DEFAULT_SET_NAME))]
@@ -121,6 +130,7 @@ def _planned_options(
     """The options of a read: with its listing if one process can plan it, else with an index made by Spark jobs."""
     register(spark)
     given = _with_defaults(spark, options)
+    given |= {name: runtime.qualified(spark, value) for name, value in given.items() if name.lower() == "basepath"}
     parsed = ReadOptions.parse(given)
     listed = [storage.normalize(runtime.qualified(spark, path)) for path in as_list(paths)]
     given |= {"path": listed[0]} if len(listed) == 1 else {"paths": option_text(listed)}
@@ -136,6 +146,7 @@ def _planned_options(
 
 
 def _indexed(sets: DataFrame, options: ReadOptions, schema: StructType | None, condition: Column | str | None) -> str:
+    """Merge the headers unless a schema is given, keep the folders that pass, and return the index of the read."""
     folders = catalog.folder_types(sets) if schema is None or condition is not None else {}
     if schema is None:
         offers = catalog.first_offers(catalog.with_headers(sets, options.wants_geometry), F.lit("all"))
@@ -145,7 +156,7 @@ def _indexed(sets: DataFrame, options: ReadOptions, schema: StructType | None, c
     if condition is not None and (folders or not sets.isEmpty()):
         types = {key: schema[key].dataType if key in schema.names else found for key, found in folders.items()}
         values = [F.try_element_at("folders", F.lit(key)).try_cast(kind).alias(key) for key, kind in types.items()]
-        sets = sets.select(F.struct("*").alias(SET_NAME), *values).where(condition).select(f"{SET_NAME}.*")
+        sets = sets.select(F.struct("*").alias("__row__"), *values).where(condition).select("__row__.*")
     index = catalog.write_index(sets, Scan(schema, options), F.lit("all")) + "/group=all"
     storage.make_folder(index)
     storage.write(f"{index}/{INDEX_SCHEMA_FILE}", schema.json().encode())

@@ -6,12 +6,14 @@ a time, so that one process can do it for a small archive and Spark tasks for a
 
 from __future__ import annotations
 
+import fnmatch
 import math
 import os
 import re
+import zlib
 from collections import deque
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -25,7 +27,6 @@ ENDINGS = (".dbf", ".shp", ".shx", ".prj", ".cpg")
 LOCAL_ENTRY_LIMIT = 200_000
 LOCAL_FOLDER_LIMIT = 4_000
 
-_VISITS_AT_ONCE = 64
 _WILDCARD = re.compile(r"[*?\[]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -46,11 +47,14 @@ class ShapeSet(NamedTuple):
 class Visit(NamedTuple):
     """A folder to look into, and the pattern that paths below it must match, if any.
 
-    A ``pattern`` of None means that ``path`` names a single file instead.
+    A ``pattern`` of None means that ``path`` names a single file instead. A crowded folder is visited
+    several times, each visit taking one ``share`` of ``n_shares``.
     """
 
     path: str
     pattern: str | None
+    share: int = 0
+    n_shares: int = 1
 
 
 class Findings(NamedTuple):
@@ -74,18 +78,23 @@ class Search:
         """The sets that one visit finds, and the folders that it leads on to."""
         if visit.pattern is None:
             return Findings(self._named_set(visit.path), [], 1)
-        entries = storage.entries(visit.path)
-        sizes = {entry.base_name: entry.size for entry in entries}
+        stream = storage.stream_entries(visit.path)
+        if visit.n_shares > 1:
+            entries = [entry for entry in stream if _share_of(entry[0], visit.n_shares) == visit.share]
+        else:
+            entries = list(stream if storage.is_remote(visit.path) else islice(stream, LOCAL_ENTRY_LIMIT))
+            if n_more := sum(1 for _ in stream):
+                n_shares = 1 + math.ceil(n_more / LOCAL_ENTRY_LIMIT)
+                shares = [visit._replace(share=share, n_shares=n_shares) for share in range(n_shares)]
+                return Findings([], shares, len(entries) + n_more)
+
         step, _, rest = visit.pattern.partition("/")
-        matching = [name for name in sizes if fnmatchcase(name, step)] if step else sizes
-        further = [
-            Visit(storage.below(visit.path, name), rest)
-            for name in matching
-            if sizes[name] is None and not _is_hidden(name)
-        ]
-        names = [] if rest else [name for name in matching if name.endswith(self.suffix)]
-        sets = [self._set(visit.path, name, sizes) for name in names if sizes[name] is not None]
-        return Findings(sets, further, len(entries))
+        matches = re.compile(fnmatch.translate(step or "*")).match
+        sizes = {name: size for name, is_folder, size in entries if not is_folder}
+        folders = [name for name, is_folder, _ in entries if is_folder and matches(name) and not _is_hidden(name)]
+        tables = [] if rest else [name for name in sizes if name.endswith(self.suffix) and matches(name)]
+        further = [Visit(storage.below(visit.path, name), rest) for name in folders]
+        return Findings([self._set(visit.path, name, sizes) for name in tables], further, len(entries))
 
     def sets(self) -> list[ShapeSet]:
         """Walk everything in this process; the sets come in order of their paths."""
@@ -98,7 +107,7 @@ class Search:
     def _walk(self, entry_limit: float, folder_limit: float) -> Findings:
         sets, waiting, n_entries, n_visited = [], deque(self.starts), 0, 0
         while waiting and n_entries <= entry_limit and n_visited + len(waiting) <= folder_limit:
-            visits = [waiting.popleft() for _ in range(min(len(waiting), _VISITS_AT_ONCE))]
+            visits = [waiting.popleft() for _ in range(min(len(waiting), storage.REQUESTS_IN_FLIGHT))]
             for findings in storage.overlapped(self.look, visits, self.base):
                 sets += findings.sets
                 waiting += findings.further
@@ -111,13 +120,18 @@ class Search:
         if not name.endswith(self.suffix):
             return []
         siblings = [storage.info(path.removesuffix(".dbf") + ending) for ending in ENDINGS]
-        return [self._set(folder, name, {file.base_name: file.size for file in siblings})]
+        return [self._set(folder, name, {file.base_name: file.size for file in siblings if file.is_file})]
 
     def _set(self, folder: str, name: str, sizes: dict[str, int | None]) -> ShapeSet:
+        def size(file_name: str) -> int | None:
+            if file_name in sizes and sizes[file_name] is None:
+                return storage.info(f"{folder}/{file_name}").size
+            return sizes.get(file_name)
+
         stem = name.removesuffix(".dbf")
-        dbf, shp, *sidecars = (sizes.get(stem + ending) for ending in ENDINGS)
         relative = f"{folder}/{name}"[len(self.base) :].lstrip("/")
-        return ShapeSet(f"{folder}/{stem}", relative, dbf, shp, *(size is not None for size in sidecars))
+        sidecars = (stem + ending in sizes for ending in ENDINGS[2:])
+        return ShapeSet(f"{folder}/{stem}", relative, size(name), size(f"{stem}.shp"), *sidecars)
 
 
 def as_list(paths: Paths) -> list[str]:
@@ -135,6 +149,11 @@ def folder_values(file_path: str) -> dict[str, str | None]:
     }
 
 
+def _share_of(name: str, n_shares: int) -> int:
+    """The same for all files of a set."""
+    return zlib.crc32(os.fsencode(os.path.splitext(name)[0])) % n_shares
+
+
 def _is_hidden(folder_name: str) -> bool:
     return folder_name.startswith(".") or (folder_name.startswith("_") and "=" not in folder_name)
 

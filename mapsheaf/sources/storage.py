@@ -29,7 +29,11 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def normalize(path: str | os.PathLike) -> str:
     """A remote URI without its trailing slash, or an absolute local path."""
     path = os.fspath(path)
-    return path.rstrip("/") if _REMOTE_URI.match(path) else os.path.abspath(_LOCAL_URI.sub("", path))
+    return path.rstrip("/") if is_remote(path) else os.path.abspath(_LOCAL_URI.sub("", path))
+
+
+def is_remote(path: str) -> bool:
+    return _REMOTE_URI.match(path) is not None
 
 
 def parent(path: str) -> str:
@@ -58,6 +62,18 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
+def stream_entries(folder: str) -> Iterator[tuple[str, bool, int | None]]:
+    """The name of each entry of a folder, whether it is a folder, and its size if that comes for free.
+
+    A mounted folder is read as it goes, whereas Arrow only lists a remote one all at once.
+    """
+    if is_remote(folder):
+        yield from ((entry.base_name, not entry.is_file, entry.size) for entry in entries(folder))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            yield from ((entry.name, entry.is_dir(), None) for entry in found)
+
+
 def open_file(path: str, size: int | None = None) -> pa.NativeFile:
     """Open a file for random access. One known to be small is fetched with a single request."""
     system, inner = _locate(path)
@@ -99,7 +115,7 @@ def make_folder(folder: str) -> None:
 
 def overlapped(function: Callable[[Item], Result], items: Iterable[Item], near: str) -> Iterator[Result]:
     """Map in order, keeping several requests in flight if the path ``near`` is on a remote store."""
-    if not _REMOTE_URI.match(near):
+    if not is_remote(near):
         yield from map(function, items)
         return
     with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:

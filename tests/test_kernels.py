@@ -63,3 +63,11 @@ def test_matches_come_in_bounded_slices(monkeypatch):
     assert max(len(intervals) for intervals, _ in slices) <= 50 + 11
     found = sorted(pair for intervals, matches in slices for pair in zip(intervals, matches))
     assert found == [(low, value) for low in range(60) for value in range(low, min(low + 21, 60), 2)]
+
+
+def test_trapezoids_do_not_depend_on_how_many_slabs_are_stacked_at_once(monkeypatch):
+    monkeypatch.setattr(ragged, "MATCHES_AT_ONCE", 7)
+    comb = [[0, 0], *([20 + step if step % 2 else 1, step] for step in range(20)), [0, 20], [0, 0]]
+    pieces = edges.trapezoids(edges.even_odd_outline(flattened([[comb]])))
+    heights = pieces["top_left"] + pieces["top_right"] - pieces["bottom_left"] - pieces["bottom_right"]
+    assert (heights * (pieces["x_max"] - pieces["x_min"])).sum() / 2 == pytest.approx(plane.signed_area(comb))

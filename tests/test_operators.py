@@ -167,6 +167,14 @@ def test_distances_across_many_blocks(spark, dice):
     )
 
 
+def test_blocks_that_share_no_node(spark):
+    arcs = spark.range(200).selectExpr(
+        "double(id) x1", "0d y1", "double(id) x2", "1d y2", "2d cost", "id < 100 from_origin"
+    )
+    expected = [(float(x), y, 2 * y if x < 100 else None) for x in range(200) for y in (0.0, 1.0)]
+    check(shortest_distances(arcs, 1.0, (10, 50)), None, expected)
+
+
 def test_ancestry_of_deep_chains_and_long_cycles(spark):
     parents = (
         {key: key - 1 or None for key in range(1, 71)}

@@ -124,19 +124,22 @@ def test_what_cannot_be_written_is_refused(spark, tmp_path, expression, options,
     assert not list(tmp_path.rglob("*.dbf"))
 
 
-def test_append_overwrite_and_failure(spark, tmp_path):
+def test_save_modes_and_a_failed_write(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     write_layer(spark.range(3), tmp_path, "L")
     before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    with pytest.raises(FileExistsError):
+        write_layer(spark.range(9), tmp_path, "L")
+    write_layer(spark.range(9), tmp_path, "L", mode="ignore")
     write_layer(spark.range(3, 5), tmp_path, "L", mode="append")
     assert {path: path.read_bytes() for path in before} == before
 
     narrow = spark.range(95, 101, numPartitions=6).withMetadata("id", field_metadata("N", 2))
     with pytest.raises(Exception, match="100 doesn't fit"):
-        write_layer(narrow, tmp_path, "L")
+        write_layer(narrow, tmp_path, "L", mode="overwrite")
     assert visible_ids(tmp_path) == [0, 1, 2, 3, 4]
 
-    write_layer(spark.range(0), tmp_path, "L")
+    write_layer(spark.range(0), tmp_path, "L", mode="overwrite")
     assert rows(read_layer(spark, tmp_path, "L"), "id bigint") == []
     assert visible_ids(tmp_path / "_superseded") == [0, 1, 2, 3, 4]
     assert (tmp_path / "notes.txt").exists()

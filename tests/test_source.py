@@ -251,6 +251,17 @@ def test_a_large_archive_is_planned_by_spark_jobs_with_the_same_result(spark, tm
     assert catalog.find_sets(spark, f"{tmp_path}/*/deep/*.dbf").count() == 4
 
 
+def test_a_crowded_folder_is_listed_in_shares(spark, tmp_path, monkeypatch):
+    save(tmp_path, *(numbered(f"Z{key}.v2_L", key, code=1, shape=POINT) for key in range(40)), numbered("more/Z_L", 40))
+    monkeypatch.setattr(listing, "LOCAL_ENTRY_LIMIT", 25)
+    assert listing.Search(tmp_path).first_steps().sets == []
+    check(
+        mapsheaf.read_layer(spark, tmp_path, "L"),
+        None,
+        [(key, {"point": POINT[0][0]} if key < 40 else None) for key in range(41)],
+    )
+
+
 def test_a_huge_shape_is_read_whole_and_files_close_when_reading_stops(monkeypatch):
     monkeypatch.setattr(chunks, "CHUNK_BYTES", 100)
     table, shapes = make_dbf(ID, [(1,), (2,), (3,)]), make_shp(3, [LINE, [LINE[0] * 50], LINE])[0]
