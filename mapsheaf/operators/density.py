@@ -74,7 +74,10 @@ def _contacts(counted: DataFrame, pyramid: _Pyramid) -> DataFrame:
     """The cliques with a core in reach: of the cores of clique (from_x, from_y), or of an ``outsider``, no core."""
 
     def distinct(pairs: DataFrame) -> DataFrame:
-        return pairs.select("from_x", "from_y", "outsider", *_CLIQUE).distinct()
+        # Two cliques find each other from both sides, and one of those is enough.
+        comes_first = F.expr("from_x < clique_x OR (from_x = clique_x AND from_y < clique_y)")
+        is_needed = F.col("outsider").isNotNull() | comes_first
+        return pairs.where(is_needed).select("from_x", "from_y", "outsider", *_CLIQUE).distinct()
 
     outsider = F.when(~F.col("is_core"), F.col("least_id"))
     probes = counted.select(*_POSITION, *_CLIQUE, outsider).toDF(*_POSITION, "from_x", "from_y", "outsider")
@@ -82,8 +85,8 @@ def _contacts(counted: DataFrame, pyramid: _Pyramid) -> DataFrame:
 
 
 def _cluster_of_clique(cores: DataFrame, contacts: DataFrame) -> DataFrame:
-    one_way = contacts.where(F.col("outsider").isNull() & (F.struct("from_x", "from_y") < F.struct(*_CLIQUE)))
-    links = one_way.select(*(F.col(name).cast("double") for name in ("from_x", "from_y", *_CLIQUE)))
+    between_cores = contacts.where(F.col("outsider").isNull())
+    links = between_cores.select(*(F.col(name).cast("double") for name in ("from_x", "from_y", *_CLIQUE)))
     roots = connected_components(links.toDF("x1", "y1", "x2", "y2"), resolution=1.0)
     roots = roots.select(*(F.col(name).cast("bigint") for name in roots.columns)).toDF(*_CLIQUE, *_ROOT)
     cliques = runtime.checkpoint(

@@ -24,12 +24,14 @@ def delivery_validation(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder, files = output_folder(spark, output, "intake"), table(spark, data_dir, "delivery_files")
     checked = deliveries.check_sets(deliveries.pair_files(files))
-    report = runtime.checkpoint(checked.select(*SET_KEY, "status", "n_records", "n_deleted", "n_null_shapes"))
+    report, counts = runtime.checkpoint_with(
+        checked.select(*SET_KEY, "status", "n_records", "n_deleted", "n_null_shapes"), sets=F.count("*")
+    )
 
     parts = files.withColumn("stem", F.regexp_replace("file_name", r"\.[^.]*\z", ""))
-    judged = parts.join(report.select(*SET_KEY, "status"), SET_KEY)
+    judged = parts.join(runtime.broadcast_if_few(report.select(*SET_KEY, "status"), counts["sets"]), SET_KEY)
     accepted, rejected = (
-        judged.where(condition).dropDuplicates([*SET_KEY, "file_name"])
+        judged.where(condition).dropDuplicates(["delivery_id", "file_name"])
         for condition in (F.col("status") == SOUND, F.col("status") != SOUND)
     )
     write_files(accepted.select(_delivered_path(F.col("file_name")), "file_bytes").dropna(), f"{folder}/accepted")

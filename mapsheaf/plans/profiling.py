@@ -77,7 +77,7 @@ def field_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_features - F.col("n")).alias("n_absent"),
         "n_null",
         "n_empty",
-        "n_filled"
+        "n_filled",
     ).where("column_name IS NOT NULL")
 
 
@@ -85,9 +85,8 @@ def _features(spark: SparkSession, data_dir: str, members: list[str], *virtual_c
     """Every feature of the archive with its own layer and the named members of its cells."""
     cell = StructType([model.CELL[member] for member in ("name", *members)])
     schema = virtual_schema(FILE, *virtual_columns).add(CELLS, ArrayType(cell))
-    return read_layer(spark, archive_folder(spark, data_dir), schema=schema).withColumn(
-        "own_layer", own_layer(F.col(FILE))
-    )
+    features = read_layer(spark, archive_folder(spark, data_dir), schema=schema)
+    return features.withColumn("own_layer", own_layer(F.col(FILE)))
 
 
 def _number_profile(spark: SparkSession, data_dir: str, kind: str, member: str, summary: Column) -> DataFrame:

@@ -51,7 +51,7 @@ def path_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
         *ORIGIN,
         "LINK_ID",
         F.array_size(shape["lines"]).alias("n_lines"),
-        vertex_count(GEOMETRY, POLYLINE).alias("n_vertices")
+        vertex_count(GEOMETRY, POLYLINE).alias("n_vertices"),
     )
 
 

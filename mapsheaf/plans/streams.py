@@ -25,6 +25,7 @@ from mapsheaf.sources.deliveries import SET_KEY
 from mapsheaf.sources.layers import read_layer
 from mapsheaf.sources.options import FORMAT_NAME
 from mapsheaf.sources.tables import StoredTable
+from mapsheaf.streaming.copies import with_fewer_copies
 from mapsheaf.streaming.feeds import catch_up, catch_up_in_batches, table_stream, watch_layer
 from mapsheaf.streaming.pairing import ready_sets
 
@@ -37,7 +38,9 @@ __all__ = [
     "stream_layer_write",
 ]
 
+# A backlog is worked off in this many batches or more, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
+MOST_SETS_PER_BATCH = 100_000
 
 _SECOND = 1_000_000
 _DAY = 24 * 3600 * _SECOND
@@ -66,7 +69,8 @@ def watch_road_rules(spark: SparkSession, archive: str, folder: str) -> DataFram
         )
 
     backlog = catalog.find_sets(spark, archive, ROAD_RULES.name).count()
-    rules = watch_layer(spark, archive, ROAD_RULES.name, schema, max(math.ceil(backlog / BACKLOG_BATCHES), 1))
+    sets_per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MOST_SETS_PER_BATCH)
+    rules = watch_layer(spark, archive, ROAD_RULES.name, schema, sets_per_batch)
     totals = StoredTable(spark, f"{folder}/totals", fold=add_up)
     catch_up_in_batches(
         rules, f"{folder}/checkpoint", lambda batch, label: totals.append(add_up(per_set(batch)), label)
@@ -164,8 +168,8 @@ def stream_survey_counts(spark: SparkSession, data_dir: str, output: str | None
             F.get(point, 0).alias("x"),
             F.get(point, 1).alias("y"),
         )
-        .dropDuplicates(["place_id"])
     )
+    new_places = with_fewer_copies(places, ["place_id"]).dropDuplicates(["place_id"])
 
     def add_up(days: DataFrame) -> DataFrame:
         merges = {"n_places": F.sum, "n_late": F.sum, "x_min": F.min, "y_min": F.min, "x_max": F.max, "y_max": F.max}
@@ -176,7 +180,7 @@ def stream_survey_counts(spark: SparkSession, data_dir: str, output: str | None
         progress.append(batch.groupBy(*day).agg(*counts, *geometry.extent(F.col("x"), F.col("y"))), label)
 
     progress = StoredTable(spark, f"{folder}/days", fold=add_up)
-    catch_up_in_batches(places, f"{folder}/checkpoint", store)
+    catch_up_in_batches(new_places, f"{folder}/checkpoint", store)
     return progress.read()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mapsheaf import runtime
 from mapsheaf.sources.deliveries import SET_KEY, delivered_parts
+from mapsheaf.streaming.copies import with_fewer_copies
 
 _HELD_FILE = "ending string, content binary, issued bigint, arrived bigint"
 _READY_SET = "delivery_id bigint, stem string, dbf binary, shp binary, issued bigint, ready bigint"
@@ -30,10 +31,12 @@ def ready_sets(files: DataFrame, layer: str) -> DataFrame:
         "ending",
         "file_bytes",
         F.unix_micros("issued_at").alias("issued"),
-        F.unix_micros("arrived_at").alias("arrived")
+        F.unix_micros("arrived_at").alias("arrived"),
     )
-    ready = parts.groupBy(*SET_KEY).applyInPandasWithState(
-        _pair, _READY_SET, _HELD_FILE, "append", GroupStateTimeout.NoTimeout
+    ready = (
+        with_fewer_copies(parts, [*SET_KEY, "ending"])
+        .groupBy(*SET_KEY)
+        .applyInPandasWithState(_pair, _READY_SET, _HELD_FILE, "append", GroupStateTimeout.NoTimeout)
     )
     return ready.select(
         *SET_KEY,
