@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(given.save)
     else:
         result.printSchema()
-        result.show(given.rows)
+        result.show(given.rows, truncate=100)
 
 
 def _layers(spark: SparkSession, given: argparse.Namespace) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 
 def accepts_name(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Let the first argument be a column's name, as Spark's own functions do.
+    """Let the first argument be a column's name, and name the result after it, as Spark's functions do.
 
     The expression for a name is kept, because building one takes hundreds of calls into the JVM.
     """
 
     @lru_cache(maxsize=64)
     def for_name(session: SparkSession, name: str, *arguments: Hashable, **keywords: Hashable) -> Column:
-        return build(F.col(name), *arguments, **keywords)
+        return build(F.col(name), *arguments, **keywords).alias(f"{build.__name__}({name})")
 
     @wraps(build)
     def function(column: Column | str, *arguments: Hashable, **keywords: Hashable) -> Column:

@@ -47,7 +47,7 @@ def summarize_areas(spark: SparkSession, folder: Paths, layer: str = ADMIN_AREAS
 
 
 def admin_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``summarize_areas`` for the administrative layer of the archive."""
+    """The archive's administrative areas by kind: features, polygons, holes, population and reach."""
     return summarize_areas(spark, archive_folder(spark, data_dir))
 
 

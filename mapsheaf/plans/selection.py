@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapsheaf import runtime
 from mapsheaf.functions.geometry import vertex_count
+from mapsheaf.functions.names import conform
 from mapsheaf.model import FILE, GEOMETRY, POLYLINE
 from mapsheaf.plans.inputs import ORIGIN, ROADS, archive_folder, features, read_declared
 from mapsheaf.sources.layers import read_layer
@@ -18,22 +20,24 @@ LAYER_OPTIONS = ("ROAD_GENERAL1", "GENERAL1", "road_general1", "POI", "ADMINISTR
 ROAD_PATHS = ("region=1/*/*.dbf", "region=2/*/*", "region=3")
 WINDOW = (10.0, 20.0, 30.0, 40.0)
 
+_SELECTED = f"layer_option string, {FILE} string, count bigint, error_text string"
+
 
 def layer_suffix_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of several layer names selects, since a name is only a test on the end of the file name."""
     folder = archive_folder(spark, data_dir)
-    selections, outcomes = [spark.sql(f"SELECT '' AS {FILE}, '' AS layer_option LIMIT 0")], []
-    for layer in LAYER_OPTIONS:
-        error = None
+
+    def selected_sets(layer: str) -> DataFrame:
+        """A row per set with its number of features, and one more so that every name is reported."""
+        heading = spark.range(1, numPartitions=1).select(F.lit(layer).alias("layer_option"))
         try:
-            selections.append(read_layer(spark, folder, layer, columns=[FILE]).withColumn("layer_option", F.lit(layer)))
+            per_set = read_layer(spark, folder, layer, columns=[FILE]).groupBy(FILE).count()
         except FileNotFoundError as nothing_selected:
-            error = str(nothing_selected)
-        outcomes.append(F.struct(F.lit(layer).alias("layer_option"), F.lit(error).cast("string").alias("error_text")))
+            return conform(heading.withColumn("error_text", F.lit(str(nothing_selected))), _SELECTED)
+        return conform(heading, _SELECTED).union(conform(per_set.withColumn("layer_option", F.lit(layer)), _SELECTED))
 
-    per_set = reduce(DataFrame.union, selections).groupBy("layer_option", FILE).count()
-    every_option = spark.range(1, numPartitions=1).select(F.inline(F.array(*outcomes)))
-    return per_set.unionByName(every_option, allowMissingColumns=True).groupBy("layer_option").agg(
+    selections = runtime.run_concurrently(spark, (partial(selected_sets, layer) for layer in LAYER_OPTIONS))
+    return reduce(DataFrame.union, selections).groupBy("layer_option").agg(
         F.count(FILE).alias("n_sets"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("n_features"),
         F.min(FILE).alias("first_path"),
@@ -46,17 +50,17 @@ def path_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each road in three regions, named by two patterns and a folder in one read."""
     folder = archive_folder(spark, data_dir)
     paths = [f"{folder}/{path}" for path in ROAD_PATHS]
-    schema, shape = ROADS.schema("LINK_ID", GEOMETRY), F.col(GEOMETRY)
+    schema = ROADS.schema("LINK_ID", GEOMETRY)
     return read_declared(spark, paths, ROADS.name, schema, basePath=folder, ignoreMissingPaths=True).select(
         *ORIGIN,
         "LINK_ID",
-        F.array_size(shape["lines"]).alias("n_lines"),
+        F.array_size(f"{GEOMETRY}.lines").alias("n_lines"),
         vertex_count(GEOMETRY, POLYLINE).alias("n_vertices"),
     )
 
 
 def partition_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest edition of the roads in the first four regions; other folders are never opened."""
+    """The newest edition of the roads in the first four regions; no file in another folder is opened."""
     schema = f"{ROADS.schema('LINK_ID', 'NAME', GEOMETRY)}, region int, edition string"
     wanted = (F.col("region") <= 4) & (F.col("edition") == "2023b")
     return read_declared(spark, archive_folder(spark, data_dir), ROADS.name, schema, partition_filter=wanted)

@@ -52,17 +52,15 @@ def road_change_upsert(spark: SparkSession, data_dir: str, output: str | None =
         ],
     )
     roads.append(_last_edits(edits))
-    return names.conform(
-        roads.read().where(~F.col("EDIT").eqNullSafe(REMOVAL)), f"{ROADS.schema()}, delivery_id bigint"
-    )
+    current = roads.read().where(~F.col("EDIT").eqNullSafe(REMOVAL))
+    return names.conform(current, f"{ROADS.schema()}, delivery_id bigint")
 
 
 def road_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every delivered version of every road link with the period in which it was valid."""
     values = ["NAME", "CLASS", "SPEED", GEOMETRY]
-    edits = change_records(
-        _checked_sets(spark, data_dir, ROAD_CHANGES.name), "LINK_ID", "EDIT", *values
-    ).where(is_edit())
+    checked = _checked_sets(spark, data_dir, ROAD_CHANGES.name)
+    edits = change_records(checked, "LINK_ID", "EDIT", *values).where(is_edit())
     is_upsert = F.col("EDIT") == UPSERT
     ordered = with_running_total_and_next(
         runtime.checkpoint(edits), "LINK_ID", EDIT_ORDER, is_upsert.cast("int"), F.struct("issued_at", "EDIT")

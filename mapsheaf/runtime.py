@@ -131,6 +131,19 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+@contextmanager
+def activated(spark: SparkSession) -> Iterator[None]:
+    """Make a session the thread's active one for a while, for the calls in which Spark consults only that."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Without this, Spark's own file sources start one task for every file that they look up."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

@@ -8,6 +8,7 @@ Spark jobs have prepared (see ``catalog``); ``layers.read_layer`` chooses betwee
 from __future__ import annotations
 
 import json
+import threading
 import weakref
 from collections.abc import Iterator
 from functools import cached_property
@@ -30,15 +31,18 @@ INDEX_SCHEMA_FILE = "_schema.json"
 # Hands over the sets, as JSON, where the caller has listed them already.
 LISTING_OPTION = "listing"
 
+_registering = threading.Lock()
 _registered_in: weakref.WeakSet = weakref.WeakSet()
 
 
 def register(spark: SparkSession) -> None:
     """Make the ``shape`` format available to a session, in DataFrame code and in SQL."""
-    if spark not in _registered_in:
-        runtime.ship_package(spark)
-        spark.dataSource.register(ShapeDataSource)
-        _registered_in.add(spark)
+    with _registering:
+        if spark not in _registered_in:
+            runtime.ship_package(spark)
+            with runtime.activated(spark):
+                spark.dataSource.register(ShapeDataSource)
+            _registered_in.add(spark)
 
 
 class ShapeDataSource(DataSource):

@@ -117,7 +117,8 @@ def write_layer(
         frame = _one_task_per_volume(frame, set_bytes, WriteOptions.parse(given).max_file_bytes)
     elif SET_NAME in frame.columns:
         frame = frame.hint("rebalance", SET_NAME).sortWithinPartitions(SET_NAME)
-    frame.write.format(FORMAT_NAME).mode(mode).options(**given).save()
+    with runtime.activated(frame.sparkSession):
+        frame.write.format(FORMAT_NAME).mode(mode).options(**given).save()
 
 
 def _planned_options(

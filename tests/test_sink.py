@@ -2,6 +2,7 @@
 
 import datetime
 import struct
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pyarrow as pa
@@ -163,6 +164,14 @@ def test_partition_columns_come_back_from_the_folder_names(spark, tmp_path):
     assert sorted(rows(read_layer(spark, tmp_path), "id bigint, zone int, firm string")) == written
 
 
+def test_a_session_that_is_not_the_active_one_can_write_from_any_thread(spark, tmp_path):
+    write_layer(spark.range(1), tmp_path)
+    write_layer(spark.newSession().range(1, 2), tmp_path, mode="append")
+    with ThreadPoolExecutor() as pool:
+        pool.submit(write_layer, spark.range(2, 3), tmp_path, mode="append").result()
+    assert visible_ids(tmp_path) == [0, 1, 2]
+
+
 def test_the_sets_of_a_lost_task_attempt_stay_invisible(tmp_path):
     writer = ShapeWriter(layout(tmp_path), overwrite=False)
     stage(writer, 1)
