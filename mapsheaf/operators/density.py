@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.functions import geometry, grid
+from mapsheaf.functions import grid
 from mapsheaf.functions.measures import squared_distance
 from mapsheaf.operators.joins import attach
 from mapsheaf.operators.networks import connected_components
@@ -107,9 +107,8 @@ class _Pyramid:
         self._crowded: list[DataFrame] = []
         for level in range(_FINEST_LEVEL):
             placed = self._placed(positions, level)
-            box = geometry.extent(F.col("x"), F.col("y"))
-            cells = placed.groupBy(*_CELL).agg(F.count("*").alias("n"), F.struct(*box).alias("crowd"))
-            crowded = runtime.lookup_table(cells.where(F.col("n") > positions_per_cell).drop("n"))
+            sizes = placed.groupBy(*_CELL).count()
+            crowded = runtime.lookup_table(sizes.where(F.col("count") > positions_per_cell).drop("count"))
             if crowded is None:
                 break
             self._crowded.append(crowded)
@@ -120,30 +119,38 @@ class _Pyramid:
 
         Pairs are summarized as they are found, so ``summary`` must also accept its own results.
         """
-        x, y, crowd = F.col("x"), F.col("y"), F.col("crowd")
-        pairs = []
+        x, y = F.col("x"), F.col("y")
         reach = x - self._radius, y - self._radius, x + self._radius, y + self._radius
-        visits = grid.with_covered_cells(probes, *reach, self._top_side)
-        for level, crowded in enumerate(self._crowded):
-            placed = self._placed(targets, level)
-            pairs.append(self._one_by_one(visits, placed.join(crowded, _CELL, "left_anti")))
-            targets = placed.join(crowded, _CELL, "left_semi")
-            totals = targets.groupBy(*_CELL, *_CLIQUE).agg(F.sum("weight").alias("weight"))
-
-            gaps = [[crowd[f"{axis}_min"] - F.col(axis), F.col(axis) - crowd[f"{axis}_max"]] for axis in _POSITION]
-            reaches_some = self._is_near(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps))
-            reaches_all = self._is_near(*(F.least(*gap) for gap in gaps))
-            at_crowds = visits.join(crowded, _CELL)
-            pairs.append(at_crowds.where(reaches_all).join(totals, _CELL))
-            visits = grid.with_child_cells(at_crowds.where(reaches_some & ~reaches_all).drop("crowd"), _DIVISIONS)
-        pairs.append(self._one_by_one(visits, self._placed(targets, len(self._crowded))))
+        visits, targets = grid.with_covered_cells(probes, *reach, self._top_side), self._placed(targets, 0)
+        pairs = []
+        for level, crowded in enumerate(self._crowded, start=1):
+            pairs.append(self._one_by_one(visits, targets.join(crowded, _CELL, "left_anti")))
+            targets = self._placed(targets.join(crowded, _CELL, "left_semi"), level)
+            visits = grid.with_child_cells(visits.join(crowded, _CELL, "left_semi"), _DIVISIONS)
+            reaches_some, reaches_all = self._reaches_cell(level)
+            totals = runtime.lookup_table(targets.groupBy(*_CELL, *_CLIQUE).agg(F.sum("weight").alias("weight")))
+            if totals is not None:
+                pairs.append(visits.where(reaches_all).join(totals, _CELL))
+            visits = visits.where(reaches_some & ~reaches_all)
+        pairs.append(self._one_by_one(visits, targets))
         found = reduce(DataFrame.union, map(summary, pairs))
         return summary(found) if self._crowded else found
 
+    def _reaches_cell(self, level: int) -> tuple[Column, Column]:
+        """Whether the nearest point of a visited cell is within reach, and whether the farthest is."""
+        side = self._top_side / _DIVISIONS**level
+        gaps = [
+            (F.col(cell) * side - F.col(axis), F.col(axis) - (F.col(cell) + 1.0) * side)
+            for cell, axis in zip(_CELL, _POSITION)
+        ]
+        nearest, farthest = [F.greatest(*gap, F.lit(0.0)) for gap in gaps], [F.least(*gap) for gap in gaps]
+        return self._is_near(*nearest), self._is_near(*farthest)
+
     def _one_by_one(self, visits: DataFrame, targets: DataFrame) -> DataFrame:
         offered = targets.select(*_CELL, *_CLIQUE, "weight", F.col("x").alias("at_x"), F.col("y").alias("at_y"))
         is_near = self._is_near(F.col("x") - F.col("at_x"), F.col("y") - F.col("at_y"))
-        return visits.join(offered, _CELL).where(is_near)
+        # Spark can't foresee how many visits there will be, so it mustn't decide to broadcast them.
+        return visits.join(offered.hint("merge"), _CELL).where(is_near)
 
     def _placed(self, positions: DataFrame, level: int) -> DataFrame:
         return grid.with_cell(positions, self._top_side / _DIVISIONS**level)

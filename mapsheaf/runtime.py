@@ -32,6 +32,7 @@ CONCURRENT_JOBS = 8
 MOST_BROADCAST_ROWS = 200_000
 
 _lock = threading.Lock()
+_shared_folders: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -51,11 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+        if configured and (current is None or _shared_folders.get(context) != configured):
+            context.setCheckpointDir(configured)
+            _shared_folders[context] = configured
+        elif current is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mapsheaf-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="mapsheaf-"))
         return context.getCheckpointDir()
 
 

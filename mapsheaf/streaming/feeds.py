@@ -81,7 +81,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     """Process what is available and stop. Called again with the same ``checkpoint``, it goes on from there."""
     # A stream's shuffles aren't adaptive, and each partition is a state store of its own.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with runtime.activated(spark), runtime.defaults(spark, _STATE_ON_DISK | partitions | runtime.listing_settings(spark)):
+    with runtime.activated(spark), runtime.defaults(
+        spark, _STATE_ON_DISK | partitions | runtime.listing_settings(spark)
+    ):
         query = (
             writer.option("checkpointLocation", runtime.qualified(spark, checkpoint)).trigger(availableNow=True).start()
         )
