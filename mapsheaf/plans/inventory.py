@@ -129,9 +129,8 @@ def spec_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     per_field = F.map_values(F.map_zip_with("agreed", F.map_from_entries(stated), compare))
     unknown = F.array(finding(F.lit(""), F.lit("unknown_layer"), F.lit(None), F.lit(None)))
-    return compared.select(
-        "file_path", F.inline(F.coalesce(per_field, unknown)), "surveyor"
-    ).where("problem IS NOT NULL")
+    findings = compared.select("file_path", F.inline(F.coalesce(per_field, unknown)), "surveyor")
+    return findings.where("problem IS NOT NULL")
 
 
 def sidecar_audit(spark: SparkSession, data_dir: str) -> DataFrame:

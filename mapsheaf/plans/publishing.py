@@ -102,13 +102,8 @@ def line_layer_retile(spark: SparkSession, data_dir: str, output: str | None = N
         clipped.where(length > SLIVER_KM).select(*_fields(STREET_ID="street_id"), GEOMETRY, square.alias(SET_NAME))
     )
     record_bytes = shp.line_record_size(F.size(shape["lines"]), vertex_count(GEOMETRY, POLYLINE))
-    write_layer(
-        pieces,
-        folder,
-        "STREETS",
-        mode="overwrite",
-        set_bytes=pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes")),
-    )
+    sizes = pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes"))
+    write_layer(pieces, folder, "STREETS", mode="overwrite", set_bytes=sizes)
     return read_layer(spark, folder, "STREETS", provenance=True).select(
         F.col("STREET_ID").alias("street_id"),
         _number_after("^X").alias("grid_x"),

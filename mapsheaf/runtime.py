@@ -40,7 +40,7 @@ def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit batch runs of this library; any other session works too."""
     return (
         SparkSession.builder.appName("mapsheaf")
-        # Noting the Python call site of every column operation triples the time it takes to build a plan.
+        # Noting the Python call site of every column operation makes large plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
