@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from mapsheaf.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Set in the executors' environment to turn ``prepare_worker`` on.
+FREEZE_VARIABLE = "MAPSHEAF_FREEZE_MODULES"
 CONCURRENT_JOBS = 8
 MOST_BROADCAST_ROWS = 200_000
 
@@ -42,6 +44,7 @@ def session_builder() -> SparkSession.Builder:
         SparkSession.builder.appName("mapsheaf")
         # Noting the Python call site of every column operation makes large plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(f"spark.executorEnv.{FREEZE_VARIABLE}", "1")
     )
 
 
@@ -171,12 +174,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def prepare_worker() -> None:
-    """In a Python worker, spare the modules loaded so far from garbage collection.
+    """In a Python worker whose session asks for it, spare the modules loaded so far from garbage collection.
 
     Spark runs a full collection after every task, and walking through pandas and Arrow each time takes
     longer than a small task does. Arrow would load pandas on first use anyway.
     """
-    if TaskContext.get() is not None:
+    if os.environ.get(FREEZE_VARIABLE) and TaskContext.get() is not None:
         importlib.import_module("pandas")
         gc.freeze()
 

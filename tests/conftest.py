@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from mapsheaf import runtime
 from tests.support.awkward import write_awkward_tables
 from tests.support.dataset import Dataset
 
@@ -27,12 +27,12 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     return (
-        SparkSession.builder.master("local[*]")
+        runtime.session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         # The tests run many short queries, which are over before the optimizing compiler pays off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
