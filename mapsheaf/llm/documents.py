@@ -46,6 +46,13 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(unwanted, identity() == unwanted["document"], "left_anti")
 
 
+def one_row_per_copy(counted: DataFrame, step: int = 10_000) -> DataFrame:
+    """Repeat each row as often as its ``copies`` say, numbered from 0 as ``copy``, without building one long array."""
+    last = F.col("copies") - 1
+    stepped = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+    return stepped.withColumn("copy", F.explode(F.sequence("copy", F.least(last, F.col("copy") + (step - 1)))))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each piece holds about ``size`` bytes of ``text``."""
     for batch in filter(len, batches):

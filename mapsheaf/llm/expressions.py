@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 256
-
+from mapsheaf.functions.building import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, where Spark would evaluate it for each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+_BLOCK = 256
 
 
 def total(numbers: Column) -> Column:
+    """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 

@@ -112,12 +112,13 @@ def pack(
         raise ValueError("There must be room for a token and at least one open bin")
     runtime.ship_package(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    distinct, found = runtime.checkpoint_with(rows.groupBy("row").count(), n=F.coalesce(F.sum("count"), F.lit(1)))
+    counted = rows.groupBy("row").agg(F.count("*").alias("copies"))
+    distinct, found = runtime.checkpoint_with(counted, n=F.coalesce(F.sum("copies"), F.lit(1)))
     n_streams = math.ceil(found["n"] / pieces_per_stream)
     n_waves = math.ceil(found["n"] / n_streams / (2 * open_bins))
 
     # Numbering the copies of a row spreads them over all streams.
-    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    copies = documents.one_row_per_copy(distinct)
     lot = F.pmod(F.xxhash64("row", "copy"), n_streams * n_waves)
     size = F.coalesce(F.col("row.length").cast("bigint"), F.lit(0)).alias("size")
     dealt = copies.select("row", size, (lot % n_streams).cast("int").alias("stream"), lot.alias("wave"))

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
+from mapsheaf.functions.building import let
 from mapsheaf.llm import documents
-from mapsheaf.llm.expressions import let, total
+from mapsheaf.llm.expressions import total
 
 SAMPLE_ROWS = 1000
 REPEAT_WINDOW = 5

@@ -16,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapsheaf.functions.building import let
 from mapsheaf.llm import documents
-from mapsheaf.llm.expressions import let, merged_spans, running_totals
+from mapsheaf.llm.expressions import merged_spans, running_totals
 
 
 class Form(NamedTuple):
@@ -71,7 +72,7 @@ def train(samples: DataFrame, threshold: float = 1.0) -> MarkovScorer:
     return MarkovScorer(tuple(math.log2(secret / ordinary) for secret, ordinary in pairs), threshold)
 
 
-def labelled_samples(docs: DataFrame, sample_docs: int = 2000, max_phrases: int = 20_000) -> DataFrame:
+def labelled_samples(docs: DataFrame, sample_docs: int = 2000, max_phrases: int = 5000) -> DataFrame:
     """Training samples (token, is_secret) for a corpus that has no hand-labelled ones.
 
     They come from at most ``max_phrases`` distinct pairs of words in about ``sample_docs`` documents, all chosen by

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
+from mapsheaf.llm import documents
 
 ROWS_PER_SECTION = 100_000
 
@@ -74,8 +75,4 @@ def with_slot(rows: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> Data
     starts = sizes.select("shard", "section", before(Window.partitionBy("shard").orderBy("section")).alias("start"))
     first = F.col("start") + before(Window.partitionBy("shard", "section").orderBy("hash", "row"))
     numbered = distinct.join(starts, ["shard", "section"]).select("row", "copies", first.alias("first"))
-    last = F.col("first") + F.col("copies") - 1
-    # In two steps, so that no array grows with the number of copies.
-    stepped = numbered.withColumn("step", F.explode(F.sequence("first", last, F.lit(rows_per_section))))
-    slots = F.sequence("step", F.least(last, F.col("step") + (rows_per_section - 1)))
-    return stepped.select("row.*", F.explode(slots).alias("slot"))
+    return documents.one_row_per_copy(numbered).select("row.*", (F.col("first") + F.col("copy")).alias("slot"))

@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
+from mapsheaf.functions.building import let
 from mapsheaf.kernels import ragged
 from mapsheaf.llm import documents
 
@@ -28,6 +29,7 @@ BUCKET_BITS = 23
 LEAST_EVIDENCE = 19.5
 # So many of the most telling subwords get one in any case, or a handful of examples would teach nothing.
 LEAST_SUBWORDS = 64
+LEARNING_RATE, PENALTY = 0.03, 0.5
 
 _CHUNK_BYTES = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -75,8 +77,8 @@ def train(
 
     Only a sample of at most ``max_examples`` labelled ids is used, chosen by their hash. Spark finds the at most
     ``max_subwords`` subwords that tell most about the label; all others keep a zero vector. The two bounds limit what
-    is collected for fitting. Null ids and labels teach nothing, equal texts count once, and where labels disagree,
-    toxic wins. Without examples every text scores 0.5.
+    is collected for fitting. Null ids and labels teach nothing, copies and most near copies count once, and an id with
+    both labels is toxic. Without examples every text scores 0.5.
     """
     runtime.ship_package(docs.sparkSession)
     examples, found = runtime.checkpoint_with(
@@ -120,13 +122,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    texts = docs.select(documents.doc_id(), documents.utf8()).join(F.broadcast(chosen), "doc_id")
-    merged = [F.max("text").alias("text"), F.max("toxic").alias("toxic")]
-    return texts.groupBy("doc_id").agg(*merged).groupBy(F.xxhash64("text").alias("key")).agg(*merged)
+    texts = docs.select(documents.doc_id(), documents.text()).join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    # A large group of near copies would make all its subwords look telling. Most of them share each min-hash.
+    for seed in range(2):
+        sample = sample.groupBy("toxic", _min_hash(seed)).agg(F.max("text").alias("text"))
+    return sample.select(F.xxhash64("text", "toxic").alias("key"), "toxic", documents.utf8())
+
+
+def _min_hash(seed: int) -> Column:
+    def least(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, 5), F.lit(seed))))
+
+    return let(F.split("text", " "), least)
 
 
 def _telling_subwords(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> np.ndarray:
-    """The buckets of the subwords whose presence in a text depends most clearly on its label."""
+    """The buckets of the subwords that are most clearly in more toxic texts than chance would have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_texts = np.zeros(2 << BUCKET_BITS, np.int32)
@@ -146,7 +158,8 @@ def _telling_subwords(examples: DataFrame, n_toxic: int, n_clean: int, most: int
     cells = [(F.col("toxic"), n_toxic * present), (n_toxic - F.col("toxic"), n_toxic * (1 - present))]
     cells += [(F.col("clean"), n_clean * present), (n_clean - F.col("clean"), n_clean * (1 - present))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    best = counts.select("bucket", evidence.alias("evidence")).orderBy(F.desc("evidence"), "bucket").take(most)
+    suspect = counts.where(F.col("toxic") > n_toxic * present)
+    best = suspect.select("bucket", evidence.alias("evidence")).orderBy(F.desc("evidence"), "bucket").take(most)
     kept = [row.bucket for rank, row in enumerate(best) if rank < LEAST_SUBWORDS or row.evidence >= LEAST_EVIDENCE]
     return np.array(kept, np.int64)
 
@@ -197,7 +210,7 @@ def _with_bags(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> Iterat
         yield chunk, Bags(owner, row, (_SCALE * counts / n_subwords[owner]).astype(np.float32))
 
 
-def _fitted(buckets: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int, steps: int, rate=0.03, decay=0.1) -> SubwordClassifier:
+def _fitted(buckets: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int, steps: int) -> SubwordClassifier:
     """Minimize cross-entropy with Adam, under a penalty on the length of each vector that silences chance subwords."""
     random, n = np.random.default_rng(0), len(labels)
     model = SubwordClassifier(
@@ -210,12 +223,12 @@ def _fitted(buckets: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int
         blame = np.stack([np.bincount(bags.row, e[bags.owner] * bags.share, len(buckets)) for e in errors.T], axis=1)
         lengths = np.linalg.norm(model.vectors, axis=1, keepdims=True)
         gradients = (
-            blame @ model.weights.T + decay * model.vectors / (lengths + 0.1),
-            model.vectors.T @ blame + decay * model.weights,
+            blame @ model.weights.T + PENALTY * model.vectors / (lengths + 0.1),
+            model.vectors.T @ blame + PENALTY * model.weights,
             errors.sum(axis=0),
         )
         for values, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            values -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return model
