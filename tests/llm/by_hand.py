@@ -109,7 +109,8 @@ def simhash(text):
     found = words(lowered(text))
     shingles = runs(found, min(3, len(found))) if found else []
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    digits = "".join(f"{value:064b}" for value in hashes)
+    return int("".join("01"[2 * digits[place::64].count("1") > len(hashes)] for place in range(64)), 2)
 
 
 def components(values, are_linked):

@@ -5,10 +5,9 @@ from tests.llm import by_hand, samples
 
 
 def assert_scores(result, expected):
-    def ordered(rows):
-        return [value for row in sorted(rows, key=lambda row: (str(row[:3]), row[3])) for value in row[:4]]
-
-    assert ordered(result.collect()) == pytest.approx(ordered(expected), rel=1e-9)
+    found, wanted = (sorted(rows, key=lambda row: (str(row[:3]), row[3])) for rows in (result.collect(), expected))
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in wanted], rel=1e-9)
 
 
 def test_each_document_is_scored_by_the_counts_of_all_others(spark, folder):

@@ -45,9 +45,9 @@ def test_unseen_keys_are_told_from_unseen_words(spark, tables, scorer):
 
 
 def test_the_models_learn_from_any_labelled_samples(spark):
-    rows = [("abababababab", True), ("aaaabbbbcccc", False), (None, True), ("", False), ("é", True), ("ab", None)] * 20
+    rows = [("xyxyxyxyxyxy", True), ("xxxxyyyyzzzz", False), (None, True), ("", False), ("é", True), ("ab", None)] * 20
     own = secret_scan.train(spark.createDataFrame(rows, "token string, is_secret boolean"), threshold=0.5)
-    found = secret_scan.scan(samples.frame(spark, [(1, f"é {'ab' * 8} {'a' * 8}{'b' * 8}")]), own)
+    found = secret_scan.scan(samples.frame(spark, [(1, f"é {'xy' * 8} {'x' * 8}{'y' * 8}")]), own)
     assert listed(found.first().spans) == "random:2:18"
 
 
