@@ -3,7 +3,8 @@
 from mapsheaf import runtime
 from mapsheaf.model import GEOMETRY, MULTIPOINT, POINT, POLYGON, POLYLINE
 from mapsheaf.sources.datasource import register
-from mapsheaf.sources.layers import create_view, read_layer, write_layer
+from mapsheaf.sources.layers import create_view, read_layer, refresh_view, write_layer
+from mapsheaf.sources.publication import finish_interrupted, publishing
 
 __all__ = [
     "GEOMETRY",
@@ -12,7 +13,10 @@ __all__ = [
     "POLYGON",
     "POLYLINE",
     "create_view",
+    "finish_interrupted",
+    "publishing",
     "read_layer",
+    "refresh_view",
     "register",
     "write_layer",
 ]

@@ -1,31 +1,65 @@
-"""From projected coordinates to longitude and latitude, for the systems that a .prj commonly names.
+"""From projected coordinates to WGS 84 longitude and latitude, for the systems that a .prj commonly names.
 
 Formulas follow Snyder, "Map Projections: A Working Manual" (1987), and for the transverse Mercator
 Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011). Positions are complex
-numbers, x + iy. All three projections are conformal, so each is undone to a longitude and an
-isometric latitude, from which the latitude follows in one common step.
+numbers: x + iy, or longitude + i latitude.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 
-_NUMBER = r"\s*([-+0-9.eE]+)"
+# The semi-major axis in metres and the flattening of the WGS 84 ellipsoid.
+WGS_84_RADIUS, WGS_84_FLATTENING = 6378137.0, 1 / 298.257223563
+
 _LATITUDE_STEPS = 8
 
 
-def to_degrees(points: np.ndarray, prj: str) -> np.ndarray:
-    """Longitude + i latitude, on the system's own datum, of points in the system that ``prj`` describes."""
-    units = [float(size) for size in re.findall(rf'UNIT\["[^"]*",{_NUMBER}', prj)]
-    meridian = re.search(rf'PRIMEM\["[^"]*",{_NUMBER}', prj)
-    if not prj.startswith(("GEOGCS", "PROJCS")) or not units:
-        raise ValueError(f"This coordinate system isn't tied to the earth: {prj}")
-    radians = points * units[0] if prj.startswith("GEOGCS") else _unprojected(points, prj, units[0], units[-1])
-    longitude = np.degrees(radians.real) + (float(meridian[1]) if meridian else 0.0)
-    return longitude + 1j * np.degrees(radians.imag)
+@dataclass(frozen=True)
+class CoordinateSystem:
+    """An ellipsoid and, unless ``method`` is None, a projection of it. Units are given in radians and in metres."""
+
+    radius: float
+    flattening: float
+    prime_meridian: float
+    angle_unit: float
+    to_wgs_84: tuple[float, ...] | None
+    method: str | None = None
+    parameters: Mapping[str, float] = field(default_factory=dict)
+    false_origin: complex = 0j
+    length_unit: float = 1.0
+
+    @property
+    def eccentricity(self) -> float:
+        return math.sqrt(self.flattening * (2 - self.flattening))
+
+    def angle(self, name: str, default: float = 0.0) -> float:
+        return self.parameters[name] * self.angle_unit if name in self.parameters else default
+
+    def cone_latitudes(self) -> np.ndarray:
+        """The latitude of the origin and of the two standard parallels."""
+        origin = self.angle("latitude_of_origin")
+        first = self.angle("standard_parallel_1", origin)
+        return np.array([origin, first, self.angle("standard_parallel_2", first)])
+
+
+def to_degrees(points: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    """The WGS 84 positions of points in a system. A datum without a shift to WGS 84 is taken as it is."""
+    if system.method is None:
+        radians = points * system.angle_unit
+    else:
+        scale = system.radius * system.parameters.get("scale_factor", 1.0)
+        plane = (points * system.length_unit - system.false_origin) / scale
+        radians = METHODS[system.method](plane, system) + system.angle("central_meridian")
+    radians = radians + math.radians(system.prime_meridian)
+    if system.to_wgs_84:
+        radians = _on_wgs_84(radians, system)
+    longitude = np.degrees(radians.real)
+    return longitude - 360 * np.rint(longitude / 360) + 1j * np.degrees(radians.imag)
 
 
 def to_unit_square(degrees: np.ndarray) -> np.ndarray:
@@ -34,61 +68,110 @@ def to_unit_square(degrees: np.ndarray) -> np.ndarray:
     return x + 1j * np.clip(y, 0, 1)
 
 
-def _unprojected(points: np.ndarray, prj: str, angle_unit: float, length_unit: float) -> np.ndarray:
-    method = re.search(r'PROJECTION\["([^"]*)"', prj)[1].lower()
-    radius, inverse_flattening = map(float, re.search(rf'SPHEROID\["[^"]*",{_NUMBER},{_NUMBER}', prj).groups())
-    given = {name.lower(): float(value) for name, value in re.findall(rf'PARAMETER\["([^"]*)",{_NUMBER}', prj)}
-    on_sphere = not inverse_flattening or re.search("auxiliary_sphere|pseudo.mercator", prj, re.IGNORECASE)
-    flattening = 0.0 if on_sphere else 1 / inverse_flattening
-    eccentricity = math.sqrt(flattening * (2 - flattening))
-
-    origin_latitude = given.get("latitude_of_origin", 0.0) * angle_unit
-    parallels = [given[name] * angle_unit for name in ("standard_parallel_1", "standard_parallel_2") if name in given]
-    false_origin = complex(given.get("false_easting", 0.0), given.get("false_northing", 0.0))
-    plane = (points - false_origin) * (length_unit / (radius * given.get("scale_factor", 1.0)))
-    if method in ("transverse_mercator", "gauss_kruger"):
-        isometric = _from_transverse_mercator(plane, flattening, _isometric_latitude(origin_latitude, eccentricity))
-    elif method.startswith("lambert_conformal_conic"):
-        isometric = _from_conic(plane, eccentricity, parallels or [origin_latitude], origin_latitude)
-    elif method.startswith("mercator"):
-        isometric = plane / _parallel_radius(parallels[0] if parallels else 0.0, eccentricity)
-    else:
-        raise ValueError(f"The projection {method} isn't supported")
+def _on_wgs_84(radians: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    """A seven-parameter shift of earth-centred positions at height 0, in the position vector convention."""
+    e2, sine = system.eccentricity**2, np.sin(radians.imag)
+    normal = system.radius / np.sqrt(1 - e2 * sine**2)
+    across = normal * np.cos(radians.imag) * np.exp(1j * radians.real)
+    position = np.column_stack((across.real, across.imag, normal * (1 - e2) * sine))
+    shift, seconds, per_million = np.split(np.array(system.to_wgs_84), [3, 6])
+    x, y, z = (shift + (1 + per_million / 1e6) * (position + np.cross(np.radians(seconds / 3600), position))).T
 
-    sine = np.tanh(isometric.imag)
+    e2, latitude = WGS_84_FLATTENING * (2 - WGS_84_FLATTENING), radians.imag
     for _ in range(_LATITUDE_STEPS):
-        sine = np.tanh(isometric.imag + eccentricity * np.arctanh(eccentricity * sine))
-    return isometric.real + given.get("central_meridian", 0.0) * angle_unit + 1j * np.arcsin(sine)
-
-
-def _from_transverse_mercator(plane: np.ndarray, flattening: float, origin_isometric: float) -> np.ndarray:
-    n = flattening / (2 - flattening)
-    # Krüger's coefficients to third order, to the plane and back; they are good to a millimetre.
-    forward = (n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16, 13 * n**2 / 48 - 3 * n**3 / 5, 61 * n**3 / 240)
-    backward = (n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96, n**2 / 48 + n**3 / 15, 17 * n**3 / 480)
+        sine = np.sin(latitude)
+        latitude = np.arctan2(z + e2 * sine * WGS_84_RADIUS / np.sqrt(1 - e2 * sine**2), np.hypot(x, y))
+    return np.arctan2(y, x) + 1j * latitude
+
+
+def _from_transverse_mercator(plane: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    n = system.flattening / (2 - system.flattening)
+    # Krüger's coefficients to fourth order, to the plane and back.
+    forward = (
+        n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180,
+        13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
+        61 * n**3 / 240 - 103 * n**4 / 140,
+        49561 * n**4 / 161280,
+    )
+    backward = (
+        n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96 - n**4 / 360,
+        n**2 / 48 + n**3 / 15 - 437 * n**4 / 1440,
+        17 * n**3 / 480 - 37 * n**4 / 840,
+        4397 * n**4 / 161280,
+    )
 
     def series(angle: np.ndarray | float, coefficients: tuple[float, ...]) -> np.ndarray:
         return sum(weight * np.sin(2 * order * angle) for order, weight in enumerate(coefficients, start=1))
 
-    origin = math.atan(math.sinh(origin_isometric))
+    origin = math.atan(math.sinh(_isometric_latitude(system.angle("latitude_of_origin"), system.eccentricity)))
     rectified = (plane.imag + 1j * plane.real) * (1 + n) / (1 + n**2 / 4 + n**4 / 64) + origin + series(origin, forward)
     sphere = rectified - series(rectified, backward)
     longitude = np.arctan2(np.sinh(sphere.imag), np.cos(sphere.real))
-    return longitude + 1j * np.arctanh(np.sin(sphere.real) / np.cosh(sphere.imag))
+    return _from_isometric(longitude + 1j * np.arctanh(np.sin(sphere.real) / np.cosh(sphere.imag)), system.eccentricity)
 
 
-def _from_conic(plane: np.ndarray, eccentricity: float, parallels: list[float], origin_latitude: float) -> np.ndarray:
-    first, last = (_isometric_latitude(parallel, eccentricity) for parallel in (parallels[0], parallels[-1]))
-    first_radius, last_radius = (_parallel_radius(parallel, eccentricity) for parallel in (parallels[0], parallels[-1]))
-    cone = math.sin(parallels[0]) if first == last else math.log(first_radius / last_radius) / (last - first)
+def _from_conformal_conic(plane: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    latitudes = system.cone_latitudes()
+    origin, first, last = _isometric_latitude(latitudes, system.eccentricity)
+    _, first_radius, last_radius = _parallel_radius(latitudes, system.eccentricity)
+    cone = math.sin(latitudes[1]) if first == last else math.log(first_radius / last_radius) / (last - first)
     at_equator = first_radius * math.exp(cone * first) / cone
-    to_apex = at_equator * math.exp(-cone * _isometric_latitude(origin_latitude, eccentricity))
-    return np.log((to_apex + 1j * plane) / at_equator) / (1j * cone)
+    isometric = np.log(math.exp(-cone * origin) + 1j * plane / at_equator) / (1j * cone)
+    return _from_isometric(isometric, system.eccentricity)
+
+
+def _from_equal_area_conic(plane: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    e, latitudes = system.eccentricity, system.cone_latitudes()
+
+    def zone(sine: np.ndarray) -> np.ndarray:
+        """The area between the equator and a parallel, over π times the radius squared."""
+        return (1 - e**2) * (sine / (1 - (e * sine) ** 2) + (np.arctanh(e * sine) / e if e else sine))
+
+    origin, first, last = zone(np.sin(latitudes))
+    _, first_square, last_square = _parallel_radius(latitudes, e) ** 2
+    cone = math.sin(latitudes[1]) if first == last else (first_square - last_square) / (last - first)
+    constant = first_square + cone * first
+    from_apex = math.sqrt(constant - cone * origin) + 1j * plane * cone
+    wanted = (constant - np.abs(from_apex) ** 2) / cone
+    sine = wanted / 2
+    for _ in range(_LATITUDE_STEPS):
+        sine = sine + (wanted - zone(sine)) * (1 - (e * sine) ** 2) ** 2 / (2 * (1 - e**2))
+    return np.angle(from_apex) / cone + 1j * np.arcsin(np.clip(sine, -1, 1))
+
+
+def _from_mercator(plane: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    true_scale = _parallel_radius(system.angle("standard_parallel_1"), system.eccentricity)
+    return _from_isometric(plane / true_scale, system.eccentricity)
+
+
+def _from_web_mercator(plane: np.ndarray, system: CoordinateSystem) -> np.ndarray:
+    return _from_isometric(plane, 0.0)
+
+
+def _from_isometric(isometric: np.ndarray, eccentricity: float) -> np.ndarray:
+    """The step that all conformal projections end with: from the isometric latitude to the latitude."""
+    sine = np.tanh(isometric.imag)
+    for _ in range(_LATITUDE_STEPS):
+        sine = np.tanh(isometric.imag + eccentricity * np.arctanh(eccentricity * sine))
+    return isometric.real + 1j * np.arcsin(sine)
+
+
+def _isometric_latitude(latitude: np.ndarray | float, eccentricity: float) -> np.ndarray:
+    return np.arcsinh(np.tan(latitude)) - eccentricity * np.arctanh(eccentricity * np.sin(latitude))
 
 
-def _isometric_latitude(latitude: float, eccentricity: float) -> float:
-    return math.asinh(math.tan(latitude)) - eccentricity * math.atanh(eccentricity * math.sin(latitude))
+def _parallel_radius(latitude: np.ndarray | float, eccentricity: float) -> np.ndarray:
+    return np.cos(latitude) / np.sqrt(1 - (eccentricity * np.sin(latitude)) ** 2)
 
 
-def _parallel_radius(latitude: float, eccentricity: float) -> float:
-    return math.cos(latitude) / math.sqrt(1 - (eccentricity * math.sin(latitude)) ** 2)
+# How each projection is undone, by the lower-case name that a .prj gives it.
+METHODS = {
+    "transverse_mercator": _from_transverse_mercator,
+    "gauss_kruger": _from_transverse_mercator,
+    "lambert_conformal_conic": _from_conformal_conic,
+    "lambert_conformal_conic_1sp": _from_conformal_conic,
+    "lambert_conformal_conic_2sp": _from_conformal_conic,
+    "albers": _from_equal_area_conic,
+    "mercator": _from_mercator,
+    "mercator_auxiliary_sphere": _from_web_mercator,
+}

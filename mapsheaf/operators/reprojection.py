@@ -1,43 +1,122 @@
-"""Bringing geometry from the coordinate system of its set to longitude and latitude."""
+"""Bringing geometry from the coordinate system of its set to WGS 84 longitude and latitude.
+
+Geographic systems, datum shifts, and the transverse Mercator, Mercator, conformal conic and equal-area conic projections
+are understood. A local system needs a ``local_grid``: the well-known text of the projected system that it stands for.
+Nothing is assumed of a set without a known system, unless a ``fallback`` names the text to use in place of its own.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from mapsheaf import model, runtime
+from mapsheaf.kernels import rings, shapes
+from mapsheaf.kernels.projections import CoordinateSystem, to_degrees
+from mapsheaf.sources import catalog, shp, storage
+from mapsheaf.sources.block import Block
+from mapsheaf.sources.chunks import OpenSet
+from mapsheaf.sources.listing import ShapeSet
+from mapsheaf.sources.options import ReadOptions
+from mapsheaf.sources.prj import WGS_84, UnknownSystem, coordinate_system
+from mapsheaf.sources.publication import publishing
+from mapsheaf.sources.scan import read_headers
+
+_MOVE = pa.struct({"source": pa.string(), "target": pa.string()})
+_OUTCOME = pa.schema({"file_path": pa.string(), "reason": pa.string(), "moves": pa.list_(_MOVE)})
+
+
+def reproject_sets(sets: DataFrame, folder: str, local_grid: str | None = None, fallback: str | None = None) -> DataFrame:
+    """Replace the sets in ``folder`` by converted copies of the rows of ``find_sets``, each at its own file_path.
+
+    A .dbf is copied as it is, so all fields and record numbers stay, and no feature is shuffled. Heights are kept,
+    measures are dropped, and shells are turned clockwise. Returns file_path and ``reason`` of the sets left out.
+    """
+    with publishing(sets.sparkSession, folder) as publication:
+        target, staging = publication.folder, publication.staging
 
-from mapsheaf import runtime
-from mapsheaf.kernels import projections, shapes
-from mapsheaf.model import GEOMETRY_TYPES, geometry_columns
+        def convert(found: ShapeSet) -> dict:
+            stated = storage.read(f"{found.location}.prj").decode(errors="replace") if found.has_prj else None
+            try:
+                system = _system(stated, local_grid, fallback)
+            except UnknownSystem as unknown:
+                return {"file_path": found.file_path, "reason": str(unknown)}
+            staged, stem = f"{staging}/{uuid.uuid4().hex}", storage.below(target, found.file_path).removesuffix(".dbf")
+            moves = [(staged + ending, stem + ending) for ending in _write_converted(found, system, staged)]
+            return {"file_path": found.file_path, "moves": moves}
 
-WGS_84 = (
-    'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]],'
-    'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]'
-)
+        def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(map(convert, catalog.shape_sets(batch))), _OUTCOME)
 
+        outcomes = runtime.checkpoint(catalog.spread_by_bytes(sets).mapInArrow(convert_all, from_arrow_schema(_OUTCOME)))
+        publication.displace_sets()
+        publication.add(outcomes.select(F.inline("moves")))
+    return outcomes.where("reason IS NOT NULL").drop("moves")
 
-def to_longitude_latitude(features: DataFrame, prj: Column) -> DataFrame:
+
+def to_longitude_latitude(
+    features: DataFrame, prj: Column, local_grid: str | None = None, fallback: str | None = None
+) -> DataFrame:
     """Convert each geometry from the system whose well-known text is in ``prj``, which may differ by row.
 
-    Geographic systems and the transverse Mercator, Mercator and Lambert conformal conic projections
-    are understood; any other raises. The datum is kept, not shifted. Unusable geometry becomes null.
+    A geometry without a known system raises. Unusable geometry becomes null.
     """
+
+    def converted(name: str, family: str) -> Column:
+        def convert(column: pa.Array, texts: pa.Array) -> pa.Array:
+            found, texts = shapes.from_arrow(column, family), texts.dictionary_encode(null_encoding="encode")
+            text_of_vertex = texts.indices.to_numpy()[np.repeat(found.rows, found.sizes)]
+            degrees = np.empty_like(found.points)
+            for number in np.unique(text_of_vertex):
+                chosen, system = text_of_vertex == number, _system(texts.dictionary[number].as_py(), local_grid, fallback)
+                degrees[chosen] = to_degrees(found.points[chosen], system)
+            return shapes.to_arrow(replace(found, points=degrees), family)
+
+        return F.arrow_udf(convert, model.GEOMETRY_TYPES[family])(name, prj)
+
     runtime.ship_package(features.sparkSession)
-    families = geometry_columns(features.schema)
-    return features.withColumns({name: _converted(F.col(name), family, prj) for name, family in families.items()})
+    families = model.geometry_columns(features.schema)
+    return features.withColumns({name: converted(name, family) for name, family in families.items()})
+
+
+def _system(stated: str | None, local_grid: str | None, fallback: str | None) -> CoordinateSystem:
+    try:
+        return coordinate_system(stated, local_grid)
+    except UnknownSystem:
+        if fallback is None:
+            raise
+        return coordinate_system(fallback, local_grid)
+
 
+def _write_converted(found: ShapeSet, system: CoordinateSystem, location: str) -> list[str]:
+    """Write one set again at ``location``, and return the endings of its files."""
+    _, header = read_headers(found)
+    made = {".prj": (WGS_84.encode(),)} | ({} if header is None else _converted_shapes(found, header.code, system))
+    for ending, parts in made.items():
+        storage.write(location + ending, *parts)
+    copied = [".dbf", ".cpg"] if found.has_cpg else [".dbf"]
+    for ending in copied:
+        storage.copy(found.location + ending, location + ending)
+    return [*made, *copied]
 
-def _converted(geometry: Column, family: str, prj: Column) -> Column:
-    def convert(column: pa.Array, systems: pa.Array) -> pa.Array:
-        found, systems = shapes.from_arrow(column, family), systems.fill_null("no .prj").dictionary_encode()
-        system_of_vertex = systems.indices.to_numpy()[np.repeat(found.rows, found.sizes)]
-        degrees = np.empty_like(found.points)
-        for system in np.unique(system_of_vertex):
-            chosen = system_of_vertex == system
-            degrees[chosen] = projections.to_degrees(found.points[chosen], systems.dictionary[system].as_py())
-        return shapes.to_arrow(replace(found, points=degrees), family)
 
-    return F.arrow_udf(convert, GEOMETRY_TYPES[family])(geometry, prj)
+def _converted_shapes(found: ShapeSet, old_code: int, system: CoordinateSystem) -> dict[str, tuple]:
+    """The parts of the new .shp and .shx. Shapes of no known family become null shapes."""
+    family, with_z = model.family_of_code(old_code), old_code in model.Z_CODES
+    code = model.SHAPE_CODES.get(family, 0) + model.Z_VARIANT * with_z
+    files = (storage.open_file(found.location + ending) for ending in (".dbf", ".shp"))
+    pieces = [(np.empty(0, np.uint8), np.empty(0, np.int64), np.empty((0, 6)))]
+    for chunk in OpenSet(f"{found.location}.dbf", *files).chunks():
+        block = Block([chunk], ReadOptions(with_z=with_z), keep_deleted=True)
+        stored = block.flat_shapes(family if code else model.POINT)
+        wound = rings.wind_for_storage(stored) if family == model.POLYGON else stored
+        pieces.append(shp.encode(replace(wound, points=to_degrees(wound.points, system)), code))
+    return shp.file_contents(code, *map(np.concatenate, zip(*pieces)))

@@ -1,94 +1,105 @@
 """A pyramid of vector map tiles (Vector Tile Specification 2.1) in the usual Web Mercator z/x/y scheme.
 
-Features are clipped and encoded where they are read, so the shuffle by tile only carries a few bytes
-each. Tiles are then put together by concatenation, which is all that protocol buffers need.
+Features are clipped and their geometry is encoded where they are read, so the shuffle by tile carries little more than
+their attributes. A tile covers a bounded area and is always whole: a crowded one is neither thinned nor split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mapsheaf import runtime
-from mapsheaf.functions.building import let
 from mapsheaf.kernels import projections, ragged, rings, shapes, tiles
 from mapsheaf.model import MULTIPOINT, POINT, POLYGON, POLYLINE, geometry_columns
 
 EXTENT, BUFFER = 4096, 64
-BYTES_PER_PART = 4 << 20
 TILE = ["zoom", "tile_x", "tile_y"]
+ATTRIBUTES = "array<struct<name: string, whole: bigint, real: double, text: string>>"
 
 _GEOMETRY_TYPES = {POINT: 1, MULTIPOINT: 1, POLYLINE: 2, POLYGON: 3}
-_PIECE = "layer string, name string, zoom int, tile_x bigint, tile_y bigint, kind int, commands binary"
+_LABELS = ["layer", "id", "attributes"]
+_DRAWING = "zoom int, tile_x bigint, tile_y bigint, kind int, commands binary"
+_TILES = pa.schema(
+    {
+        "zoom": pa.int32(),
+        "tile_x": pa.int64(),
+        "tile_y": pa.int64(),
+        "layers": pa.list_(pa.string()),
+        "n_features": pa.int64(),
+        "tile": pa.binary(),
+    }
+)
 
 
 def tile_pieces(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """What each feature (layer, name and geometry in degrees) draws in each tile of the ``zooms``.
+    """What each feature (layer, id, ``ATTRIBUTES`` and geometry in degrees) draws in each tile of the ``zooms``.
 
     A feature descends the pyramid, clipped at every level, so a large one is never copied whole into
-    all the tiles that it covers. Where it is smaller than a tile unit it draws nothing.
+    all the tiles that it covers. Where it is smaller than a tile unit it draws nothing, except at the
+    deepest zoom: there it becomes a point, so that every feature is in some tile.
     """
     families = geometry_columns(features.schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for column, family in families.items():
-                yield from _pyramid(
-                    batch.select(["layer", "name"]), shapes.from_arrow(batch[column], family), family, zooms
-                )
+                yield from _pyramid(batch.select(_LABELS), shapes.from_arrow(batch[column], family), family, zooms)
 
     runtime.ship_package(features.sparkSession)
-    return features.select("layer", "name", *families).mapInArrow(cut, _PIECE).where(F.length("commands") > 0)
+    schema = f"layer string, id bigint, attributes {ATTRIBUTES}, {_DRAWING}"
+    return features.select(*_LABELS, *families).mapInArrow(cut, schema).where(F.length("commands") > 0)
 
 
-def assemble_tiles(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
-    """One row per tile and ``part``, with its layers, n_features and encoded ``tile``.
+def assemble_tiles(pieces: DataFrame) -> DataFrame:
+    """One row per tile, with its layers, n_features and encoded ``tile``.
 
-    No feature is dropped from a crowded tile. It is split into parts of about ``bytes_per_part``,
-    each a complete tile, that are drawn on top of each other; all other tiles only have part 0.
+    Spark sorts the pieces, spilling if need be, and a task holds only the encoded bytes of one tile at a time.
     """
-    pieces = runtime.checkpoint(pieces.withColumn("serial", F.monotonically_increasing_id()))
-    size = F.length("commands") + F.coalesce(F.octet_length("name"), F.lit(0))
-    needs = pieces.groupBy(*TILE).agg(F.ceil(F.sum(size) / bytes_per_part).alias("parts"))
-    crowded = runtime.lookup_table(needs.where("parts > 1"))
-    sized = pieces.withColumn("parts", F.lit(1)) if crowded is None else pieces.join(crowded, TILE, "left")
-    layers = (
-        sized.withColumn("part", F.pmod(F.xxhash64("serial"), F.coalesce("parts", F.lit(1))).cast("int"))
-        .repartition(*TILE, "part")
-        .withColumn("value", _field(4, _field(1, F.col("name").cast("binary"))))
-        .withColumn("shape", F.concat(_number_field(3, F.col("kind")), _field(4, F.col("commands"))))
-        .groupBy(*TILE, "part", "layer")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "shape")), asc=False).alias("features"))
-    )
-    encoded = layers.select(
-        *TILE, "part", "layer", F.size("features").alias("n"), _layer(F.col("layer"), F.col("features")).alias("bytes")
-    )
-    return encoded.groupBy(*TILE, "part").agg(
-        F.sort_array(F.collect_list("layer")).alias("layers"),
-        F.sum("n").alias("n_features"),
-        _joined(F.sort_array(F.collect_list(F.struct("layer", "bytes")))["bytes"]).alias("tile"),
-    )
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for place, in_tile in groupby(rows, itemgetter(*TILE)):
+            layers = {name: _layer(name, features) for name, features in groupby(in_tile, itemgetter("layer"))}
+            counts, messages = zip(*layers.values())
+            values = [*place, list(layers), sum(counts), b"".join(messages)]
+            yield pa.record_batch([[value] for value in values], _TILES)
+
+    ordered = pieces.repartition(*TILE).sortWithinPartitions(*TILE, "layer", "id")
+    return ordered.mapInArrow(assemble, from_arrow_schema(_TILES))
 
 
 def _pyramid(
     labels: pa.RecordBatch, found: shapes.Shapes, family: str, zooms: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    found = rings.wind_for_storage(found) if family == POLYGON else found
-    found = replace(found, points=projections.to_unit_square(found.points) * EXTENT)
-    tile, last_zoom = np.zeros(labels.num_rows, complex), 0
+    pieces = rings.wind_for_storage(found) if family == POLYGON else found
+    pieces = replace(pieces, points=projections.to_unit_square(pieces.points) * EXTENT)
+    feature, tile, last_zoom = np.arange(labels.num_rows), np.zeros(labels.num_rows, complex), 0
     for zoom in sorted(zooms):
         scale = 2 ** (zoom - last_zoom)
-        found, parent, subtile = _descend(found, family, scale)
-        labels, tile, last_zoom = labels.take(parent), tile[parent] * scale + subtile, zoom
+        pieces, parent, subtile = _descend(pieces, family, scale)
+        feature, tile, last_zoom = feature[parent], tile[parent] * scale + subtile, zoom
         place = [np.full(len(tile), zoom, np.int32), tile.real.astype(np.int64), tile.imag.astype(np.int64)]
         kind = np.full(len(tile), _GEOMETRY_TYPES[family], np.int32)
-        drawn = tiles.commands(tiles.on_whole_units(found, family), family)
-        yield pa.record_batch([*labels.columns, *place, kind, drawn], [*labels.schema.names, *TILE, "kind", "commands"])
+        drawn = tiles.commands(tiles.on_whole_units(pieces, family), family)
+        yield pa.record_batch([*labels.take(feature).columns, *place, kind, drawn], [*_LABELS, *TILE, "kind", "commands"])
+
+    unseen = np.setdiff1d(found.rows, feature[pc.binary_length(drawn).to_numpy() > 0])
+    if family != POINT and (n := len(unseen)):
+        firsts = found.points[found.starts[np.searchsorted(found.rows, unseen)]]
+        dots = shapes.Shapes(firsts, np.ones(n, np.int64), np.arange(n), np.zeros(n, bool), np.ones(n, bool))
+        yield from _pyramid(labels.take(unseen), dots, POINT, [last_zoom])
 
 
 def _descend(found: shapes.Shapes, family: str, scale: int) -> tuple[shapes.Shapes, np.ndarray, np.ndarray]:
@@ -109,35 +120,42 @@ def _descend(found: shapes.Shapes, family: str, scale: int) -> tuple[shapes.Shap
     return tiles.clipped(moved, family, -BUFFER, EXTENT + BUFFER), parent, subtile
 
 
-def _layer(name: Column, features: Column) -> Column:
-    """A layer message. Features with a name come first, so a feature's place is also that of its value."""
+def _layer(name: str, features: Iterable[dict]) -> tuple[int, bytes]:
+    """The number of features in a layer, and its message. Attributes that are null or empty are left out."""
+    keys: dict[str, int] = {}
+    values: dict[bytes, int] = {}
+    messages = []
+    for feature in features:
+        tags = bytearray()
+        for attribute in feature["attributes"]:
+            if value := _value(attribute["whole"], attribute["real"], attribute["text"]):
+                tags += _varint(keys.setdefault(attribute["name"], len(keys)))
+                tags += _varint(values.setdefault(value, len(values)))
+        fields = _number(1, feature["id"]), _field(2, tags), _number(3, feature["kind"]), _field(4, feature["commands"])
+        messages.append(_field(2, b"".join(fields)))
+    tables = [*(_field(3, key.encode()) for key in keys), *(_field(4, value) for value in values)]
+    parts = [_number(15, 2), _field(1, name.encode()), *messages, *tables, _number(5, EXTENT)]
+    return len(messages), _field(3, b"".join(parts))
 
-    def feature(one: Column, place: Column) -> Column:
-        tags = let(F.concat(F.lit(b"\0"), _varint(place)), lambda key_and_value: _field(2, key_and_value))
-        content = F.concat(F.when(one["value"].isNotNull(), tags).otherwise(b""), one["shape"])
-        return let(content, lambda message: _field(2, message))
 
-    head = [_number_field(15, F.lit(2)), _field(1, name.cast("binary"))]
-    tail = [_field(3, F.lit(b"name")), _joined(features["value"]), _number_field(5, F.lit(EXTENT))]
-    return let(F.concat(*head, _joined(F.transform(features, feature)), *tail), lambda message: _field(3, message))
+def _value(whole: int | None, real: float | None, text: str | None) -> bytes | None:
+    if whole is not None:
+        return _number(6, whole << 1 ^ whole >> 63)
+    if real is not None:
+        return struct.pack("<Bd", 3 << 3 | 1, real)
+    return _field(1, text.encode()) if text else None
 
 
-def _field(number: int, content: Column) -> Column:
-    return F.concat(F.lit(bytes([number << 3 | 2])), _varint(F.length(content)), content)
+def _field(number: int, content: bytes) -> bytes:
+    return _varint(number << 3 | 2) + _varint(len(content)) + content
 
 
-def _number_field(number: int, value: Column) -> Column:
-    return F.concat(F.lit(bytes([number << 3])), _varint(value))
+def _number(number: int, value: int) -> bytes:
+    return _varint(number << 3) + _varint(value)
 
 
-def _varint(value: Column, most_bytes: int = 5) -> Column:
+@lru_cache(maxsize=1 << 14)
+def _varint(value: int) -> bytes:
     """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
-    if most_bytes == 1:
-        return F.unhex(F.hex(value))
-    longer = F.concat(F.unhex(F.hex(value % 128 + 128)), _varint(F.shiftright(value, 7), most_bytes - 1))
-    return F.when(value < 128, _varint(value, 1)).otherwise(longer)
-
-
-def _joined(parts: Column) -> Column:
-    """Spark only joins strings, but it does so byte by byte, so any bytes survive the detour."""
-    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+    *more, last = (value >> shift & 0x7F for shift in range(0, value.bit_length() or 1, 7))
+    return bytes([*(group | 0x80 for group in more), last])

@@ -2,8 +2,8 @@
 
 Each of ``TABLES`` is ``<data_dir>/<name>.parquet``; coordinates are planar kilometres.
 
-If ``<data_dir>/archive_files``, ``json_files`` or ``csv_files`` exists as a plain folder, jobs that read
-files take them from there. Otherwise the table is first restored to a folder, once per application.
+If ``<data_dir>/archive_files``, ``partner_files``, ``json_files`` or ``csv_files`` exists as a plain folder, jobs
+that read files take them from there. Otherwise the table is first restored to a folder, once per application.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ _SHAPE = {family: f"{GEOMETRY} {data_type.simpleString()}" for family, data_type
 TABLES = {
     # The archive, one row per file, under paths like region=3/edition=2023b/Z<sheet id>_<layer>.dbf.
     "archive_files": "file_path string, surveyor string, modified_at timestamp, file_bytes binary",
+    # Sets from partner offices abroad, each in the coordinate system of its .prj.
+    "partner_files": "file_path string, surveyor string, modified_at timestamp, file_bytes binary",
     # The upload log of later updates, one row per received file.
     "delivery_files": """delivery_id bigint, file_name string, issued_at timestamp, arrived_at timestamp,
         file_bytes binary""",
@@ -131,20 +133,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def place_positions(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    """place_id, x, y and ``columns`` of each place that has a usable point."""
-    point = F.col(GEOMETRY)["point"]
-    return PLACES.read_usable(spark, data_dir, F.get(point, 0).alias("x"), F.get(point, 1).alias("y"), *columns)
+def place_positions(spark: SparkSession, data_dir: str, *columns: Column | str, once: bool = True) -> DataFrame:
+    """place_id, x, y and ``columns`` of each place that has a usable point; unless ``once``, copies are left in."""
+    point, places = F.col(GEOMETRY)["point"], PLACES._replace(has_copies=once)
+    return places.read_usable(spark, data_dir, F.get(point, 0).alias("x"), F.get(point, 1).alias("y"), *columns)
 
 
-def archive_folder(spark: SparkSession, data_dir: str) -> str:
-    """The archive as a folder tree of files."""
-    return _as_folder(spark, data_dir, "archive_files", "file_path", "file_bytes")
+def archive_folder(spark: SparkSession, data_dir: str, name: str = "archive_files") -> str:
+    """The archive, or ``partner_files``, as a folder tree of files."""
+    return _as_folder(spark, data_dir, name, "file_path", "file_bytes")
 
 
 def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """``json_files`` or ``csv_files`` as a folder of files."""
-    return _as_folder(spark, data_dir, name, "file_name", "file_text")
+    """``json_files`` or ``csv_files`` as a folder of files. A name that Spark would pass over is an error."""
+    refusal = F.raise_error(F.concat(F.lit("Spark's readers would skip the file "), "file_name"))
+    file_name = F.when(F.col("file_name").rlike("^[_.]"), refusal).otherwise(F.col("file_name"))
+    return _as_folder(spark, data_dir, name, file_name, "file_text")
 
 
 def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +181,7 @@ def read_inferred(spark: SparkSession, paths: Paths, layer: Layer) -> DataFrame:
     return with_origin(conform(read_layer(spark, paths, layer.name, columns=wanted.names), wanted))
 
 
-def _as_folder(spark: SparkSession, data_dir: str, name: str, path_column: str, content_column: str) -> str:
+def _as_folder(spark: SparkSession, data_dir: str, name: str, path_column: Column | str, content_column: str) -> str:
     folder = runtime.qualified(spark, f"{data_dir}/{name}")
     if storage.exists(storage.normalize(folder)):
         return folder

@@ -11,7 +11,7 @@ from mapsheaf.functions.text import plain_number, to_wkt
 from mapsheaf.model import CELLS, FAMILY_COLUMNS, FEATURE_ID, FILE, GEOMETRY, SHAPE_CODE
 from mapsheaf.operators.reshape import properties
 from mapsheaf.plans import inputs
-from mapsheaf.sources.layers import read_layer
+from mapsheaf.sources.layers import first_features, read_layer
 from mapsheaf.sources.schema import attribute_names, virtual_schema
 
 __all__ = ["road_feature_dump", "feature_properties_long", "first_feature_properties", "layer_preview"]
@@ -56,9 +56,8 @@ def first_feature_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first administrative areas by file and record. No set is read further than the preview is long."""
-    heads = inputs.features(spark, data_dir, inputs.ADMIN_AREAS, limitPerSet=PREVIEW_ROWS)
-    first = (
-        heads.orderBy(*inputs.ORIGIN).limit(PREVIEW_ROWS).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-    )
+    """The first administrative areas by file and record. Only the first few sets are opened."""
+    layer, archive = inputs.ADMIN_AREAS, inputs.archive_folder(spark, data_dir)
+    heads = inputs.with_origin(first_features(spark, archive, layer.name, layer.schema(), PREVIEW_ROWS))
+    first = heads.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
     return first.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("row_no"), "col.*")

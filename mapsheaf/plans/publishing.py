@@ -13,6 +13,7 @@ from mapsheaf.operators.lines import cut_along_grid
 from mapsheaf.plans.inputs import DISTRICTS, PLACES, STOP_GROUPS, STREETS, output_folder, table
 from mapsheaf.sources import shp
 from mapsheaf.sources.layers import read_layer, write_layer
+from mapsheaf.sources.publication import publishing
 from mapsheaf.sources.schema import field_metadata
 
 __all__ = [
@@ -74,9 +75,11 @@ def point_z_layer_write(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output, "places")
     has_height = PLACES.is_usable() & (F.array_size(F.col(GEOMETRY)["point"]) == 3)
     loads = (("PLACES3D", has_height, 3, "overwrite"), ("PLACES2D", ~has_height, 2, "append"))
-    for layer, condition, dimensions, mode in loads:
-        places = PLACES.read(spark, data_dir, "sheet_id", GEOMETRY, where=condition)
-        write_layer(places.toDF("PLACE_ID", "SHEET_ID", GEOMETRY), folder, layer, mode=mode, dimensions=dimensions)
+    with publishing(spark, folder) as both:
+        for layer, condition, dimensions, mode in loads:
+            places = PLACES.read(spark, data_dir, "sheet_id", GEOMETRY, where=condition)
+            fields = places.toDF("PLACE_ID", "SHEET_ID", GEOMETRY)
+            write_layer(fields, folder, layer, mode=mode, within=both, dimensions=dimensions)
     stored = read_layer(spark, folder, dimensions=3, provenance=True)
     return stored.select("PLACE_ID", "SHEET_ID", names.own_layer(F.col(FILE)).alias("layer_name"), GEOMETRY)
 
@@ -102,7 +105,7 @@ def line_layer_retile(spark: SparkSession, data_dir: str, output: str | None = N
         clipped.where(length > SLIVER_KM).select(*_fields(STREET_ID="street_id"), GEOMETRY, square.alias(SET_NAME))
     )
     record_bytes = shp.line_record_size(F.size(shape["lines"]), vertex_count(GEOMETRY, POLYLINE))
-    sizes = pieces.groupBy(SET_NAME).agg(F.sum(record_bytes).alias("n_bytes"))
+    sizes = pieces.groupBy(SET_NAME).agg((shp.HEADER_BYTES + F.sum(record_bytes)).alias("n_bytes"))
     write_layer(pieces, folder, "STREETS", mode="overwrite", set_bytes=sizes)
     return read_layer(spark, folder, "STREETS", provenance=True).select(
         F.col("STREET_ID").alias("street_id"),

@@ -67,11 +67,15 @@ def partition_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main roads that are wide or one-way and have been measured since 2020."""
-    roads = features(spark, data_dir, ROADS, "LINK_ID", "CLASS", "WIDTH", "ONEWAY", "SURVEYED", GEOMETRY)
-    return roads.where("CLASS <= 3 AND (WIDTH >= 7.5 OR ONEWAY = 'true') AND SURVEYED >= '2020-01-01'")
+    """Main roads that are wide or one-way and have been measured since 2020. No other road's shape is decoded."""
+    wanted = [["CLASS", "<=", 3], [["WIDTH", ">=", 7.5], ["ONEWAY", "=", "true"]], ["SURVEYED", ">=", "2020-01-01"]]
+    columns = ("LINK_ID", "CLASS", "WIDTH", "ONEWAY", "SURVEYED", GEOMETRY)
+    return features(spark, data_dir, ROADS, *columns, featureFilter=wanted)
 
 
-def bbox_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roads whose envelope meets a window. The scan tests vertices first and decodes only matches."""
-    return features(spark, data_dir, ROADS, "LINK_ID", "NAME", GEOMETRY, bbox=WINDOW)
+def bbox_filter(spark: SparkSession, data_dir: str, trust_boxes: bool = True) -> DataFrame:
+    """The roads whose envelope meets a window. Sets and records whose stated box misses it are skipped.
+
+    Intake makes sure that boxes cover their shapes. For files that haven't passed it, turn ``trust_boxes`` off.
+    """
+    return features(spark, data_dir, ROADS, "LINK_ID", "NAME", GEOMETRY, bbox=WINDOW, trustBoxes=trust_boxes)

@@ -29,8 +29,8 @@ ADDRESS_COLUMNS = ("address_id", "area_id", "label", "households", "x", "y")
 def json_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON line under the schema that the data suggests; broken lines are kept in ``bad_line``."""
     folder = text_folder(spark, data_dir, "json_files")
-    hints = "`key-a` bigint, `key-b` array<array<bigint>>, `key-c` string, `key-d` double"
-    lines = read_json_lines(spark, folder, infer_json_schema(spark, folder, hints))
+    keys = "`key-a` bigint, `key-b` array<array<bigint>>, `key-c` string, `key-d` double"
+    lines = read_json_lines(spark, folder, infer_json_schema(spark, folder, keys))
     return lines.select(
         "file_name", *_json_values("abcd"), F.when(F.col("parsed").isNull(), F.col("line")).alias("bad_line")
     )

@@ -7,7 +7,6 @@ contributions together. Run with the same ``output``, a job resumes where it sto
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +14,11 @@ from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, names
-from mapsheaf.model import FILE, GEOMETRY, SET_NAME
+from mapsheaf.model import FILE, GEOMETRY, RECORD, SET_NAME
 from mapsheaf.operators.ranking import last_per_key
 from mapsheaf.plans import inputs, updates
-from mapsheaf.plans.inputs import PLACES, POINTS_OF_INTEREST, ROAD_CHANGES, ROAD_RULES, output_folder
-from mapsheaf.sources import catalog, deliveries, storage
+from mapsheaf.plans.inputs import PLACES, POINTS_OF_INTEREST, ROAD_CHANGES, ROAD_RULES, ROADS, output_folder
+from mapsheaf.sources import deliveries, storage
 from mapsheaf.sources.datasource import register
 from mapsheaf.sources.deliveries import SET_KEY
 from mapsheaf.sources.layers import read_layer
@@ -31,6 +30,7 @@ from mapsheaf.streaming.pairing import ready_sets
 
 __all__ = [
     "stream_archive_watch",
+    "stream_layer_mirror",
     "stream_delivery_ingest",
     "stream_road_upsert",
     "stream_overdue_sets",
@@ -40,7 +40,6 @@ __all__ = [
 
 # A backlog is worked off in this many batches or more, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
-MOST_SETS_PER_BATCH = 100_000
 
 _SECOND = 1_000_000
 _DAY = 24 * 3600 * _SECOND
@@ -68,16 +67,27 @@ def watch_road_rules(spark: SparkSession, archive: str, folder: str) -> DataFram
             F.sum("n_rules").alias("n_rules"), F.sum("n_sets").alias("n_sets"), F.max("max_amount").alias("max_amount")
         )
 
-    backlog = catalog.find_sets(spark, archive, ROAD_RULES.name).count()
-    sets_per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MOST_SETS_PER_BATCH)
-    rules = watch_layer(spark, archive, ROAD_RULES.name, schema, sets_per_batch)
+    rules = watch_layer(spark, archive, ROAD_RULES.name, schema, f"{folder}/ledger", BACKLOG_BATCHES)
     totals = StoredTable(spark, f"{folder}/totals", fold=add_up)
-    catch_up_in_batches(
-        rules, f"{folder}/checkpoint", lambda batch, label: totals.append(add_up(per_set(batch)), label)
-    )
+
+    def store(batch: DataFrame, label: str) -> None:
+        totals.append(add_up(per_set(batch)), label)
+
+    catch_up_in_batches(rules, f"{folder}/checkpoint", store, until_idle=True)
     return totals.read() if totals.labels() else add_up(per_set(spark.createDataFrame([], schema)))
 
 
+def stream_layer_mirror(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a stored table of the roads, geometry included, in step with the archive's growing folder."""
+    folder, archive = output_folder(spark, output, "road-mirror"), inputs.archive_folder(spark, data_dir)
+    origin = f"{FILE} string, {RECORD} bigint, region int, edition string"
+    schema = f"{origin}, {ROADS.schema('LINK_ID', 'NAME', 'CLASS')}, SURFACE string, {ROADS.schema(GEOMETRY)}"
+    roads = inputs.with_origin(watch_layer(spark, archive, ROADS.name, schema, f"{folder}/ledger", BACKLOG_BATCHES))
+    mirror = StoredTable(spark, f"{folder}/roads")
+    catch_up_in_batches(roads, f"{folder}/checkpoint", mirror.append, until_idle=True)
+    return mirror.read() if mirror.labels() else spark.createDataFrame([], roads.schema)
+
+
 def stream_delivery_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the points of interest of each delivered set once both its files have come and are sound."""
     folder = output_folder(spark, output, "point-ingest")

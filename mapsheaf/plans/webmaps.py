@@ -1,18 +1,22 @@
-"""Putting the archive on the globe: a layer in longitude and latitude, and vector tiles for web maps."""
+"""Putting map data on the globe: layers in longitude and latitude, and vector tiles for web maps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapsheaf.functions.names import conform, own_layer, quoted
-from mapsheaf.model import FAMILY_COLUMNS, FILE, GEOMETRY, PROJECTION, SET_NAME
-from mapsheaf.operators.reprojection import WGS_84, to_longitude_latitude
+from mapsheaf.functions.geometry import paths, polygon_rings
+from mapsheaf.functions.names import own_layer
+from mapsheaf.model import CELLS, FAMILY_COLUMNS, FILE, POLYGON, PROJECTION, RECORD
+from mapsheaf.operators.reprojection import reproject_sets, to_longitude_latitude
 from mapsheaf.operators.tiling import TILE, assemble_tiles, tile_pieces
 from mapsheaf.plans.inputs import ADMIN_AREAS, archive_folder, output_folder
-from mapsheaf.sources.layers import read_layer, write_layer
+from mapsheaf.sources import catalog
+from mapsheaf.sources.layers import read_layer
+from mapsheaf.sources.options import DECLARED_ENCODING
 from mapsheaf.sources.packed import write_files
-from mapsheaf.sources.schema import attribute_names, virtual_schema
+from mapsheaf.sources.prj import WGS_84
+from mapsheaf.sources.schema import virtual_schema
 from mapsheaf.sources.tables import StoredTable
 
 __all__ = ["layer_reproject", "vector_tile_export"]
@@ -23,46 +27,79 @@ LOCAL_GRID = (
     f'PROJCS["Local grid",{WGS_84},PROJECTION["Transverse_Mercator"],'
     'PARAMETER["Central_Meridian",10.0],PARAMETER["Latitude_Of_Origin",45.0],UNIT["Kilometer",1000.0]]'
 )
+# The system of the whole archive. Only its administrative layer says so in a .prj.
+ARCHIVE_SYSTEM = 'LOCAL_CS["Archive",UNIT["Kilometer",1000.0]]'
 ZOOMS = range(8, 13)
 
+# Web maps hold a feature's id in a double.
+_ID_BITS = 53
+
 
 def layer_reproject(
-    spark: SparkSession, data_dir: str, output: str | None = None, local_grid: str = LOCAL_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    local_grid: str = LOCAL_GRID,
+    fallback: str | None = None,
 ) -> DataFrame:
-    """Write the administrative areas again in longitude and latitude, in the same folders, and read them back.
+    """Write the partners' sets and the administrative areas again in WGS 84 degrees, and list their new vertices.
 
-    Each set is converted from the system in its own .prj; ``local_grid`` stands in for a local or missing one.
+    Each set is converted from the system in its own .prj and keeps its path, below ``sets/<table>``. A local system
+    lies where ``local_grid`` says. Without a ``fallback``, sets of no known system go to the table ``quarantine``.
+    A feature without geometry has one row, numbered 0, 0, 0.
     """
     folder = output_folder(spark, output, "geographic")
-    areas = read_layer(spark, archive_folder(spark, data_dir), ADMIN_AREAS.name, provenance=True, projection=True)
-    converted = to_longitude_latitude(areas, _system(local_grid)).select(
-        *map(quoted, attribute_names(areas.schema)),
-        GEOMETRY,
-        F.regexp_replace(FILE, r"[^/]+\z", "part").alias(SET_NAME),
+
+    def sets_of(table: str, layer: str | None) -> DataFrame:
+        found = catalog.find_sets(spark, archive_folder(spark, data_dir, table), layer)
+        return found.withColumn("file_path", F.concat(F.lit(f"{table}/"), "file_path"))
+
+    sets = sets_of("partner_files", None).union(sets_of("archive_files", ADMIN_AREAS.name))
+    StoredTable(spark, f"{folder}/quarantine").replace(reproject_sets(sets, f"{folder}/sets", local_grid, fallback))
+
+    schema = virtual_schema(FILE, RECORD, *FAMILY_COLUMNS.values()).add("NAME", "string")
+    pieces = [
+        F.transform(column, polygon_rings)
+        if family == POLYGON
+        else F.when(F.isnotnull(column), F.transform(paths(F.col(column), family), lambda path: F.array(path)))
+        for family, column in FAMILY_COLUMNS.items()
+    ]
+    feature, origin = [FILE, RECORD, "NAME"], F.split(FILE, "/", 2)
+    return (
+        read_layer(spark, f"{folder}/sets", schema=schema, dimensions=3)
+        .select(*feature, F.posexplode_outer(F.coalesce(*pieces)).alias("piece", "rings"))
+        .select(*feature, "piece", F.posexplode_outer("rings").alias("ring", "path"))
+        .select(*feature, "piece", "ring", F.posexplode_outer("path").alias("position", "vertex"))
+        .select(
+            origin[0].alias("source_table"),
+            origin[1].alias("file_path"),
+            F.col(RECORD).alias("rec"),
+            F.zeroifnull(F.col("piece") + 1).alias("piece_no"),
+            F.zeroifnull("ring").alias("ring_no"),
+            F.zeroifnull(F.col("position") + 1).alias("vertex_no"),
+            "NAME",
+            *(F.get("vertex", axis).alias(name) for axis, name in enumerate(("lon", "lat", "z"))),
+        )
     )
-    write_layer(converted, folder, ADMIN_AREAS.name, mode="overwrite", prj=WGS_84)
-    return conform(read_layer(spark, folder, ADMIN_AREAS.name), f"region int, edition string, {ADMIN_AREAS.schema()}")
 
 
 def vector_tile_export(
     spark: SparkSession, data_dir: str, output: str | None = None, local_grid: str = LOCAL_GRID
 ) -> DataFrame:
-    """Publish every layer that has geometry as ``tiles/<z>/<x>/<y>.mvt`` and as a ``table``; returns their index."""
+    """Publish every layer that has geometry as ``tiles/<z>/<x>/<y>.mvt`` and as a ``table``; returns their index.
+
+    Each feature has all its attributes, in the character set that its set declares, and the same id in every tile.
+    """
     folder = output_folder(spark, output, "tiles")
-    schema = virtual_schema(FILE, PROJECTION, *FAMILY_COLUMNS.values()).add("NAME", "string")
-    features = to_longitude_latitude(
-        read_layer(spark, archive_folder(spark, data_dir), schema=schema), _system(local_grid)
-    )
-    labelled = features.select(
-        own_layer(F.col(FILE)).alias("layer"), F.nullif("NAME", F.lit("")).alias("name"), *FAMILY_COLUMNS.values()
+    schema = virtual_schema(FILE, RECORD, PROJECTION, CELLS, *FAMILY_COLUMNS.values())
+    stored = read_layer(spark, archive_folder(spark, data_dir), schema=schema, encoding=DECLARED_ENCODING)
+    features = to_longitude_latitude(stored, F.col(PROJECTION), local_grid, fallback=ARCHIVE_SYSTEM).select(
+        own_layer(F.col(FILE)).alias("layer"),
+        F.shiftrightunsigned(F.xxhash64(FILE, RECORD), 64 - _ID_BITS).alias("id"),
+        F.transform(CELLS, lambda cell: cell.dropFields("kind", "stored")).alias("attributes"),
+        *FAMILY_COLUMNS.values(),
     )
     table = StoredTable(spark, f"{folder}/table")
-    table.replace(assemble_tiles(tile_pieces(labelled, ZOOMS)))
-    name = F.concat_ws(".", F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt"))
-    write_files(table.read().select(name, "tile"), f"{folder}/tiles")
+    table.replace(assemble_tiles(tile_pieces(features, ZOOMS)))
+    write_files(table.read().select(F.concat(F.concat_ws("/", *TILE), F.lit(".mvt")), "tile"), f"{folder}/tiles")
     return table.read().withColumn("n_bytes", F.length("tile")).drop("tile")
-
-
-def _system(local_grid: str) -> Column:
-    stated = F.col(PROJECTION)
-    return F.when(stated.isNull() | stated.startswith("LOCAL_CS"), local_grid).otherwise(stated)

@@ -22,6 +22,7 @@ from mapsheaf import model
 from mapsheaf.kernels import ragged, rings, shapes
 from mapsheaf.sources import dbf, shp
 from mapsheaf.sources.chunks import Chunk, naming
+from mapsheaf.sources.conditions import Condition
 from mapsheaf.sources.options import ReadOptions
 from mapsheaf.sources.schema import stored_name
 
@@ -38,7 +39,7 @@ class _Values(NamedTuple):
 
 
 class Block:
-    """The features of some chunks: their records that aren't deleted and pass the read's window."""
+    """The features of some chunks: their records that aren't deleted and pass the read's filter and window."""
 
     def __init__(self, chunks: Sequence[Chunk], options: ReadOptions, keep_deleted: bool = False):
         self._chunks, self._options = chunks, options
@@ -46,13 +47,17 @@ class Block:
         counts = np.array([chunk.n_records for chunk in chunks])
         self._chunk_of_record = ragged.owners(counts)
         self._numbers = ragged.ranges(np.array([chunk.first + 1 for chunk in chunks]), counts)
-        starts = ragged.offsets(np.repeat([chunk.header.record_length for chunk in chunks], counts))[:-1]
-
-        self._deleted = self._attributes[starts] == dbf.DELETED
-        self._kept = np.flatnonzero(~self._deleted | keep_deleted)
+        self._starts = ragged.offsets(np.repeat([chunk.header.record_length for chunk in chunks], counts))[:-1]
+        self._kept, self._chunk_of_row = np.arange(len(self._starts)), self._chunk_of_record
+
+        self._deleted = self._attributes[self._starts] == dbf.DELETED
+        self._keep(~self._deleted | keep_deleted)
+        for alternatives in options.feature_filter:
+            self._keep(self._meeting_any(alternatives))
+        if options.window and options.trust_boxes:
+            self._keep(~shp.lie_outside(self._records.stated_boxes(self._kept), options.window))
         if options.window:
-            self._kept = self._kept[self._overlaps(options.window)]
-        self._starts, self._chunk_of_row = starts[self._kept], self._chunk_of_record[self._kept]
+            self._keep(self._overlaps(options.window))
 
     def __len__(self) -> int:
         return len(self._kept)
@@ -82,6 +87,11 @@ class Block:
         """For each feature, a value that belongs to its whole set."""
         return pa.array([chunk.source.constants.get(name) for chunk in self._chunks]).take(self._chunk_of_row)
 
+    def flat_shapes(self, family: str) -> shapes.Shapes:
+        """The shapes of one family as flat arrays, with each hole after its shell."""
+        found = self._records.shapes(self._kept, family, self._options.with_z)
+        return rings.nest_rings(found) if family == model.POLYGON else found
+
     @cached_property
     def _families(self) -> np.ndarray:
         return np.array([model.family_of_code(chunk.shape_code) for chunk in self._chunks])
@@ -97,6 +107,18 @@ class Block:
                 raise model.DamagedFile(f"record {self._numbers[first]} of the .shp is cut or of another type")
         return records
 
+    def _keep(self, mask: np.ndarray) -> None:
+        self._kept, self._starts, self._chunk_of_row = self._kept[mask], self._starts[mask], self._chunk_of_row[mask]
+
+    def _meeting_any(self, conditions: Sequence[Condition]) -> np.ndarray:
+        meets = np.zeros(len(self), bool)
+        for condition in conditions:
+            for values in self._values(condition.name):
+                is_whole = isinstance(condition.value, int) and values.field.kind == dbf.WHOLE
+                target = pa.string() if isinstance(condition.value, str) else pa.int64() if is_whole else pa.float64()
+                meets[values.rows] |= condition.mask(self._converted(values, target)).to_numpy(zero_copy_only=False)
+        return meets
+
     def _overlaps(self, window: Sequence[float]) -> np.ndarray:
         boxes = self._records.vertices(self._kept, np.ones(len(self), bool)).boxes()
         return np.all((boxes[:, :2] <= window[2:]) & (boxes[:, 2:] >= window[:2]), axis=1)
@@ -105,12 +127,11 @@ class Block:
         foreign = ~np.isin(self._families, (family, model.NO_FAMILY))
         if only_this_family and foreign.any():
             raise ValueError(f"Cannot read {self._chunks[foreign.argmax()].source.name} as {family} geometry")
-        found = self._records.shapes(self._kept, family, self._options.with_z)
-        return shapes.to_arrow(rings.nest_rings(found) if family == model.POLYGON else found, family)
+        return shapes.to_arrow(self.flat_shapes(family), family)
 
     @cached_property
     def _layouts(self) -> tuple[np.ndarray, dict[tuple[dbf.Field, str], np.ndarray]]:
-        """Each row's layout and, per field definition, its (offset, ordinal) in each layout or zeros."""
+        """Each chunk's layout and, per field definition, its (offset, ordinal) in each layout or zeros."""
         numbers: dict[tuple, int] = {}
         keys = ((chunk.header.fields, chunk.source.charset) for chunk in self._chunks)
         layout_of_chunk = np.array([numbers.setdefault(key, len(numbers)) for key in keys])
@@ -121,11 +142,12 @@ class Block:
                 if (field, charset) not in places:
                     places[field, charset] = np.zeros((2, len(numbers)), np.int64)
                 places[field, charset][:, layout] = offset, ordinal
-        return layout_of_chunk[self._chunk_of_row], places
+        return layout_of_chunk, places
 
     def _values(self, name: str | None = None) -> Iterator[_Values]:
         """The stored text of one field, or of all, definition by definition."""
-        layout_of_row, places = self._layouts
+        layout_of_chunk, places = self._layouts
+        layout_of_row = layout_of_chunk[self._chunk_of_row]
         for (field, charset), (offsets, ordinals) in places.items():
             if name is None or field.name == name:
                 rows = np.flatnonzero(offsets[layout_of_row])

@@ -24,7 +24,7 @@ from mapsheaf.functions import names
 from mapsheaf.functions.geometry import family_of_code
 from mapsheaf.sources import dbf, shp, storage
 from mapsheaf.sources.chunks import naming
-from mapsheaf.sources.listing import Findings, Paths, Search, ShapeSet, Visit, as_list, folder_values
+from mapsheaf.sources.listing import FileSearch, Findings, Paths, Search, ShapeSet, Visit, as_list, folder_values
 from mapsheaf.sources.options import ReadOptions
 from mapsheaf.sources.scan import Scan, Split, read_headers
 from mapsheaf.sources.schema import INTEGER_FOLDER_VALUE, virtual_schema
@@ -64,6 +64,14 @@ def find_sets(spark: SparkSession, paths: Paths, layer: str | None = None) -> Da
     return complete_search(spark, search, search.first_steps())
 
 
+def find_files(spark: SparkSession, folder: str, ending: str = "", packages: bool = False) -> DataFrame:
+    """One row per file below a folder, whatever its name: its full ``path``, its ``file_path`` there and n_bytes."""
+    search = FileSearch(runtime.qualified(spark, folder), ending, packages)
+    path = F.concat(F.lit(f"{search.base.rstrip('/')}/"), "file_path").alias("path")
+    found = complete_search(spark, search, search.first_steps())
+    return found.select(path, "file_path", F.col("dbf_size").alias("n_bytes"))
+
+
 def complete_search(spark: SparkSession, search: Search, so_far: Findings) -> DataFrame:
     """The sets of a search that has been begun on the spot; Spark jobs list whatever is left."""
     runtime.ship_package(spark)
@@ -101,11 +109,18 @@ def with_damage(sets: DataFrame) -> DataFrame:
             counted = batch.append_column("n_features", pa.array(counts, pa.int64()))
             yield counted.append_column("damage", pa.array(damage, pa.string()))
 
-    totals = _totals(sets)
-    tasks = math.ceil(scan.cost(*totals) / scan.task_bytes(*totals))
-    return sets.repartition(max(tasks, 1)).mapInArrow(
-        describe, f"{sets.schema.toDDL()}, n_features bigint, damage string"
-    )
+    return spread_by_bytes(sets).mapInArrow(describe, f"{sets.schema.toDDL()}, n_features bigint, damage string")
+
+
+def spread_by_bytes(sets: DataFrame) -> DataFrame:
+    """Deal sets out to as many tasks as reading them whole needs."""
+    scan, sizes = Scan(virtual_schema(model.SHAPE_CODE), ReadOptions()), totals(sets)
+    return sets.repartition(max(math.ceil(scan.cost(*sizes) / scan.task_bytes(*sizes)), 1))
+
+
+def totals(sets: DataFrame) -> list[int]:
+    """The number of sets and the bytes of their .dbf and .shp files."""
+    return [total or 0 for total in sets.agg(F.count("*"), F.sum("dbf_size"), F.sum("shp_size")).first()]
 
 
 def with_packed_headers(sets: DataFrame) -> DataFrame:
@@ -165,13 +180,13 @@ def folder_types(sets: DataFrame) -> dict[str, DataType]:
     return {key: IntegerType() if numeric else StringType() for key, _, numeric in ordered}
 
 
-def write_index(sets: DataFrame, scan: Scan, group: Column) -> str:
+def write_index(sets: DataFrame, scan: Scan, group: Column, folder: str | None = None) -> str:
     """Pack the sets into tasks and store each task's splits as one file.
 
     Returns a folder in which ``group=<value>`` is the index of the sets with that value of ``group``.
     Sets that follow one another by path stay together, so a task mostly reads from one folder.
     """
-    task_bytes = scan.task_bytes(*_totals(sets))
+    task_bytes = scan.task_bytes(*totals(sets))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), shape_sets(batch)))
@@ -179,13 +194,19 @@ def write_index(sets: DataFrame, scan: Scan, group: Column) -> str:
             for splits in scan.pack((shape_set for _, shape_set in members), task_bytes):
                 yield pa.record_batch({"group": [name], "splits": [json.dumps(splits)]})
 
-    folder = runtime.new_folder(sets.sparkSession, "index")
+    folder = folder or runtime.new_folder(sets.sparkSession, "index")
     ordered = sets.select(group.alias("group"), *ShapeSet._fields).sortWithinPartitions("group", "file_path")
     tasks = ordered.mapInArrow(pack, "group string, splits string")
     tasks.write.partitionBy("group").options(maxRecordsPerFile=1, compression="none").text(folder)
     return folder
 
 
+def index_tasks(index: str) -> list[str]:
+    """The files of an index, each of which lists the splits of one task."""
+    files = sorted(file.base_name for file in storage.entries(index) if file.size)
+    return [f"{index}/{name}" for name in files if not name.startswith(("_", "."))]
+
+
 def _walk_in_tasks(search: Search, sets: DataFrame, so_far: Findings) -> DataFrame:
     """List one level of the folder tree per job, so that a crowded branch spreads over all tasks."""
     spark, finding = sets.sparkSession, pa.unify_schemas([_SET, _VISIT])
@@ -214,11 +235,6 @@ def _walk_in_tasks(search: Search, sets: DataFrame, so_far: Findings) -> DataFra
     return runtime.checkpoint(reduce(DataFrame.union, levels).repartitionByRange(tasks, "file_path"))
 
 
-def _totals(sets: DataFrame) -> list[int]:
-    """The number of sets and the bytes of their .dbf and .shp files."""
-    return [total or 0 for total in sets.agg(F.count("*"), F.sum("dbf_size"), F.sum("shp_size")).first()]
-
-
 def _set_row(shape_set: ShapeSet) -> dict:
     return {**shape_set._asdict(), "folders": folder_values(shape_set.file_path)}
 

@@ -89,27 +89,28 @@ def bundled(chunks: Iterable[Chunk]) -> Iterator[list[Chunk]]:
 
 
 class _ShapeCursor:
-    """A position between two records of a .shp."""
+    """A position between two records of a .shp, and the bytes after it that have been fetched already."""
 
     def __init__(self, file: pa.NativeFile):
         self._file, self._size = file, file.size()
-        self._position = shp.HEADER_BYTES
+        self._position, self._ahead = shp.HEADER_BYTES, memoryview(b"")
         self.code = shp.read_header(file, self._size).code
 
     def take(self, count: int) -> tuple[bytes, list[int]]:
         """The bytes and sizes of the next records: at least one and at most ``count``."""
-        data = self._file.read_at(min(CHUNK_BYTES, self._size - self._position), self._position)
-        sizes = shp.whole_records(data, count)
+        sizes = shp.whole_records(self._ahead, count)
         if not sizes:
-            if not data:
+            self._fetch(shp.RECORD_HEADER_BYTES)
+            if not self._ahead:
                 raise DamagedFile("the .shp has fewer records than the .dbf")
-            if len(data) < shp.RECORD_HEADER_BYTES or self._position + shp.record_size(data) > self._size:
+            if len(self._ahead) < shp.RECORD_HEADER_BYTES or self._position + shp.record_size(self._ahead) > self._size:
                 raise DamagedFile("the .shp ends within a record")
-            sizes = [shp.record_size(data)]
-            data = self._file.read_at(sizes[0], self._position)
+            self._fetch(shp.record_size(self._ahead))
+            sizes = shp.whole_records(self._ahead, count)
         length = sum(sizes)
+        data, self._ahead = self._ahead[:length], self._ahead[length:]
         self._position += length
-        return data[:length], sizes
+        return data, sizes
 
     def skip(self, count: int, index: pa.NativeFile | None) -> None:
         """Pass the first records: by the index if the .shp confirms its entry, else one by one."""
@@ -121,6 +122,13 @@ class _ShapeCursor:
     def at_end(self) -> bool:
         return self._position == self._size
 
+    def _fetch(self, least: int) -> None:
+        """Unless so many bytes lie ready, read on by a whole chunk or more."""
+        if len(self._ahead) < least:
+            start = self._position + len(self._ahead)
+            more = self._file.read_at(min(max(least - len(self._ahead), CHUNK_BYTES), self._size - start), start)
+            self._ahead = memoryview(bytes(self._ahead) + more)
+
     def _jump(self, count: int, index: pa.NativeFile) -> bool:
         entry = shp.INDEX_ENTRY
         entry_at = shp.HEADER_BYTES + count * entry.size
@@ -139,10 +147,9 @@ class _NullShapes:
     """Stands in for a .shp that is missing or not needed: a null shape for every record."""
 
     code = 0
-    _RECORD_BYTES = 12
 
     def take(self, count: int) -> tuple[bytes, list[int]]:
-        return bytes(count * self._RECORD_BYTES), [self._RECORD_BYTES] * count
+        return bytes(count * shp.NULL_RECORD_BYTES), [shp.NULL_RECORD_BYTES] * count
 
     def skip(self, count: int, index: pa.NativeFile | None) -> None:
         """There is no position to keep."""

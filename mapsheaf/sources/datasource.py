@@ -1,4 +1,4 @@
-"""The ``shape`` format: ``spark.read.format("shape")``, ``df.write`` and ``df.writeStream``.
+"""The ``shape`` format: ``spark.read`` and ``readStream``, ``df.write`` and ``writeStream``.
 
 On its own the format lists the files and reads their headers while the query is planned, as suits
 an archive of some thousand sets. With the ``index`` option it instead takes a schema and tasks that
@@ -15,16 +15,18 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from mapsheaf import model, runtime
 from mapsheaf.sources import dbf, storage
+from mapsheaf.sources.catalog import index_tasks
+from mapsheaf.sources.ledger import LedgerReader
 from mapsheaf.sources.listing import ShapeSet, folder_values
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions
-from mapsheaf.sources.scan import Scan, read_headers, splits_from_json
+from mapsheaf.sources.scan import Scan, read_headers, splits_from_json, totals
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, check_readable, folder_columns, geometry_offer, merge_schema
-from mapsheaf.sources.sink import ShapeStreamWriter, ShapeWriter
+from mapsheaf.sources.sink import ShapeStreamWriter, ShapeWriter, StagingWriter
 from mapsheaf.sources.volumes import SetFormat
 
 INDEX_SCHEMA_FILE = "_schema.json"
@@ -71,8 +73,16 @@ class ShapeDataSource(DataSource):
         del self._sets
         return reader
 
-    def writer(self, schema: StructType, overwrite: bool) -> ShapeWriter:
-        return ShapeWriter(SetFormat(schema, WriteOptions.parse(self.options)), overwrite)
+    def streamReader(self, schema: StructType) -> LedgerReader:
+        check_readable(schema)
+        scan = Scan(schema, ReadOptions.parse(self.options))
+        if not scan.options.ledger:
+            raise ValueError("A shape stream needs the option ledger: a folder in which it notes the sets it has taken")
+        return LedgerReader(scan, self._paths())
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        layout = SetFormat(schema, WriteOptions.parse(self.options))
+        return StagingWriter(layout) if layout.options.staging else ShapeWriter(layout, overwrite)
 
     def streamWriter(self, schema: StructType, overwrite: bool) -> ShapeStreamWriter:
         if overwrite or not self.options.get("checkpointLocation"):
@@ -84,12 +94,15 @@ class ShapeDataSource(DataSource):
     def _sets(self) -> list[ShapeSet]:
         if LISTING_OPTION in self.options:
             return [ShapeSet(*found) for found in json.loads(self.options.pop(LISTING_OPTION))]
+        return ReadOptions.parse(self.options).search(self._paths()).sets()
+
+    def _paths(self) -> list[str]:
         paths = json.loads(self.options.get("paths", "[]"))
         if self.options.get("path"):
             paths.append(self.options["path"])
         if not paths:
             raise ValueError("A path to read from is required")
-        return ReadOptions.parse(self.options).search(paths).sets()
+        return paths
 
     def _offers(self, with_shapes: bool) -> list[tuple[dbf.Field, str]]:
         first_seen: dict[dbf.Field, str] = {}
@@ -113,9 +126,7 @@ class _ListingReader(DataSourceReader):
         return {"_scan": self._scan}
 
     def partitions(self) -> list[InputPartition]:
-        dbf_bytes = sum(shape_set.dbf_size for shape_set in self._sets)
-        shp_bytes = sum(shape_set.shp_size or 0 for shape_set in self._sets)
-        tasks = self._scan.pack(self._sets, self._scan.task_bytes(len(self._sets), dbf_bytes, shp_bytes))
+        tasks = self._scan.pack(self._sets, self._scan.task_bytes(*totals(self._sets)))
         return [InputPartition(splits) for splits in tasks]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
@@ -129,9 +140,7 @@ class _IndexedReader(DataSourceReader):
         self._scan = scan
 
     def partitions(self) -> list[InputPartition]:
-        index = self._scan.options.index
-        names = sorted(file.base_name for file in storage.entries(index) if file.size)
-        return [InputPartition(f"{index}/{name}") for name in names if not name.startswith(("_", "."))]
+        return [InputPartition(task) for task in index_tasks(self._scan.options.index)]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         return self._scan.batches(splits_from_json(storage.read(partition.value)) if partition else [])

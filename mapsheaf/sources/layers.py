@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import weakref
 from collections.abc import Sequence
+from contextlib import nullcontext
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +15,12 @@ from pyspark.sql.types import DataType, StructType
 
 from mapsheaf import runtime
 from mapsheaf.functions.names import partition_folder, quoted
-from mapsheaf.model import SET_NAME
+from mapsheaf.model import FILE, RECORD, SET_NAME
 from mapsheaf.sources import catalog, storage
 from mapsheaf.sources.datasource import INDEX_SCHEMA_FILE, LISTING_OPTION, register
-from mapsheaf.sources.listing import Paths, Search, as_list
+from mapsheaf.sources.listing import Paths, Search, ShapeSet, as_list
 from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, WriteOptions, option_text
+from mapsheaf.sources.publication import Publication, publishing
 from mapsheaf.sources.scan import Scan
 from mapsheaf.sources.schema import NO_SETS_MESSAGE, merge_schema
 from mapsheaf.sources.volumes import DEFAULT_SET_NAME
@@ -26,6 +30,8 @@ LOCAL_HEADER_LIMIT = 10_000
 # Sets of one name are filled by hash, so each aims at this share of the size limit.
 _VOLUME_FILL = 0.9
 
+_views: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
 
 def read_layer(
     spark: SparkSession,
@@ -51,12 +57,44 @@ def read_layer(
     return _load(spark, declared, planned)
 
 
-def create_view(spark: SparkSession, name: str, path: str, layer: str | None = None, **options: Any) -> None:
-    """Declare a layer as a temporary SQL view over the ``shape`` format."""
-    planned = _planned_options(spark, path, {**options, "shapeType": layer})
+def first_features(spark: SparkSession, paths: Paths, layer: str | None, schema: str, n: int) -> DataFrame:
+    """The first ``n`` features by file and record: ``__file__``, ``__record__`` and the columns of ``schema``.
+
+    Sets are opened in order of their paths, a few at first and then ever more at a time, until there are enough.
+    """
+    register(spark)
+    declared = DataType.fromDDL(f"{FILE} string, {RECORD} bigint, {schema}")
+    waiting = catalog.find_sets(spark, paths, layer).select(*ShapeSet._fields)
+    found, n_found, n_sets = _load(spark, declared, {LISTING_OPTION: "[]"}).limit(0), 0, 4
+    while n_found < n and (sets := waiting.orderBy("file_path").take(n_sets)):
+        heads = _load(spark, declared, _as_text({LISTING_OPTION: sets, "limitPerSet": n - n_found}))
+        more, counted = runtime.checkpoint_with(heads.orderBy(FILE, RECORD).limit(n - n_found), n=F.count("*"))
+        found, n_found = found.union(more), n_found + counted["n"]
+        waiting, n_sets = waiting.where(F.col("file_path") > sets[-1].file_path), min(8 * n_sets, LOCAL_HEADER_LIMIT)
+    return found
+
+
+def create_view(
+    spark: SparkSession, name: str, path: str, layer: str | None = None, *, schema: str | None = None, **options: Any
+) -> None:
+    """Declare a layer as a temporary SQL view over the ``shape`` format.
+
+    Spark passes neither a query's columns nor its conditions to the format, so narrow the view with ``schema`` or
+    ``columns`` and with ``folderFilter``. Spark also keeps a view's list of sets; ``refresh_view`` renews it.
+    """
+    declared = schema and DataType.fromDDL(schema)
+    planned = _planned_options(spark, path, {**options, "shapeType": layer}, declared)
     planned.pop(LISTING_OPTION, None)
     listed = ", ".join(f"{quoted(key)} {_sql_string(value)}" for key, value in planned.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} USING {FORMAT_NAME} OPTIONS ({listed})")
+    columns = f"({schema})" if schema else ""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} {columns} USING {FORMAT_NAME} OPTIONS ({listed})")
+    again = partial(create_view, name=name, path=path, layer=layer, schema=schema, **options)
+    _views.setdefault(spark, {})[name] = again
+
+
+def refresh_view(spark: SparkSession, name: str) -> None:
+    """Bring a view that ``create_view`` made up to date with the sets and fields that its folder has now."""
+    _views[spark][name](spark)
 
 
 def read_own_layers(headers: DataFrame, chosen: DataFrame | None = None, **options: Any) -> dict[str, DataFrame]:
@@ -88,6 +126,7 @@ def write_layer(
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     set_bytes: DataFrame | None = None,
+    within: Publication | None = None,
     **options: Any,
 ) -> None:
     """Write a table as sets named ``<set name>V<number>_<layer>``.
@@ -99,6 +138,9 @@ def write_layer(
     and a name with very many rows is spread over several tasks. To get exactly one set per name
     wherever it fits ``maxFileBytes``, pass ``set_bytes``: one row per ``__set__`` with the size of its
     largest file in ``n_bytes``.
+
+    All sets appear or none. To have several writes appear together, make them ``within`` one
+    ``publishing(spark, path)``.
     """
     register(frame.sparkSession)
     given = _as_text({**options, "shapeType": layer, "path": runtime.qualified(frame.sparkSession, path)})
@@ -108,7 +150,8 @@ def write_layer(
             if mode == "ignore":
                 return
             raise FileExistsError(f"{path} already holds sets; write with mode 'append' or 'overwrite'")
-        mode = "append"
+    elif mode not in ("append", "overwrite"):
+        raise ValueError(f"Unknown save mode {mode!r}")
     if partition_by:
         name = F.col(SET_NAME) if SET_NAME in frame.columns else F.lit(None)
         steps = [*map(partition_folder, partition_by), F.coalesce(name, F.lit(DEFAULT_SET_NAME))]
@@ -117,8 +160,11 @@ def write_layer(
         frame = _one_task_per_volume(frame, set_bytes, WriteOptions.parse(given).max_file_bytes)
     elif SET_NAME in frame.columns:
         frame = frame.hint("rebalance", SET_NAME).sortWithinPartitions(SET_NAME)
-    with runtime.activated(frame.sparkSession):
-        frame.write.format(FORMAT_NAME).mode(mode).options(**given).save()
+    with nullcontext(within) if within else publishing(frame.sparkSession, path) as publication:
+        if mode == "overwrite":
+            publication.displace_sets()
+        with runtime.activated(frame.sparkSession):
+            frame.write.format(FORMAT_NAME).mode("append").options(**given, staging=publication.staging).save()
 
 
 def _planned_options(

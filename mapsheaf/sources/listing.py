@@ -18,6 +18,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from mapsheaf.sources import storage
+from mapsheaf.sources.conditions import Condition
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -64,9 +65,22 @@ class Findings(NamedTuple):
 
 
 class Search:
-    """The sets of one layer, or of all layers, under some paths."""
+    """The sets of one layer, or of all layers, under some paths.
 
-    def __init__(self, paths: Paths, layer: str | None = None, base_path: str | None = None, missing_ok: bool = False):
+    No ``key=value`` folder that fails the ``folder_filter`` is entered. ZIP packages are entered where a path or a
+    pattern names them, and with ``packages`` wherever they lie.
+    """
+
+    def __init__(
+        self,
+        paths: Paths,
+        layer: str | None = None,
+        base_path: str | None = None,
+        missing_ok: bool = False,
+        folder_filter: Sequence[Condition] = (),
+        packages: bool = False,
+    ):
+        self._folder_filter, self._packages = folder_filter, packages
         self.suffix = ".dbf" if layer is None else f"_{layer}.dbf"
         self.starts = [visit for path in as_list(paths) for visit in _first_visits(storage.normalize(path), missing_ok)]
         self.base = storage.normalize(base_path) if base_path else _common_folder(self.starts)
@@ -92,8 +106,13 @@ class Search:
         matches = re.compile(fnmatch.translate(step or "*")).match
         sizes = {name: size for name, is_folder, size in entries if not is_folder}
         folders = [name for name, is_folder, _ in entries if is_folder and matches(name) and not _is_hidden(name)]
-        tables = [] if rest else [name for name in sizes if name.endswith(self.suffix) and matches(name)]
-        further = [Visit(storage.below(visit.path, name), rest) for name in folders]
+        if self._packages or step.endswith(storage.PACKAGE_ENDING):
+            outermost = [] if storage.is_packaged(visit.path) else sizes
+            folders += [f"{name}!" for name in outermost if name.endswith(storage.PACKAGE_ENDING) and matches(name)]
+        has_sets = not rest and self._passes(visit.path)
+        tables = [name for name in sizes if has_sets and name.endswith(self.suffix) and matches(name)]
+        below = (storage.below(visit.path, name) for name in folders)
+        further = [Visit(path, rest) for path in below if self._passes(path, so_far=True)]
         return Findings([self._set(visit.path, name, sizes) for name in tables], further, len(entries))
 
     def sets(self) -> list[ShapeSet]:
@@ -115,9 +134,14 @@ class Search:
             n_visited += len(visits)
         return Findings(sorted(sets, key=lambda shape_set: shape_set.file_path), list(waiting), n_entries)
 
+    def _passes(self, folder: str, so_far: bool = False) -> bool:
+        """Whether a folder meets the filter or, ``so_far``, whether one below it still can."""
+        values = folder_values(f"{folder[len(self.base) :]}/") if self._folder_filter else {}
+        return all(one.holds_for(values[one.name]) if one.name in values else so_far for one in self._folder_filter)
+
     def _named_set(self, path: str) -> list[ShapeSet]:
         folder, _, name = path.rpartition("/")
-        if not name.endswith(self.suffix):
+        if not name.endswith(self.suffix) or not self._passes(folder):
             return []
         siblings = [storage.info(path.removesuffix(".dbf") + ending) for ending in ENDINGS]
         return [self._set(folder, name, {file.base_name: file.size for file in siblings if file.is_file})]
@@ -134,6 +158,14 @@ class Search:
         return ShapeSet(f"{folder}/{stem}", relative, size(name), size(f"{stem}.shp"), *sidecars)
 
 
+class FileSearch(Search):
+    """All files with some ending, each found as if it were a set of its own, with its size as ``dbf_size``."""
+
+    def __init__(self, folder: str, ending: str = "", packages: bool = False):
+        super().__init__(folder, packages=packages)
+        self.suffix = ending
+
+
 def as_list(paths: Paths) -> list[str]:
     """One path or several, as a list."""
     return [os.fspath(path) for path in ([paths] if isinstance(paths, str | os.PathLike) else paths)]
@@ -160,7 +192,9 @@ def _is_hidden(folder_name: str) -> bool:
 
 def _first_visits(path: str, missing_ok: bool) -> list[Visit]:
     if storage.exists(path):
-        return [Visit(path, None if storage.info(path).is_file else "")]
+        if not storage.info(path).is_file:
+            return [Visit(path, "")]
+        return [Visit(f"{path}!", "") if path.endswith(storage.PACKAGE_ENDING) else Visit(path, None)]
     if choice := _ALTERNATIVES.search(path):
         variants = [path[: choice.start()] + word + path[choice.end() :] for word in choice[1].split(",")]
         return [visit for variant in variants for visit in _first_visits(variant, missing_ok=True)]

@@ -10,6 +10,7 @@ from typing import Any
 
 from mapsheaf.model import GEOMETRY
 from mapsheaf.sources import storage
+from mapsheaf.sources.conditions import Condition
 from mapsheaf.sources.dbf import LATIN_1
 from mapsheaf.sources.listing import Paths, Search
 
@@ -25,6 +26,8 @@ class ReadOptions:
     layer: str | None = None
     base_path: str | None = None
     ignore_missing_paths: bool = False
+    packages: bool = False
+    folder_filter: tuple[Condition, ...] = ()
     columns: tuple[str, ...] | None = None
     geometry: bool = True
     mixed_geometry: bool = False
@@ -35,11 +38,16 @@ class ReadOptions:
     encoding: str = LATIN_1
     with_z: bool = False
     window: tuple[float, ...] | None = None
+    trust_boxes: bool = True
+    feature_filter: tuple[tuple[Condition, ...], ...] = ()
     limit_per_set: int | None = None
     strict_casts: bool = True
     max_partition_bytes: int = 128 << 20
     min_partitions: int = 8
     index: str | None = None
+    ledger: str | None = None
+    discover: bool = True
+    max_batch_bytes: int = 64 << 30
 
     @property
     def wants_geometry(self) -> bool:
@@ -48,7 +56,7 @@ class ReadOptions:
 
     def search(self, paths: Paths) -> Search:
         """The search for the sets that a read of ``paths`` takes."""
-        return Search(paths, self.layer, self.base_path, self.ignore_missing_paths)
+        return Search(paths, self.layer, self.base_path, self.ignore_missing_paths, self.folder_filter, self.packages)
 
     @classmethod
     def parse(cls, options: Mapping[str, Any]) -> ReadOptions:
@@ -61,6 +69,8 @@ class ReadOptions:
             layer=given.get("shapeType"),
             base_path=given.get("basePath"),
             ignore_missing_paths=given.flag("ignoreMissingPaths", cls.ignore_missing_paths),
+            packages=given.flag("packages", cls.packages),
+            folder_filter=tuple(map(Condition.of, given.sequence("folderFilter") or ())),
             columns=given.sequence("columns"),
             geometry=given.flag("geometry", cls.geometry),
             mixed_geometry=given.flag("mixedGeometry", cls.mixed_geometry),
@@ -71,11 +81,16 @@ class ReadOptions:
             encoding=DECLARED_ENCODING if encoding.lower() == DECLARED_ENCODING else _charset(encoding),
             with_z=given.three_dimensional(),
             window=window and tuple(map(float, window)),
+            trust_boxes=given.flag("trustBoxes", cls.trust_boxes),
+            feature_filter=tuple(map(_alternatives, given.sequence("featureFilter") or ())),
             limit_per_set=given.positive("limitPerSet", cls.limit_per_set),
             strict_casts=given.flag("strictCasts", cls.strict_casts),
             max_partition_bytes=given.positive("maxPartitionBytes", cls.max_partition_bytes),
             min_partitions=given.positive("minPartitions", cls.min_partitions),
             index=given.get("index"),
+            ledger=given.get("ledger"),
+            discover=given.flag("discover", cls.discover),
+            max_batch_bytes=given.positive("maxBytesPerTrigger", cls.max_batch_bytes),
         )
 
 
@@ -90,6 +105,7 @@ class WriteOptions:
     truncate_text: bool = False
     projection: str | None = None
     max_file_bytes: int = 256_000_000
+    staging: str | None = None
 
     @classmethod
     def parse(cls, options: Mapping[str, Any]) -> WriteOptions:
@@ -107,6 +123,7 @@ class WriteOptions:
             truncate_text=given.flag("truncateText", cls.truncate_text),
             projection=given.get("prj"),
             max_file_bytes=max_file_bytes,
+            staging=given.get("staging"),
         )
 
 
@@ -150,5 +167,10 @@ class _Given:
         return text
 
 
+def _alternatives(given: list) -> tuple[Condition, ...]:
+    """A condition, or a list of conditions of which one must hold."""
+    return (Condition.of(given),) if given and isinstance(given[0], str) else tuple(map(Condition.of, given))
+
+
 def _charset(name: str) -> str:
     return LATIN_1 if codecs.lookup(name).name == codecs.lookup(LATIN_1).name else name

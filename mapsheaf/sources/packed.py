@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
@@ -35,7 +35,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     typed.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 
-def restored_folder(spark: SparkSession, table: str, path_column: str, content_column: str) -> str:
+def restored_folder(spark: SparkSession, table: str, path_column: Column | str, content_column: str) -> str:
     """The files of a Parquet table as a folder inside the application's shared folder.
 
     The application restores each state of a table once; all its jobs then read the same folder.

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,11 @@ def read_headers(shape_set: ShapeSet, with_shapes: bool = True) -> tuple[dbf.Hea
             return table, shp.read_header(file, shape_set.shp_size)
 
 
+def totals(sets: Sequence[ShapeSet]) -> tuple[int, int, int]:
+    """The number of sets and the bytes of their .dbf and .shp files."""
+    return len(sets), sum(one.dbf_size for one in sets), sum(one.shp_size or 0 for one in sets)
+
+
 def splits_from_json(text: str | bytes) -> list[Split]:
     """The inverse of ``json.dumps`` for a list of splits."""
     return [Split(ShapeSet(*shape_set), part, parts) for shape_set, part, parts in json.loads(text)]
@@ -90,6 +96,7 @@ class Scan:
         chunks = (
             chunk
             for split, open_set in zip(splits, opened)
+            if open_set is not None
             for chunk in open_set.chunks(split.part, split.parts, self.options.limit_per_set)
         )
         for bundle in bundled(chunks):
@@ -99,8 +106,21 @@ class Scan:
             batch = pa.RecordBatch.from_arrays([*columns, pa.nulls(len(block))], [*self.schema.names, ""])
             yield batch.remove_column(len(columns))
 
-    def _open(self, split: Split) -> OpenSet:
+    def _misses_window(self, shape_set: ShapeSet) -> bool:
+        if self.options.window is None:
+            return False
+        if shape_set.shp_size is None:
+            return True
+        if not self.options.trust_boxes:
+            return False
+        with naming(f"{shape_set.location}.dbf"), storage.open_file(f"{shape_set.location}.shp") as file:
+            return shp.lie_outside(np.array(shp.read_header(file, shape_set.shp_size).box), self.options.window)
+
+    def _open(self, split: Split) -> OpenSet | None:
+        """The files of a split, or None if its header shows that none of its features is wanted."""
         shape_set = split.shape_set
+        if self._misses_window(shape_set):
+            return None
         location = shape_set.location
         charset = self._charset(shape_set)
         constants = {

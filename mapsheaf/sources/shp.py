@@ -15,6 +15,7 @@ from mapsheaf.model import MULTIPOINT, POINT, POLYGON, POLYLINE, Z_CODES, Damage
 
 HEADER_BYTES = 100
 RECORD_HEADER_BYTES = 8
+NULL_RECORD_BYTES = 12
 INDEX_ENTRY = struct.Struct(">ii")
 
 _FILE_CODE = 9994
@@ -52,6 +53,12 @@ def header_bytes(code: int, file_size: int, extent: np.ndarray) -> bytes:
     return lengths + _LITTLE_ENDIAN_HALF.pack(_VERSION, code, *extent)
 
 
+def lie_outside(boxes: np.ndarray, window: tuple[float, ...]) -> np.ndarray:
+    """Whether stated boxes show that their shapes miss a window. One of zeros or NaN was never filled in."""
+    apart = (boxes[..., :2] > window[2:]) | (boxes[..., 2:] < window[:2])
+    return apart.any(axis=-1) & boxes.any(axis=-1)
+
+
 def record_size(data: bytes) -> int:
     """The size of the record whose header ``data`` starts with."""
     return RECORD_HEADER_BYTES + 2 * _CONTENT_WORDS.unpack_from(data)[0]
@@ -98,6 +105,12 @@ class Records:
         foreign = (self.codes != 0) & (self.codes != file_codes)
         self.faulty = foreign | (self._n_parts < 0) | (self._n_points < 0) | (self._layout.size > sizes)
 
+    def stated_boxes(self, chosen: np.ndarray) -> np.ndarray:
+        """The box that each ``chosen`` record states; NaN for points and null shapes, which have none."""
+        _, is_multipoint, has_parts = _kinds(self.codes[chosen])
+        boxes = _view(self._data, "<f8")[self._starts[chosen, None] + _BOX_AT + 8 * np.arange(4)]
+        return np.where((is_multipoint | has_parts)[:, None], boxes, np.nan)
+
     def vertices(self, chosen: np.ndarray, present: np.ndarray, with_z: bool = False) -> Shapes:
         """One row per ``chosen`` record, with all its vertices as one path where it is ``present``."""
         rows = np.flatnonzero(present)

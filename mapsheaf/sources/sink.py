@@ -3,6 +3,9 @@
 Tasks stage complete sets in hidden folders. The commit then moves them into place, every .dbf after
 all other files, because it is the .dbf that makes a set visible. An overwrite deletes nothing: it
 keeps the folder's earlier sets under ``_superseded``, where reads don't look.
+
+On its own the format commits from one process, as Spark's default committer does. ``write_layer``
+has it only stage the sets, and commits with Spark jobs (see ``publication``).
 """
 
 from __future__ import annotations
@@ -20,13 +23,11 @@ from pyspark.sql.datasource import DataSourceArrowWriter, DataSourceStreamArrowW
 from mapsheaf.sources import storage
 from mapsheaf.sources.listing import ENDINGS, Search
 from mapsheaf.sources.options import WriteOptions
+from mapsheaf.sources.publication import SUPERSEDED_FOLDER, Move, accept_logs, log_moves, move_all, sidecars_then_tables
 from mapsheaf.sources.volumes import DEFAULT_SET_NAME, SetFormat, StagedSet, stage_batches
 
-SUPERSEDED_FOLDER = "_superseded"
 BATCH_LOG_FOLDER = "_batches"
 
-Move = tuple[str, str]
-
 
 @dataclass
 class Staged(WriterCommitMessage):
@@ -48,16 +49,17 @@ class ShapeWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Staged]) -> None:
         options = self._layout.options
         if not any(message.sets for message in messages):
-            messages = [*messages, self._empty_set()]
-        done: list[Move] = []
+            messages = [*messages, _empty_set(self._layout)]
+        begun: list[list[Move]] = []
         try:
             arrivals = _arrivals(messages, options)
             departures = _departures(options.path) if self._overwrite else []
-            for moves in (*reversed(_sidecars_then_tables(departures)), *_sidecars_then_tables(arrivals)):
-                _move_all(moves, options.path, done)
+            for moves in (*reversed(sidecars_then_tables(departures)), *sidecars_then_tables(arrivals)):
+                begun.append(moves)
+                move_all(moves, options.path)
         except BaseException:
-            for source, target in reversed(done):
-                storage.move(target, source)
+            for moves in reversed(begun):
+                move_all([(target, source) for source, target in moves], options.path)
             raise
         finally:
             _discard(messages, options.path)
@@ -65,10 +67,32 @@ class ShapeWriter(DataSourceArrowWriter):
     def abort(self, messages: list[Staged | None]) -> None:
         _discard(messages, self._layout.options.path)
 
-    def _empty_set(self) -> Staged:
-        """Headers without records, so that an empty layer still has a schema to read."""
-        folder = storage.StagingFolder(self._layout.options.path)
-        return Staged(folder, [self._layout.stage(DEFAULT_SET_NAME, [], f"{folder.path}/0")])
+
+@dataclass
+class Logged(WriterCommitMessage):
+    """Where a task has logged the moves of its sets, if it wrote any."""
+
+    log: str | None
+
+
+class StagingWriter(DataSourceArrowWriter):
+    """Adds sets to a publication. The commit sees one path per task, however many sets there are."""
+
+    def __init__(self, layout: SetFormat):
+        self._layout = layout
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Logged:
+        staged = _stage(iterator, self._layout)
+        return Logged(self._log(staged) if staged.sets else None)
+
+    def commit(self, messages: list[Logged]) -> None:
+        logs = [message.log for message in messages if message.log]
+        accept_logs(self._layout.options.staging, logs or [self._log(_empty_set(self._layout))])
+
+    def _log(self, staged: Staged) -> str:
+        log = f"{staged.folder.path}/moves"
+        log_moves(log, _arrivals([staged], self._layout.options))
+        return log
 
 
 class ShapeStreamWriter(DataSourceStreamArrowWriter):
@@ -89,13 +113,13 @@ class ShapeStreamWriter(DataSourceStreamArrowWriter):
     def commit(self, messages: list[Staged], batchId: int) -> None:
         options, entry = self._layout.options, f"{self._log}/{batchId}.json"
         if storage.exists(entry):
-            arrivals = [move for move in json.loads(storage.read(entry)) if storage.exists(move[0])]
+            arrivals = json.loads(storage.read(entry))
         else:
             arrivals = _arrivals(messages, options)
             storage.make_folder(self._log)
             storage.write_atomically(entry, json.dumps(arrivals).encode())
-        for moves in _sidecars_then_tables(arrivals):
-            _move_all(moves, options.path, [])
+        for moves in sidecars_then_tables(arrivals):
+            move_all(moves, options.path)
         _discard(messages, options.path)
 
     def abort(self, messages: list[Staged | None], batchId: int) -> None:
@@ -105,7 +129,7 @@ class ShapeStreamWriter(DataSourceStreamArrowWriter):
 
 
 def _stage(batches: Iterator[pa.RecordBatch], layout: SetFormat) -> Staged:
-    folder = storage.StagingFolder(layout.options.path)
+    folder = storage.StagingFolder(layout.options.staging or layout.options.path)
     try:
         return Staged(folder, stage_batches(batches, layout, folder.path))
     except BaseException:
@@ -113,6 +137,12 @@ def _stage(batches: Iterator[pa.RecordBatch], layout: SetFormat) -> Staged:
         raise
 
 
+def _empty_set(layout: SetFormat) -> Staged:
+    """Headers without records, so that an empty layer still has a schema to read."""
+    folder = storage.StagingFolder(layout.options.staging or layout.options.path)
+    return Staged(folder, [layout.stage(DEFAULT_SET_NAME, [], f"{folder.path}/0")])
+
+
 def _arrivals(messages: Sequence[Staged], options: WriteOptions) -> list[Move]:
     """Name each staged set ``<set name>V<number>_<layer>``, with a random number that no other write will use."""
     write_number = 10**19 + secrets.randbelow(9 * 10**19)
@@ -134,19 +164,6 @@ def _departures(folder: str) -> list[Move]:
     return moves
 
 
-def _sidecars_then_tables(moves: Sequence[Move]) -> list[list[Move]]:
-    return [[move for move in moves if move[0].endswith(".dbf") == is_table] for is_table in (False, True)]
-
-
-def _move_all(moves: Sequence[Move], near: str, done: list[Move]) -> None:
-    def make(move: Move) -> None:
-        storage.move(*move)
-        done.append(move)
-
-    list(storage.overlapped(storage.make_folder, {storage.parent(target) for _, target in moves}, near))
-    list(storage.overlapped(make, moves, near))
-
-
 def _discard(messages: Sequence[Staged | None], near: str) -> None:
     folders = [message.folder for message in messages if message is not None]
     list(storage.overlapped(storage.StagingFolder.discard, folders, near))

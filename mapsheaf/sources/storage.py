@@ -1,24 +1,34 @@
-"""File access by path or URI, for code that runs in Python workers and so can't use Hadoop's."""
+"""File access by path or URI, for code that runs in Python workers and so can't use Hadoop's.
+
+A ZIP package can be read like a folder by putting ``!`` after its name: ``/maps/Z1.zip!/Z1_POI.dbf``.
+"""
 
 from __future__ import annotations
 
 import os
 import re
 import uuid
+import zipfile
+import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
 
+from mapsheaf.model import DamagedFile
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 REQUESTS_IN_FLIGHT = 16
 SMALL_FILE_BYTES = 1 << 20
+PACKAGE_ENDING = ".zip"
+INSIDE_PACKAGE = f"{PACKAGE_ENDING}!"
 
 _LOCAL = fs.LocalFileSystem()
 _LOCAL_URI = re.compile(r"^file:(//)?")
@@ -36,6 +46,10 @@ def is_remote(path: str) -> bool:
     return _REMOTE_URI.match(path) is not None
 
 
+def is_packaged(path: str) -> bool:
+    return f"{INSIDE_PACKAGE}/" in f"{path}/"
+
+
 def parent(path: str) -> str:
     return path.rpartition("/")[0] or "/"
 
@@ -67,7 +81,12 @@ def stream_entries(folder: str) -> Iterator[tuple[str, bool, int | None]]:
 
     A mounted folder is read as it goes, whereas Arrow only lists a remote one all at once.
     """
-    if is_remote(folder):
+    if is_packaged(folder):
+        with _package(f"{folder}/") as (package, prefix):
+            inside = [entry for entry in package.infolist() if entry.filename.startswith(prefix)]
+        steps = ((*entry.filename.removeprefix(prefix).partition("/")[:2], entry.file_size) for entry in inside)
+        yield from {name: (name, bool(slash), size) for name, slash, size in steps if name}.values()
+    elif is_remote(folder):
         yield from ((entry.base_name, not entry.is_file, entry.size) for entry in entries(folder))
     elif os.path.isdir(folder):
         with os.scandir(folder) as found:
@@ -75,7 +94,13 @@ def stream_entries(folder: str) -> Iterator[tuple[str, bool, int | None]]:
 
 
 def open_file(path: str, size: int | None = None) -> pa.NativeFile:
-    """Open a file for random access. One known to be small is fetched with a single request."""
+    """Open a file for random access. One known to be small is fetched with a single request.
+
+    An entry of a package is unpacked whole, since compressed data can't be entered in the middle.
+    """
+    if is_packaged(path):
+        with _package(path) as (package, name):
+            return pa.BufferReader(package.read(name))
     system, inner = _locate(path)
     file = system.open_input_file(inner)
     if size is None or size > SMALL_FILE_BYTES:
@@ -89,13 +114,23 @@ def read(path: str) -> bytes:
         return file.read()
 
 
-def write(path: str, *parts: bytes) -> None:
+def create(path: str) -> pa.NativeFile:
     system, inner = _locate(path)
-    with system.open_output_stream(inner, compression=None) as file:
+    return system.open_output_stream(inner, compression=None)
+
+
+def write(path: str, *parts: bytes) -> None:
+    with create(path) as file:
         for part in parts:
             file.write(part)
 
 
+def copy(source: str, target: str) -> None:
+    with open_file(source) as original, create(target) as file:
+        while piece := original.read(8 * SMALL_FILE_BYTES):
+            file.write(piece)
+
+
 def write_atomically(path: str, content: bytes) -> None:
     """Write under a hidden name first, so that nobody sees the file until it is whole."""
     draft = f"{parent(path)}/.draft-{uuid.uuid4().hex}"
@@ -141,6 +176,17 @@ class StagingFolder:
             system.delete_dir(inner)
 
 
+@contextmanager
+def _package(path: str) -> Iterator[tuple[zipfile.ZipFile, str]]:
+    """The package that a path leads into, and the rest of the path."""
+    outer, _, inner = path.partition(f"{INSIDE_PACKAGE}/")
+    try:
+        with open_file(outer + PACKAGE_ENDING) as file, zipfile.ZipFile(file) as package:
+            yield package, inner
+    except (zipfile.BadZipFile, zlib.error, EOFError) as damage:
+        raise DamagedFile(f"Damaged package {outer}{PACKAGE_ENDING}: {damage}") from damage
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     remote = _REMOTE_URI.match(path)
     if remote is None:

@@ -18,13 +18,20 @@ def read_csv_folder(spark: SparkSession, folder: str, **options: str | bool) ->
         return spark.read.options(header=True, **options).csv(folder).select(_file_name(), "*")
 
 
-def infer_json_schema(spark: SparkSession, folder: str, hints: str | None = None) -> StructType:
-    """The schema of all lines in a folder. Keys in ``hints`` are always there, with the type given."""
-    with runtime.defaults(spark, runtime.listing_settings(spark)):
-        inferred = spark.read.options(**_STRICT_JSON).json(folder).schema
-    hinted = DataType.fromDDL(hints).fields if hints else []
-    taken = {_CORRUPT, *(field.name.lower() for field in hinted)}
-    return StructType(hinted + [field for field in inferred if field.name.lower() not in taken])
+def infer_json_schema(spark: SparkSession, folder: str, wanted: str | None = None) -> StructType:
+    """The schema of all lines in a folder. Case matters in keys, and a key that never has a value is left out.
+
+    If keys are ``wanted``, as a DDL string, the schema has just those. A type given there is used only where the data
+    suggests none.
+    """
+    exact = spark.newSession()
+    for name, value in {"spark.sql.caseSensitive": "true", **runtime.listing_settings(spark)}.items():
+        exact.conf.set(name, value)
+    with runtime.activated(exact):
+        inferred = exact.read.options(dropFieldIfAllNull=True, **_STRICT_JSON).json(folder).schema
+    found = {field.name: field for field in inferred if field.name != _CORRUPT}
+    fields = DataType.fromDDL(wanted) if wanted else found.values()
+    return StructType([found.get(field.name, field) for field in fields])
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

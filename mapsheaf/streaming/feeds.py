@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DataType
 
 from mapsheaf import runtime
-from mapsheaf.sources import storage
-from mapsheaf.sources.listing import Search, Visit
-from mapsheaf.sources.options import ReadOptions
-from mapsheaf.sources.scan import Scan, Split
-from mapsheaf.sources.schema import check_readable
+from mapsheaf.sources import catalog, storage
+from mapsheaf.sources.datasource import register
+from mapsheaf.sources.ledger import Ledger, paths_in
+from mapsheaf.sources.options import FORMAT_NAME, ReadOptions, option_text
+from mapsheaf.sources.scan import Scan
 from mapsheaf.sources.tables import StoredTable
 
+# The most that a batch reads, for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 # By default Spark's file source ignores a new file that is a week older than the newest one.
 _ANY_AGE = {"maxFileAge": "1000000d"}
 # State that no watermark ever clears has to live on disk rather than on the heap.
@@ -29,71 +32,92 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_layer(
-    spark: SparkSession, folder: str, layer: str, schema: str, sets_per_batch: int, **options: Any
+    spark: SparkSession, folder: str, layer: str, schema: str, ledger: str, batches: int = 1, **options: Any
 ) -> DataFrame:
-    """The features of a layer as a stream, taking each set once, when its .dbf appears below ``folder``.
+    """A layer as a stream of the ``shape`` format, whose new sets are found by Spark jobs instead of one process.
 
-    Spark's file source keeps track of the names, and tasks read the sets. The other files of a set
-    must be in place before its .dbf, as they are when this library writes them.
+    The sets that are there now are noted in the ``ledger``. Call ``discover_sets`` to feed the running stream more.
     """
-    runtime.ship_package(spark)
-    folder = runtime.qualified(spark, folder)
-    declared = DataType.fromDDL(schema)
-    check_readable(declared)
-    search, scan = Search(folder, layer), Scan(declared, ReadOptions.parse(options))
+    register(spark)
+    ledger = runtime.qualified(spark, ledger)
+    discover_sets(spark, folder, layer, schema, ledger, batches, **options)
+    given = {name: option_text(value) for name, value in options.items()}
+    reader = spark.readStream.format(FORMAT_NAME).options(**given, shapeType=layer, ledger=ledger, discover=False)
+    return reader.schema(schema).load(runtime.qualified(spark, folder))
+
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            visits = [Visit(storage.normalize(path), None) for path in batch["path"].to_pylist()]
-            findings = storage.overlapped(search.look, visits, search.base)
-            yield from scan.batches([Split(shape_set) for found in findings for shape_set in found.sets])
+def discover_sets(
+    spark: SparkSession, folder: str, layer: str, schema: str, ledger: str, batches: int = 1, **options: Any
+) -> None:
+    """List the folder once and add the sets that a stream's ``ledger`` lacks, in about ``batches`` batches or more.
+
+    The other files of a set must be in place before its .dbf, as they are when this library writes them.
+    """
 
-    pattern = "*" + re.sub(r"(\W)", r"\\\1", search.suffix)
-    files = spark.readStream.options(
-        recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=sets_per_batch, **_ANY_AGE
-    )
-    return files.load(folder, "binaryFile", _FILE_LISTING).select("path").mapInArrow(read, declared)
+    def list_paths(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in tasks:
+            for paths in storage.overlapped(paths_in, some["task"].to_pylist(), some["task"][0].as_py()):
+                yield pa.record_batch({"file_path": paths})
+
+    parsed, notes = ReadOptions.parse({**options, "shapeType": layer}), Ledger(runtime.qualified(spark, ledger))
+    search = parsed.search(runtime.qualified(spark, folder))
+    sets = catalog.complete_search(spark, search, search.first_steps())
+    if stored := [task for batch in notes.batches() for task in batch]:
+        taken = spark.createDataFrame(pa.table({"task": stored})).mapInArrow(list_paths, "file_path string")
+        sets = runtime.checkpoint(sets.join(taken.hint("merge"), "file_path", "left_anti"))
+    sizes, declared = catalog.totals(sets), DataType.fromDDL(schema)
+    if backlog := Scan(declared, parsed).cost(*sizes):
+        batch_bytes = min(_batch_bytes(spark, backlog, batches), parsed.max_batch_bytes)
+        scan = Scan(declared, replace(parsed, max_partition_bytes=min(parsed.max_partition_bytes, batch_bytes)))
+        index = catalog.write_index(sets, scan, F.lit("all"), notes.new_task_folder())
+        notes.add(catalog.index_tasks(f"{index}/group=all"), scan.task_bytes(*sizes), batch_bytes)
 
 
 def table_stream(spark: SparkSession, path: str, schema: str, batches: int, staging: str) -> DataFrame:
-    """The rows of a Parquet table as a stream that takes about ``batches`` batches to catch up.
+    """The rows of a Parquet table as a stream that takes about ``batches`` batches or more to catch up.
 
-    A table of enough files is streamed where it lies, and files added later are picked up. A stream
-    can't take part of a file, so a table of fewer is first copied to ``staging`` in pieces, once.
+    A folder is always streamed where it lies, so files added later are picked up. A table that is one plain file can't
+    grow, and a stream can't take part of a file, so it is first copied to ``staging`` in pieces, once.
     """
-    rows, copy = spark.read.schema(schema).parquet(path), StoredTable(spark, staging)
-    n_files = len(rows.inputFiles())
-    if n_files < batches or copy.labels():
+    copy = StoredTable(spark, staging)
+    if storage.info(storage.normalize(runtime.qualified(spark, path))).is_file:
+        rows = spark.read.schema(schema).parquet(path)
         copy.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)), label="copy")
-        (path,), n_files = copy.folders(), len(copy.read().inputFiles())
-    return (
-        spark.readStream.options(maxFilesPerTrigger=math.ceil(n_files / batches), **_ANY_AGE)
-        .schema(schema)
-        .parquet(path)
-    )
+        (path,) = copy.folders()
+    elif copy.labels():
+        raise ValueError(f"{path} was a single file when this stream began; start another stream for the folder")
+    (n_bytes,) = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()
+    batch_bytes = _batch_bytes(spark, n_bytes or 0, batches)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, **_ANY_AGE).schema(schema).parquet(path)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process what is available and stop. Called again with the same ``checkpoint``, it goes on from there."""
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, until_idle: bool = False) -> None:
+    """Process what is available and stop. Called again with the same ``checkpoint``, it goes on from there.
+
+    A Python source, such as the ``shape`` format, can't tell Spark what is available; it is read ``until_idle``.
+    """
     # A stream's shuffles aren't adaptive, and each partition is a state store of its own.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with runtime.activated(spark), runtime.defaults(
         spark, _STATE_ON_DISK | partitions | runtime.listing_settings(spark)
     ):
-        query = (
-            writer.option("checkpointLocation", runtime.qualified(spark, checkpoint)).trigger(availableNow=True).start()
-        )
+        writer = writer.option("checkpointLocation", runtime.qualified(spark, checkpoint))
+        query = (writer if until_idle else writer.trigger(availableNow=True)).start()
         try:
-            query.awaitTermination()
+            if until_idle:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
         finally:
             query.stop()
 
 
-def catch_up_in_batches(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None]) -> None:
+def catch_up_in_batches(
+    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None], until_idle: bool = False
+) -> None:
     """Call ``store(batch, label)`` for each batch; a batch that is run again has the same label."""
     may_repeat = storage.exists(storage.normalize(runtime.qualified(stream.sparkSession, checkpoint)))
 
@@ -103,4 +127,8 @@ def catch_up_in_batches(stream: DataFrame, checkpoint: str, store: Callable[[Dat
         store(runtime.checkpoint(batch) if may_repeat else batch, f"batch-{number}")
         may_repeat = False
 
-    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint)
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint, until_idle)
+
+
+def _batch_bytes(spark: SparkSession, backlog: int, batches: int) -> int:
+    return min(backlog // batches + 1, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -1,17 +1,22 @@
 import math
-from itertools import accumulate
+import re
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from mapsheaf.kernels.projections import to_degrees
-from mapsheaf.operators.reprojection import WGS_84
-from mapsheaf.operators.tiling import assemble_tiles, tile_pieces
+from mapsheaf.operators.tiling import ATTRIBUTES, assemble_tiles, tile_pieces
 from mapsheaf.plans import webmaps
-from tests.support import plane
-from tests.support.compare import LINES, POINT, POLYGONS, rows
+from mapsheaf.sources.prj import WGS_84, coordinate_system
+from mapsheaf.sources.tables import StoredTable
+from tests.support import files, plane
+from tests.support.compare import LINES, POINT, POLYGONS, check, rows
 from tests.support.dataset import G
 
+LABELS = f"layer string, id bigint, attributes {ATTRIBUTES}"
+CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23, "Standard_Parallel_1": 29.5, "Standard_Parallel_2": 45.5}
 CLARKE_1866 = WGS_84.replace("6378137.0,298.257223563", "6378206.4,294.9786982")
 
 
@@ -33,17 +38,24 @@ def message(data):
     """The values of a protocol buffer message by field number."""
     fields, stream = {}, iter(data)
     for key in (numbers := varints(stream)):
-        value = next(numbers)
-        fields.setdefault(key >> 3, []).append(bytes(next(stream) for _ in range(value)) if key & 7 == 2 else value)
+        value = 8 if key & 7 == 1 else next(numbers)
+        fields.setdefault(key >> 3, []).append(bytes(next(stream) for _ in range(value)) if key & 7 else value)
     return fields
 
 
+def attribute(data):
+    ((kind, (value,)),) = message(data).items()
+    return value.decode() if kind == 1 else struct.unpack("<d", value)[0] if kind == 3 else (value >> 1) ^ -(value & 1)
+
+
 def decoded(tile):
-    """(layer, name, geometry type, paths) of each feature of a tile."""
+    """(layer, id, attributes, geometry type, paths) of each feature of a tile."""
     for layer in map(message, message(tile)[3]):
-        assert (layer[15], layer[5], layer[3]) == ([2], [4096], [b"name"])
+        assert (layer[15], layer[5]) == ([2], [4096])
+        values = list(map(attribute, layer.get(4, ())))
         for feature in map(message, layer[2]):
-            name = message(layer[4][list(varints(feature[2][0]))[1]])[1][0].decode() if 2 in feature else None
+            tags = list(varints(feature[2][0]))
+            attributes = {layer[3][key].decode(): values[value] for key, value in zip(tags[::2], tags[1::2])}
             paths, at = [], (0, 0)
             for command in (numbers := varints(feature[4][0])):
                 paths += [[]] * (command & 7 == 1)
@@ -51,7 +63,7 @@ def decoded(tile):
                     if command & 7 != 7:
                         at = tuple(old + ((step >> 1) ^ -(step & 1)) for old, step in zip(at, numbers))
                     paths[-1].append(paths[-1][0] if command & 7 == 7 else at)
-            yield layer[1][0].decode(), name, feature[3][0], paths
+            yield layer[1][0].decode(), feature[1][0], attributes, feature[3][0], paths
 
 
 def degrees(x, y):
@@ -59,7 +71,7 @@ def degrees(x, y):
     return [x / 8192 * 360 - 180, math.degrees(math.atan(math.sinh(math.pi * (1 - y / 4096))))]
 
 
-# The first three are the worked examples of Snyder's manual.
+# The first four are the worked examples of Snyder's manual.
 @pytest.mark.parametrize(
     ("prj", "point", "expected"),
     [
@@ -81,6 +93,15 @@ def degrees(x, y):
             1894410.9 + 1564649.5j,
             -75 + 35j,
         ),
+        (system(CLARKE_1866, "Albers", **CONE), 1885472.7 + 1535925.0j, -75 + 35j),
+        (
+            system(CLARKE_1866, "Albers", **{name: -value for name, value in CONE.items()}),
+            -1885472.7 - 1535925.0j,
+            75 - 35j,
+        ),
+        # A turn of 36 arc seconds about the axis, and a shift north by a hundredth of a degree at the equator.
+        (WGS_84.replace("563]]", "563],TOWGS84[0,0,0,0,0,36,0]]"), 20 + 50j, 20.01 + 50j),
+        (WGS_84.replace("563]]", "563],TOWGS84[0,0,1105.743]]").replace('h",0.0', 'h",2.5'), 179 + 0j, -178.5 + 0.01j),
         (system(WGS_84, "Mercator_Auxiliary_Sphere"), 10018754.17 + 20037508.34j, 90 + 85.0511288j),
         (
             system(WGS_84, "Transverse_Mercator", Latitude_Of_Origin=-36, False_Easting=5, False_Northing=7),
@@ -92,28 +113,64 @@ def degrees(x, y):
     ],
 )
 def test_known_positions(prj, point, expected):
-    assert to_degrees(np.array([point]), prj)[0] == pytest.approx(expected, abs=2e-6)
+    assert to_degrees(np.array([point]), coordinate_system(prj))[0] == pytest.approx(expected, abs=2e-6)
 
 
-@pytest.mark.parametrize("prj", ['LOCAL_CS["Site",UNIT["Meter",1.0]]', system(WGS_84, "Robinson")])
+@pytest.mark.parametrize("prj", ['LOCAL_CS["Site",UNIT["Meter",1.0]]', system(WGS_84, "Robinson"), WGS_84[:-1]])
 def test_systems_that_cannot_be_converted_are_refused(prj):
     with pytest.raises(ValueError, match="isn't"):
-        to_degrees(np.array([0j]), prj)
-
-
-def test_layer_reproject_keeps_features_and_their_lengths(spark, data, tmp_path):
-    def kilometres(shape):
-        steps = [
-            ((x2 - x1) * math.cos(math.radians(y1)), y2 - y1) for (x1, y1), (x2, y2) in plane.edges(plane.paths(shape))
-        ]
-        return 111.3 * sum(math.hypot(*step) for step in steps)
-
-    found = rows(webmaps.layer_reproject(spark, data.folder, tmp_path).select("NAME", G))
-    features = data.features("P_AREA_ADMINISTRATION")
-    assert sorted(name for name, _ in found) == sorted(one["NAME"] or "" for one in features)
-    lengths = sorted(plane.length(one[G]) for one in features if one[G])
-    assert sorted(kilometres(shape) for _, shape in found if shape) == pytest.approx(lengths, rel=0.005)
-    assert all(table.with_suffix(".prj").read_text() == WGS_84 for table in tmp_path.rglob("*.dbf"))
+        coordinate_system(prj)
+
+
+def converted_vertices(one, source):
+    """The rows that a feature should give, without the columns that say where it is from."""
+    shape = files.geometry(one.set.family, one.paths, 3)
+    if shape is None:
+        yield 0, 0, 0, one["NAME"], None, None, None
+        return
+    pieces = [[path] for path in one.paths]
+    if one.set.family == "polygon":
+        pieces = [[p["shell"][:: -1 if plane.signed_area(p["shell"]) > 0 else 1], *p["holes"]] for p in shape]
+    for piece_no, rings in enumerate(pieces, 1):
+        for ring_no, ring in enumerate(rings):
+            positions = to_degrees(np.array([complex(*vertex[:2]) for vertex in ring]), source).tolist()
+            for vertex_no, (at, vertex) in enumerate(zip(positions, ring), 1):
+                yield piece_no, ring_no, vertex_no, one["NAME"], at.real, at.imag, [*vertex, None][2]
+
+
+def test_layer_reproject(spark, data, tmp_path):
+    sets = [("partner_files", one) for one in data.sets_in("partner_files")]
+    sets += [("archive_files", one) for one in data.layer_sets("P_AREA_ADMINISTRATION")]
+    result, expected, unknown = webmaps.layer_reproject(spark, data.folder, tmp_path), [], []
+    for table, found in sets:
+        text = found.parts.get("prj", b"").decode()
+        bare = re.sub('"[^"]*"', "", text)
+        if not 0 < bare.count("[") == bare.count("]") or re.search(r'PROJECTION\["(?!Transv|Lambert|Albers|Merc)', text):
+            unknown.append((f"{table}/{found.path}",))
+            continue
+        source = coordinate_system(text, webmaps.LOCAL_GRID)
+        expected += [(table, *one.origin, *row) for one in found.features for row in converted_vertices(one, source)]
+        written = tmp_path / "sets" / table / found.path
+        assert (written.read_bytes(), written.with_suffix(".prj").read_text()) == (found.parts["dbf"], WGS_84)
+        if any(paths for *_, paths in found.shapes):
+            _, box, shapes = files.parse_shp(written.with_suffix(".shp").read_bytes())
+            assert box == plane.box([vertex[:2] for *_, paths in shapes for path in paths or () for vertex in path])
+    schema = "source_table string, file_path string, rec bigint, piece_no int, ring_no int, vertex_no int"
+    check(result, f"{schema}, NAME string, lon double, lat double, z double", expected, 1e-12)
+    check(StoredTable(spark, tmp_path / "quarantine").read().select("file_path"), None, unknown)
+
+
+def test_each_set_of_a_layer_is_converted_from_its_own_system_or_a_named_fallback(spark, tmp_path):
+    mercator, albers = system(CLARKE_1866, "Mercator", Central_Meridian=-180), system(CLARKE_1866, "Albers", **CONE)
+    points = {"A": [11688673.7, 4139145.6], "B": [1885472.7, 1535925.0], "C": [5.0, 6.0]}
+    sets = [files.make_set(f"{name}_MARKER", [("NAME", "C", 1)], [(name,)], 1, [[[at]]]) for name, at in points.items()]
+    files.save(tmp_path / "partner_files", *sets, {"A_MARKER.prj": mercator.encode(), "B_MARKER.prj": albers.encode()})
+    (tmp_path / "archive_files").mkdir()
+    known = [("A", -75.0, 35.0), ("B", -75.0, 35.0)]
+    for fallback, expected in ((WGS_84, [*known, ("C", 5.0, 6.0)]), (None, known)):
+        result = webmaps.layer_reproject(spark, str(tmp_path), tmp_path / "out", fallback=fallback)
+        check(result.select("NAME", "lon", "lat"), None, expected, 1e-7)
+    assert rows(StoredTable(spark, tmp_path / "out/quarantine").read()) == [("partner_files/C_MARKER.dbf", "there is no .prj")]
 
 
 def test_features_are_clipped_to_the_buffer_of_each_tile(spark):
@@ -121,34 +178,45 @@ def test_features_are_clipped_to_the_buffer_of_each_tile(spark):
         [degrees(*vertex) for vertex in ring] for ring in (plane.square(3000, 1000, 2000), plane.square(3100, 1100, 10))
     )
     line = [degrees(*vertex) for vertex in ((4000, 10), (5000, 10), (5000, 20), (4000, 20))]
+    attributes = [("NAME", None, None, "Café"), ("POP", -300, None, None), ("SCORE", None, 0.0, None)]
     features = spark.createDataFrame(
-        [("areas", "Café", [plane.polygon(shell, hole)], None), ("ways", None, None, {"lines": [line]})],
-        f"layer string, name string, __polygon__ {POLYGONS}, __polyline__ {LINES}",
+        [
+            ("areas", 7, attributes, [plane.polygon(shell, hole)], None),
+            ("ways", 2**52, [], None, {"lines": [line]}),
+            ("ways", 2**52 + 1, [], None, {"lines": [[degrees(50, 60), degrees(50.1, 60)]]}),
+        ],
+        f"{LABELS}, __polygon__ {POLYGONS}, __polyline__ {LINES}",
     )
     tiles = {row[:3]: list(decoded(row[-1])) for row in rows(assemble_tiles(tile_pieces(features, [0, 1])))}
     assert sorted(tiles) == [(0, 0, 0), (1, 0, 0), (1, 1, 0)]
-    area, way = tiles[1, 0, 0]
-    assert area[:3] == ("areas", "Café", 3)
-    assert list(map(plane.signed_area, area[3])) == [1160 * 2000, -100]
-    assert way == ("ways", None, 2, [[(4000, 10), (4160, 10)], [(4160, 20), (4000, 20)]])
-    assert [plane.box(ring) for ring in tiles[1, 1, 0][0][3]] == [(-64, 1000, 904, 3000)]
+    area, way, speck = tiles[1, 0, 0]
+    assert area[:4] == ("areas", 7, {"NAME": "Café", "POP": -300, "SCORE": 0.0}, 3)
+    assert list(map(plane.signed_area, area[4])) == [1160 * 2000, -100]
+    assert way == ("ways", 2**52, {}, 2, [[(4000, 10), (4160, 10)], [(4160, 20), (4000, 20)]])
+    assert speck[3:] == (1, [[(50, 60)]])
+    assert [plane.box(ring) for ring in tiles[1, 1, 0][0][4]] == [(-64, 1000, 904, 3000)]
 
 
-def test_a_crowded_tile_is_split_into_parts_and_loses_nothing(spark):
-    points = [("places", f"p{number}", {"point": degrees(at, 100)}) for number, at in enumerate(accumulate([3] * 900))]
-    pieces = tile_pieces(spark.createDataFrame(points, f"layer string, name string, {G} {POINT}"), [1])
-    parts = rows(assemble_tiles(pieces, bytes_per_part=2000).select("tile"))
-    assert len(parts) > 3
-    found = {name: paths for (tile,) in parts for _, name, _, paths in decoded(tile)}
-    assert found == {f"p{number}": [[(3 * number + 3, 100)]] for number in range(900)}
+def test_a_crowded_tile_stays_whole(spark):
+    points = [("places", n, [("NAME", None, None, f"{n:5000}")], {"point": degrees(3 * n, 100)}) for n in range(900)]
+    pieces = tile_pieces(spark.createDataFrame(points, f"{LABELS}, {G} {POINT}"), [1])
+    ((tile,),) = rows(assemble_tiles(pieces).select("tile"))
+    assert len(tile) > 4 << 20
+    assert {number: paths for _, number, _, _, paths in decoded(tile)} == {n: [[(3 * n, 100)]] for n in range(900)}
 
 
 def test_vector_tile_export(spark, data, tmp_path):
-    index = rows(webmaps.vector_tile_export(spark, data.folder, tmp_path))
-    names = set()
-    for zoom, x, y, _, layers, n_features, n_bytes in index:
+    deepest, point_ids = {}, set()
+    for zoom, x, y, layers, n_features, n_bytes in rows(webmaps.vector_tile_export(spark, data.folder, tmp_path)):
         tile = (tmp_path / f"tiles/{zoom}/{x}/{y}.mvt").read_bytes()
         features = list(decoded(tile))
         assert (sorted({feature[0] for feature in features}), len(features), len(tile)) == (layers, n_features, n_bytes)
-        names |= {(zoom, name) for layer, name, _, _ in features if layer == "POI"}
-    assert names == {(zoom, one["NAME"] or None) for zoom in range(8, 13) for one in data.features("POI") if one[G]}
+        deepest |= {number: (layer, *sorted(values.items())) for layer, number, values, *_ in features if zoom == 12}
+        point_ids |= {(zoom, number) for layer, number, *_ in features if layer == "POI"}
+
+    def legible(one):
+        name = {"NAME": one.stored["NAME"].decode(one.set.charset, "replace")} if "NAME" in one.stored else {}
+        return sorted((key, value) for key, value in (one.values | name).items() if value not in (None, ""))
+
+    assert Counter(deepest.values()) == Counter((one.set.own_layer, *legible(one)) for one in data.features() if one[G])
+    assert len(point_ids) == 5 * sum(layer == "POI" for layer, *_ in deepest.values())

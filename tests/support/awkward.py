@@ -57,9 +57,9 @@ def write_awkward_tables(folder: Path) -> Path:
         (path, None if number % 3 else "Firm", _at(-number * 999), content)
         for number, (path, content) in enumerate(_archive().items())
     ]
-    write(
-        "archive_files", {"file_path": TEXT, "surveyor": TEXT, "modified_at": TIME, "file_bytes": pa.binary()}, archive
-    )
+    columns = {"file_path": TEXT, "surveyor": TEXT, "modified_at": TIME, "file_bytes": pa.binary()}
+    write("archive_files", columns, archive)
+    write("partner_files", columns, [(path, None, START, content) for path, content in _partner_sets().items()])
     columns = {"delivery_id": LONG, "file_name": TEXT, "issued_at": TIME, "arrived_at": TIME, "file_bytes": pa.binary()}
     write("delivery_files", columns, _deliveries())
     write("json_files", {"file_name": TEXT, "file_text": TEXT}, _json_files())
@@ -184,9 +184,10 @@ def _archive():
     raised = [[[*vertex, 5.0] for vertex in ring] for ring in (square(1, 1, 10), square(7, 7, 2, False))]
     return {
         **make_set(f"{one}Z1_P_AREA_ADMINISTRATION", AREA, areas, 5, rings, deleted=[3]),
+        f"{one}Z1_P_AREA_ADMINISTRATION.prj": b'LOCAL_CS["Site",LOCAL_DATUM["Peg",0],UNIT["Hectometre",100.0]]',
         **make_set(f"{two}Z1_P_AREA_ADMINISTRATION", AREA, areas, 5, rings, deleted=[3]),
         **make_set(f"{one}Z0_P_AREA_ADMINISTRATION", AREA[::-1], [], 5),
-        **make_set(f"{one}Z1_ROAD_GENERAL1", ROAD, roads, 3, lines, deleted=[5], box=(0, 0, 1, 1)),
+        **make_set(f"{one}Z1_ROAD_GENERAL1", ROAD, roads, 3, lines, deleted=[5], box=(-99, -99, 99, 99)),
         **make_set(f"{two}Z002V001_ROAD_GENERAL1", ROAD, roads, 23, lines, measures=True),
         **make_set(f"{three}Z2_OLD_ROAD_GENERAL1", drifted, [("tar", "20220202", "N" * 60, 1, "low", "60")]),
         **make_set(f"{three}Z3_ROAD_GENERAL1", ROAD, roads[:1], 3, lines[:1], deleted=[1]),
@@ -223,6 +224,24 @@ def _archive():
     }
 
 
+def _partner_sets():
+    fields, names = [("NAME", "C", 4)], [("a",), ("b",), ("c",)]
+    degrees = b'GEOGCS["UNIT[9], auxiliary_sphere",DATUM["d",SPHEROID["s",6378000,300],TOWGS84[10,-20,30]],'
+    degrees += b' PRIMEM["p", 2.5], UNIT["Degree",0.0174532925199433]]'
+    raised = [[[*vertex, 7.0] for vertex in ring] for ring in (square(2, 2, 1, False), square(1, 1, 5))]
+    sets = {
+        "S1_PLOT": (15, [raised, None, [[[*vertex, 0.0] for vertex in square(9, 9, 1, False)]]], degrees),
+        "S2_TRACK": (23, [[[[0, 0], [1, 1]], [[2, 2], [3, -3]]]] * 3, degrees),
+        "S3_GATE": (8, [[[[1, 2], [1, 2]]]] * 3, degrees[:-1]),
+        "S4_MARKER": (1, [[[[1, 2]]]] * 3, b" "),
+    }
+    files = make_set("office=1/S5_MARKER", fields, names, 1, [None] * 3) | make_set("office=1/S6_PLOT", fields, [], 5)
+    for stem, (code, shapes, system) in sets.items():
+        files |= make_set(f"office=1/{stem}", fields, names, code, shapes, deleted=[1] * (code == 23))
+        files[f"office=1/{stem}.prj"] = system
+    return files | make_set("S7_NOTE", fields, names) | {"S7_NOTE.prj": degrees, "office=1/S6_PLOT.prj": degrees}
+
+
 def _deliveries():
     def changes(stem, *edits, deleted=()):
         records = [

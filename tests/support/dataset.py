@@ -85,12 +85,14 @@ class Dataset:
 
     @cached_property
     def sets(self):
-        rows = {row["file_path"]: row for row in self.table("archive_files")}
+        return self.sets_in("archive_files")
+
+    def sets_in(self, table):
+        rows = {row["file_path"]: row for row in self.table(table)}
 
         def parts(path):
-            return {
-                end: rows[path[:-3] + end]["file_bytes"] for end in ("dbf", "shp", "cpg") if path[:-3] + end in rows
-            }
+            present = (end for end in ("dbf", "shp", "cpg", "prj") if path[:-3] + end in rows)
+            return {end: rows[path[:-3] + end]["file_bytes"] for end in present}
 
         return [Set(path, rows[path], parts(path)) for path in sorted(rows) if path.endswith(".dbf")]
 

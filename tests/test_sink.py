@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from mapsheaf import read_layer, write_layer
-from mapsheaf.sources import attributes, dbf, storage
+from mapsheaf import finish_interrupted, read_layer, write_layer
+from mapsheaf.plans import publishing
+from mapsheaf.sources import attributes, dbf, publication, storage
 from mapsheaf.sources.datasource import ShapeDataSource
 from mapsheaf.sources.listing import Search
 from mapsheaf.sources.options import WriteOptions
@@ -21,6 +22,7 @@ from mapsheaf.sources.schema import field_metadata
 from mapsheaf.sources.sink import ShapeStreamWriter, ShapeWriter
 from mapsheaf.sources.volumes import SetFormat
 from tests.support import files
+from tests.support.awkward import write_awkward_tables
 from tests.support.compare import LINES, MULTIPOINT, POINT, POLYGONS, rows
 from tests.support.dataset import G
 from tests.support.plane import square
@@ -216,3 +218,36 @@ def test_a_stream_batch_that_is_run_again_is_published_once(tmp_path, monkeypatc
     writer.commit(stage(writer, 2, 1), 0)
     writer.commit(stage(writer, 3), 1)
     assert visible_ids(tmp_path) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("rounds_done", [1, 2])
+@pytest.mark.parametrize(("failure", "left"), [(OSError, [0, 1]), (SystemExit, [5, 6, 7])])
+def test_a_commit_by_tasks_is_taken_back_if_it_fails_and_finished_if_its_writer_dies(
+    spark, tmp_path, monkeypatch, rounds_done, failure, left
+):
+    write_layer(spark.range(2), tmp_path)
+    calls, move_in_tasks = iter(range(1, 9)), publication._move_in_tasks
+
+    def breaking_off(*arguments, **keywords):
+        move_in_tasks(*arguments, **keywords)
+        if next(calls) == rounds_done:
+            raise failure
+
+    monkeypatch.setattr(publication, "_move_in_tasks", breaking_off)
+    with pytest.raises(failure):
+        write_layer(spark.range(5, 8), tmp_path, mode="overwrite")
+    finish_interrupted(spark, tmp_path)
+    assert visible_ids(tmp_path) == left
+    assert not (tmp_path / publication.MARKER).exists()
+
+
+def test_two_layers_appear_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    def failing_on_flat_points(frame, path, layer, **options):
+        write_layer(frame.where(F.assert_true(F.lit(layer == "PLACES3D"), "stopped").isNull()), path, layer, **options)
+
+    write_layer(spark.range(2), tmp_path / "out")
+    before = set((tmp_path / "out").iterdir())
+    monkeypatch.setattr(publishing, "write_layer", failing_on_flat_points)
+    with pytest.raises(Exception, match="stopped"):
+        publishing.point_z_layer_write(spark, str(write_awkward_tables(tmp_path)), tmp_path / "out")
+    assert set((tmp_path / "out").iterdir()) == before
