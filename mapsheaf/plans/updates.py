@@ -33,25 +33,26 @@ def road_change_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """The current road links: those of the archive with each link's last delivered edit applied.
 
     The table ``roads`` keeps removed links as markers, so that an older edit which arrives late can't
-    revive them. Unsound sets and unusable edits go to tables of their own.
+    revive them. Unsound sets and unusable edits go to tables of their own. The ``ledger`` notes which files have
+    been dealt with, so a later run only reads the sets that have got a file since.
     """
     folder = output_folder(spark, output, "road-updates")
-    checked = runtime.checkpoint(_checked_sets(spark, data_dir, ROAD_CHANGES.name))
-    records = runtime.checkpoint(change_records(checked))
-    edits = records.where(is_edit())
     links = inputs.features(spark, data_dir, ROADS).where("LINK_ID IS NOT NULL")
-    archived = names.conform(first_per_key(links, ["LINK_ID"], freshest_first()), edits.schema)
-
-    roads = StoredTable(spark, f"{folder}/roads", fold=_with_edits_applied)
-    runtime.run_concurrently(
+    columns = f"issued_at timestamp, delivery_id bigint, file_name string, rec bigint, {ROAD_CHANGES.schema()}"
+    archived = names.conform(first_per_key(links, ["LINK_ID"], freshest_first()), columns)
+    roads, ledger = StoredTable(spark, f"{folder}/roads", fold=_with_edits_applied), StoredTable(spark, f"{folder}/ledger")
+
+    files = deliveries.delivered_parts(table(spark, data_dir, "delivery_files"), ("dbf", "shp"), ROAD_CHANGES.name)
+    arrivals = files.select(*deliveries.SET_KEY, "ending").distinct()
+    if ledger.labels():
+        arrivals = arrivals.join(ledger.read(), arrivals.columns, "left_anti")
+    _, (arrivals, found) = runtime.run_concurrently(
         spark,
-        [
-            lambda: roads.replace(archived, label="archive"),
-            lambda: StoredTable(spark, f"{folder}/unsound_sets").replace(deliveries.unsound(checked)),
-            lambda: StoredTable(spark, f"{folder}/unusable_edits").replace(records.where(~is_edit())),
-        ],
+        [lambda: roads.replace(archived, label="archive"), lambda: runtime.checkpoint_with(arrivals, n=F.count("*"))],
     )
-    roads.append(_last_edits(edits))
+    if found["n"]:
+        _merge_changes(files, runtime.broadcast_if_few(arrivals, found["n"]), roads, folder)
+        ledger.append(arrivals)
     current = roads.read().where(~F.col("EDIT").eqNullSafe(REMOVAL))
     return names.conform(current, f"{ROADS.schema()}, delivery_id bigint")
 
@@ -128,6 +129,30 @@ def is_edit() -> Column:
     return F.col("LINK_ID").isNotNull() & F.col("EDIT").isNotNull() & F.col("EDIT").isin(UPSERT, REMOVAL)
 
 
+def _merge_changes(files: DataFrame, changed: DataFrame, roads: StoredTable, folder: str) -> None:
+    """Check and apply the sets that ``changed`` names. Doing so again after a stop leaves the same tables."""
+    spark = files.sparkSession
+    paired = deliveries.pair_files(files.join(changed, deliveries.SET_KEY, "left_semi"))
+    checked = runtime.checkpoint(deliveries.check_sets(paired))
+    records = runtime.checkpoint(change_records(checked))
+
+    def set_aside(name: str, rows: DataFrame) -> None:
+        kept = StoredTable(spark, f"{folder}/{name}")
+        if kept.labels():
+            rows = rows.unionByName(kept.read().join(changed, deliveries.SET_KEY, "left_anti"))
+        kept.replace(rows)
+
+    unusable = records.where(~is_edit()).withColumn("stem", names.stem(F.col("file_name")))
+    runtime.run_concurrently(
+        spark,
+        [
+            lambda: roads.append(_last_edits(records.where(is_edit()))),
+            lambda: set_aside("unsound_sets", deliveries.unsound(checked)),
+            lambda: set_aside("unusable_edits", unusable),
+        ],
+    )
+
+
 def _last_edits(edits: DataFrame) -> DataFrame:
     return last_per_key(edits, ["LINK_ID"], F.struct(*EDIT_ORDER))
 

@@ -3,15 +3,18 @@
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import mapsheaf
 from mapsheaf.operators.conversion import convert_archive
-from mapsheaf.plans import loading, streams
-from mapsheaf.sources import storage, tables
+from mapsheaf.plans import loading, side_files, streams, updates
+from mapsheaf.sources import deliveries, storage, tables
 from mapsheaf.sources.packed import restored_folder, write_files
 from mapsheaf.sources.tables import StoredTable
+from mapsheaf.streaming.feeds import catch_up_in_batches, table_stream
 from tests.support.awkward import RULE, write_awkward_tables
 from tests.support.compare import check, rows, same_rows
 from tests.support.files import make_set, save
@@ -64,38 +67,111 @@ def test_a_conversion_goes_on_after_a_stop_and_takes_in_new_sets(spark, tmp_path
     assert converted["TWO"].read().schema["V"].metadata == {"fieldLength": 4, "decimalCount": 0, "fieldType": 78}
 
 
-def test_a_watched_folder_counts_a_late_old_file_once(spark, tmp_path):
+def test_a_watched_folder_counts_a_late_old_file_of_any_name_once(spark, tmp_path):
     archive = save(tmp_path / "in", make_set("region=1/Z1_ROAD_RULES", RULE, [(1, "weight", "3.5", "", "")]))
     assert rows(streams.watch_road_rules(spark, archive, f"{tmp_path}/out")) == [(1, "weight", 1, 1, 3.5)]
-    save(tmp_path / "in", make_set("region=1/Z2_ROAD_RULES", RULE, [(2, "weight", "7", "", "")] * 2))
-    os.utime(f"{archive}/region=1/Z2_ROAD_RULES.dbf", (1, 1))
+    save(tmp_path / "in", make_set("region=1/_Z2_ROAD_RULES", RULE, [(2, "weight", "7", "", "")] * 2))
+    os.utime(f"{archive}/region=1/_Z2_ROAD_RULES.dbf", (1, 1))
     assert rows(streams.watch_road_rules(spark, archive, f"{tmp_path}/out")) == [(1, "weight", 3, 2, 7.0)]
 
 
+def forget_last_commit(checkpoint):
+    """As if a stream had been stopped after storing its last batch but before noting that."""
+    last = max(int(entry.name) for entry in (checkpoint / "commits").glob("[0-9]*"))
+    for entry in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / entry).unlink()
+    return last
+
+
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "table", "first_files"),
     [
-        (streams.stream_delivery_ingest, "delivery_files"),
-        (streams.stream_road_upsert, "delivery_files"),
-        (streams.stream_overdue_sets, "delivery_files"),
-        (streams.stream_survey_counts, "places"),
-        (streams.stream_layer_write, "places"),
+        (streams.stream_delivery_ingest, "delivery_files", 1),
+        (streams.stream_road_upsert, "delivery_files", 2),
+        (streams.stream_overdue_sets, "delivery_files", 3),
+        (streams.stream_survey_counts, "places", 2),
+        *((streams.stream_layer_write, "places", first_files) for first_files in (1, 2, 3)),
     ],
 )
-def test_a_stream_that_repeats_a_batch_and_gets_more_rows_ends_like_an_undisturbed_one(spark, tmp_path, job, table):
+def test_a_stream_that_repeats_a_batch_and_gets_more_rows_ends_like_an_undisturbed_one(
+    spark, tmp_path, job, table, first_files
+):
     expected = rows(job(spark, str(write_awkward_tables(tmp_path))))
     everything, feed = pq.read_table(tmp_path / f"{table}.parquet"), tmp_path / "feed" / f"{table}.parquet"
     feed.mkdir(parents=True)
     for part in range(4):
         pq.write_table(everything[part::4], feed / f"{part}.parquet")
-        if part == 2:
+        if part + 1 == first_files:
             job(spark, str(feed.parent), tmp_path / "out")
-            # As if the job had been stopped after storing its last batch but before noting that.
-            for entry in ("2", ".2.crc"):
-                (tmp_path / "out" / "checkpoint" / "commits" / entry).unlink()
+            forget_last_commit(tmp_path / "out" / "checkpoint")
     same_rows(rows(job(spark, str(feed.parent), tmp_path / "out")), expected)
 
 
+def test_a_table_of_one_plain_file_takes_several_batches(spark, tmp_path):
+    places, sizes = write_awkward_tables(tmp_path) / "places.parquet", []
+    stream = table_stream(spark, str(places), "place_id bigint", 3, f"{tmp_path}/feed")
+    catch_up_in_batches(stream, f"{tmp_path}/checkpoint", lambda batch, label: sizes.append(batch.count()))
+    assert len(sizes) == 3 and sum(sizes) == pq.read_metadata(places).num_rows
+
+
+def roads(folder, *numbers):
+    line = [[[0.0, 0.0], [1.0, 1.0]]]
+    sets = (make_set(f"region={n % 2}/Z{n}_ROAD_GENERAL1", [("LINK_ID", "N", 4)], [(n,)], 3, [line]) for n in numbers)
+    return save(folder, *sets)
+
+
+def test_a_mirror_takes_each_new_set_once_and_fails_on_a_damaged_one(spark, tmp_path):
+    def mirrored():
+        return sorted(row.LINK_ID for row in streams.stream_layer_mirror(spark, str(tmp_path), tmp_path / "out").collect())
+
+    (tmp_path / "archive_files").mkdir()
+    assert mirrored() == []
+    roads(tmp_path / "archive_files", 4, 6, 8)
+    assert mirrored() == [4, 6, 8]
+    assert forget_last_commit(tmp_path / "out" / "checkpoint") > 0
+    roads(tmp_path / "archive_files", 1, 2)
+    assert mirrored() == [1, 2, 4, 6, 8]
+    # The damage is made up for the test.
+    save(tmp_path / "archive_files", {"Z9_ROAD_GENERAL1.dbf": b"cut"})
+    with pytest.raises(Exception, match="Z9_ROAD_GENERAL1.dbf"):
+        mirrored()
+
+
+def test_the_format_streams_a_folder_by_itself(spark, tmp_path):
+    mapsheaf.register(spark)
+    batches = []
+    for numbers in ((5, 7), (2,)):
+        reader = spark.readStream.format("shape").options(ledger=f"{tmp_path}/ledger", maxBytesPerTrigger=10_000)
+        stream = reader.option("shapeType", "ROAD_GENERAL1").load(roads(tmp_path / "in", *numbers))
+        links = stream.select("LINK_ID", "region")
+        catch_up_in_batches(links, f"{tmp_path}/checkpoint", lambda batch, _: batches.append(rows(batch)), until_idle=True)
+    assert batches == [[(5, 1)], [(7, 1)], [(2, 0)]]
+
+
+def test_road_changes_are_read_once_and_a_late_older_edit_loses(spark, tmp_path, monkeypatch):
+    folder, log = str(write_awkward_tables(tmp_path)), tmp_path / "delivery_files.parquet"
+    expected, everything = rows(updates.road_change_upsert(spark, folder, tmp_path / "at once")), pq.read_table(log)
+    newest_first = everything.sort_by([("issued_at", "descending")])
+    newest_first = newest_first.filter(pc.match_substring(newest_first["file_name"], "ROAD_CHANGE"))
+    for arrived in (newest_first[: len(newest_first) // 2], everything):
+        pq.write_table(arrived, log)
+        updates.road_change_upsert(spark, folder, tmp_path / "out")
+
+    written = set((tmp_path / "out").rglob("*"))
+    monkeypatch.delattr(deliveries, "check_sets")
+    same_rows(rows(updates.road_change_upsert(spark, folder, tmp_path / "out")), expected)
+    assert set((tmp_path / "out").rglob("*")) == written
+    for name in ("unsound_sets", "unusable_edits"):
+        same_rows(*(rows(StoredTable(spark, tmp_path / run / name).read()) for run in ("out", "at once")))
+
+
+def test_a_side_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    hidden = spark.createDataFrame([("_b.csv", "address_id")], "file_name string, file_text string")
+    hidden.write.parquet(f"{tmp_path}/csv_files.parquet")
+    with pytest.raises(Exception, match="would skip the file _b.csv"):
+        side_files.csv_folder_read(spark, str(tmp_path))
+
+
 def test_jobs_read_a_plain_archive_folder_where_it_lies(spark, tmp_path):
     save(tmp_path / "archive_files", make_set("Z1_ROAD_RULES", RULE, [(1, "weight", "3.5", "", "")]))
     assert (
