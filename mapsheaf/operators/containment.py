@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, grid
+from mapsheaf.functions.building import let
 from mapsheaf.model import GEOMETRY, POLYGON
-from mapsheaf.operators.joins import attach
 
 VERTICES_PER_TILE = 4
 
@@ -24,7 +24,7 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequ
     """One row per point (x, y) and polygon that it is in or on, with ``polygon_ids`` and ``on_border``.
 
     A point is in a polygon if a ray from it crosses the rings an odd number of times; a point in none
-    keeps one row with nulls. Each position is tested once, however many points share it.
+    keeps one row with nulls. The points are read once and keep their columns; identical rows count as one point.
     ``polygon_ids`` must identify the polygons, whose geometry must be usable.
     """
     box, x, y = F.col("box"), F.col("x"), F.col("y")
@@ -33,21 +33,20 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequ
     boxed = polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(GEOMETRY, POLYGON).alias("box"))
     sized, found = runtime.checkpoint_with(boxed.withColumn("side", side), sides=F.collect_set("side"))
 
-    probes = (
-        points.select(x, y).distinct().withColumn("side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
-    )
+    sides = list(found["sides"]) or [1.0]
+    probes = points.withColumn("side", F.explode(F.lit(sides)))
     # Spark can't foresee how many tiles there will be, so it mustn't decide to broadcast them.
     tiles = _tiles(runtime.over_all_cores(sized), polygon_ids).hint("merge")
-    pairs = grid.with_cell(probes, F.col("side")).join(tiles, ["cell_x", "cell_y", "side"])
+    pairs = grid.with_cell(probes, F.col("side")).join(tiles, ["cell_x", "cell_y", "side"], "left")
     crossings = F.aggregate("edges", F.col("beyond"), lambda count, edge: count + _crossings(edge, x, y))
-    # As a generator, the count both filters and gives on_border, yet is computed once.
-    if_inside = F.filter(F.array(crossings), lambda count: count.isNull() | (count % 2 == 1))
-    hits = (
-        pairs.where(geometry.boxes_overlap(box, x, y, x, y))
-        .select(x, y, *polygon_ids, F.explode(if_inside).alias("on_border"))
-        .withColumn("on_border", F.isnull("on_border"))
-    )
-    return attach(points, hits, ["x", "y"], "left")
+
+    def if_inside(count: Column) -> Column:
+        return F.when(count.isNull() | (count % 2 == 1), F.struct(*polygon_ids, count.isNull().alias("on_border")))
+
+    # Each task reduces its misses to one empty set per point, which is what gives a point in no polygon its row.
+    hit = F.when(geometry.boxes_overlap(box, x, y, x, y), let(crossings, if_inside))
+    hits = pairs.groupBy(*points.columns).agg(F.collect_set(hit).alias("hits"))
+    return hits.select(*points.columns, F.inline_outer("hits"))
 
 
 def _tiles(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:

@@ -52,7 +52,11 @@ def shortest_distances(
     n_blocks = runtime.task_count(spark, counts["n_arcs"], *arcs_per_block)
     if n_blocks == 1:
         return _solved(arcs.coalesce(1).withColumn("block", F.lit(0)), gates_only=False).drop("block")
-    blocks = runtime.checkpoint(_in_blocks(arcs, n_blocks, resolution).withColumn("block", F.spark_partition_id()))
+    # With a folder per block, a pass reads only the blocks that have news.
+    placed = _in_blocks(arcs, n_blocks, resolution).withColumn("block", F.spark_partition_id())
+    folder = runtime.new_folder(spark, "blocks")
+    placed.write.partitionBy("block").parquet(folder)
+    blocks = spark.read.schema(placed.schema).parquet(folder)
 
     def with_entries(gates: DataFrame, chosen: Column) -> DataFrame:
         # What is known of a gate enters each of its blocks as an arc without cost from the gate to itself.

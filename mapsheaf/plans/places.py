@@ -59,7 +59,8 @@ def place_density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 def places_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district, at any tier, that each place is in or on; a place in none keeps one row of nulls."""
     districts = DISTRICTS.read_usable(spark, data_dir, "tier", GEOMETRY)
-    return points_in_polygons(place_positions(spark, data_dir), districts, ["district_id", "tier"]).drop("x", "y")
+    places = place_positions(spark, data_dir, once=False)
+    return points_in_polygons(places, districts, ["district_id", "tier"]).drop("x", "y")
 
 
 def nearest_street(spark: SparkSession, data_dir: str) -> DataFrame:

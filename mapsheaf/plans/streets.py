@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, measures
 from mapsheaf.model import GEOMETRY, POLYLINE
-from mapsheaf.operators.networks import connected_components, shortest_distances
+from mapsheaf.operators.networks import ARCS_PER_BLOCK, connected_components, shortest_distances
 from mapsheaf.plans.inputs import STREETS
 
 __all__ = ["street_components", "street_reach", "approx_length_quantiles"]
@@ -19,11 +19,12 @@ QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
 QUANTILE_ACCURACY = 5_000
 
 
-def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_components(spark: SparkSession, data_dir: str, block_size: tuple[int, int] = ARCS_PER_BLOCK) -> DataFrame:
     """The connected piece of the network that each street is in; small pieces reveal digitising gaps."""
     streets = _links(spark, data_dir)
     root = ["root_x", "root_y"]
-    rooted = streets.join(connected_components(streets, TYPICAL_STREET_KM).toDF("x1", "y1", *root), ["x1", "y1"])
+    nodes = connected_components(streets, TYPICAL_STREET_KM, block_size)
+    rooted = streets.join(nodes.toDF("x1", "y1", *root), ["x1", "y1"])
     components = rooted.groupBy(*root).agg(
         F.min("street_id").alias("component_id"), F.count("*").alias("n_streets"), F.sum("cost").alias("component_km")
     )
@@ -32,14 +33,14 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def street_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_reach(spark: SparkSession, data_dir: str, block_size: tuple[int, int] = ARCS_PER_BLOCK) -> DataFrame:
     """The driving distance from the nearest trunk road to both ends of each street, minding one-way streets."""
     streets = _links(spark, data_dir, "one_way", F.col("road_class").eqNullSafe("trunk").alias("from_origin"))
     forward = streets.select("x1", "y1", "x2", "y2", "cost", "from_origin")
     # Both ends of a trunk road are origins, so the way back along a one-way trunk can shorten nothing.
     both_ways = streets.where(~F.col("one_way").eqNullSafe(True) | F.col("from_origin"))
     arcs = forward.union(both_ways.select("x2", "y2", "x1", "y1", "cost", "from_origin"))
-    distances = runtime.checkpoint(shortest_distances(arcs, TYPICAL_STREET_KM))
+    distances = runtime.checkpoint(shortest_distances(arcs, TYPICAL_STREET_KM, block_size))
     return (
         streets.join(distances.toDF("x1", "y1", "start_km"), ["x1", "y1"], "left")
         .join(distances.toDF("x2", "y2", "end_km"), ["x2", "y2"], "left")

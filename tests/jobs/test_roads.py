@@ -88,7 +88,8 @@ def test_stream_archive_watch(spark, data):
     check(streams.stream_archive_watch(spark, data.folder), schema, expected)
 
 
-def test_street_components(spark, data):
+@pytest.mark.parametrize("n_blocks", [1, 3])
+def test_street_components(spark, data, n_blocks):
     usable = data.usable("streets").values()
     roots, expected = graphs.components(map(ends, usable)), []
     for group in grouped(usable, lambda street: roots[ends(street)[0]]).values():
@@ -97,10 +98,12 @@ def test_street_components(spark, data):
         )
         expected += [(street["street_id"], *summary) for street in group]
     schema = "street_id bigint, component_id bigint, n_streets bigint, component_km double"
-    check(streets.street_components(spark, data.folder), schema, expected, 1e-9)
+    block_size = (math.ceil(len(usable) / n_blocks),) * 2
+    check(streets.street_components(spark, data.folder, block_size), schema, expected, 1e-9)
 
 
-def test_street_reach(spark, data):
+@pytest.mark.parametrize("n_blocks", [1, 3])
+def test_street_reach(spark, data, n_blocks):
     usable = data.usable("streets").values()
     arcs = [(*ends(street), plane.length(street[G])) for street in usable]
     arcs += [(end, start, cost) for (start, end, cost), street in zip(arcs, usable) if not street["one_way"]]
@@ -108,7 +111,8 @@ def test_street_reach(spark, data):
         arcs, [end for street in usable if street["road_class"] == "trunk" for end in ends(street)]
     )
     expected = [(street["street_id"], *map(found.get, ends(street))) for street in usable]
-    check(streets.street_reach(spark, data.folder), "street_id bigint, start_km double, end_km double", expected, 1e-9)
+    reach = streets.street_reach(spark, data.folder, (math.ceil(2 * len(usable) / n_blocks),) * 2)
+    check(reach, "street_id bigint, start_km double, end_km double", expected, 1e-9)
 
 
 def test_approx_length_quantiles(spark, data):
