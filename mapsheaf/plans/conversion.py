@@ -1,29 +1,49 @@
-"""Turning the archive into other forms: tables, checked tables, larger sets and GeoJSON."""
+"""Turning the archive into other forms: tables, checked tables, larger sets, GeoJSON, GeoParquet and ZIP files."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
 from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheaf import model, runtime
-from mapsheaf.functions.geometry import vertex_count
+from mapsheaf.functions.geometry import is_usable, vertex_count
 from mapsheaf.functions.names import conform, folder_number, quoted
-from mapsheaf.model import FILE, GEOMETRY, RECORD, SET_NAME
+from mapsheaf.model import CELLS, FAMILY_COLUMNS, FILE, GEOMETRY, POLYLINE, RECORD, SET_NAME
 from mapsheaf.operators.checks import FieldRule, with_faults
 from mapsheaf.operators.conversion import convert_archive, layer_table
 from mapsheaf.plans import inputs
 from mapsheaf.plans.inputs import ORIGIN, ROADS, archive_folder, output_folder
-from mapsheaf.sources import catalog
-from mapsheaf.sources.attributes import WIDEST_FIELD
+from mapsheaf.sources import catalog, dbf, geoparquet, shp
+from mapsheaf.sources.attributes import WIDEST_FIELD, fields_for
 from mapsheaf.sources.geojson import read_geojson, write_geojson
 from mapsheaf.sources.layers import read_layer, read_own_layers, write_layer
-from mapsheaf.sources.options import DECLARED_ENCODING
-from mapsheaf.sources.schema import LENGTH_KEY, NAME_KEY, attribute_names, field_metadata, make_room, stored_field
-
-__all__ = ["archive_to_tables", "feature_quarantine", "layer_compaction", "layer_transcode", "geojson_export"]
+from mapsheaf.sources.options import DECLARED_ENCODING, WriteOptions
+from mapsheaf.sources.packages import package_entries, write_packages
+from mapsheaf.sources.publication import publishing
+from mapsheaf.sources.schema import (
+    LENGTH_KEY,
+    NAME_KEY,
+    attribute_names,
+    field_metadata,
+    make_room,
+    stored_field,
+    stored_name,
+    virtual_schema,
+)
+
+__all__ = [
+    "archive_to_tables",
+    "feature_quarantine",
+    "layer_compaction",
+    "layer_transcode",
+    "geojson_export",
+    "geoparquet_export",
+    "sheet_zip_packages",
+]
 
 # The most that one stored byte can grow to: a half-width kana, or the mark for a cut character.
 UTF8_BYTES_PER_BYTE = 3
@@ -62,20 +82,20 @@ def feature_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     return reduce(DataFrame.union, faults).select(*ORIGIN, "field_name", "own_layer", "reason", "found_value")
 
 
-def layer_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the many small road sets into one per region, or several where a file would pass 256 MB.
+def layer_compaction(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_file_bytes: int = WriteOptions.max_file_bytes
+) -> DataFrame:
+    """Merge the many small road sets into one per region, or several where a new file would pass 256 MB.
 
     Fields keep their type letter and decimals and take their greatest width, so no value changes.
     """
     archive, folder = archive_folder(spark, data_dir), output_folder(spark, output, "compacted")
     roads = read_layer(spark, archive, ROADS.name, provenance=True)
-    content = [*map(quoted, attribute_names(roads.schema)), *{GEOMETRY}.intersection(roads.columns)]
-    sizes = (
-        catalog.find_sets(spark, archive, ROADS.name)
-        .groupBy(_region_set(F.col("file_path")))
-        .agg(F.greatest(F.sum("dbf_size"), F.sum("shp_size")).alias("n_bytes"))
-    )
-    write_layer(roads.select(*content, _region_set(F.col(FILE))), folder, ROADS.name, mode="overwrite", set_bytes=sizes)
+    attributes, shapes = attribute_names(roads.schema), [*{GEOMETRY}.intersection(roads.columns)]
+    fields = fields_for([roads.schema[name] for name in attributes])
+    sizes = _output_sizes(read_layer(spark, archive, ROADS.name, schema=roads.select(FILE, *shapes).schema), fields)
+    content = roads.select(*map(quoted, attributes), *shapes, _region_set(F.col(FILE)))
+    write_layer(content, folder, ROADS.name, mode="overwrite", set_bytes=sizes, maxFileBytes=max_file_bytes)
 
     compacted = read_layer(spark, folder, ROADS.name)
     name_width = compacted.schema["NAME"].metadata[LENGTH_KEY] if "NAME" in compacted.columns else None
@@ -113,6 +133,58 @@ def geojson_export(spark: SparkSession, data_dir: str, output: str | None = None
     return read_geojson(spark, folder, properties, model.POLYGON)
 
 
+def geoparquet_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each layer that has geometry as the GeoParquet dataset ``layer-<name>``, and read them all back."""
+    folder = output_folder(spark, output, "geoparquet")
+    headers = runtime.checkpoint(inputs.archive_headers(spark, data_dir))
+    found = read_own_layers(headers, provenance=True, mixedGeometry=True, dimensions=3, encoding=DECLARED_ENCODING)
+    layers = {layer: inputs.with_origin(rows) for layer, rows in found.items() if model.geometry_columns(rows.schema)}
+    datasets = {layer: f"layer-{quote(layer, safe='')}" for layer in layers}
+    with publishing(spark, folder) as publication:
+        publication.displace_files(".parquet")
+        runtime.run_concurrently(
+            spark, (partial(geoparquet.add_dataset, publication, datasets[layer], layers[layer]) for layer in layers)
+        )
+
+    def read_back(layer: str) -> DataFrame:
+        stored = spark.read.parquet(f"{folder}/{datasets[layer]}")
+        name = [F.col(quoted(column.name)) for column in layers[layer].schema if stored_name(column) == "NAME"]
+        text = F.coalesce(*name, F.lit(None)).cast("string")
+        return stored.select(F.lit(layer), *ORIGIN, text, F.hex(geoparquet.WKB), f"{geoparquet.BBOX}.*")
+
+    box = ", ".join(f"{side} double" for side in model.BOX)
+    columns = f"own_layer string, file_path string, rec bigint, NAME string, wkb_hex string, {box}"
+    parts = runtime.run_concurrently(spark, (partial(read_back, layer) for layer in layers))
+    return reduce(DataFrame.union, parts, spark.createDataFrame([], columns).limit(0))
+
+
+def sheet_zip_packages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pack each sheet's files as one ZIP download; returns their entries, with what loading each set from there gives."""
+    folder = output_folder(spark, output, "packages")
+    package_path = F.concat(F.regexp_extract("file_path", r"(?s)^(?:.*/)?[^_ .]*", 0), F.lit(".zip"))
+    write_packages(catalog.find_files(spark, archive_folder(spark, data_dir)), package_path, folder)
+
+    features = read_layer(spark, folder, schema=virtual_schema(FILE, CELLS, *FAMILY_COLUMNS.values()), packages=True)
+    n_vertices = F.coalesce(*(F.nullifzero(vertex_count(column, family)) for family, column in FAMILY_COLUMNS.items()))
+    values = F.filter(CELLS, lambda cell: cell["text"].isNotNull() | cell["whole"].isNotNull() | cell["real"].isNotNull())
+    counts = {"n_features": F.count("*"), "n_vertices": F.sum(n_vertices), "n_values": F.sum(F.size(values))}
+    loaded = features.groupBy(F.col(FILE).alias("file_path")).agg(*(n.alias(name) for name, n in counts.items()))
+    for_sets = [F.when(F.col("entry_name").endswith(".dbf"), F.zeroifnull(name)).alias(name) for name in counts]
+    entries = package_entries(spark, folder).join(loaded, "file_path", "left")
+    return entries.select("package_path", "entry_name", "n_bytes", "sha256", *for_sets)
+
+
+def _output_sizes(roads: DataFrame, fields: list[dbf.Field]) -> DataFrame:
+    """Per region's set, the bytes of the larger of the .dbf and the .shp that its roads will make."""
+    record = F.lit(0)
+    if GEOMETRY in roads.columns:
+        line = shp.line_record_size(F.size(F.col(GEOMETRY)["lines"]), vertex_count(GEOMETRY, POLYLINE))
+        record = F.when(is_usable(GEOMETRY, POLYLINE), line).otherwise(shp.NULL_RECORD_BYTES)
+    table = len(dbf.header_bytes(fields, 0) + dbf.END_OF_FILE) + F.count("*") * dbf.record_length(fields)
+    larger = F.greatest(table, shp.HEADER_BYTES + F.sum(record))
+    return roads.groupBy(_region_set(F.col(FILE))).agg(larger.alias("n_bytes"))
+
+
 def _feature_sizes(features: DataFrame, layer: str) -> DataFrame:
     def count(values: list[Column]) -> Column:
         return sum((F.coalesce(value.cast("int"), F.lit(0)) for value in values), F.lit(0))

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from mapsheaf.functions import measures, names
 from mapsheaf.model import GEOMETRY, POLYLINE
 from mapsheaf.operators.ranking import first_per_key
-from mapsheaf.plans.inputs import ORIGIN, ROAD_RULES, ROADS, archive_folder, features, output_folder
+from mapsheaf.plans.inputs import (
+    ADMIN_AREAS,
+    ORIGIN,
+    POINTS_OF_INTEREST,
+    ROAD_RULES,
+    ROADS,
+    archive_folder,
+    features,
+    output_folder,
+)
 from mapsheaf.sources.layers import create_view
 from mapsheaf.sources.tables import StoredTable
 
-__all__ = ["sql_view_query", "border_link_dedup", "road_rules_join", "road_length_rollup"]
+__all__ = ["sql_view_query", "sql_old_edition_report", "border_link_dedup", "road_rules_join", "road_length_rollup"]
 
 _CLASS_SUMMARY = """
 SELECT CLASS,
@@ -21,18 +30,46 @@ SELECT CLASS,
        count_if(ONEWAY = 'true') AS n_one_way,
        sum(coalesce(array_size(__geometry__.lines), 0)) AS n_lines,
        avg(WIDTH) AS mean_width,
-       max(SURVEYED) AS last_surveyed
+       string(max(date(SURVEYED))) AS last_surveyed
 FROM archive_roads
 GROUP BY CLASS
 """
+_OLD_EDITIONS = """
+SELECT region, edition,
+       count_if(layer = 'area') AS n_areas,
+       count_if(layer = 'road') AS n_roads,
+       count_if(layer = 'poi') AS n_pois,
+       sum(POP) AS population,
+       string(min(surveyed)) AS oldest_survey,
+       count(DISTINCT category) AS n_categories
+FROM (SELECT region, edition, 'area' AS layer, POP, NULL AS surveyed, NULL AS category FROM old_areas
+      UNION ALL SELECT region, edition, 'road', NULL, date(SURVEYED), NULL FROM old_roads
+      UNION ALL SELECT region, edition, 'poi', NULL, NULL, CATEGORY FROM old_pois)
+GROUP BY region, edition
+"""
 
 
 def sql_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the road layer as the SQL view ``archive_roads`` and summarize it by road class."""
-    create_view(spark, "archive_roads", archive_folder(spark, data_dir), ROADS.name)
+    """Summarize the roads by class, through the SQL view ``archive_roads`` of just the columns needed."""
+    columns = ("LINK_ID", "CLASS", "WIDTH", "ONEWAY", "SURVEYED", GEOMETRY)
+    create_view(spark, "archive_roads", archive_folder(spark, data_dir), ROADS.name, schema=ROADS.schema(*columns))
     return spark.sql(_CLASS_SUMMARY)
 
 
+def sql_old_edition_report(spark: SparkSession, data_dir: str, current_edition: str = "2023b") -> DataFrame:
+    """What is still mapped in old editions, from SQL views that read only those folders and one field each."""
+    archive, is_old = archive_folder(spark, data_dir), [["edition", "<", current_edition]]
+    views = {
+        "old_areas": (ADMIN_AREAS, "POP"),
+        "old_roads": (ROADS, "SURVEYED"),
+        "old_pois": (POINTS_OF_INTEREST, "CATEGORY"),
+    }
+    for name, (layer, field) in views.items():
+        schema = f"region int, edition string, {layer.schema(field)}"
+        create_view(spark, name, archive, layer.name, schema=schema, folderFilter=is_old)
+    return spark.sql(_OLD_EDITIONS)
+
+
 def border_link_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a seamless road table with the freshest feature of each link, and flag conflicting speeds."""
     roads = features(spark, data_dir, ROADS, "LINK_ID", "NAME", "SPEED", "SURVEYED", GEOMETRY)
