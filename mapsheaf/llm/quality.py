@@ -116,9 +116,13 @@ def report(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Words lie between ASCII white space. All measures of a text without words are 0, which makes it too short.
     """
-    split = docs.select(documents.doc_id(), documents.text(), _words(documents.text()).alias("words"))
-    counts = measures(F.col("text"), F.col("words"))
-    measured = split.select("doc_id", *(count.alias(name) for name, count in counts.items()))
+    text = documents.text()
+
+    def all_measures(words: Column) -> Column:
+        return F.struct(*(count.alias(name) for name, count in measures(text, words).items()))
+
+    # Spark moves no filter through a generator, so filtering the report can't make it measure a text twice.
+    measured = docs.select(documents.doc_id(), F.inline_outer(F.transform(F.array(_words(text)), all_measures)))
     return measured.withColumn("rejected_by", first_rejection(rules, measured))
 
 

@@ -32,6 +32,7 @@ LEAST_SUBWORDS = 64
 LEARNING_RATE, PENALTY = 0.03, 0.5
 
 _CHUNK_BYTES = 1 << 18
+_SHINGLE = 5
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Whether an ASCII character, or (last) any other, belongs to a word.
 _IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
@@ -132,7 +133,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _min_hash(seed: int) -> Column:
     def least(words: Column) -> Column:
-        return F.array_min(F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, 5), F.lit(seed))))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - (_SHINGLE - 1), F.lit(1)))
+        return F.array_min(F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, _SHINGLE), F.lit(seed))))
 
     return let(F.split("text", " "), least)
 

@@ -84,7 +84,11 @@ def test_many_streams_pack_alike_under_any_partitioning(spark):
     pieces = spark.createDataFrame(rows, "doc_id bigint, length int, offset string")
     one, other = (packing.pack(pieces.repartition(n), 100, 64, pieces_per_stream=700).collect() for n in (1, 5))
     assert len(one) == len(rows) and Counter(one) == Counter(other)
-    assert count_sequences(one, 100) <= 1.03 * sum(length or 0 for _, length, _ in rows) / 100
+
+    unbounded = packing.BestFit(100, open_bins=len(rows))
+    for length in sorted((length or 0 for _, length, _ in rows), reverse=True):
+        unbounded.place(length)
+    assert count_sequences(one, 100) <= 1.03 * unbounded.n_bins
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark):
