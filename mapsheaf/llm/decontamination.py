@@ -53,7 +53,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFram
     """A row with ``n_words`` for every document, and one with ``spans`` and ``item_ids`` for each that is hit."""
     if window < 1:
         raise ValueError("A window has at least one word")
-    items, found = runtime.checkpoint_with(_item_seeds(benchmark, window), n=F.count("*"), lengths=F.collect_set("length"))
+    seeds = _item_seeds(benchmark, window)
+    items, found = runtime.checkpoint_with(seeds, n=F.count("*"), lengths=F.collect_set("length"))
     scanned = runtime.checkpoint(_document_seeds(docs, sorted(found["lengths"]), _bitmap(items, found["n"])))
 
     key = ["length", "fingerprint"]

@@ -43,4 +43,5 @@ def merged_spans(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), lambda e: united(starts, e)))
+    all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(all_starts, lambda starts: let(all_ends, lambda ends: united(starts, ends)))

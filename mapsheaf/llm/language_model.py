@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
@@ -65,8 +65,9 @@ def score(
         ngrams = _exploded(blocks, order, share, passes).repartition(n_tasks, "ngram")
         if held_out:
             # A block knows its own counts, so only n-grams that occur in several blocks need looking up.
-            table = ngrams.groupBy("ngram").agg(F.sum("n").alias("count"), (F.min("place") < F.max("place")).alias("shared"))
-            table, elsewhere = table.where("shared"), F.col("count") - F.col("n")
+            is_shared = (F.min("place") < F.max("place")).alias("is_shared")
+            table = ngrams.groupBy("ngram").agg(F.sum("n").alias("count"), is_shared).where("is_shared")
+            elsewhere = F.col("count") - F.col("n")
         else:
             table = _exploded(corpus, order, share, passes).groupBy("ngram").agg(F.sum("n").alias("count"))
             elsewhere = F.col("count")
@@ -117,12 +118,13 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, dict[str, int
 
     encoded = documents.map_chunks(docs.select(documents.doc_id(), documents.utf8()), encode, _BLOCK, block_bytes)
     placed = encoded.withColumns({"task": F.spark_partition_id(), "rank": F.monotonically_increasing_id() % (1 << 33)})
-    stored, found = runtime.checkpoint_with(placed, blocks=F.count("*"), words=F.sum("n_words"), tasks=F.max("task") + 1)
+    totals = {"blocks": F.count("*"), "words": F.sum("n_words"), "tasks": F.max("task") + 1}
+    stored, found = runtime.checkpoint_with(placed, **totals)
     found = {name: value or 0 for name, value in found.items()}
     return stored.withColumn("block", (F.col("rank") * found["tasks"] + F.col("task")).cast("int")), found
 
 
-def _by_block(frame: DataFrame, n_tasks: int):
+def _by_block(frame: DataFrame, n_tasks: int) -> GroupedData:
     return frame.repartition(n_tasks, "block").groupBy("block")
 
 
@@ -152,7 +154,13 @@ def _count_list(found: pa.Table) -> pa.Table:
 
 
 def _scores(
-    block: _Block, elsewhere: dict[int, np.ndarray], n_words: int, held_out: bool, order: int, backoff: float, passes: int
+    block: _Block,
+    elsewhere: dict[int, np.ndarray],
+    n_words: int,
+    held_out: bool,
+    order: int,
+    backoff: float,
+    passes: int,
 ) -> pa.Table:
     """Back off from each word's longest n-gram, working upwards: a known n-gram replaces the score so far."""
     owners = ragged.owners(block.sizes)

@@ -31,7 +31,7 @@ class BestFit:
     """Online best fit with at most ``open_bins`` bins open; when another is needed, the fullest is closed for good.
 
     Bit f of a bitset says whether some open bin has exactly f free, so the best fit is the lowest bit at or above an
-    item's length, and the fullest bin the lowest bit of all. Among equally full bins the one that waited longest is used.
+    item's length, and the fullest bin the lowest bit of all. Of equally full bins, the one that waited longest wins.
     """
 
     def __init__(self, capacity: int, open_bins: int):
@@ -136,11 +136,12 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Assemble packed pieces. Per sequence: sequence_id, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Join packed pieces. Per sequence_id: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias("ids")
     gathered = packed.groupBy("sequence_id").agg(pieces)
-    return gathered.select("sequence_id", ids, F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
+    borders = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return gathered.select("sequence_id", ids, *borders)
 
 
 def _lowest_bit(bits: int) -> int:

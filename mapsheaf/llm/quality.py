@@ -1,9 +1,9 @@
 """Rejecting junk by a cascade of rules, all of them built-in Spark expressions.
 
 The rules follow Rae et al., "Scaling language models: methods, analysis and insights from training Gopher", 2021, but
-leave out those that suit only English. A cascade stops at the first rule that rejects a document, so it is cheapest with
-the rules in the order of rejections per cost (Hellerstein and Stonebraker, "Predicate migration", 1993). Both are
-measured on a sample. The order never changes which documents are kept.
+leave out those that suit only English. A cascade stops at the first rule that rejects a document, so it is cheapest
+with the rules in the order of rejections per cost (Hellerstein and Stonebraker, "Predicate migration", 1993). Both
+are measured on a sample. The order never changes which documents are kept.
 """
 
 from __future__ import annotations

@@ -59,8 +59,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = toxicity.train(docs, table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,7 +100,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(documents.utf8()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return sharding.with_shard(sharding.with_slot(sharding.with_shard(sized, N_SHARDS)), N_SHARDS + 1, name="grown_shard")
+    placed = sharding.with_slot(sharding.with_shard(sized, N_SHARDS))
+    return sharding.with_shard(placed, N_SHARDS + 1, name="grown_shard")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

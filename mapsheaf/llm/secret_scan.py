@@ -1,7 +1,8 @@
 """Finding and masking credentials, with built-in Spark expressions only.
 
 Patterns find secrets of known forms. Any other long token is judged by two character Markov models, one of random
-strings and one of ordinary identifiers: it is a secret if the first explains it clearly better. Scanning has no shuffle.
+strings and one of ordinary identifiers: it is a secret if the first explains it clearly better.
+Scanning needs no shuffle.
 """
 
 from __future__ import annotations
@@ -31,7 +32,12 @@ class Form(NamedTuple):
 
 
 FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Form(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        least_length=12,
+    ),
     Form("access", "AKIA[A-Z0-9]{14,}"),
     Form("hex", "[0-9a-f]{16,}"),
 )
@@ -56,7 +62,8 @@ class MarkovScorer:
     def bits_per_character(self, token: Column) -> Column:
         """The log-likelihood ratio of a token over its length."""
         table = _constant((round(ratio, 3) for ratio in self.log_ratios), "double")
-        return F.try_divide(F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + table[step]), F.length(token))
+        bits = F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
+        return F.try_divide(bits, F.length(token))
 
 
 def train(samples: DataFrame, threshold: float = 1.0) -> MarkovScorer:
@@ -81,7 +88,8 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 2000, max_phrases: int
     one_in = max(docs.count() // sample_docs, 1)
     chosen = docs.where(F.pmod(F.xxhash64(documents.identity()), one_in) == 0)
     pairs = F.regexp_extract_all(documents.text(), F.lit("(?<![A-Za-z])[A-Za-z]{2,40} [A-Za-z]{2,40}"), 0)
-    phrases = chosen.select(F.explode(pairs).alias("phrase")).distinct().orderBy(F.xxhash64("phrase")).limit(max_phrases)
+    phrases = chosen.select(F.explode(pairs).alias("phrase")).distinct()
+    phrases = phrases.orderBy(F.xxhash64("phrase")).limit(max_phrases)
 
     phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
     base64, number = F.base64(F.unhex(digest)), F.pmod(F.hash(phrase), 2100).cast("string")
@@ -123,7 +131,8 @@ def redact(docs: DataFrame, scorer: MarkovScorer, mask: str = MASK) -> DataFrame
     text = F.col("text").cast("string")
 
     def masked(secrets: Column) -> Column:
-        starts, ends = F.array_prepend(secrets["end"], 0), F.array_append(secrets["start"], F.length(text).cast("bigint"))
+        starts = F.array_prepend(secrets["end"], 0)
+        ends = F.array_append(secrets["start"], F.length(text).cast("bigint"))
         # In a fixed-width encoding a piece is cut without counting through all that precedes it. Each piece gets
         # a byte order mark, or decoding would take one that it starts with for such a mark.
         return let(
@@ -146,8 +155,8 @@ def _matches(text: Column, form: Form, rank: int) -> Column:
 
     def described(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, form.pattern, form.group) if form.group else match
-        fields = {"start": end - F.length(value), "rank": F.lit(rank), "end": end, "kind": F.lit(form.kind), "value": value}
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
+        order = (end - F.length(value)).alias("start"), F.lit(rank).alias("rank")
+        return F.struct(*order, end.alias("end"), F.lit(form.kind).alias("kind"), value.alias("value"))
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
@@ -68,7 +68,7 @@ def with_slot(rows: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> Data
     bits = max(math.ceil(found["n_rows"] / found["n_shards"] / rows_per_section).bit_length(), _LEAST_SECTION_BITS)
     distinct = distinct.withColumn("section", F.shiftright("hash", 64 - bits))
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         return F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")
 
     sizes = distinct.groupBy("shard", "section").agg(F.sum("copies").alias("copies"))

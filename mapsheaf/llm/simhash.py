@@ -2,9 +2,9 @@
 
 See Charikar, "Similarity estimation techniques from rounding algorithms", 2002.
 
-Copies are reduced to one fingerprint first. Distinct fingerprints are joined on their Golay keys, the pairs are verified
-by counting bits, and the links are closed into groups. Fingerprints that crowd one key are not paired at all, but linked
-by another exact way whose work is in proportion to their number.
+Copies are reduced to one fingerprint first. Distinct fingerprints are joined on their Golay keys, the pairs are
+verified by counting bits, and the links are closed into groups. Fingerprints that crowd one key are not paired at all,
+but linked by another exact way whose work is in proportion to their number.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ _HASHES_AT_ONCE = 1 << 15
 def fingerprint(text: bytes, shingle: int = 3) -> int:
     """The signed SimHash of a text: a bit is set if it is in more than half of the XXH64 hashes of its shingles.
 
-    Words lie between ASCII white space, with A-Z in lower case. Shingles are joined by spaces and count as often as they
-    occur. A text with too few words is one shingle, and one without words has the fingerprint 0.
+    Words lie between ASCII white space, with A-Z in lower case. Shingles are joined by spaces and count as often as
+    they occur. A text with too few words is one shingle, and one without words has the fingerprint 0.
     """
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(min(shingle, len(words)))), strict=False))
@@ -121,7 +121,8 @@ def _groups(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
         return {"document": chunk["document"], "fingerprint": pa.array(found, pa.int64())}
 
     texts = docs.select(documents.identity(), documents.utf8())
-    rows = runtime.checkpoint(documents.map_chunks(texts, fingerprinted, f"document {documents.IDENTITY}, fingerprint bigint"))
+    schema = f"document {documents.IDENTITY}, fingerprint bigint"
+    rows = runtime.checkpoint(documents.map_chunks(texts, fingerprinted, schema))
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     least = F.min(F.struct(F.isnull("document.doc_id").alias("last"), "document")).alias("least")
     # Each fingerprint is about to become some eighty keys, so these few bytes mustn't be merged into few tasks.
@@ -144,5 +145,7 @@ def _roots(linked: DataFrame) -> DataFrame:
     def value(x: str, y: str) -> Column:
         return F.shiftleft(F.col(x).cast("bigint"), 32) + F.col(y).cast("bigint")
 
-    nodes = networks.connected_components(linked.select(*position("one"), *position("other")).toDF("x1", "y1", "x2", "y2"), 4)
+    lines = linked.select(*position("one"), *position("other")).toDF("x1", "y1", "x2", "y2")
+    # Blocks are ordered by 30 bits of each coordinate, so cells of 4 make them follow the top 30 of 32.
+    nodes = networks.connected_components(lines, resolution=4)
     return nodes.select(value("x", "y").alias("fingerprint"), value("root_x", "root_y").alias("root"))

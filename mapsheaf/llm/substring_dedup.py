@@ -148,7 +148,8 @@ def _windows(passages: DataFrame, window: int) -> DataFrame:
         start = chunk["start"].to_numpy()[owner] + first - words.offsets[owner]
         return {"high": hashes[0::2], "low": hashes[1::2], "start": start, "document": chunk["document"].take(owner)}
 
-    return documents.map_chunks(passages, explode, f"high bigint, low bigint, start bigint, document {documents.IDENTITY}")
+    schema = f"high bigint, low bigint, start bigint, document {documents.IDENTITY}"
+    return documents.map_chunks(passages, explode, schema)
 
 
 def _cut(chunk: pa.RecordBatch) -> dict:

@@ -68,7 +68,8 @@ class Encoder:
         ids = self._ids.take(entries)
         while len(self._words) and self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             recent = np.sort(np.argsort(-self._last_use, kind="stable")[: len(self._words) * 3 // 4])
-            self._words, self._ids, self._last_use = self._words.take(recent), self._ids.take(recent), self._last_use[recent]
+            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
+            self._last_use = self._last_use[recent]
         return ids
 
 

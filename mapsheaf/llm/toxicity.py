@@ -96,7 +96,7 @@ def train(
     described = examples.mapInArrow(describe, "key bigint, toxic boolean, rows array<int>, shares array<float>")
     sample = described.toArrow().sort_by("key")
     rows, shares = (sample[name].combine_chunks() for name in ("rows", "shares"))
-    bags = Bags(rows.value_parent_indices().to_numpy(), rows.flatten().to_numpy().astype(np.intp), shares.flatten().to_numpy())
+    bags = Bags(*(values.to_numpy() for values in (rows.value_parent_indices(), rows.flatten(), shares.flatten())))
     return _fitted(buckets, bags, sample["toxic"].to_numpy().astype(int), dimensions, steps)
 
 

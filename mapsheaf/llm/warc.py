@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -18,6 +18,7 @@ from mapsheaf import runtime
 from mapsheaf.llm import documents, warc_records
 from mapsheaf.operators.joins import attach
 from mapsheaf.sources import storage
+from mapsheaf.sources.publication import MOVES, publishing
 
 SUFFIX = ".warc.gz"
 FILE_BYTES = 64 << 20
@@ -43,7 +44,11 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: datetime | None = None, file_bytes: int = FILE_BYTES
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    date: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Add archives of about ``file_bytes`` to ``folder``, with a record for each row of (page_id, url, html).
 
@@ -51,33 +56,20 @@ def write_archives(
     with the smallest page_id (null last) is stored as a response and the others as revisits of it. Rows that tie for
     that id are all responses. A null page_id or url leaves its field out, and white space in a url is escaped.
 
-    Files are written to a hidden folder, and only those of tasks that succeeded are moved into view.
+    All files appear or none, and those of failed task attempts never do.
     """
-    spark = pages.sparkSession
-    runtime.ship_package(spark)
-    folder = storage.normalize(runtime.qualified(spark, folder))
     captured = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    staging = storage.StagingFolder(folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in documents.chunks(batches) for row in chunk.to_pylist())
-        for members in _gathered((_member(row, captured) for row in rows), len, file_bytes):
-            name = uuid.uuid4().hex + SUFFIX
-            storage.write(f"{staging.path}/{name}", *members)
-            yield pa.record_batch({"name": [name]})
+    with publishing(pages.sparkSession, folder) as publication:
+        target, staging = publication.folder, publication.staging
 
-    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                if not storage.exists(f"{folder}/{name}"):
-                    storage.move(f"{staging.path}/{name}", f"{folder}/{name}")
-            yield batch
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for chunk in documents.chunks(batches) for row in chunk.to_pylist())
+            for members in _gathered((_member(row, captured) for row in rows), len, file_bytes):
+                name = uuid.uuid4().hex + SUFFIX
+                storage.write(f"{staging}/{name}", *members)
+                yield pa.record_batch({"source": [f"{staging}/{name}"], "target": [f"{target}/{name}"]})
 
-    try:
-        written = documents.settled(_with_originals(pages, min_revisit_bytes).mapInArrow(write, "name string"))
-        written.mapInArrow(publish, "name string").count()
-    finally:
-        staging.discard()
+        publication.add(_with_originals(pages, min_revisit_bytes).mapInArrow(write, MOVES))
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -125,7 +117,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     borrowed = [name for name in ("payload_bytes", "payload") if name in records.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
-    originals = stored.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_page_id"), *borrowed)
+    originals = stored.selectExpr("record_id AS refers_to", "page_id AS original_page_id", *borrowed)
     revisits = records.where(is_revisit).drop(*borrowed)
     resolved = attach(revisits, originals.dropDuplicates(["refers_to"]), ["refers_to"], "left")
     return stored.unionByName(resolved, allowMissingColumns=True)
@@ -136,12 +128,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = documents.utf8("html")
     page_id, url = F.col("page_id").cast("bigint").alias("page_id"), F.make_valid_utf8(F.col("url").cast("string"))
     rows = pages.select(page_id, url.alias("url"), payload.alias("text"), F.sha1(payload).alias("digest"))
-    originals = (
-        rows.where(F.length("text") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min(F.struct(F.isnull("page_id").alias("last"), "page_id", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    first = F.min(F.struct(F.isnull("page_id").alias("last"), "page_id", "url")).alias("original")
+    copies = rows.where(F.length("text") >= min_revisit_bytes).groupBy("digest")
+    originals = copies.agg(first, F.count("*").alias("n")).where("n > 1")
     return attach(rows, originals.drop("n"), ["digest"], "left")
 
 
@@ -175,7 +164,7 @@ def _escaped(url: str | None) -> str | None:
     return url and _NOT_IN_URI.sub(lambda match: quote(match[0]), url)
 
 
-def _gathered(items: Iterator, size_of, most: int) -> Iterator[list]:
+def _gathered(items: Iterator, size_of: Callable[..., int], most: int) -> Iterator[list]:
     """Lists of consecutive items, each closed once its items' sizes reach ``most``."""
     some, size = [], 0
     for item in items:

@@ -11,6 +11,16 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def small_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     return samples.write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -43,23 +43,26 @@ def odd_documents() -> list[tuple]:
         f"{long} and a little more",
         "x" * 100_000,
         "same line\nsame line\n\n \n \nsame line\r\nother # * $ % & | < > line\nsame line",
-        f"😀 ΑΣ İ é no break wide \x00nul \x1c\x85 <|endoftext|> it's 2024 {prose(7, 12)}",
-        f'﻿😀 é TOKEN = "0123456789abcdef0123" {prose(8, 40)} AKIAABCDEFGHIJKLMN AKIASHORT secret=token = abcdefghijklmn',
+        f"😀 ΑΣ İ e\u0301 no\u00a0break\u2003wide \x00nul \x1c\x85 <|endoftext|> it's 2024 {prose(7, 12)}",
+        f'\ufeff😀 é TOKEN = "0123456789abcdef0123" {prose(8, 40)} AKIAABCDEFGHIJKLMN'
+        " AKIASHORT secret=token = abcdefghijklmn",
         f"{prose(9, 40)} Api_Key':'ab.cd/ef+gh=ij passwd:short and q7Zp3XvK9wLm2TfR8bYc4HnJ too",
         "deadbeefdeadbeef " * 700,
         f"{prose(10, 20)} What, is THE capital-of Freedonia?! {prose(11, 20)} lone_wolf",
     ]
     numbered = list(enumerate(texts))
     twins = [(30, prose(12, 80))] * 3 + [(30, prose(13, 80)), (31, prose(13, 80))]
-    return [*numbered, *twins, (None, passage), (None, None), (None, prose(14, 60)), (-5, prose(15, 60)), (2**62, prose(15, 60))]
+    nameless = [(None, passage), (None, None), (None, prose(14, 60))]
+    return [*numbered, *twins, *nameless, (-5, prose(15, 60)), (2**62, prose(15, 60))]
 
 
 def write_odd_tables(folder: Path) -> str:
     items = [(1, prose(1, 15)), (1, prose(1, 15)), (10, prose(1, 12)), (9, prose(1, 10).upper()), (None, prose(12, 11))]
     items += [(2, "what is the capital of freedonia"), (3, "Wolf"), (4, None), (5, "?!"), (6, "again " * 12)]
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
-    pages = [(5, "http://a.example/", html), (3, "http://b.example/ x\r\ny: z", html), (9, None, html), (None, "", html)]
-    pages += [(7, None, None), (6, "u", ""), (8, "u", "twice"), (8, "u", "twice"), (1, "u", prose(2, 200_000))]
+    pages = [(5, "http://a.example/", html), (3, "http://b.example/ x\r\ny: z", html), (9, None, html)]
+    pages += [(None, "", html), (7, None, None), (6, "u", "")]
+    pages += [(8, "u", "twice"), (8, "u", "twice"), (1, "u", prose(2, 200_000))]
     labels = [(0, 1), (1, 0), (3, None), (None, 1), (5, 1), (5, 0), (6, 0), (30, 1), (12, 0), (999, 1)]
     return write_tables(folder, documents=odd_documents(), labels=labels, benchmark=items, pages=pages)
 
@@ -67,7 +70,8 @@ def write_odd_tables(folder: Path) -> str:
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write all four tables, each with extra columns whose names clash."""
     for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows.get(name, [])], pa.schema(schema))
+        records = [dict(zip(schema, row, strict=True)) for row in rows.get(name, [])]
+        table = pa.Table.from_pylist(records, pa.schema(schema))
         for extra in CLASHING:
             table = table.append_column(extra, pa.array(["extra"] * len(table), pa.string()))
         parquet.write_table(table, folder / f"{name}.parquet")

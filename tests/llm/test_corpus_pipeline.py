@@ -27,7 +27,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     assert all(doc in masked for doc in clean if not by_hand.known_secrets(doc[1]))
 
     assert samples.bag(frames[5].where("piece = 0"), "doc_id") == samples.bag(frames[4], "doc_id")
-    assert samples.bag(corpus_pipeline.run(spark, folder)) == samples.bag(frames[5])
+
+
+def test_a_run_packs_what_passes_all_stages(spark, tmp_path):
+    good, leaked = samples.prose(1, 3000), samples.prose(2, 40)
+    # The credentials are made up for the test.
+    careless, masked = (f"{samples.prose(3, 30)} token={value}" for value in ("0123456789abcdef", "[SECRET]"))
+    texts = [good, good.upper(), good.capitalize(), None, leaked, careless]
+    folder = samples.write_tables(tmp_path, documents=list(enumerate(texts)), benchmark=[(1, samples.prose(2, 10))])
+    expected = queries.packing_report(samples.frame(spark, [(0, good), (5, masked)]))
+    assert samples.bag(corpus_pipeline.run(spark, folder)) == samples.bag(expected)
 
 
 def test_every_stage_takes_odd_rows_that_no_other_has_cleaned(spark, odd_tables):

@@ -25,20 +25,22 @@ def test_known_forms_are_found_exactly_and_without_python(spark, folder):
     for doc_id, text in samples.read(folder):
         spans = by_hand.known_secrets(text)
         kinds = Counter(kind for kind, *_ in spans)
-        expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], by_hand.sha256(listed(spans)), listed(spans)] += 1
+        counts = kinds["assign"], kinds["access"], kinds["hex"]
+        expected[doc_id, *counts, by_hand.sha256(listed(spans)), listed(spans)] += 1
     report = queries.secret_report(spark, folder)
     rows = [(*row[:-1], ",".join(x for x in row.spans.split(",") if "random" not in x)) for row in report.collect()]
     assert Counter(rows) == expected
     assert not samples.runs_python(report)
 
 
-def test_unseen_keys_are_told_from_unseen_words(spark, tables, scorer):
+def test_unseen_keys_are_told_from_unseen_words(spark, large_tables, scorer):
     chance = random.Random(0)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.hexdigits[:16]]
     keys = ["".join(chance.choices(alphabet, k=chance.randint(20, 40))) for alphabet in alphabets * 100]
-    texts = [text for _, text in samples.read(tables.replace("sf0.01", "sf0.1"))[5000:]]
+    texts = [text for _, text in samples.read(large_tables)[5000:]]
     words = {word for text in texts for word in text.split() if len(word) >= 16 and word.isascii() and word.isalpha()}
-    tokens = spark.createDataFrame([(key, True) for key in keys] + [(word, False) for word in words], ["token", "is_key"])
+    labelled = [(key, True) for key in keys] + [(word, False) for word in words]
+    tokens = spark.createDataFrame(labelled, ["token", "is_key"])
     is_flagged = scorer.bits_per_character(F.col("token")) >= scorer.threshold
     flagged = dict(tokens.groupBy("is_key").agg(F.avg(is_flagged.cast("int"))).collect())
     assert flagged[True] >= 0.98 and flagged[False] <= 0.01
@@ -57,7 +59,9 @@ def test_secrets_are_masked_and_all_else_stays(spark, scorer):
         "": "",
         "nothing here": "nothing here",
         "0123456789abcdef": "*",
-        "﻿😀 token='xx0123456789abcdef0yy'﻿ é q7Zp3XvK9wLm2TfR8bYc4HnJ﻿.": "﻿😀 token='*'﻿ é *﻿.",
+        "\ufeff😀 token='xx0123456789abcdef0yy'\ufeff é q7Zp3XvK9wLm2TfR8bYc4HnJ\ufeff.": (
+            "\ufeff😀 token='*'\ufeff é *\ufeff."
+        ),
         "AKIAABCDEFGHIJKLMN, " * 600: "*, " * 600,
     }
     docs = samples.frame(spark, enumerate(cases)).withColumn("spans", F.lit(7))

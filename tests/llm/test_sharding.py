@@ -49,6 +49,6 @@ def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
 
 def test_slots_are_gapless_under_a_hot_row_and_any_partitioning(spark):
     rows = sharding.with_shard(spark.range(3000).selectExpr("if(id % 3 = 0, 1, id) AS doc_id", "'x' AS slot"), 3)
-    numbered = [sharding.with_slot(rows.repartition(n), rows_per_section=size).collect() for n, size in ((1, 4), (7, 999))]
+    numbered = [sharding.with_slot(rows.repartition(n), size).collect() for n, size in ((1, 4), (7, 999))]
     assert len(numbered[0]) == 3000 and sorted(numbered[0]) == sorted(numbered[1])
     assert_gapless(numbered[0])

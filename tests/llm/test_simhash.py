@@ -45,7 +45,8 @@ def test_fingerprints_at_any_allowed_distance_share_a_key(value, bits):
 def test_crowded_keys_lose_no_connection(spark, max_distance, most_paired):
     chance = random.Random(most_paired)
     centres = [chance.getrandbits(64) for _ in range(4)]
-    flipped = (centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), n % 5)) for centre in centres for n in range(50))
+    unstable = [1 << bit for bit in range(0, 64, 3)]
+    flipped = (centre ^ sum(chance.sample(unstable, n % 5)) for centre in centres for n in range(50))
     values = set(signed(flipped).tolist())
 
     def are_close(one, other):

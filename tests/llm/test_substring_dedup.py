@@ -20,7 +20,8 @@ def test_no_repeat_is_lost_however_crowded_the_sketch(spark, window, load):
     chance = random.Random(window)
     docs = [(i, " ".join(chance.choices("ab", k=chance.randint(0, 60)))) for i in range(80)]
     found = substring_dedup.remove_repeats(samples.frame(spark, docs), window, load).collect()
-    assert {row.doc_id: row.text.split() for row in found} == {i: kept for i, _, kept in by_hand.kept_words(docs, window)}
+    expected = {doc_id: kept for doc_id, _, kept in by_hand.kept_words(docs, window)}
+    assert {row.doc_id: row.text.split() for row in found} == expected
 
 
 def test_what_stays_keeps_its_white_space(spark):

@@ -27,10 +27,9 @@ def test_every_row_gets_a_probability(spark, folder):
         assert row.held_out == (None if row.doc_id is None else zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
 
 
-def test_held_out_documents_are_told_apart(spark, tables):
-    folder = tables.replace("sf0.01", "sf0.1")
-    labels = dict(samples.read(folder, "labels"))
-    rows = queries.toxicity_scores(spark, folder).where("held_out").collect()
+def test_held_out_documents_are_told_apart(spark, large_tables):
+    labels = dict(samples.read(large_tables, "labels"))
+    rows = queries.toxicity_scores(spark, large_tables).where("held_out").collect()
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])

@@ -43,7 +43,8 @@ def test_payloads_survive_and_only_large_copies_become_revisits(spark, tmp_path)
 def handmade(block=b"hello", length=5, digest=b"hello", version=b"WARC/1.0") -> bytes:
     """A record as another tool might write it; the damage that the arguments allow is made up for the test."""
     header = b"%s\r\nwarc-type: resource\r\nNote: one\r\n two\r\nWARC-Block-Digest: sha256:%s\r\nContent-Length: %d"
-    return gzip.compress(b"\r\n\r\n".join([header % (version, hashlib.sha256(digest).hexdigest().encode(), length), block, b""]))
+    header %= version, hashlib.sha256(digest).hexdigest().encode(), length
+    return gzip.compress(b"\r\n\r\n".join([header, block, b""]))
 
 
 @pytest.mark.parametrize("read_bytes", [1, 7, 1 << 14])
