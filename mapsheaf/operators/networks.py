@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.functions import grid
 from mapsheaf.kernels import graphs, ragged
+from mapsheaf.sources.storage import StagingFolder
 
 # The least and the most arcs in a block.
 ARCS_PER_BLOCK = (50_000, 1_000_000)
@@ -63,11 +64,15 @@ def shortest_distances(
         entries = gates.select("block", *_NODE, *_NODE, "distance").toDF("block", *_ENDS, "known")
         return blocks.unionByName(entries, allowMissingColumns=True).where(chosen).repartitionById(n_blocks, "block")
 
-    gates, _ = _exchanged(_ends_of_arcs(blocks))
+    table = _scratch_folder(spark)
+    gates, _ = _exchanged(_ends_of_arcs(blocks), table)
     unsettled = list(range(n_blocks))
     while unsettled:
         chosen = F.expr(f"block IN ({', '.join(map(str, unsettled))})")
-        gates, unsettled = _exchanged(_solved(with_entries(gates, chosen), gates_only=True).union(gates.where(~chosen)))
+        views = _solved(with_entries(gates, chosen), gates_only=True).union(gates.where(~chosen))
+        spent, table = table, _scratch_folder(spark)
+        gates, unsettled = _exchanged(views, table)
+        spent.discard()
     everywhere = _solved(with_entries(gates, F.lit(True)), gates_only=False)
     return everywhere.groupBy(*_NODE).agg(F.min("distance").alias("distance"))
 
@@ -141,7 +146,11 @@ def _ends_of_arcs(blocks: DataFrame) -> DataFrame:
     return blocks.select("block", F.inline(ends)).distinct().withColumn("distance", F.lit(None).cast("double"))
 
 
-def _exchanged(views: DataFrame) -> tuple[DataFrame, list[int]]:
+def _scratch_folder(spark: SparkSession) -> StagingFolder:
+    return StagingFolder(runtime.shared_folder(spark))
+
+
+def _exchanged(views: DataFrame, scratch: StagingFolder) -> tuple[DataFrame, list[int]]:
     """Pool what the blocks know of the gates, the nodes that they share.
 
     Returns a row per block and gate with the least distance, and the blocks to which that is news.
@@ -157,7 +166,7 @@ def _exchanged(views: DataFrame) -> tuple[DataFrame, list[int]]:
         .observe(news, F.collect_set(F.when(~F.col("own").eqNullSafe(F.col("distance")), F.col("block"))).alias("to"))
         .select("block", *_NODE, "distance")
     )
-    folder = runtime.new_folder(spark, "gates")
+    folder = f"{scratch.path}/gates"
     gates.write.parquet(folder)
     return spark.read.schema(gates.schema).parquet(folder), list(news.get["to"])
 

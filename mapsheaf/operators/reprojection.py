@@ -1,8 +1,8 @@
 """Bringing geometry from the coordinate system of its set to WGS 84 longitude and latitude.
 
-Geographic systems, datum shifts, and the transverse Mercator, Mercator, conformal conic and equal-area conic projections
-are understood. A local system needs a ``local_grid``: the well-known text of the projected system that it stands for.
-Nothing is assumed of a set without a known system, unless a ``fallback`` names the text to use in place of its own.
+Geographic systems, datum shifts, and the transverse Mercator, Mercator, conformal conic and equal-area conic
+projections are understood. A local system needs a ``local_grid``: the well-known text of the projected system that it
+stands for. Nothing is assumed of a set without a known system, unless a ``fallback`` gives a text to use instead.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ _MOVE = pa.struct({"source": pa.string(), "target": pa.string()})
 _OUTCOME = pa.schema({"file_path": pa.string(), "reason": pa.string(), "moves": pa.list_(_MOVE)})
 
 
-def reproject_sets(sets: DataFrame, folder: str, local_grid: str | None = None, fallback: str | None = None) -> DataFrame:
+def reproject_sets(
+    sets: DataFrame, folder: str, local_grid: str | None = None, fallback: str | None = None
+) -> DataFrame:
     """Replace the sets in ``folder`` by converted copies of the rows of ``find_sets``, each at its own file_path.
 
     A .dbf is copied as it is, so all fields and record numbers stay, and no feature is shuffled. Heights are kept,
@@ -56,7 +58,8 @@ def reproject_sets(sets: DataFrame, folder: str, local_grid: str | None = None,
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(map(convert, catalog.shape_sets(batch))), _OUTCOME)
 
-        outcomes = runtime.checkpoint(catalog.spread_by_bytes(sets).mapInArrow(convert_all, from_arrow_schema(_OUTCOME)))
+        spread = catalog.spread_by_bytes(sets)
+        outcomes = runtime.checkpoint(spread.mapInArrow(convert_all, from_arrow_schema(_OUTCOME)))
         publication.displace_sets()
         publication.add(outcomes.select(F.inline("moves")))
     return outcomes.where("reason IS NOT NULL").drop("moves")
@@ -76,7 +79,8 @@ def to_longitude_latitude(
             text_of_vertex = texts.indices.to_numpy()[np.repeat(found.rows, found.sizes)]
             degrees = np.empty_like(found.points)
             for number in np.unique(text_of_vertex):
-                chosen, system = text_of_vertex == number, _system(texts.dictionary[number].as_py(), local_grid, fallback)
+                chosen = text_of_vertex == number
+                system = _system(texts.dictionary[number].as_py(), local_grid, fallback)
                 degrees[chosen] = to_degrees(found.points[chosen], system)
             return shapes.to_arrow(replace(found, points=degrees), family)
 

@@ -93,7 +93,8 @@ def _pyramid(
         place = [np.full(len(tile), zoom, np.int32), tile.real.astype(np.int64), tile.imag.astype(np.int64)]
         kind = np.full(len(tile), _GEOMETRY_TYPES[family], np.int32)
         drawn = tiles.commands(tiles.on_whole_units(pieces, family), family)
-        yield pa.record_batch([*labels.take(feature).columns, *place, kind, drawn], [*_LABELS, *TILE, "kind", "commands"])
+        columns = [*labels.take(feature).columns, *place, kind, drawn]
+        yield pa.record_batch(columns, [*_LABELS, *TILE, "kind", "commands"])
 
     unseen = np.setdiff1d(found.rows, feature[pc.binary_length(drawn).to_numpy() > 0])
     if family != POINT and (n := len(unseen)):

@@ -159,14 +159,14 @@ def geoparquet_export(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def sheet_zip_packages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pack each sheet's files as one ZIP download; returns their entries, with what loading each set from there gives."""
+    """Pack each sheet's files as one ZIP download, and list the entries with what each set there loads as."""
     folder = output_folder(spark, output, "packages")
     package_path = F.concat(F.regexp_extract("file_path", r"(?s)^(?:.*/)?[^_ .]*", 0), F.lit(".zip"))
     write_packages(catalog.find_files(spark, archive_folder(spark, data_dir)), package_path, folder)
 
     features = read_layer(spark, folder, schema=virtual_schema(FILE, CELLS, *FAMILY_COLUMNS.values()), packages=True)
     n_vertices = F.coalesce(*(F.nullifzero(vertex_count(column, family)) for family, column in FAMILY_COLUMNS.items()))
-    values = F.filter(CELLS, lambda cell: cell["text"].isNotNull() | cell["whole"].isNotNull() | cell["real"].isNotNull())
+    values = F.filter(CELLS, lambda cell: ~(cell["text"].isNull() & cell["whole"].isNull() & cell["real"].isNull()))
     counts = {"n_features": F.count("*"), "n_vertices": F.sum(n_vertices), "n_values": F.sum(F.size(values))}
     loaded = features.groupBy(F.col(FILE).alias("file_path")).agg(*(n.alias(name) for name, n in counts.items()))
     for_sets = [F.when(F.col("entry_name").endswith(".dbf"), F.zeroifnull(name)).alias(name) for name in counts]

@@ -40,7 +40,8 @@ def road_change_upsert(spark: SparkSession, data_dir: str, output: str | None =
     links = inputs.features(spark, data_dir, ROADS).where("LINK_ID IS NOT NULL")
     columns = f"issued_at timestamp, delivery_id bigint, file_name string, rec bigint, {ROAD_CHANGES.schema()}"
     archived = names.conform(first_per_key(links, ["LINK_ID"], freshest_first()), columns)
-    roads, ledger = StoredTable(spark, f"{folder}/roads", fold=_with_edits_applied), StoredTable(spark, f"{folder}/ledger")
+    roads = StoredTable(spark, f"{folder}/roads", fold=_with_edits_applied)
+    ledger = StoredTable(spark, f"{folder}/ledger")
 
     files = deliveries.delivered_parts(table(spark, data_dir, "delivery_files"), ("dbf", "shp"), ROAD_CHANGES.name)
     arrivals = files.select(*deliveries.SET_KEY, "ending").distinct()

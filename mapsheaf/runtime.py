@@ -45,6 +45,8 @@ def session_builder() -> SparkSession.Builder:
         # Noting the Python call site of every column operation makes large plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(f"spark.executorEnv.{FREEZE_VARIABLE}", "1")
+        # Streams make checkpoints for every batch; this lets Spark remove those that nothing refers to any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
 
 

@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +46,7 @@ _SET = pa.schema(
         "folders": pa.map_(pa.string(), pa.string()),
     }
 )
-_VISIT = pa.schema({"path": pa.string(), "pattern": pa.string(), "share": pa.int32(), "n_shares": pa.int32()})
+_VISIT = pa.schema({"path": pa.string(), "pattern": pa.string(), "crowded": pa.bool_()})
 _FIELD = pa.struct({"name": pa.string(), "letter": pa.string(), "width": pa.int32(), "decimals": pa.int32()})
 _HEADER = pa.schema(
     {
@@ -216,7 +216,7 @@ def _walk_in_tasks(search: Search, sets: DataFrame, so_far: Findings) -> DataFra
         rows = (
             row
             for findings in storage.overlapped(search.look, visits, search.base)
-            for row in (*map(_set_row, findings.sets), *map(Visit._asdict, findings.further))
+            for row in chain(map(_set_row, findings.sets), map(Visit._asdict, findings.further))
         )
         for some in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), finding)

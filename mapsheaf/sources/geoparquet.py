@@ -70,7 +70,7 @@ def add_dataset(publication: Publication, name: str, features: DataFrame) -> Non
 
 
 def well_known_binary(column: pa.Array, family: str, types: set[str]) -> pa.BinaryArray:
-    """Each geometry in little-endian ISO form, exactly as it stands. The names of their types are added to ``types``."""
+    """Each geometry in little-endian ISO form, exactly as it stands. Their type names are added to ``types``."""
     name, code = _TYPES[family]
     if family == POINT:
         body, has_z = _vertices(column.flatten()[0])

@@ -10,9 +10,8 @@ import fnmatch
 import math
 import os
 import re
-import zlib
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -48,19 +47,18 @@ class ShapeSet(NamedTuple):
 class Visit(NamedTuple):
     """A folder to look into, and the pattern that paths below it must match, if any.
 
-    A ``pattern`` of None means that ``path`` names a single file instead. A crowded folder is visited
-    several times, each visit taking one ``share`` of ``n_shares``.
+    A ``pattern`` of None means that ``path`` names a single file instead. A folder that is known to be
+    ``crowded`` is read as it goes, and leads to a visit of each file in question.
     """
 
     path: str
     pattern: str | None
-    share: int = 0
-    n_shares: int = 1
+    crowded: bool = False
 
 
 class Findings(NamedTuple):
     sets: list[ShapeSet]
-    further: list[Visit]
+    further: Iterable[Visit]
     n_entries: int
 
 
@@ -93,27 +91,17 @@ class Search:
         if visit.pattern is None:
             return Findings(self._named_set(visit.path), [], 1)
         stream = storage.stream_entries(visit.path)
-        if visit.n_shares > 1:
-            entries = [entry for entry in stream if _share_of(entry[0], visit.n_shares) == visit.share]
-        else:
-            entries = list(stream if storage.is_remote(visit.path) else islice(stream, LOCAL_ENTRY_LIMIT))
-            if n_more := sum(1 for _ in stream):
-                n_shares = 1 + math.ceil(n_more / LOCAL_ENTRY_LIMIT)
-                shares = [visit._replace(share=share, n_shares=n_shares) for share in range(n_shares)]
-                return Findings([], shares, len(entries) + n_more)
+        if visit.crowded:
+            return Findings([], self._visits_below(visit, stream), 0)
+        comes_whole = storage.is_remote(visit.path) or storage.is_packaged(visit.path)
+        entries = list(stream if comes_whole else islice(stream, LOCAL_ENTRY_LIMIT + 1))
+        if len(entries) > LOCAL_ENTRY_LIMIT and not comes_whole:
+            return Findings([], [visit._replace(crowded=True)], len(entries))
 
-        step, _, rest = visit.pattern.partition("/")
-        matches = re.compile(fnmatch.translate(step or "*")).match
         sizes = {name: size for name, is_folder, size in entries if not is_folder}
-        folders = [name for name, is_folder, _ in entries if is_folder and matches(name) and not _is_hidden(name)]
-        if self._packages or step.endswith(storage.PACKAGE_ENDING):
-            outermost = [] if storage.is_packaged(visit.path) else sizes
-            folders += [f"{name}!" for name in outermost if name.endswith(storage.PACKAGE_ENDING) and matches(name)]
-        has_sets = not rest and self._passes(visit.path)
-        tables = [name for name in sizes if has_sets and name.endswith(self.suffix) and matches(name)]
-        below = (storage.below(visit.path, name) for name in folders)
-        further = [Visit(path, rest) for path in below if self._passes(path, so_far=True)]
-        return Findings([self._set(visit.path, name, sizes) for name in tables], further, len(entries))
+        below = list(self._visits_below(visit, entries))
+        sets = [self._set(visit.path, one.path.rpartition("/")[2], sizes) for one in below if one.pattern is None]
+        return Findings(sets, [one for one in below if one.pattern is not None], len(entries))
 
     def sets(self) -> list[ShapeSet]:
         """Walk everything in this process; the sets come in order of their paths."""
@@ -134,6 +122,21 @@ class Search:
             n_visited += len(visits)
         return Findings(sorted(sets, key=lambda shape_set: shape_set.file_path), list(waiting), n_entries)
 
+    def _visits_below(self, visit: Visit, entries: Iterable[tuple[str, bool, int | None]]) -> Iterator[Visit]:
+        """The folders, packages and files among a folder's entries that the search goes on to."""
+        step, _, rest = visit.pattern.partition("/")
+        matches = re.compile(fnmatch.translate(step or "*")).match
+        has_sets = not rest and self._passes(visit.path)
+        unpacks = (self._packages or step.endswith(storage.PACKAGE_ENDING)) and not storage.is_packaged(visit.path)
+        for name, is_folder, _ in (entry for entry in entries if matches(entry[0])):
+            if is_folder:
+                if not _is_hidden(name) and self._passes(path := storage.below(visit.path, name), so_far=True):
+                    yield Visit(path, rest)
+            elif unpacks and name.endswith(storage.PACKAGE_ENDING):
+                yield Visit(storage.below(visit.path, f"{name}!"), rest)
+            elif has_sets and name.endswith(self.suffix):
+                yield Visit(storage.below(visit.path, name), None)
+
     def _passes(self, folder: str, so_far: bool = False) -> bool:
         """Whether a folder meets the filter or, ``so_far``, whether one below it still can."""
         values = folder_values(f"{folder[len(self.base) :]}/") if self._folder_filter else {}
@@ -143,7 +146,7 @@ class Search:
         folder, _, name = path.rpartition("/")
         if not name.endswith(self.suffix) or not self._passes(folder):
             return []
-        siblings = [storage.info(path.removesuffix(".dbf") + ending) for ending in ENDINGS]
+        siblings = map(storage.info, {path, *(path.removesuffix(".dbf") + ending for ending in ENDINGS)})
         return [self._set(folder, name, {file.base_name: file.size for file in siblings if file.is_file})]
 
     def _set(self, folder: str, name: str, sizes: dict[str, int | None]) -> ShapeSet:
@@ -181,11 +184,6 @@ def folder_values(file_path: str) -> dict[str, str | None]:
     }
 
 
-def _share_of(name: str, n_shares: int) -> int:
-    """The same for all files of a set."""
-    return zlib.crc32(os.fsencode(os.path.splitext(name)[0])) % n_shares
-
-
 def _is_hidden(folder_name: str) -> bool:
     return folder_name.startswith(".") or (folder_name.startswith("_") and "=" not in folder_name)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +48,10 @@ class Publication:
         """Like ``displace_files``, for all files of the folder's sets."""
         if self._has_content():
             stem = F.left("file_path", F.length("file_path") - len(".dbf"))
-            parts = F.explode(F.array(*(F.concat(stem, F.lit(ending)) for ending in ENDINGS))).alias("file_path")
-            self._displace(catalog.find_sets(self._spark, self.folder).select(parts))
+            present = (F.lit(True), F.isnotnull("shp_size"), F.col("has_shx"), F.col("has_prj"), F.col("has_cpg"))
+            parts = F.array(*(F.when(has, F.concat(stem, F.lit(ending))) for ending, has in zip(ENDINGS, present)))
+            sets = catalog.find_sets(self._spark, self.folder)
+            self._displace(sets.select(F.explode(F.array_compact(parts)).alias("file_path")))
 
     def _has_content(self) -> bool:
         return any(f"{self.folder}/{name}" != self.staging for name, *_ in storage.stream_entries(self.folder))
@@ -90,7 +92,8 @@ def finish_interrupted(spark: SparkSession, folder: str) -> None:
 
 def log_moves(path: str, moves: Sequence[Move]) -> None:
     """Write a task's own log, which counts once it is passed to ``accept_logs``."""
-    storage.write(path, "\n".join(json.dumps({"source": source, "target": target}) for source, target in moves).encode())
+    lines = (json.dumps({"source": source, "target": target}) for source, target in moves)
+    storage.write(path, "\n".join(lines).encode())
 
 
 def accept_logs(staging: str, logs: Sequence[str]) -> None:
@@ -104,12 +107,20 @@ def sidecars_then_tables(moves: Sequence[Move]) -> list[list[Move]]:
     return [[move for move in moves if move[0].endswith(".dbf") == is_table] for is_table in (False, True)]
 
 
-def move_all(moves: Sequence[Move], near: str) -> None:
-    """Make the moves whose source is there, so that making them again is harmless."""
+def move_all(moves: Sequence[Move], near: str, must_arrive: bool = False) -> None:
+    """Make the moves that haven't been made, so that a repeat is harmless. No file is ever overwritten.
+
+    Unless files ``must_arrive``, a move without a source or with an occupied target is passed over.
+    """
 
     def make(move: Move) -> None:
-        with suppress(FileNotFoundError):
-            storage.move(*move)
+        source, target = move
+        if not storage.exists(target):
+            with nullcontext() if must_arrive else suppress(FileNotFoundError):
+                storage.move(source, target)
+        # On an object store, a move that broke off leaves the same file at both ends.
+        elif must_arrive and storage.info(source).size not in (None, storage.info(target).size):
+            raise FileExistsError(f"{target} is in the way")
 
     list(storage.overlapped(storage.make_folder, {storage.parent(target) for _, target in moves}, near))
     list(storage.overlapped(make, moves, near))
@@ -121,7 +132,7 @@ def _carry_out(spark: SparkSession, folder: str, staging: str, undo: bool) -> No
     leaving, coming = (_ARRIVALS, _DEPARTURES) if undo else (_DEPARTURES, _ARRIVALS)
     _move_in_tasks(spark, f"{staging}/{leaving}", undo, into_view=False)
     _move_in_tasks(spark, f"{staging}/{coming}", undo, into_view=True)
-    move_all([(f"{folder}/{MARKER}", f"{staging}/{MARKER}")], folder)
+    move_all([(f"{folder}/{MARKER}", f"{staging}/finished-{uuid.uuid4().hex}")], folder)
 
 
 def _move_in_tasks(spark: SparkSession, log_folder: str, backwards: bool, into_view: bool) -> None:
@@ -134,7 +145,7 @@ def _move_in_tasks(spark: SparkSession, log_folder: str, backwards: bool, into_v
             for log in batch["log"].to_pylist():
                 moves = [tuple(map(json.loads(line).get, ends)) for line in storage.read(log).splitlines()]
                 for some in sidecars_then_tables(moves)[:: 1 if into_view else -1]:
-                    move_all(some, log)
+                    move_all(some, log, must_arrive=into_view and not backwards)
             yield batch
 
     if logs:

@@ -50,7 +50,8 @@ def test_geoparquet_export(spark, data, tmp_path):
         name = one.stored["NAME"].decode(one.set.charset, "replace") if "NAME" in one.stored else None
         if one[G] is None:
             return one.set.own_layer, *one.origin, name, *[None] * 5
-        encoded = well_known_binary(one.set.family, files.geometry(one.set.family, one.paths, 3), 10 < one.set.code < 20)
+        family = one.set.family
+        encoded = well_known_binary(family, files.geometry(family, one.paths, 3), 10 < one.set.code < 20)
         return one.set.own_layer, *one.origin, name, encoded.hex().upper(), *plane.box(plane.vertices(one[G]))
 
     layers = {one.own_layer for one in data.sets if one.family != "none"}
@@ -125,9 +126,10 @@ def test_sql_old_edition_report(spark, data):
         people = known(one["POP"] for one in areas)
         oldest = min(known(one["SURVEYED"] for one in links), default=None)
         n_categories = len(set(known(one["CATEGORY"] for one in points)))
-        expected.append((*key, len(areas), len(links), len(points), sum(people) if people else None, oldest, n_categories))
+        expected.append((*key, *map(len, (areas, links, points)), sum(people) if people else None, oldest, n_categories))
     schema = "region int, edition string, n_areas bigint, n_roads bigint, n_pois bigint, population bigint"
-    check(roads.sql_old_edition_report(spark, data.folder), f"{schema}, oldest_survey string, n_categories bigint", expected)
+    schema += ", oldest_survey string, n_categories bigint"
+    check(roads.sql_old_edition_report(spark, data.folder), schema, expected)
 
 
 def test_stream_layer_mirror(spark, data):
@@ -144,8 +146,8 @@ def test_stream_layer_mirror(spark, data):
 
 @pytest.mark.parametrize(("limit", "is_one_set"), [(100 + 30 * 88, True), (100 + 30 * 88 - 1, False)])
 def test_compaction_splits_by_the_size_of_its_output(spark, tmp_path, limit, is_one_set):
-    lines = [[[[0.0, 0.0], [1.0, 1.0]]]] * 2
-    sets = (files.make_set(f"region=1/Z{n}_{ROADS}", [("LINK_ID", "N", 4)], [(n,)] * 2, 3, lines, [2]) for n in range(30))
+    fields, lines = [("LINK_ID", "N", 4)], [[[[0.0, 0.0], [1.0, 1.0]]]] * 2
+    sets = (files.make_set(f"region=1/Z{n}_{ROADS}", fields, [(n,)] * 2, 3, lines, [2]) for n in range(30))
     files.save(tmp_path / "archive_files", *sets)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -145,7 +145,8 @@ def test_layer_reproject(spark, data, tmp_path):
     for table, found in sets:
         text = found.parts.get("prj", b"").decode()
         bare = re.sub('"[^"]*"', "", text)
-        if not 0 < bare.count("[") == bare.count("]") or re.search(r'PROJECTION\["(?!Transv|Lambert|Albers|Merc)', text):
+        is_whole = 0 < bare.count("[") == bare.count("]")
+        if not is_whole or re.search(r'PROJECTION\["(?!Transv|Lambert|Albers|Merc)', text):
             unknown.append((f"{table}/{found.path}",))
             continue
         source = coordinate_system(text, webmaps.LOCAL_GRID)
@@ -170,7 +171,8 @@ def test_each_set_of_a_layer_is_converted_from_its_own_system_or_a_named_fallbac
     for fallback, expected in ((WGS_84, [*known, ("C", 5.0, 6.0)]), (None, known)):
         result = webmaps.layer_reproject(spark, str(tmp_path), tmp_path / "out", fallback=fallback)
         check(result.select("NAME", "lon", "lat"), None, expected, 1e-7)
-    assert rows(StoredTable(spark, tmp_path / "out/quarantine").read()) == [("partner_files/C_MARKER.dbf", "there is no .prj")]
+    quarantine = StoredTable(spark, tmp_path / "out/quarantine")
+    assert rows(quarantine.read()) == [("partner_files/C_MARKER.dbf", "there is no .prj")]
 
 
 def test_features_are_clipped_to_the_buffer_of_each_tile(spark):

@@ -122,7 +122,8 @@ def roads(folder, *numbers):
 
 def test_a_mirror_takes_each_new_set_once_and_fails_on_a_damaged_one(spark, tmp_path):
     def mirrored():
-        return sorted(row.LINK_ID for row in streams.stream_layer_mirror(spark, str(tmp_path), tmp_path / "out").collect())
+        table = streams.stream_layer_mirror(spark, str(tmp_path), tmp_path / "out")
+        return sorted(row.LINK_ID for row in table.collect())
 
     (tmp_path / "archive_files").mkdir()
     assert mirrored() == []
@@ -144,7 +145,7 @@ def test_the_format_streams_a_folder_by_itself(spark, tmp_path):
         reader = spark.readStream.format("shape").options(ledger=f"{tmp_path}/ledger", maxBytesPerTrigger=10_000)
         stream = reader.option("shapeType", "ROAD_GENERAL1").load(roads(tmp_path / "in", *numbers))
         links = stream.select("LINK_ID", "region")
-        catch_up_in_batches(links, f"{tmp_path}/checkpoint", lambda batch, _: batches.append(rows(batch)), until_idle=True)
+        catch_up_in_batches(links, f"{tmp_path}/state", lambda batch, _: batches.append(rows(batch)), until_idle=True)
     assert batches == [[(5, 1)], [(7, 1)], [(2, 0)]]
 
 

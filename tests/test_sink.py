@@ -54,6 +54,20 @@ def fail_on_move(monkeypatch, number):
     monkeypatch.setattr(storage, "move", flaky_move)
 
 
+def break_off_commit(monkeypatch, rounds_done, failure):
+    """Fail a commit once, before its first round of moves or after its first or second."""
+    calls, move_in_tasks = iter(range(1, 9)), publication._move_in_tasks
+
+    def breaking_off(*arguments, **keywords):
+        number = next(calls)
+        if (number, rounds_done) != (1, 0):
+            move_in_tasks(*arguments, **keywords)
+        if number == max(rounds_done, 1):
+            raise failure
+
+    monkeypatch.setattr(publication, "_move_in_tasks", breaking_off)
+
+
 def test_default_fields(spark, tmp_path):
     row = ("é", -(2**63), 7, 0.1, True, datetime.date(1969, 12, 31), Decimal("-0.25"))
     schema = "s string, l bigint, i int, d double, b boolean, day date, m decimal(2,2)"
@@ -226,14 +240,7 @@ def test_a_commit_by_tasks_is_taken_back_if_it_fails_and_finished_if_its_writer_
     spark, tmp_path, monkeypatch, rounds_done, failure, left
 ):
     write_layer(spark.range(2), tmp_path)
-    calls, move_in_tasks = iter(range(1, 9)), publication._move_in_tasks
-
-    def breaking_off(*arguments, **keywords):
-        move_in_tasks(*arguments, **keywords)
-        if next(calls) == rounds_done:
-            raise failure
-
-    monkeypatch.setattr(publication, "_move_in_tasks", breaking_off)
+    break_off_commit(monkeypatch, rounds_done, failure)
     with pytest.raises(failure):
         write_layer(spark.range(5, 8), tmp_path, mode="overwrite")
     finish_interrupted(spark, tmp_path)
@@ -251,3 +258,19 @@ def test_two_layers_appear_together_or_not_at_all(spark, tmp_path, monkeypatch):
     with pytest.raises(Exception, match="stopped"):
         publishing.point_z_layer_write(spark, str(write_awkward_tables(tmp_path)), tmp_path / "out")
     assert set((tmp_path / "out").iterdir()) == before
+
+
+@pytest.mark.parametrize("rounds_done", [0, 1, 2])
+@pytest.mark.parametrize(("failure", "left"), [(OSError, "old"), (SystemExit, "new!")])
+def test_a_file_that_is_replaced_under_its_own_name_is_never_lost(
+    spark, tmp_path, monkeypatch, rounds_done, failure, left
+):
+    (tmp_path / "a.zip").write_text("old")
+    break_off_commit(monkeypatch, rounds_done, failure)
+    with pytest.raises(failure), publication.publishing(spark, tmp_path) as changes:
+        storage.write(f"{changes.staging}/draft", b"new!")
+        changes.displace_files(".zip")
+        changes.add(spark.createDataFrame([(f"{changes.staging}/draft", f"{tmp_path}/a.zip")], publication.MOVES))
+    finish_interrupted(spark, tmp_path)
+    assert (tmp_path / "a.zip").read_text() == left
+    assert [path.read_text() for path in tmp_path.glob("_superseded/*/a.zip")] == ["old"] * (left != "old")

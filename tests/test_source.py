@@ -251,7 +251,7 @@ def test_a_large_archive_is_planned_by_spark_jobs_with_the_same_result(spark, tm
     assert catalog.find_sets(spark, f"{tmp_path}/*/deep/*.dbf").count() == 4
 
 
-def test_a_crowded_folder_is_listed_in_shares(spark, tmp_path, monkeypatch):
+def test_a_crowded_folder_is_listed_once_by_a_task(spark, tmp_path, monkeypatch):
     save(tmp_path, *(numbered(f"Z{key}.v2_L", key, code=1, shape=POINT) for key in range(40)), numbered("more/Z_L", 40))
     monkeypatch.setattr(listing, "LOCAL_ENTRY_LIMIT", 25)
     assert listing.Search(tmp_path).first_steps().sets == []
