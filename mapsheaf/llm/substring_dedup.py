@@ -9,7 +9,8 @@ never underestimates, so nothing is lost.
 
 A window's counters are chosen by its min-hash, which it shares with most of its neighbours, and a whole stretch of
 windows is counted and looked up at once. The sketch is as wide as the corpus needs. It is a table that is merged in
-tiles and joined, never collected or broadcast.
+tiles and joined, never collected or broadcast. The exact grouping also starts with whole stretches, which settles
+copies however many there are, and goes down to single windows only where stretches with one min-hash differ.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ DEPTH, LINE_WIDTH = 4, 16
 LINES_PER_TILE = 1 << 14
 
 _BATCHES_PER_SKETCH = 32
+_SPAN, _HASH = ["document", "start", "end"], ["high", "low"]
+_HASHED_SPAN = f"document {documents.IDENTITY}, start bigint, end bigint, high bigint, low bigint"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
@@ -55,15 +58,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, load: float = 0.25) -> Dat
     if window < 1:
         raise ValueError("A window has at least one word")
     texts = docs.select(documents.identity(), documents.utf8())
-    passages = documents.settled(_passages(texts, _estimated_repeats(texts, window, load)))
-    windows = _windows(passages, window)
-    earliest = (
-        windows.groupBy("high", "low")
-        .agg(F.min("document.doc_id").alias("earliest"), F.max("document.doc_id").alias("latest"))
-        .where("earliest < latest")
-    )
-    repeats = attach(windows.hint("merge"), earliest, ["high", "low"]).where("document.doc_id > earliest")
-    removed = documents.settled(_spans_by_document(repeats.withColumn("end", F.col("start") + window)))
+    suspects = documents.settled(_estimated_repeats(texts, window, load))
+    stretches = documents.settled(attach(suspects, _id_range(suspects, _HASH), _HASH))
+    originals = stretches.where("document.doc_id = earliest").select("key", *_SPAN)
+    disputed = attach(originals, _id_range(originals, ["key"]).where("earliest < latest"), ["key"])
+    windows = _windows(documents.settled(_passages(texts, _spans_by_document(disputed))), window).hint("merge")
+    windows = attach(windows, _id_range(windows, _HASH).where("earliest < latest"), _HASH)
+    whole, single = (found.where("document.doc_id > earliest").select(*_SPAN) for found in (stretches, windows))
+    removed = documents.settled(_spans_by_document(whole.union(single)))
 
     spans = "array<struct<start: bigint, end: bigint>>"
     marked = attach(texts, removed, ["document"], "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -73,14 +75,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, load: float = 0.25) -> Dat
 
 
 def _estimated_repeats(texts: DataFrame, window: int, load: float) -> DataFrame:
-    """Per document, the ``spans`` of the windows that the sketch estimates to occur more than once."""
+    """The stretches of windows that the sketch estimates to occur more than once, with their min-hash as ``key``."""
 
     def stretches_of(chunk: pa.RecordBatch) -> dict:
-        found = Words(chunk["text"]).winnowed(window, gram=max(window * 2 // 5, 1))
-        document = chunk["document"].take(found.owner)
-        return {"document": document, "start": found.start, "end": found.end, "key": found.fingerprint}
+        words = Words(chunk["text"])
+        found = words.winnowed(window, gram=max(window * 2 // 5, 1))
+        return {**_hashed_spans(chunk, words, found.owner, found.start, found.end), "key": found.fingerprint}
 
-    schema = f"document {documents.IDENTITY}, start bigint, end bigint, key bigint"
+    schema = f"{_HASHED_SPAN}, key bigint"
     stretches, found = runtime.checkpoint_with(documents.map_chunks(texts, stretches_of, schema), n=F.count("*"))
     line = F.pmod(F.xxhash64("key"), int(found["n"] / load / LINE_WIDTH) + 1)
     counters = [F.pmod(F.hash("key", F.lit(row)), LINE_WIDTH) + row * LINE_WIDTH for row in range(DEPTH)]
@@ -89,7 +91,7 @@ def _estimated_repeats(texts: DataFrame, window: int, load: float) -> DataFrame:
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), counter) for counter in counters)
     probes = stretches.withColumns({"line": line, "own": reduce(Column.bitwiseOR, bits)})
     # The estimate is the least of a window's counters: it is above 1 if all of them are.
-    return _spans_by_document(attach(probes, sketch, ["line"]).where("own & above_one = own"))
+    return attach(probes, sketch, ["line"]).where("own & above_one = own").select(*stretches.columns)
 
 
 def _merged_sketch(counters: DataFrame) -> DataFrame:
@@ -117,6 +119,11 @@ def _merged_sketch(counters: DataFrame) -> DataFrame:
     return parts.groupBy("tile").applyInArrow(merge, "line bigint, above_one bigint")
 
 
+def _id_range(spans: DataFrame, keys: list[str]) -> DataFrame:
+    ids = F.col("document.doc_id")
+    return spans.groupBy(*keys).agg(F.min(ids).alias("earliest"), F.max(ids).alias("latest"))
+
+
 def _spans_by_document(spans: DataFrame) -> DataFrame:
     gathered = spans.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return gathered.withColumn("spans", merged_spans(F.col("spans")))
@@ -136,20 +143,27 @@ def _passages(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def _windows(passages: DataFrame, window: int) -> DataFrame:
-    """Every window of the passages: the two halves of its hash, its document and its ``start`` there."""
+    """Every window of the passages, as a span of its document."""
 
     def explode(chunk: pa.RecordBatch) -> dict:
-        words, joined = Words(chunk["text"]), b" ".join(chunk["text"].to_pylist())
+        words = Words(chunk["text"])
         first = window_starts(words.sizes, window)
-        edges = ragged.offsets(pc.binary_length(words.values).to_numpy() + 1)
-        cuts = map(slice, edges[first].tolist(), (edges[first + window] - 1).tolist())
-        hashes = np.frombuffer(b"".join(map(xxh3_128_digest, map(joined.__getitem__, cuts))), np.int64)
         owner = words.owners[first]
-        start = chunk["start"].to_numpy()[owner] + first - words.offsets[owner]
-        return {"high": hashes[0::2], "low": hashes[1::2], "start": start, "document": chunk["document"].take(owner)}
+        start, shift = first - words.offsets[owner], chunk["start"].to_numpy()[owner]
+        in_passage = _hashed_spans(chunk, words, owner, start, start + window)
+        return in_passage | {"start": start + shift, "end": start + shift + window}
+
+    return documents.map_chunks(passages, explode, _HASHED_SPAN)
+
 
-    schema = f"high bigint, low bigint, start bigint, document {documents.IDENTITY}"
-    return documents.map_chunks(passages, explode, schema)
+def _hashed_spans(chunk: pa.RecordBatch, words: Words, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
+    """Spans of a chunk's texts with the two halves of the hash of their words."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words.values)], words.values), b" ")[0].as_py()
+    edges, before = ragged.offsets(pc.binary_length(words.values).to_numpy() + 1), words.offsets[owner]
+    cuts = map(slice, edges[before + start].tolist(), (edges[before + end] - 1).tolist())
+    hashes = np.frombuffer(b"".join(map(xxh3_128_digest, map(joined.__getitem__, cuts))), np.int64)
+    document = chunk["document"].take(owner)
+    return {"document": document, "start": start, "end": end, "high": hashes[0::2], "low": hashes[1::2]}
 
 
 def _cut(chunk: pa.RecordBatch) -> dict:

@@ -33,4 +33,4 @@ def test_what_stays_keeps_its_white_space(spark):
 def test_the_sketch_lets_few_single_windows_through(spark):
     docs = samples.frame(spark, ((i, samples.prose(i, 1000)) for i in range(100)))
     suspects = substring_dedup._estimated_repeats(docs.select(documents.identity(), documents.utf8()), 50, 0.25)
-    assert sum(span.end - span.start - 49 for row in suspects.collect() for span in row.spans) < 0.02 * 100_000
+    assert sum(span.end - span.start - 49 for span in suspects.collect()) < 0.02 * 100_000
