@@ -41,9 +41,9 @@ def identity() -> Column:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose identity is not in the ``document`` column of ``unwanted``."""
-    unwanted = unwanted.select("document").hint("rebalance")
-    return docs.join(unwanted, identity() == unwanted["document"], "left_anti")
+    """The documents whose identity isn't in the ``document`` column of ``unwanted``. Few of those need no shuffle."""
+    listed = runtime.lookup_table(unwanted.select("document"))
+    return docs if listed is None else docs.join(listed, identity() == listed["document"], "left_anti")
 
 
 def one_row_per_copy(counted: DataFrame, step: int = 10_000) -> DataFrame:
@@ -77,3 +77,9 @@ def settled(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` in the shared folder and let Spark drop the shuffle files that led to it."""
     with runtime.defaults(frame.sparkSession, _FREE_SHUFFLE_FILES):
         return runtime.checkpoint(frame)
+
+
+def settled_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``settled``, and evaluate aggregates in the same pass."""
+    with runtime.defaults(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        return runtime.checkpoint_with(frame, **metrics)

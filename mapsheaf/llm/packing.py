@@ -113,7 +113,7 @@ def pack(
     runtime.ship_package(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     counted = rows.groupBy("row").agg(F.count("*").alias("copies"))
-    distinct, found = runtime.checkpoint_with(counted, n=F.coalesce(F.sum("copies"), F.lit(1)))
+    distinct, found = documents.settled_with(counted, n=F.coalesce(F.sum("copies"), F.lit(1)))
     n_streams = math.ceil(found["n"] / pieces_per_stream)
     n_waves = math.ceil(found["n"] / n_streams / (2 * open_bins))
 

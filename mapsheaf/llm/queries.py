@@ -44,7 +44,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts. One that is a single small file is dealt out, because it would be read by a single task."""
     rows = table(spark, data_dir, name)
-    if len(rows.inputFiles()) == 1 and rows.where(F.col("_metadata.file_size") < _SMALL_TABLE_BYTES).select().head(1):
+    is_small = rows.metadataColumn("_metadata")["file_size"] < _SMALL_TABLE_BYTES
+    if len(rows.inputFiles()) == 1 and not rows.where(is_small).isEmpty():
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
@@ -148,12 +149,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_report(corpus(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    return packing.pack(checked_pieces(corpus(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids. ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces to pack, each with ``ids_crc32``. ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
     tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
     pieces = packing.tokenized_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -35,7 +35,7 @@ def test_a_run_packs_what_passes_all_stages(spark, tmp_path):
     careless, masked = (f"{samples.prose(3, 30)} token={value}" for value in ("0123456789abcdef", "[SECRET]"))
     texts = [good, good.upper(), good.capitalize(), None, leaked, careless]
     folder = samples.write_tables(tmp_path, documents=list(enumerate(texts)), benchmark=[(1, samples.prose(2, 10))])
-    expected = queries.packing_report(samples.frame(spark, [(0, good), (5, masked)]))
+    expected = corpus_pipeline.pack_sequences(spark, samples.frame(spark, [(0, good), (5, masked)]), folder)
     assert samples.bag(corpus_pipeline.run(spark, folder)) == samples.bag(expected)
 
 
