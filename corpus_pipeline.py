@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.llm import decontamination, quality, queries, secret_scan, simhash
+from mapsheaf.llm import decontamination, packing, quality, queries, secret_scan, simhash
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each document, with its place in a sequence of at most 4,096 tokens."""
-    return queries.packing_report(docs)
+    """A row for each piece of each document, with its token ids and its place in a sequence of at most 4,096."""
+    packed = packing.pack(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
