@@ -1,8 +1,8 @@
 """Reading the ``shape`` format as a stream, which takes each set once, when its .dbf appears.
 
 Neither names nor times say which sets are new, and Spark gives a Python source no place of its own to remember them.
-So a stream has a *ledger*: a folder in which each round of discovery stores the sets that it found, packed into tasks
-and batches. An offset is just a number of batches. Discovery happens in the stream's planning process, as suits an
+So a stream has a *ledger*: a folder in which each sweep of the archive stores the new sets, packed into tasks
+and batches. An offset is just a number of batches. Sweeps run in the stream's planning process, as suits an
 archive of some thousand sets, or in Spark jobs (``streaming.feeds.discover_sets``).
 """
 
@@ -25,22 +25,22 @@ class Ledger:
 
     def __init__(self, folder: str):
         self._folder = storage.normalize(folder)
-        self._rounds: list[list[list[str]]] = []
+        self._sweeps: list[list[list[str]]] = []
 
     def batches(self) -> list[list[str]]:
         """For each batch so far, the files that list the splits of its tasks."""
-        while storage.exists(self._next_round()):
-            self._rounds.append(json.loads(storage.read(self._next_round())))
-        return [batch for found in self._rounds for batch in found]
+        while storage.exists(self._next_sweep()):
+            self._sweeps.append(json.loads(storage.read(self._next_sweep())))
+        return [batch for found in self._sweeps for batch in found]
 
     def new_task_folder(self) -> str:
         return f"{self._folder}/tasks-{uuid.uuid4().hex}"
 
     def add(self, tasks: Sequence[str], task_bytes: float, batch_bytes: float) -> None:
-        """Commit a round of discovery, whose tasks have been stored."""
+        """Commit a sweep, whose tasks have been stored."""
         self.batches()
         batches = list(batched(tasks, max(int(batch_bytes // task_bytes), 1)))
-        storage.write_atomically(self._next_round(), json.dumps(batches).encode())
+        storage.write_atomically(self._next_sweep(), json.dumps(batches).encode())
 
     def release(self) -> int:
         """Let one more batch into the stream if any is waiting, and return how many have been let in."""
@@ -51,8 +51,8 @@ class Ledger:
             storage.write_atomically(counter, str(n_released).encode())
         return n_released
 
-    def _next_round(self) -> str:
-        return f"{self._folder}/round-{len(self._rounds)}.json"
+    def _next_sweep(self) -> str:
+        return f"{self._folder}/sweep-{len(self._sweeps)}.json"
 
 
 def paths_in(task: str) -> list[str]:

@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 from mapsheaf.plans import roads, streams, streets
 from tests.support import graphs, plane
 from tests.support.compare import LINES, check, grouped, known, mean, rows
