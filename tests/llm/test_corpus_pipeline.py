@@ -16,8 +16,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     accepted = quality.report(frames[0], quality.RULES).where("rejected_by IS NULL")
     assert good <= given and samples.bag(frames[1], "doc_id") == samples.bag(accepted, "doc_id")
 
-    groups = {(least, value if least is None else 0) for _, value, least in by_hand.near_duplicate_groups(list(good))}
-    assert distinct <= good and samples.bag(frames[2], "doc_id") == Counter((least,) for least, _ in groups)
+    least_ids = {value: least for _, value, least in by_hand.near_duplicate_groups(list(good))}
+    groups = set(by_hand.components(least_ids, lambda one, other: (one ^ other).bit_count() <= 2).values())
+    assert distinct <= good
+    assert samples.bag(frames[2], "doc_id") == Counter((least_ids[min(group)],) for group in groups)
 
     leaks = by_hand.leaks(distinct, samples.read(folder, "benchmark"))
     assert clean == Counter(doc for doc, (_, _, hit, _) in zip(distinct, leaks, strict=True) if not hit)
