@@ -4,10 +4,14 @@ The arcs are cut into compact blocks of bounded size, and each block is solved w
 the nodes that blocks share take part in later passes, so the number of passes depends on how many
 blocks a route crosses and not on how many arcs it has. Blocks are ranges of arcs, not of nodes, so a
 junction with a great many arcs simply spans several blocks.
+
+Where a block has few shared nodes, the distances between them are worked out beforehand. These
+shortcuts form further blocks, in which a route crosses any number of such blocks in one pass.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +26,11 @@ from mapsheaf.sources.storage import StagingFolder
 
 # The least and the most arcs in a block.
 ARCS_PER_BLOCK = (50_000, 1_000_000)
+# Shortcuts cost a search per gate, which is more than the passes that they save if a block has many gates.
+MOST_SHORTCUT_GATES = 32
 
+# A distance that shrinks by less than this share has only been added up in another order.
+_ROUNDING = 1e-13
 _NODE = ["x", "y"]
 _ENDS = ["x1", "y1", "x2", "y2"]
 
@@ -53,19 +61,27 @@ def shortest_distances(
     n_blocks = runtime.task_count(spark, counts["n_arcs"], *arcs_per_block)
     if n_blocks == 1:
         return _solved(arcs.coalesce(1).withColumn("block", F.lit(0)), gates_only=False).drop("block")
-    # With a folder per block, a pass reads only the blocks that have news.
-    placed = _in_blocks(arcs, n_blocks, resolution).withColumn("block", F.spark_partition_id())
     folder = runtime.new_folder(spark, "blocks")
-    placed.write.partitionBy("block").parquet(folder)
-    blocks = spark.read.schema(placed.schema).parquet(folder)
+
+    def with_more_blocks(more: DataFrame, first: int, count: int) -> DataFrame:
+        # With a folder per block, a pass reads only the blocks that have news.
+        placed = _in_blocks(more, count, resolution).withColumn("block", F.spark_partition_id() + first)
+        placed.write.partitionBy("block").parquet(folder, mode="append")
+        return spark.read.schema(f"{arcs.schema.toDDL()}, block int").parquet(folder)
 
     def with_entries(gates: DataFrame, chosen: Column) -> DataFrame:
         # What is known of a gate enters each of its blocks as an arc without cost from the gate to itself.
         entries = gates.select("block", *_NODE, *_NODE, "distance").toDF("block", *_ENDS, "known")
         return blocks.unionByName(entries, allowMissingColumns=True).where(chosen).repartitionById(n_blocks, "block")
 
-    table = _scratch_folder(spark)
+    blocks, table = with_more_blocks(arcs, 0, n_blocks), _scratch_folder(spark)
     gates, _ = _exchanged(_ends_of_arcs(blocks), table)
+    shortcuts, counts = runtime.checkpoint_with(_shortcuts(with_entries(gates, F.lit(True))), n_arcs=F.count("*"))
+    if n_more := math.ceil(counts["n_arcs"] / arcs_per_block[1]):
+        blocks = with_more_blocks(shortcuts, n_blocks, n_more)
+        gates = gates.union(_ends_of_arcs(blocks.where(F.col("block") >= n_blocks)))
+        n_blocks += n_more
+
     unsettled = list(range(n_blocks))
     while unsettled:
         chosen = F.expr(f"block IN ({', '.join(map(str, unsettled))})")
@@ -141,6 +157,25 @@ def _solved(blocks: DataFrame, gates_only: bool) -> DataFrame:
     return blocks.mapInArrow(solve, "block int, x double, y double, distance double")
 
 
+def _shortcuts(blocks: DataFrame) -> DataFrame:
+    """For each block with few gates, an arc from each gate to each other that it leads to within the block."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole(batches):
+            if block["cost"].null_count > MOST_SHORTCUT_GATES:
+                return
+            nodes, sources, targets = _numbered(block)
+            gates, costs = sources[block["cost"].is_null().to_numpy()], block["cost"].fill_null(0).to_numpy()
+            for gate in gates:
+                distances = graphs.relax(sources, targets, costs, np.where(nodes == nodes[gate], 0, np.inf))
+                reached = gates[(gates != gate) & (distances[gates] < np.inf)]
+                start, end = np.full(len(reached), nodes[gate]), nodes[reached]
+                ends = [start.real, start.imag, end.real, end.imag]
+                yield pa.record_batch([*ends, distances[reached]], [*_ENDS, "cost"])
+
+    return blocks.mapInArrow(solve, "x1 double, y1 double, x2 double, y2 double, cost double")
+
+
 def _ends_of_arcs(blocks: DataFrame) -> DataFrame:
     ends = F.array(*(F.struct(F.col(f"x{end}").alias("x"), F.col(f"y{end}").alias("y")) for end in (1, 2)))
     return blocks.select("block", F.inline(ends)).distinct().withColumn("distance", F.lit(None).cast("double"))
@@ -158,12 +193,13 @@ def _exchanged(views: DataFrame, scratch: StagingFolder) -> tuple[DataFrame, lis
     """
     spark, news = views.sparkSession, Observation()
     own_view = F.struct("block", F.col("distance").alias("own"))
+    is_news = F.col("distance") < F.coalesce("own", F.lit(math.inf)) * (1 - _ROUNDING)
     gates = (
         views.groupBy(*_NODE)
         .agg(F.min("distance").alias("distance"), F.collect_list(own_view).alias("views"))
         .where(F.size("views") > 1)
         .select(*_NODE, "distance", F.inline("views"))
-        .observe(news, F.collect_set(F.when(~F.col("own").eqNullSafe(F.col("distance")), F.col("block"))).alias("to"))
+        .observe(news, F.collect_set(F.when(is_news, F.col("block"))).alias("to"))
         .select("block", *_NODE, "distance")
     )
     folder = f"{scratch.path}/gates"

@@ -3,6 +3,7 @@
 Tasks stage new files in a hidden folder and log where each belongs. Once everything is staged, a marker in the folder
 points to the logs, and tasks make the moves. If a move fails, all are taken back. If the application dies instead, the
 marker stays and ``finish_interrupted`` completes the work, as the next publication to that folder does by itself.
+A folder takes one publication at a time.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
+from mapsheaf.operators import networks
 from mapsheaf.operators.centres import with_centres
 from mapsheaf.operators.containment import points_in_polygons
 from mapsheaf.operators.density import density_clusters
@@ -206,3 +207,14 @@ def test_every_centre_is_used_even_when_one_position_outweighs_the_rest(spark, n
     positions = [(float(x), 0.0) for x in range(n_positions)]
     found = rows(with_centres(point_frame(spark, dict(enumerate(positions + positions[:1] * 3000))), 5))
     assert len({row[3] for row in found}) == len({row[4:] for row in found}) == n_centres
+
+
+def test_a_long_chain_of_blocks_is_crossed_in_few_passes(spark, monkeypatch):
+    passes, exchanged = [], networks._exchanged
+    monkeypatch.setattr(networks, "_exchanged", lambda *arguments: passes.append(1) or exchanged(*arguments))
+    chain = spark.range(800).selectExpr(
+        "double(id) AS x1", "0d AS y1", "id + 1d AS x2", "0d AS y2", "0.1d AS cost", "id = 0 AS from_origin"
+    )
+    found = shortest_distances(chain, 1.0, (50, 50)).selectExpr("int(x)", "distance")
+    check(found, None, [(x, x / 10) for x in range(801)], 1e-12)
+    assert len(passes) <= 4
