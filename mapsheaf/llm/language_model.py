@@ -2,8 +2,8 @@
 
 See Brants, Popat, Xu, Och and Dean, "Large language models in machine translation", 2007.
 
-Documents are handled in blocks of a few megabytes. Each block is exploded into its distinct n-grams; these are grouped
-by hash into the count table and joined to it, and the counts go back to the block, where they are summed per document.
+Documents are handled in blocks of a few megabytes. Each block is exploded into its distinct n-grams; these are counted
+in partitions by hash and joined to that table, and the counts go back to the block, where they are summed per document.
 An n-gram costs one row per block however frequent it is, so there are no hot keys, and nothing is broadcast.
 """
 
@@ -26,7 +26,7 @@ from mapsheaf.llm.words import Words, ngram_hashes, window_starts
 
 BLOCK_BYTES = 8 << 20
 # The least and the most n-gram occurrences for one partition of the count table.
-NGRAMS_PER_TASK = (250_000, 2_000_000)
+NGRAMS_PER_TASK = (250_000, 1_000_000)
 
 _BLOCK = "n_words bigint, doc_ids array<bigint>, sizes binary, vocabulary binary, numbers binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log10_score double"
@@ -34,7 +34,7 @@ _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log10_score double"
 
 def score(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    corpus: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
     passes: int = 4,
@@ -46,7 +46,7 @@ def score(
     that ends in it, up to ``order`` words of its own text, over the count of that n-gram's context, times ``backoff``
     for each longer n-gram that is unknown. An unknown word backs off once more, to one over the number of words.
 
-    The counts are those of all texts of ``reference``. Without one, each row is scored by all *other* rows of ``docs``:
+    The counts are those of all texts of ``corpus``. Without one, each row is scored by all *other* rows of ``docs``:
     no text vouches for itself, but copies and repeated rows do for each other. A text without words scores 0 and has a
     null perplexity. N-grams are told apart by a 64-bit hash.
 
@@ -55,28 +55,19 @@ def score(
     """
     if order < 1 or passes < 1 or not 0 < backoff <= 1:
         raise ValueError("order and passes must be at least 1, and backoff above 0 and at most 1")
-    spark, held_out = docs.sparkSession, reference is None
+    spark, held_out = docs.sparkSession, corpus is None
     blocks, scored = _blocks(docs, block_bytes)
-    corpus, counted = (blocks, scored) if held_out else _blocks(reference.withColumn("doc_id", F.lit(0)), block_bytes)
+    source, counted = (blocks, scored) if held_out else _blocks(corpus.withColumn("doc_id", F.lit(0)), block_bytes)
     n_tasks = runtime.task_count(spark, max(scored["words"], counted["words"]) * order / passes, *NGRAMS_PER_TASK)
     n_block_tasks = runtime.task_count(spark, scored["blocks"], 1, 4)
 
     def counts_elsewhere(share: int) -> DataFrame:
-        ngrams = _exploded(blocks, order, share, passes).repartition(n_tasks, "ngram")
-        if held_out:
-            # A block knows its own counts, so only n-grams that occur in several blocks need looking up.
-            is_shared = (F.min("place") < F.max("place")).alias("is_shared")
-            table = ngrams.groupBy("ngram").agg(F.sum("n").alias("count"), is_shared).where("is_shared")
-            elsewhere = F.col("count") - F.col("n")
-        else:
-            table = _exploded(corpus, order, share, passes).groupBy("ngram").agg(F.sum("n").alias("count"))
-            elsewhere = F.col("count")
-        found = ngrams.join(table.hint("shuffle_hash"), "ngram").select(
-            F.shiftright("place", 32).cast("int").alias("block"),
-            F.col("place").bitwiseAND(0xFFFFFFFF).alias("slot"),
-            elsewhere.alias("count"),
-        )
-        lists = _by_block(found, n_block_tasks).applyInArrow(_count_list, "block int, counts binary")
+        ngrams, seen = (_exploded(one, order, share, passes).repartition(n_tasks, "ngram") for one in (blocks, source))
+        # A block knows its own counts, so a held-out one needs only the n-grams that other blocks have too.
+        table = _count_table(ngrams, least_blocks=2) if held_out else _count_table(seen, least_blocks=1)
+        elsewhere = F.col("count") - F.col("n") if held_out else F.col("count")
+        found = ngrams.join(table.hint("shuffle_hash"), "ngram").select("place", elsewhere.alias("count"))
+        lists = _by_block(_bundled(found), n_block_tasks).applyInArrow(_count_list, "block int, counts binary")
         return documents.settled(lists.withColumn("share", F.lit(share)))
 
     def summed(block: pa.Table, lists: pa.Table) -> pa.Table:
@@ -142,15 +133,51 @@ def _exploded(blocks: DataFrame, order: int, share: int, passes: int) -> DataFra
                 places = (block.number << 32) + np.arange(len(distinct)) * order + n - 1
                 yield pa.record_batch({"ngram": distinct, "place": places, "n": counts})
 
-    return blocks.mapInArrow(explode, "ngram bigint, place bigint, n bigint")
+    # Were nulls possible, the join would filter them out first and so not share its shuffle with the count table.
+    return blocks.mapInArrow(explode, "ngram bigint not null, place bigint, n bigint")
+
+
+def _count_table(ngrams: DataFrame, least_blocks: int) -> DataFrame:
+    """The ``count`` of each n-gram that is in at least so many blocks, from partitions by hash of a bounded size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, counts in _sorted_partition(batches, "ngram", "n"):
+            firsts = np.flatnonzero(ragged.run_starts(hashes))
+            wanted = np.diff(firsts, append=len(hashes)) >= least_blocks
+            yield pa.record_batch({"ngram": hashes[firsts[wanted]], "count": np.add.reduceat(counts, firsts)[wanted]})
+
+    return ngrams.mapInArrow(count, "ngram bigint, count bigint")
+
+
+def _bundled(found: DataFrame) -> DataFrame:
+    """What a partition of the count table has found for each ``block``, as one row of ``slots`` and ``counts``."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, counts in _sorted_partition(batches, "place", "count"):
+            blocks, sizes = np.unique((places >> 32).astype(np.int32), return_counts=True)
+            members = {"slots": places.astype(np.int32), "counts": counts}
+            lists = {name: pa.ListArray.from_arrays(ragged.offsets(sizes), values) for name, values in members.items()}
+            yield pa.record_batch({"block": blocks, **lists})
+
+    return found.mapInArrow(bundle, "block int, slots array<int>, counts array<bigint>")
+
+
+def _sorted_partition(batches: Iterator[pa.RecordBatch], key: str, value: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Two columns of a partition in the order of the first, or nothing if it is empty."""
+    parts = [(batch[key].to_numpy(), batch[value].to_numpy()) for batch in batches]
+    if not parts:
+        return []
+    keys, values = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys)
+    return [(keys[order], values[order])]
 
 
-def _count_list(found: pa.Table) -> pa.Table:
+def _count_list(bundles: pa.Table) -> pa.Table:
     """The counts that were found for a block, as one value in the order of the slots."""
-    slots = found["slot"].to_numpy()
+    slots, found = (pc.list_flatten(bundles[name]).to_numpy() for name in ("slots", "counts"))
     counts = np.zeros(slots.max() + 1, np.int64)
-    counts[slots] = found["count"].to_numpy()
-    return pa.table({"block": found["block"][:1], "counts": [_packed(counts)]})
+    counts[slots] = found
+    return pa.table({"block": bundles["block"][:1], "counts": [_packed(counts)]})
 
 
 def _scores(
@@ -168,15 +195,18 @@ def _scores(
     scores = 1 / contexts
     for n in range(1, order + 1):
         starts, hashes = block.ngrams(n)
-        by_hash = np.argsort(hashes, kind="stable")
-        starts, hashes = starts[by_hash], hashes[by_hash]
+        by_hash = np.argsort(hashes)
+        hashes = hashes[by_hash]
         is_new = ragged.run_starts(hashes)
+        ranks = np.cumsum(is_new) - 1
+        # This puts equal n-grams in the order of the text, in less time than a stable sort would take.
+        starts = np.sort(ranks << 32 | starts[by_hash]) & 0xFFFFFFFF
         shares = hashes[is_new] % passes
         known = np.zeros(len(shares), np.int64)
         for share, slots in elsewhere.items():
             asked, found = np.flatnonzero(shares == share), slots[n - 1 :: order]
             known[asked[: len(found)]] = found[: len(asked)]
-        counts = known[np.cumsum(is_new) - 1]
+        counts = known[ranks]
         if held_out:
             counts += _run_lengths(is_new) - _run_lengths(ragged.run_starts(hashes, owners[starts]))
         if n == 1:
