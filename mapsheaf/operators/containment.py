@@ -43,9 +43,11 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequ
     def if_inside(count: Column) -> Column:
         return F.when(count.isNull() | (count % 2 == 1), F.struct(*polygon_ids, count.isNull().alias("on_border")))
 
-    # Each task reduces its misses to one empty set per point, which is what gives a point in no polygon its row.
     hit = F.when(geometry.boxes_overlap(box, x, y, x, y), let(crossings, if_inside))
-    hits = pairs.groupBy(*points.columns).agg(F.collect_set(hit).alias("hits"))
+    # Misses are kept on one of the grids, which is what gives a point in no polygon its row.
+    outcome = F.filter(F.array(hit), lambda one: one.isNotNull() | (F.col("side") == min(sides)))
+    outcomes = pairs.select(*points.columns, F.explode(outcome).alias("hit"))
+    hits = outcomes.groupBy(*points.columns).agg(F.collect_set("hit").alias("hits"))
     return hits.select(*points.columns, F.inline_outer("hits"))
 
 
