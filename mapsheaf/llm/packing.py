@@ -112,27 +112,27 @@ def pack(
         raise ValueError("There must be room for a token and at least one open bin")
     runtime.ship_package(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    counted = rows.groupBy("row").agg(F.count("*").alias("copies"))
+    counted = rows.groupBy("row").agg(F.count("*").alias("copies")).withColumn("key", F.monotonically_increasing_id())
     distinct, found = documents.settled_with(counted, n=F.coalesce(F.sum("copies"), F.lit(1)))
     n_streams = math.ceil(found["n"] / pieces_per_stream)
     n_waves = math.ceil(found["n"] / n_streams / (2 * open_bins))
 
-    # Numbering the copies of a row spreads them over all streams.
-    copies = documents.one_row_per_copy(distinct)
-    lot = F.pmod(F.xxhash64("row", "copy"), n_streams * n_waves)
+    # Only the sizes are packed. Numbering the copies of a row spreads them over all streams.
     size = F.coalesce(F.col("row.length").cast("bigint"), F.lit(0)).alias("size")
-    dealt = copies.select("row", size, (lot % n_streams).cast("int").alias("stream"), lot.alias("wave"))
-    fed = dealt.repartitionById(n_streams, "stream").sortWithinPartitions("wave", F.desc("size"), "row")
+    copies = documents.one_row_per_copy(distinct.select("key", "copies", size, F.xxhash64("row").alias("hash")))
+    lot = F.pmod(F.xxhash64("hash", "copy"), n_streams * n_waves)
+    dealt = copies.select("key", "size", "hash", (lot % n_streams).cast("int").alias("stream"), lot.alias("wave"))
+    fed = dealt.repartitionById(n_streams, "stream").sortWithinPartitions("wave", F.desc("size"), "hash")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = BestFit(capacity, open_bins)
         for batch in filter(len, batches):
             numbers, offsets = np.array([bins.place(size) for size in batch["size"].to_pylist()]).T
             sequence_ids = numbers * n_streams + batch["stream"].to_numpy()
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
+            yield pa.record_batch({"key": batch["key"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = rows.select("row", *(F.lit(0).cast("bigint").alias(name) for name in ("sequence_id", "offset"))).schema
-    return fed.mapInArrow(fill, schema).select("row.*", "sequence_id", "offset")
+    places = fed.mapInArrow(fill, "key bigint, sequence_id bigint, offset bigint")
+    return places.join(distinct.hint("merge"), "key").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ class Encoder:
         words = Words(texts)
         numbered = words.values.dictionary_encode()
         ids = self._recalled(numbered.dictionary).take(numbered.indices)
+        # The memo has just been copied to make it longer; don't let the allocator sit on the old copies.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _encoded(self, texts: pa.BinaryArray) -> pa.ListArray:
