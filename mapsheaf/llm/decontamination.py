@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.kernels import ragged
 from mapsheaf.llm import documents
 from mapsheaf.llm.expressions import merged_spans, total
 from mapsheaf.llm.words import Stretches, Words
