@@ -126,7 +126,8 @@ def test_sql_old_edition_report(spark, data):
         people = known(one["POP"] for one in areas)
         oldest = min(known(one["SURVEYED"] for one in links), default=None)
         n_categories = len(set(known(one["CATEGORY"] for one in points)))
-        expected.append((*key, *map(len, (areas, links, points)), sum(people) if people else None, oldest, n_categories))
+        population = sum(people) if people else None
+        expected.append((*key, len(areas), len(links), len(points), population, oldest, n_categories))
     schema = "region int, edition string, n_areas bigint, n_roads bigint, n_pois bigint, population bigint"
     schema += ", oldest_survey string, n_categories bigint"
     check(roads.sql_old_edition_report(spark, data.folder), schema, expected)
