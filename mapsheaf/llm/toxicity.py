@@ -27,8 +27,8 @@ NGRAM_SIZES = range(3, 8)
 BUCKET_BITS = 23
 # A subword gets a vector if its G statistic against the label is one that chance reaches once in 100,000 times.
 LEAST_EVIDENCE = 19.5
-# So many of the most telling subwords get one in any case, or a handful of examples would teach nothing.
-LEAST_SUBWORDS = 64
+# The statistic grows with the examples. Among few, rare insults can't reach that, so this much per toxic one will do.
+EVIDENCE_PER_EXAMPLE = 0.2
 LEARNING_RATE, PENALTY = 0.03, 0.5
 
 _CHUNK_BYTES = 1 << 18
@@ -160,10 +160,10 @@ def _telling_subwords(examples: DataFrame, n_toxic: int, n_clean: int, most: int
     cells = [(F.col("toxic"), n_toxic * present), (n_toxic - F.col("toxic"), n_toxic * (1 - present))]
     cells += [(F.col("clean"), n_clean * present), (n_clean - F.col("clean"), n_clean * (1 - present))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    suspect = counts.where(F.col("toxic") > n_toxic * present)
-    best = suspect.select("bucket", evidence.alias("evidence")).orderBy(F.desc("evidence"), "bucket").take(most)
-    kept = [row.bucket for rank, row in enumerate(best) if rank < LEAST_SUBWORDS or row.evidence >= LEAST_EVIDENCE]
-    return np.array(kept, np.int64)
+    enough = min(LEAST_EVIDENCE, EVIDENCE_PER_EXAMPLE * n_toxic)
+    suspect = counts.where(F.col("toxic") > n_toxic * present).select("bucket", evidence.alias("evidence"))
+    best = suspect.orderBy(F.desc("evidence"), "bucket").take(most)
+    return np.array([row.bucket for row in best if row.evidence >= enough], np.int64)
 
 
 def _subwords(texts: pa.BinaryArray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:

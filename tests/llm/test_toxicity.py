@@ -35,6 +35,16 @@ def test_held_out_documents_are_told_apart(spark, large_tables):
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_a_few_hundred_labels_find_most_toxic_documents(spark, large_tables):
+    docs, labels = (queries.corpus(spark, large_tables, name) for name in ("documents", "labels"))
+    is_taught = labels["doc_id"] % 13 == 0
+    scores = toxicity.score(docs, toxicity.train(docs, labels.where(is_taught)))
+    rows = scores.join(labels.where(~is_taught), "doc_id").collect()
+    outcomes = Counter((row.toxic, row.score >= 0.3) for row in rows)
+    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[0, 1])
+
+
 def test_held_out_labels_are_never_learnt(spark, tables, tmp_path):
     labels = samples.read(tables, "labels")
     flipped = [(i, 1 - toxic if zlib.crc32(str(i).encode()) % 4 == 2 else toxic) for i, toxic in labels]
