@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.functions import geometry, measures
 from mapsheaf.model import GEOMETRY, POLYLINE
+from mapsheaf.operators.joins import attach
 from mapsheaf.operators.networks import ARCS_PER_BLOCK, connected_components, shortest_distances
 from mapsheaf.plans.inputs import STREETS
 
@@ -28,9 +29,9 @@ def street_components(spark: SparkSession, data_dir: str, block_size: tuple[int,
     components = rooted.groupBy(*root).agg(
         F.min("street_id").alias("component_id"), F.count("*").alias("n_streets"), F.sum("cost").alias("component_km")
     )
-    return rooted.join(runtime.checkpoint(components), root).select(
-        "street_id", "component_id", "n_streets", "component_km"
-    )
+    # Most streets are in one component, which is therefore a hot key.
+    described = attach(rooted, runtime.checkpoint(components), root)
+    return described.select("street_id", "component_id", "n_streets", "component_km")
 
 
 def street_reach(spark: SparkSession, data_dir: str, block_size: tuple[int, int] = ARCS_PER_BLOCK) -> DataFrame:

@@ -13,6 +13,7 @@ from mapsheaf.operators.containment import points_in_polygons
 from mapsheaf.operators.density import density_clusters
 from mapsheaf.operators.dissolve import dissolve
 from mapsheaf.operators.hierarchy import ancestry
+from mapsheaf.operators.joins import attach
 from mapsheaf.operators.nearest import nearest_lines
 from mapsheaf.operators.networks import connected_components, shortest_distances
 from mapsheaf.operators.overlay import common_areas
@@ -218,3 +219,19 @@ def test_a_long_chain_of_blocks_is_crossed_in_few_passes(spark, monkeypatch):
     found = shortest_distances(chain, 1.0, (50, 50)).selectExpr("int(x)", "distance")
     check(found, None, [(x, x / 10) for x in range(801)], 1e-12)
     assert len(passes) <= 4
+
+
+@pytest.mark.parametrize(("how", "is_stored"), [("inner", True), ("left", False)])
+def test_a_hot_key_is_split_when_its_totals_are_attached(spark, how, is_stored):
+    low_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with runtime.defaults(spark, low_limits):
+        items = spark.range(0, 20_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
+        totals = items.groupBy("key").count()
+        joined = attach(items, runtime.checkpoint(totals) if is_stored else totals, ["key"], how)
+        found = {row.id: row["count"] for row in joined.collect()}
+    assert found == {i: 1 if i < 100 else 19_900 for i in range(20_000)}
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
