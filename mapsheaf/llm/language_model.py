@@ -9,7 +9,7 @@ An n-gram costs one row per block however frequent it is, so there are no hot ke
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mapsheaf import runtime
 from mapsheaf.kernels import ragged
 from mapsheaf.llm import documents
-from mapsheaf.llm.words import Words, ngram_hashes, window_starts
+from mapsheaf.llm.words import Words, hash_order, ngram_hashes, window_starts
 
 BLOCK_BYTES = 8 << 20
 # The least and the most n-gram occurrences for one partition of the count table.
@@ -30,6 +30,10 @@ NGRAMS_PER_TASK = (250_000, 1_000_000)
 
 _BLOCK = "n_words bigint, doc_ids array<bigint>, sizes binary, vocabulary binary, numbers binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log10_score double"
+# With any lower limit Spark weighs an Arrow batch again after every row, which doubles the cost of sending narrow rows.
+_UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+# The limit is lifted only if no task has blocks of more text than this, since they would then come as one batch.
+_MOST_UNWEIGHED_BYTES = 256 << 20
 
 
 def score(
@@ -74,7 +78,9 @@ def score(
         elsewhere = {row["share"]: _unpacked(row["counts"], np.int64) for row in lists.to_pylist()}
         return _scores(_Block(block.to_pylist()[0]), elsewhere, counted["words"], held_out, order, backoff, passes)
 
-    lists = reduce(DataFrame.union, map(counts_elsewhere, range(passes)))
+    are_tasks_small = max(scored["per_task"], counted["per_task"]) * block_bytes <= _MOST_UNWEIGHED_BYTES
+    with runtime.defaults(spark, _UNWEIGHED_BATCHES if are_tasks_small else {}):
+        lists = reduce(DataFrame.union, map(counts_elsewhere, range(passes)))
     scores = _by_block(blocks, n_block_tasks).cogroup(_by_block(lists, n_block_tasks)).applyInArrow(summed, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
 
@@ -94,7 +100,7 @@ class _Block:
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, dict[str, int]]:
-    """The documents as stored blocks with small numbers, and how many ``blocks`` and ``words`` there are."""
+    """The documents as stored, numbered blocks; how many ``words`` and ``blocks``, and the most ``per_task``."""
 
     def encode(chunk: pa.RecordBatch) -> dict:
         words = Words(pc.ascii_lower(chunk["text"].view(pa.string())))
@@ -110,7 +116,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, dict[str, int
     encoded = documents.map_chunks(docs.select(documents.doc_id(), documents.utf8()), encode, _BLOCK, block_bytes)
     placed = encoded.withColumns({"task": F.spark_partition_id(), "rank": F.monotonically_increasing_id() % (1 << 33)})
     totals = {"blocks": F.count("*"), "words": F.sum("n_words"), "tasks": F.max("task") + 1}
-    stored, found = runtime.checkpoint_with(placed, **totals)
+    stored, found = runtime.checkpoint_with(placed, per_task=F.max("rank") + 1, **totals)
     found = {name: value or 0 for name, value in found.items()}
     return stored.withColumn("block", (F.col("rank") * found["tasks"] + F.col("task")).cast("int")), found
 
@@ -124,12 +130,13 @@ def _exploded(blocks: DataFrame, order: int, share: int, passes: int) -> DataFra
 
     The ``place`` is the block's number above a 32-bit slot: the n-gram's rank by hash, with the orders interleaved.
     """
+    least, greatest = _least_hash(share, passes), _least_hash(share + 1, passes) - 1
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_Block(batch[i : i + 1].to_pylist()[0]) for batch in batches for i in range(len(batch))):
             for n in range(1, order + 1):
                 _, hashes = block.ngrams(n)
-                distinct, counts = np.unique(hashes[hashes % passes == share], return_counts=True)
+                distinct, counts = np.unique(hashes[(least <= hashes) & (hashes <= greatest)], return_counts=True)
                 places = (block.number << 32) + np.arange(len(distinct)) * order + n - 1
                 yield pa.record_batch({"ngram": distinct, "place": places, "n": counts})
 
@@ -137,11 +144,16 @@ def _exploded(blocks: DataFrame, order: int, share: int, passes: int) -> DataFra
     return blocks.mapInArrow(explode, "ngram bigint not null, place bigint, n bigint")
 
 
+def _least_hash(share: int, passes: int) -> int:
+    """Where a share begins, if the signed 64-bit numbers are cut into ``passes`` equal ranges."""
+    return (share << 64) // passes - (1 << 63)
+
+
 def _count_table(ngrams: DataFrame, least_blocks: int) -> DataFrame:
     """The ``count`` of each n-gram that is in at least so many blocks, from partitions by hash of a bounded size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, counts in _sorted_partition(batches, "ngram", "n"):
+        for hashes, counts in _sorted_partition(batches, "ngram", "n", hash_order):
             firsts = np.flatnonzero(ragged.run_starts(hashes))
             wanted = np.diff(firsts, append=len(hashes)) >= least_blocks
             yield pa.record_batch({"ngram": hashes[firsts[wanted]], "count": np.add.reduceat(counts, firsts)[wanted]})
@@ -153,7 +165,7 @@ def _bundled(found: DataFrame) -> DataFrame:
     """What a partition of the count table has found for each ``block``, as one row of ``slots`` and ``counts``."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, counts in _sorted_partition(batches, "place", "count"):
+        for places, counts in _sorted_partition(batches, "place", "count", np.argsort):
             blocks, sizes = np.unique((places >> 32).astype(np.int32), return_counts=True)
             members = {"slots": places.astype(np.int32), "counts": counts}
             lists = {name: pa.ListArray.from_arrays(ragged.offsets(sizes), values) for name, values in members.items()}
@@ -162,13 +174,15 @@ def _bundled(found: DataFrame) -> DataFrame:
     return found.mapInArrow(bundle, "block int, slots array<int>, counts array<bigint>")
 
 
-def _sorted_partition(batches: Iterator[pa.RecordBatch], key: str, value: str) -> list[tuple[np.ndarray, np.ndarray]]:
+def _sorted_partition(
+    batches: Iterator[pa.RecordBatch], key: str, value: str, order_of: Callable[[np.ndarray], np.ndarray]
+) -> list[tuple[np.ndarray, np.ndarray]]:
     """Two columns of a partition in the order of the first, or nothing if it is empty."""
     parts = [(batch[key].to_numpy(), batch[value].to_numpy()) for batch in batches]
     if not parts:
         return []
     keys, values = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(keys)
+    order = order_of(keys)
     return [(keys[order], values[order])]
 
 
@@ -195,20 +209,20 @@ def _scores(
     scores = 1 / contexts
     for n in range(1, order + 1):
         starts, hashes = block.ngrams(n)
-        by_hash = np.argsort(hashes)
+        by_hash = hash_order(hashes)
         hashes = hashes[by_hash]
         is_new = ragged.run_starts(hashes)
-        ranks = np.cumsum(is_new) - 1
-        # This puts equal n-grams in the order of the text, in less time than a stable sort would take.
-        starts = np.sort(ranks << 32 | starts[by_hash]) & 0xFFFFFFFF
-        shares = hashes[is_new] % passes
-        known = np.zeros(len(shares), np.int64)
+        distinct, repeats = hashes[is_new], _run_lengths(is_new)
+        known = repeats * held_out
         for share, slots in elsewhere.items():
-            asked, found = np.flatnonzero(shares == share), slots[n - 1 :: order]
-            known[asked[: len(found)]] = found[: len(asked)]
-        counts = known[ranks]
+            asked, found = known[np.searchsorted(distinct, _least_hash(share, passes)) :], slots[n - 1 :: order]
+            asked[: len(found)] += found[: len(asked)]
+        ordered_counts = np.repeat(known, repeats)
         if held_out:
-            counts += _run_lengths(is_new) - _run_lengths(ragged.run_starts(hashes, owners[starts]))
+            own = _run_lengths(is_new | ragged.run_starts(owners[starts][by_hash]))
+            ordered_counts -= np.repeat(own, own)
+        counts = np.empty_like(ordered_counts)
+        counts[by_hash] = ordered_counts
         if n == 1:
             n_unknown = np.bincount(owners[starts[counts == 0]], minlength=len(block.sizes))
         ends = starts + n - 1
@@ -220,9 +234,7 @@ def _scores(
 
 
 def _run_lengths(is_first: np.ndarray) -> np.ndarray:
-    """For each item, the length of the run that it is in."""
-    lengths = np.diff(np.flatnonzero(is_first), append=len(is_first))
-    return np.repeat(lengths, lengths)
+    return np.diff(np.flatnonzero(is_first), append=len(is_first))
 
 
 def _packed(values: np.ndarray) -> bytes:

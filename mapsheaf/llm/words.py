@@ -77,6 +77,17 @@ def ngram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of signed 64-bit hashes, in a fraction of its time.
+
+    Plain sorting is much faster, so each hash carries its position in its low bits. That leaves only the few hashes
+    out of order that agree in all other bits, and a stable sort is quick on what is almost sorted.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    almost = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return almost[np.argsort(hashes[almost], kind="stable")]
+
+
 def window_starts(sizes: np.ndarray, n: int) -> np.ndarray:
     """The positions from which ``n`` words follow within one text."""
     return ragged.ranges(ragged.offsets(sizes)[:-1], np.maximum(sizes - n + 1, 0))

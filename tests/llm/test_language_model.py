@@ -1,6 +1,9 @@
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from mapsheaf.llm import language_model, queries
+from mapsheaf.llm import language_model, queries, words
 from tests.llm import by_hand, samples
 
 
@@ -34,3 +37,17 @@ def test_usual_text_is_less_perplexing_than_shuffled_or_unknown_words(spark):
     found = dict(language_model.score(samples.frame(spark, docs), passes=1).select("doc_id", "perplexity").collect())
     assert found[0] < found[10] < found[11]
     assert found[12] is None
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_hashes_are_ordered_stably_even_if_only_their_low_bits_differ(hashes):
+    assert words.hash_order(np.array(hashes, np.int64)).tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 10, 1 << 30])
+def test_the_batch_limit_changes_no_score_and_is_left_as_it_was(spark, block_bytes):
+    docs, before = [(i, samples.prose(i % 4, 10 * i)) for i in range(12)], spark.conf.getAll
+    result = language_model.score(samples.frame(spark, docs), passes=1, block_bytes=block_bytes)
+    assert spark.conf.getAll == before
+    assert_scores(result, by_hand.backoff_scores(docs))
