@@ -6,14 +6,16 @@ See Lamping and Veach, "A fast, minimal memory, consistent hash algorithm", 2014
 from __future__ import annotations
 
 import math
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.llm import documents
+from mapsheaf.sources.tables import StoredTable
 
 ROWS_PER_SECTION = 100_000
 
@@ -41,15 +43,8 @@ def with_shard(rows: DataFrame, n_shards: int, key: str = "doc_id", name: str =
     One more shard takes an equal share of the keys of all others and moves nothing else. A key is hashed as text, so
     widening its type changes nothing. Null is a key like any other. A column called ``name`` is replaced.
     """
-    if n_shards < 1:
-        raise ValueError("There must be at least one shard")
-
-    @F.arrow_udf("int")
-    def shard(hashes: pa.Array) -> pa.Array:
-        return pa.array(jump_hash(hashes.to_numpy().view(np.uint64), n_shards))
-
     runtime.ship_package(rows.sparkSession)
-    return rows.withColumn(name, shard(F.xxhash64(F.col(key).cast("string"))))
+    return rows.withColumn(name, _shard_of(key, n_shards))
 
 
 def with_slot(rows: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> DataFrame:
@@ -76,3 +71,65 @@ def with_slot(rows: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> Data
     first = F.col("start") + before(Window.partitionBy("shard", "section").orderBy("hash", "row"))
     numbered = distinct.join(starts, ["shard", "section"]).select("row", "copies", first.alias("first"))
     return documents.one_row_per_copy(numbered).select("row.*", (F.col("first") + F.col("copy")).alias("slot"))
+
+
+def write_shards(rows: DataFrame, folder: str, n_shards: int, key: str = "doc_id") -> None:
+    """Store all rows, with all their columns, as Parquet files in a subfolder for each ``shard``.
+
+    A large shard is written by many tasks. The shards appear all together or not at all, and ``folder`` mustn't hold
+    any yet. No rows give shards that are empty.
+    """
+    table = _table(rows.sparkSession, folder)
+    if table.labels():
+        raise FileExistsError(f"{folder} holds shards already")
+    _store(table, with_shard(rows, n_shards, key), n_shards, key)
+
+
+def grow_shards(spark: SparkSession, folder: str, n_shards: int) -> None:
+    """Append shards to those in ``folder`` until there are ``n_shards``. If there are so many, nothing happens.
+
+    Only the rows that the new shards take are shuffled and written. No earlier file changes: a row that has moved is
+    still in the file that it came from, where ``read_shards`` passes over it.
+    """
+    table = _table(spark, folder)
+    n_before, key = _layout(table, folder)
+    if n_shards < n_before:
+        raise ValueError(f"{folder} has {n_before} shards already, and shards can only be appended")
+    if n_shards > n_before:
+        dealt = with_shard(read_shards(spark, folder), n_shards, key)
+        _store(table, dealt.where(F.col("shard") >= n_before), n_shards, key)
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that were written to ``folder``, each with its present ``shard``. A filter on that skips files."""
+    runtime.ship_package(spark)
+    table = _table(spark, folder)
+    n_shards, key = _layout(table, folder)
+    return table.read().where(F.col("shard") == _shard_of(key, n_shards))
+
+
+def _shard_of(key: str, n_shards: int) -> Column:
+    if n_shards < 1:
+        raise ValueError("There must be at least one shard")
+
+    @F.arrow_udf("int")
+    def shard(hashes: pa.Array) -> pa.Array:
+        return pa.array(jump_hash(hashes.to_numpy().view(np.uint64), n_shards))
+
+    return shard(F.xxhash64(F.col(key).cast("string")))
+
+
+def _table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, folder, ["shard"])
+
+
+def _store(table: StoredTable, dealt: DataFrame, n_shards: int, key: str) -> None:
+    table.append(dealt.hint("rebalance", "shard"), label=f"{n_shards}-{quote(key, safe='')}")
+
+
+def _layout(table: StoredTable, folder: str) -> tuple[int, str]:
+    """The number of shards and the name of the key, which the label of each write states."""
+    layouts = [(int(n_shards), unquote(key)) for n_shards, key in (label.split("-", 1) for label in table.labels())]
+    if not layouts:
+        raise FileNotFoundError(f"No shards are stored at {folder}")
+    return max(layouts)

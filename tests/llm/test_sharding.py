@@ -2,10 +2,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow import parquet
 
+from mapsheaf import runtime
 from mapsheaf.llm import queries, sharding
 from tests.llm import samples
 
@@ -52,3 +55,43 @@ def test_slots_are_gapless_under_a_hot_row_and_any_partitioning(spark):
     numbered = [sharding.with_slot(rows.repartition(n), size).collect() for n, size in ((1, 4), (7, 999))]
     assert len(numbered[0]) == 3000 and sorted(numbered[0]) == sorted(numbered[1])
     assert_gapless(numbered[0])
+
+
+def test_growing_stored_shards_writes_only_the_rows_that_move(spark, folder, tmp_path):
+    docs = queries.table(spark, folder, "documents")
+    sharding.write_shards(docs, str(tmp_path), 2)
+    for n_before, n_shards in ((2, 3), (3, 3), (3, 11)):
+        earlier = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+        sharding.grow_shards(spark, str(tmp_path), n_shards)
+        expected = samples.bag(sharding.with_shard(docs, n_shards))
+        assert samples.bag(sharding.read_shards(spark, str(tmp_path))) == expected
+
+        added = set(tmp_path.rglob("*.parquet")) - earlier.keys()
+        n_moved = sum(shard >= n_before for *_, shard in expected.elements())
+        assert sum(parquet.read_metadata(file).num_rows for file in added) == n_moved
+        assert all(file.read_bytes() == content for file, content in earlier.items())
+
+
+def test_a_hot_shard_is_written_by_many_tasks_and_read_alone(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS host", "sha1(string(id)) AS v")
+    with runtime.defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        sharding.write_shards(rows, str(tmp_path), 4, key="host")
+    hot = jump(xxhash.xxh64_intdigest(b"hot", 42), 4)
+    own = set(tmp_path.rglob(f"shard={hot}/*.parquet"))
+    assert len(own) >= 4
+
+    # The damage is made up for the test: opening a file of another shard would fail.
+    for file in set(tmp_path.rglob("*.parquet")) - own:
+        file.write_bytes(b"damaged")
+    found = sharding.read_shards(spark, str(tmp_path)).where(f"shard = {hot}")
+    assert samples.bag(found) == samples.bag(sharding.with_shard(rows, 4, "host").where(f"shard = {hot}"))
+
+
+def test_stored_shards_are_neither_overwritten_nor_reduced(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        sharding.read_shards(spark, str(tmp_path))
+    sharding.write_shards(spark.range(10), str(tmp_path), 3, "id")
+    with pytest.raises(FileExistsError):
+        sharding.write_shards(spark.range(10), str(tmp_path), 4, "id")
+    with pytest.raises(ValueError, match="has 3 shards"):
+        sharding.grow_shards(spark, str(tmp_path), 2)
