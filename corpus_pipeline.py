@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mapsheaf import runtime
 from mapsheaf.llm import decontamination, packing, quality, queries, secret_scan, simhash
+from mapsheaf.sources.tables import StoredTable
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read from there."""
-    folder, docs = runtime.new_folder(spark, "corpus"), queries.corpus(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read from there.
+
+    The results go below ``output``, or else to a new folder in the shared one. A stage that has finished in ``output``
+    isn't run again, so a run that was stopped goes on where it was. Other input therefore needs another ``output``.
+    """
+    folder, docs = output or runtime.new_folder(spark, "corpus"), queries.corpus(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = StoredTable(spark, f"{folder}/{name}")
+        if not result.labels():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
