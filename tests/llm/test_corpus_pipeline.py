@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from mapsheaf.llm import quality, queries
 from tests.llm import by_hand, samples
@@ -53,3 +56,27 @@ def test_every_stage_takes_odd_rows_that_no_other_has_cleaned(spark, odd_tables)
 def test_masking_keeps_the_length_column_true(spark, tables):
     masked = corpus_pipeline.mask_secrets(spark, queries.table(spark, tables, "documents"), tables)
     assert all(row.n_chars == len(row.text) for row in masked.collect())
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, odd_tables, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_numbered(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id IS NOT NULL")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.raise_error("stopped").isNull()) if calls.count("second") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_numbered), ("second", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, odd_tables, str(tmp_path))
+    expected = samples.bag(queries.table(spark, odd_tables, "documents").where("doc_id IS NOT NULL"))
+    for _ in range(2):
+        assert samples.bag(corpus_pipeline.run(spark, odd_tables, str(tmp_path))) == expected
+    assert calls == ["first", "second", "second"]
+
+
+def test_a_run_without_documents_gives_no_rows(spark, empty_tables):
+    assert corpus_pipeline.run(spark, empty_tables).isEmpty()
