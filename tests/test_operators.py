@@ -23,6 +23,11 @@ from tests.support.compare import LINES, POLYGONS, check, grouped, rows
 from tests.support.dataset import G
 
 ENDS = "x1 double, y1 double, x2 double, y2 double"
+LOW_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
 
 
 @pytest.fixture
@@ -223,15 +228,26 @@ def test_a_long_chain_of_blocks_is_crossed_in_few_passes(spark, monkeypatch):
 
 @pytest.mark.parametrize(("how", "is_stored"), [("inner", True), ("left", False)])
 def test_a_hot_key_is_split_when_its_totals_are_attached(spark, how, is_stored):
-    low_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    }
-    with runtime.defaults(spark, low_limits):
+    with runtime.defaults(spark, LOW_SKEW_LIMITS):
         items = spark.range(0, 20_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
         totals = items.groupBy("key").count()
         joined = attach(items, runtime.checkpoint(totals) if is_stored else totals, ["key"], how)
         found = {row.id: row["count"] for row in joined.collect()}
     assert found == {i: 1 if i < 100 else 19_900 for i in range(20_000)}
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hot_ancestor_is_split_in_every_pass(spark, monkeypatch):
+    plans, checkpoint_with = [], runtime.checkpoint_with
+
+    def noting_the_plan(frame, **metrics):
+        frame.collect()
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint_with(frame, **metrics)
+
+    monkeypatch.setattr(runtime, "checkpoint_with", noting_the_plan)
+    nodes = spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id > 0, least(id - 1, 2), null) AS parent")
+    with runtime.defaults(spark, LOW_SKEW_LIMITS):
+        found = {row.id: row.ancestors for row in ancestry(nodes, "id", "parent").collect()}
+    assert found == {i: [2, 1, 0][3 - min(i, 3) :] for i in range(20_000)}
+    assert len(plans) > 1 and all("skew=true" in plan for plan in plans)
