@@ -81,20 +81,19 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """
 
     def rows_of(file: str) -> Iterator[dict]:
-        with storage.open_file(file) as opened:
-            for offset, fields, payload in warc_records.read(io.BufferedReader(opened, _BUFFER_BYTES), file):
-                yield {
-                    "file": file,
-                    "offset": offset,
-                    "record_id": fields.get("warc-record-id"),
-                    "record_type": fields.get("warc-type"),
-                    "refers_to": fields.get("warc-refers-to"),
-                    "page_id": int(fields["page-id"]) if "page-id" in fields else None,
-                    "url": fields.get("warc-target-uri"),
-                    "payload_digest": fields.get("warc-payload-digest", "").partition(":")[2] or None,
-                    "payload_bytes": len(payload),
-                    "payload": payload if payloads else b"",
-                }
+        for offset, fields, payload in _records_of(file):
+            yield {
+                "file": file,
+                "offset": offset,
+                "record_id": fields.get("warc-record-id"),
+                "record_type": fields.get("warc-type"),
+                "refers_to": fields.get("warc-refers-to"),
+                "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+                "url": fields.get("warc-target-uri"),
+                "payload_digest": fields.get("warc-payload-digest", "").partition(":")[2] or None,
+                "payload_bytes": len(payload),
+                "payload": payload if payloads else b"",
+            }
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch["path"].to_pylist() for row in rows_of(file))
@@ -102,12 +101,29 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             yield pa.RecordBatch.from_pylist(some, _RECORDS)
 
     runtime.ship_package(spark)
-    # Only the paths are selected, so Spark lists the files and packs them into tasks by size, but doesn't open them.
-    files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
-    records = files.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    records = _files(spark, path).mapInArrow(read, from_arrow_schema(_RECORDS))
     return records if payloads else records.drop("payload")
 
 
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each archive at ``path`` with a damaged record, so that all are known before a read fails on one.
+
+    The columns are file, ``n_sound``, the number of records before the first damaged one, and that one's ``damage``.
+    """
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            n_sound = 0
+            try:
+                for _ in _records_of(file):
+                    n_sound += 1
+            except warc_records.DamagedArchive as error:
+                yield pa.record_batch({"file": [file], "n_sound": [n_sound], "damage": [str(error)]})
+
+    runtime.ship_package(spark)
+    return _files(spark, path).mapInArrow(verify, "file string, n_sound bigint, damage string")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload_bytes and payload of its response, and that one's page_id as ``original_page_id``.
 
@@ -123,6 +139,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return stored.unionByName(resolved, allowMissingColumns=True)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    # Only the paths are selected, so Spark lists the files and packs them into tasks by size, but doesn't open them.
+    files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
+    return files.select("path")
+
+
+def _records_of(file: str) -> Iterator[warc_records.Record]:
+    with storage.open_file(file) as opened:
+        yield from warc_records.read(io.BufferedReader(opened, _BUFFER_BYTES), file)
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its payload as ``text``, its ``digest`` and, if it has copies, the ``original`` among them."""
     payload = documents.utf8("html")

@@ -74,3 +74,20 @@ def test_records_of_other_tools_are_read_however_the_bytes_arrive(monkeypatch, r
 def test_damage_is_reported_with_file_and_offset(damaged):
     with pytest.raises(warc_records.DamagedArchive, match=f"a.warc.gz, record at byte {len(handmade())}:"):
         list(warc_records.read(io.BytesIO(handmade() + damaged), "a.warc.gz"))
+
+
+def test_all_damaged_archives_are_found_in_one_pass(spark, tmp_path):
+    sound = handmade()
+    contents = {"sound": sound * 3, "cut": sound * 2 + sound[:-3], "altered": handmade(digest=b"other") + sound}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    found = {row.file.rpartition("/")[2]: row for row in warc.find_damage(spark, str(tmp_path)).collect()}
+    assert {name: row.n_sound for name, row in found.items()} == {"cut.warc.gz": 2, "altered.warc.gz": 0}
+    assert found["cut.warc.gz"].damage.endswith(f"byte {2 * len(sound)}: the file ends within it")
+    assert warc.find_damage(spark, str(tmp_path / "sound.warc.gz")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["two words", "50%25 é"])
+def test_archives_are_read_from_oddly_named_folders(spark, tmp_path, name):
+    warc.write_archives(spark.createDataFrame([(1, "u", "page")], PAGES), str(tmp_path / name))
+    assert [row.payload for row in warc.read_archives(spark, str(tmp_path / name)).collect()] == [b"page"]
