@@ -105,18 +105,19 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 2000, max_phrases: int
     return phrases.repartition(_TRAINING_TASKS).select(F.inline(F.array(*rows)))
 
 
-def spans(text: Column, scorer: MarkovScorer) -> Column:
+def spans(text: Column, scorer: MarkovScorer, values_only: bool = False) -> Column:
     """The secrets in a text as (kind, start, end), by start and then in the order of ``FORMS``.
 
     Positions count code points from 0 and exclude the end. The matches of one form are leftmost and don't overlap, but
     those of different kinds may. What the scorer finds has the kind ``random``, unless a form matches it whole.
+    A span is a whole match, so an assignment starts at its keyword; with ``values_only`` it is just the secret value.
     """
     has_known_form = "^(?:" + "|".join(form.pattern for form in FORMS if not form.group) + ")$"
 
     def is_random(match: Column) -> Column:
         return ~match["value"].rlike(has_known_form) & (scorer.bits_per_character(match["value"]) >= scorer.threshold)
 
-    found = [_matches(text, form, rank) for rank, form in enumerate(FORMS)]
+    found = [_matches(text, form, rank, values_only) for rank, form in enumerate(FORMS)]
     ordered = F.sort_array(F.concat(*found, F.filter(_matches(text, CANDIDATE, len(FORMS)), is_random)))
     return F.transform(ordered, lambda match: F.struct(*(match[name].alias(name) for name in ("kind", "start", "end"))))
 
@@ -140,7 +141,7 @@ def redact(docs: DataFrame, scorer: MarkovScorer, mask: str = MASK) -> DataFrame
             lambda wide: F.array_join(F.zip_with(starts, ends, lambda start, end: _piece(wide, start, end)), mask),
         )
 
-    secrets = let(spans(documents.text(), scorer), merged_spans)
+    secrets = let(spans(documents.text(), scorer, values_only=True), merged_spans)
     return docs.withColumn("text", let(secrets, lambda found: F.when(F.size(found) > 0, masked(found)).otherwise(text)))
 
 
@@ -149,13 +150,13 @@ def _piece(wide: Column, start: Column, end: Column) -> Column:
     return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), units), "UTF-32")
 
 
-def _matches(text: Column, form: Form, rank: int) -> Column:
+def _matches(text: Column, form: Form, rank: int, values_only: bool = False) -> Column:
     """Spark gives matches without their positions; these follow from the lengths of the matches and of the gaps."""
     pattern = F.lit(form.pattern)
 
     def described(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, form.pattern, form.group) if form.group else match
-        order = (end - F.length(value)).alias("start"), F.lit(rank).alias("rank")
+        order = (end - F.length(value if values_only else match)).alias("start"), F.lit(rank).alias("rank")
         return F.struct(*order, end.alias("end"), F.lit(form.kind).alias("kind"), value.alias("value"))
 
     def located(found: Column) -> Column:

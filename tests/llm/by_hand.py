@@ -99,7 +99,7 @@ def quality_measures(text):
 def known_secrets(text):
     """(kind, start, end) in order."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 12]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16]
     return sorted(found, key=lambda span: span[1])

@@ -33,6 +33,12 @@ def test_known_forms_are_found_exactly_and_without_python(spark, folder):
     assert not samples.runs_python(report)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_masked_from_its_value(spark, scorer):
+    docs = samples.frame(spark, [(1, "😀 Token = '0123456789abcdef' passwd:tooshort")])
+    assert listed(secret_scan.scan(docs, scorer).first().spans) == "assign:2:27,hex:11:27"
+    assert secret_scan.redact(docs, scorer, "*").first().text == "😀 Token = '*' passwd:tooshort"
+
+
 def test_unseen_keys_are_told_from_unseen_words(spark, large_tables, scorer):
     chance = random.Random(0)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.hexdigits[:16]]
