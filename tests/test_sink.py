@@ -20,11 +20,12 @@ from mapsheaf.sources.listing import Search
 from mapsheaf.sources.options import WriteOptions
 from mapsheaf.sources.schema import field_metadata
 from mapsheaf.sources.sink import ShapeStreamWriter, ShapeWriter
-from mapsheaf.sources.volumes import SetFormat
+from mapsheaf.sources.volumes import SetFormat, stage_batches
 from tests.support import files
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import LINES, MULTIPOINT, POINT, POLYGONS, rows
 from tests.support.dataset import G
+from tests.support.memory import with_peak_bytes
 from tests.support.plane import square
 
 OPTIONS = WriteOptions("unused", truncate_text=True)
@@ -274,3 +275,23 @@ def test_a_file_that_is_replaced_under_its_own_name_is_never_lost(
     finish_interrupted(spark, tmp_path)
     assert (tmp_path / "a.zip").read_text() == left
     assert [path.read_text() for path in tmp_path.glob("_superseded/*/a.zip")] == ["old"] * (left != "old")
+
+
+def test_large_sets_are_written_whole_without_being_held_in_memory(spark, tmp_path):
+    layout = SetFormat(StructType.fromDDL(f"NAME string, {G} {POINT}"), WriteOptions("unused", max_file_bytes=20 << 20))
+    numbers = range(100_000)
+    points = pa.table({"NAME": list(map(str, numbers)), G: [{"point": [float(n), -1.0]} for n in numbers]})
+    staged, peak = with_peak_bytes(lambda: stage_batches(points.to_batches(1000), layout, str(tmp_path)))
+    assert len(staged) == 2 and peak < 10 << 20
+
+    names, positions = [], []
+    for one in staged:
+        _, box, shapes = files.parse_shp(content := storage.read(f"{one.location}.shp"))
+        places = [(offset, length) for offset, length, _ in shapes]
+        xs = [paths[0][0][0] for *_, paths in shapes]
+        assert tuple(box) == (xs[0], -1, xs[-1], -1)
+        assert list(struct.iter_unpack(">2i", storage.read(f"{one.location}.shx")[100:])) == places
+        assert [struct.unpack_from(">i", content, 2 * offset)[0] for offset, _ in places] == [*range(1, len(xs) + 1)]
+        names += [int(record["NAME"]) for _, record in files.parse_dbf(storage.read(f"{one.location}.dbf"))[1]]
+        positions += xs
+    assert names == positions == list(numbers)
