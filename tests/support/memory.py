@@ -10,3 +10,20 @@ def with_peak_bytes(work):
         return work(), tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+def watch_batches(spark, monkeypatch, log):
+    """Note the bytes of each batch that ``mapInArrow`` hands to Python. Returns a function that lists them."""
+    frame_type = type(spark.range(0))
+    original = frame_type.mapInArrow
+
+    def noted(batch):
+        with log.open("a") as file:
+            file.write(f"{batch.nbytes}\n")
+        return batch
+
+    def watched(frame, function, schema):
+        return original(frame, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    return lambda: list(map(int, log.read_text().split()))
