@@ -26,7 +26,7 @@ from mapsheaf.sources.options import FORMAT_NAME
 from mapsheaf.sources.tables import StoredTable
 from mapsheaf.streaming.copies import with_fewer_copies
 from mapsheaf.streaming.feeds import catch_up, catch_up_in_batches, table_stream, watch_layer
-from mapsheaf.streaming.pairing import ready_sets
+from mapsheaf.streaming.pairing import PAIRING_SETTINGS, ready_sets
 
 __all__ = [
     "stream_archive_watch",
@@ -101,7 +101,8 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str, output: str | Non
         _append_all({points: features, quarantine: deliveries.unsound(checked)}, label)
 
     files = _stream(spark, data_dir, "delivery_files", folder)
-    catch_up_in_batches(ready_sets(files, POINTS_OF_INTEREST.name), f"{folder}/checkpoint", store)
+    with runtime.defaults(spark, PAIRING_SETTINGS):
+        catch_up_in_batches(ready_sets(files, POINTS_OF_INTEREST.name), f"{folder}/checkpoint", store)
     columns = f"delivery_id bigint, stem string, rec bigint, ready_at timestamp, {POINTS_OF_INTEREST.schema()}"
     return names.conform(points.read(), columns)
 
@@ -126,7 +127,8 @@ def stream_road_upsert(spark: SparkSession, data_dir: str, output: str | None =
         )
 
     files = _stream(spark, data_dir, "delivery_files", folder)
-    catch_up_in_batches(ready_sets(files, ROAD_CHANGES.name), f"{folder}/checkpoint", store)
+    with runtime.defaults(spark, PAIRING_SETTINGS):
+        catch_up_in_batches(ready_sets(files, ROAD_CHANGES.name), f"{folder}/checkpoint", store)
     is_removed = F.col("EDIT") == updates.REMOVAL
     kept_values = [F.when(~is_removed, F.col(name)).alias(name) for name in values]
     return links.read().select(

@@ -6,7 +6,8 @@ Nothing in it can be trusted, so damage is reported as a status and never raises
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ def check_sets(sets: DataFrame) -> DataFrame:
     """
     runtime.ship_package(sets.sparkSession)
     # Declared non-deterministic so that a filter on the status doesn't run the check a second time.
-    inspect = F.arrow_udf(_inspect, _INSPECTION).asNondeterministic()
+    inspect = F.arrow_udf(_in_slices(_inspect), _INSPECTION).asNondeterministic()
     status = F.when(~F.col("has_dbf"), "no_dbf").when(~F.col("has_shp"), "no_shp").otherwise(F.col("status"))
     inspected = sets.withColumn("found", inspect("dbf", "shp")).select(*sets.columns, "found.*")
     return inspected.withColumn("status", status)
@@ -78,7 +79,7 @@ def unsound(checked: DataFrame) -> DataFrame:
 def with_record_directory(sets: DataFrame) -> DataFrame:
     """Add to sound sets their header's ``stated_box``, and ``records``: where each lies, and its true box."""
     runtime.ship_package(sets.sparkSession)
-    directory = F.arrow_udf(_directory, _DIRECTORY).asNondeterministic()
+    directory = F.arrow_udf(_in_slices(_directory), _DIRECTORY).asNondeterministic()
     return sets.withColumn("found", directory("shp")).select(*sets.columns, "found.*")
 
 
@@ -93,7 +94,7 @@ def read_features(sets: DataFrame, schema: str, keep: Sequence[str]) -> DataFram
     options = ReadOptions(strict_casts=False)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(runtime.small_slices, batches)):
             files = zip(batch["stem"].to_pylist(), batch["dbf"].to_pylist(), batch["shp"].to_pylist())
             opened = (
                 OpenSet(stem, pa.BufferReader(table), pa.BufferReader(shapes), constants={model.SET_NAME: row})
@@ -108,6 +109,16 @@ def read_features(sets: DataFrame, schema: str, keep: Sequence[str]) -> DataFram
     return sets.select(*dict.fromkeys([*keep, "stem", "dbf", "shp"])).mapInArrow(decode, result)
 
 
+def _in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Let a function of columns of files work on a few files at a time."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), [str(number) for number in range(len(columns))])
+        return pa.concat_arrays([function(*some.columns) for some in runtime.small_slices(batch)])
+
+    return apply
+
+
 class _ShapeFiles:
     """The records of a batch of .shp files. A file whose frame is broken has none."""
 

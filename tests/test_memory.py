@@ -1,13 +1,19 @@
 """What a task holds at once doesn't grow with its share of the input."""
 
+from unittest.mock import Mock
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from mapsheaf.model import CELLS
+from mapsheaf.plans import streams
+from mapsheaf.sources import deliveries
 from mapsheaf.sources.listing import Search
 from mapsheaf.sources.options import ReadOptions
 from mapsheaf.sources.packed import write_files
 from mapsheaf.sources.scan import Scan, Split
 from mapsheaf.sources.schema import virtual_schema
+from mapsheaf.streaming import pairing
 from tests.support import files
 from tests.support.memory import watch_batches, with_peak_bytes
 
@@ -29,3 +35,36 @@ def test_a_large_table_is_decoded_in_little_memory(tmp_path):
     next(scan.batches(splits))
     n_rows, peak = with_peak_bytes(lambda: sum(map(len, scan.batches(splits))))
     assert n_rows == 40_000 and peak < 8 * MB
+
+
+def delivered(spark, n_sets):
+    """An upload log made up for the tests: each delivery edits the same 200 links."""
+    fields = [("LINK_ID", "N", 12), ("NAME", "C", 250), ("EDIT", "C", 1)]
+    made = files.make_set("Z1_ROAD_CHANGE", fields, [(n, "x", "U") for n in range(200)], 3, [[[[0, 0], [1, 1]]]] * 200)
+    parts = (F.struct(F.lit(name).alias("file_name"), F.lit(data).alias("file_bytes")) for name, data in made.items())
+    times = (F.timestamp_seconds("id").alias(name) for name in ("issued_at", "arrived_at"))
+    numbers = spark.range(n_sets, numPartitions=1)
+    return numbers.select(F.col("id").alias("delivery_id"), *times, F.inline(F.array(*parts)))
+
+
+def test_a_stream_of_deliveries_reaches_python_in_small_batches(spark, tmp_path, monkeypatch):
+    delivered(spark, 100).write.parquet(f"{tmp_path}/delivery_files.parquet")
+    batch_sizes = watch_batches(spark, monkeypatch, tmp_path / "batches")
+    links = streams.stream_road_upsert(spark, str(tmp_path)).select("LINK_ID", "delivery_id", "n_edits")
+    assert sorted(links.collect()) == [(n, 99, 100) for n in range(200)]
+    assert max(batch_sizes()) < 2 * MB
+
+
+def test_a_set_that_has_to_wait_gives_a_row_so_that_its_state_is_passed_on():
+    arrival = pd.DataFrame({"ending": ["dbf"], "file_bytes": [b"x"], "issued": [1], "arrived": [2]})
+    state = Mock(exists=False)
+    (answer,) = pairing._pair((1, "Z1_POI"), iter([arrival]), state)
+    assert answer["is_ready"].tolist() == [False]
+    state.update.assert_called_once_with(("dbf", b"x", 1, 2))
+
+
+def test_a_large_batch_of_deliveries_is_checked_and_read_whole(spark):
+    sets = deliveries.sound(deliveries.check_sets(deliveries.pair_files(delivered(spark, 100)).coalesce(1)))
+    assert deliveries.with_record_directory(sets).where(F.size("records") == 200).count() == 100
+    features = deliveries.read_features(sets, "LINK_ID bigint", ["delivery_id"])
+    assert sorted(features.collect()) == [(delivery, n + 1, n) for delivery in range(100) for n in range(200)]
