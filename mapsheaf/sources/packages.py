@@ -7,6 +7,7 @@ import shutil
 import uuid
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ def write_packages(files: DataFrame, package_path: Column, folder: str) -> None:
             return {"source": staged, "target": storage.below(target, package["package"])}
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in chain.from_iterable(map(runtime.small_slices, batches)):
                 yield pa.RecordBatch.from_pylist(list(storage.overlapped(pack, batch.to_pylist(), target)))
 
         publication.displace_files(storage.PACKAGE_ENDING)
@@ -53,7 +54,7 @@ def package_entries(spark: SparkSession, folder: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = [hashlib.sha256(storage.read(path)).hexdigest() for path in batch["path"].to_pylist()]
+            digests = [_sha256(path) for path in batch["path"].to_pylist()]
             yield batch.append_column("sha256", pa.array(digests))
 
     separator = f"{storage.INSIDE_PACKAGE}/"
@@ -69,6 +70,14 @@ def package_entries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _sha256(path: str) -> str:
+    digest = hashlib.sha256()
+    with storage.open_stream(path) as file:
+        while piece := file.read(storage.SMALL_FILE_BYTES):
+            digest.update(piece)
+    return digest.hexdigest()
+
+
 def _n_tasks(files: DataFrame) -> int:
     (cost,) = files.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()
     return runtime.task_count(files.sparkSession, cost or 0, *BYTES_PER_TASK)

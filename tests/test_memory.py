@@ -1,13 +1,16 @@
 """What a task holds at once doesn't grow with its share of the input."""
 
+import hashlib
+import zipfile
 from unittest.mock import Mock
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mapsheaf.model import CELLS
+from mapsheaf.model import CELLS, GEOMETRY
 from mapsheaf.plans import streams
-from mapsheaf.sources import deliveries
+from mapsheaf.sources import deliveries, packages
 from mapsheaf.sources.listing import Search
 from mapsheaf.sources.options import ReadOptions
 from mapsheaf.sources.packed import write_files
@@ -15,6 +18,7 @@ from mapsheaf.sources.scan import Scan, Split
 from mapsheaf.sources.schema import virtual_schema
 from mapsheaf.streaming import pairing
 from tests.support import files
+from tests.support.compare import POINT
 from tests.support.memory import watch_batches, with_peak_bytes
 
 MB = 1 << 20
@@ -68,3 +72,19 @@ def test_a_large_batch_of_deliveries_is_checked_and_read_whole(spark):
     assert deliveries.with_record_directory(sets).where(F.size("records") == 200).count() == 100
     features = deliveries.read_features(sets, "LINK_ID bigint", ["delivery_id"])
     assert sorted(features.collect()) == [(delivery, n + 1, n) for delivery in range(100) for n in range(200)]
+
+
+def test_large_entries_of_a_package_are_read_and_digested_in_little_memory(spark, tmp_path):
+    numbers = range(80_000)
+    made = files.make_set("A", [("TEXT", "C", 250)], [("x",)] * len(numbers), 1, [[[[n, 0]]] for n in numbers])
+    with zipfile.ZipFile(tmp_path / "A.zip", "w", zipfile.ZIP_DEFLATED) as package:
+        for name, content in made.items():
+            package.writestr(name, content)
+    scan = Scan(StructType.fromDDL(f"{GEOMETRY} {POINT}"), ReadOptions())
+    splits = [Split(*Search(tmp_path / "A.zip").sets(), part, 2) for part in range(2)]
+    batches = list(scan.batches(splits))
+    assert [shape["point"][0] for batch in batches for shape in batch[GEOMETRY].to_pylist()] == list(numbers)
+    assert with_peak_bytes(lambda: sum(map(len, scan.batches(splits))))[1] < 12 * MB
+
+    digest, peak = with_peak_bytes(lambda: packages._sha256(f"{tmp_path}/A.zip!/A.dbf"))
+    assert digest == hashlib.sha256(made["A.dbf"]).hexdigest() and peak < 8 * MB
