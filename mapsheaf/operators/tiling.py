@@ -10,7 +10,7 @@ import struct
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -53,7 +53,7 @@ def tile_pieces(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
     families = geometry_columns(features.schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(runtime.small_slices, batches)):
             for column, family in families.items():
                 yield from _pyramid(batch.select(_LABELS), shapes.from_arrow(batch[column], family), family, zooms)
 
@@ -69,12 +69,9 @@ def assemble_tiles(pieces: DataFrame) -> DataFrame:
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for some in runtime.small_slices(batch) for row in some.to_pylist())
         for place, in_tile in groupby(rows, itemgetter(*TILE)):
-            layers = {name: _layer(name, features) for name, features in groupby(in_tile, itemgetter("layer"))}
-            counts, messages = zip(*layers.values())
-            values = [*place, list(layers), sum(counts), b"".join(messages)]
-            yield pa.record_batch([[value] for value in values], _TILES)
+            yield _tile_row(place, in_tile)
 
     ordered = pieces.repartition(*TILE).sortWithinPartitions(*TILE, "layer", "id")
     return ordered.mapInArrow(assemble, from_arrow_schema(_TILES))
@@ -121,11 +118,21 @@ def _descend(found: shapes.Shapes, family: str, scale: int) -> tuple[shapes.Shap
     return tiles.clipped(moved, family, -BUFFER, EXTENT + BUFFER), parent, subtile
 
 
-def _layer(name: str, features: Iterable[dict]) -> tuple[int, bytes]:
-    """The number of features in a layer, and its message. Attributes that are null or empty are left out."""
+def _tile_row(place: tuple[int, int, int], pieces: Iterable[dict]) -> pa.RecordBatch:
+    """A tile as a batch of one row. It may be crowded, so it is built in one buffer, which Arrow then shares."""
+    tile = bytearray()
+    counts = {name: _add_layer(tile, name, features) for name, features in groupby(pieces, itemgetter("layer"))}
+    bounds = np.array([0, len(tile)], np.int32)
+    content = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(bounds), pa.py_buffer(tile)])
+    return pa.record_batch([*([value] for value in (*place, list(counts), sum(counts.values()))), content], _TILES)
+
+
+def _add_layer(tile: bytearray, name: str, features: Iterable[dict]) -> int:
+    """Append a layer to a tile and return its number of features. Attributes that are null or empty are left out."""
     keys: dict[str, int] = {}
     values: dict[bytes, int] = {}
-    messages = []
+    start, n_features = len(tile), 0
+    tile += _number(15, 2) + _field(1, name.encode())
     for feature in features:
         tags = bytearray()
         for attribute in feature["attributes"]:
@@ -133,10 +140,15 @@ def _layer(name: str, features: Iterable[dict]) -> tuple[int, bytes]:
                 tags += _varint(keys.setdefault(attribute["name"], len(keys)))
                 tags += _varint(values.setdefault(value, len(values)))
         fields = _number(1, feature["id"]), _field(2, tags), _number(3, feature["kind"]), _field(4, feature["commands"])
-        messages.append(_field(2, b"".join(fields)))
-    tables = [*(_field(3, key.encode()) for key in keys), *(_field(4, value) for value in values)]
-    parts = [_number(15, 2), _field(1, name.encode()), *messages, *tables, _number(5, EXTENT)]
-    return len(messages), _field(3, b"".join(parts))
+        tile += _field(2, b"".join(fields))
+        n_features += 1
+    for key in keys:
+        tile += _field(3, key.encode())
+    for value in values:
+        tile += _field(4, value)
+    tile += _number(5, EXTENT)
+    tile[start:start] = _varint(3 << 3 | 2) + _varint(len(tile) - start)
+    return n_features
 
 
 def _value(whole: int | None, real: float | None, text: str | None) -> bytes | None:

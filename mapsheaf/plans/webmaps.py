@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapsheaf import runtime
 from mapsheaf.functions.geometry import paths, polygon_rings
 from mapsheaf.functions.names import own_layer
 from mapsheaf.model import CELLS, FAMILY_COLUMNS, FILE, POLYGON, PROJECTION, RECORD
@@ -100,6 +101,7 @@ def vector_tile_export(
         *FAMILY_COLUMNS.values(),
     )
     table = StoredTable(spark, f"{folder}/table")
-    table.replace(assemble_tiles(tile_pieces(features, ZOOMS)))
+    with runtime.defaults(spark, runtime.SMALL_BATCHES):
+        table.replace(assemble_tiles(tile_pieces(features, ZOOMS)))
     write_files(table.read().select(F.concat(F.concat_ws("/", *TILE), F.lit(".mvt")), "tile"), f"{folder}/tiles")
     return table.read().withColumn("n_bytes", F.length("tile")).drop("tile")

@@ -14,6 +14,7 @@ from mapsheaf.sources.tables import StoredTable
 from tests.support import files, plane
 from tests.support.compare import LINES, POINT, POLYGONS, check, rows
 from tests.support.dataset import G
+from tests.support.memory import watch_batches
 
 LABELS = f"layer string, id bigint, attributes {ATTRIBUTES}"
 CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23, "Standard_Parallel_1": 29.5, "Standard_Parallel_2": 45.5}
@@ -222,3 +223,13 @@ def test_vector_tile_export(spark, data, tmp_path):
 
     assert Counter(deepest.values()) == Counter((one.set.own_layer, *legible(one)) for one in data.features() if one[G])
     assert len(point_ids) == 5 * sum(layer == "POI" for layer, *_ in deepest.values())
+
+
+def test_tiles_are_cut_and_assembled_from_small_batches(spark, tmp_path, monkeypatch):
+    batch_sizes = watch_batches(spark, monkeypatch, tmp_path / "batches")
+    names = [(f"{n:0250}",) for n in range(12_000)]
+    points = files.make_set("Z1_POI", [("NAME", "C", 250)], names, 1, [[[[1.0, 2.0]]]] * len(names))
+    files.save(tmp_path / "archive_files", points)
+    index = webmaps.vector_tile_export(spark, str(tmp_path), tmp_path / "out")
+    assert {(tile.zoom, tile.n_features) for tile in index.collect()} == {(zoom, 12_000) for zoom in webmaps.ZOOMS}
+    assert max(batch_sizes(without="content")) < 2 << 20

@@ -1,5 +1,6 @@
 """Measuring what a piece of Python work holds at once."""
 
+import json
 import tracemalloc
 
 
@@ -13,17 +14,23 @@ def with_peak_bytes(work):
 
 
 def watch_batches(spark, monkeypatch, log):
-    """Note the bytes of each batch that ``mapInArrow`` hands to Python. Returns a function that lists them."""
+    """Note the bytes of each batch that ``mapInArrow`` hands to Python.
+
+    Returns a function that lists them, if need be only for the batches ``without`` some column.
+    """
     frame_type = type(spark.range(0))
     original = frame_type.mapInArrow
 
     def noted(batch):
         with log.open("a") as file:
-            file.write(f"{batch.nbytes}\n")
+            file.write(json.dumps([batch.nbytes, batch.schema.names]) + "\n")
         return batch
 
     def watched(frame, function, schema):
         return original(frame, lambda batches: function(map(noted, batches)), schema)
 
+    def sizes(without=None):
+        return [size for size, columns in map(json.loads, log.read_text().splitlines()) if without not in columns]
+
     monkeypatch.setattr(frame_type, "mapInArrow", watched)
-    return lambda: list(map(int, log.read_text().split()))
+    return sizes
