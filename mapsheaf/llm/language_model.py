backoff_scores: join n-grams to their counts in one shuffle

Symptom: Scoring 0.51 GB of documents wrote 5,135 MB of shuffle and read 8,529 MB.
Evidence: In each of four passes, 848 MB of n-grams were read twice, to count and to join; the count table (73 MB) was shuffled again, and counts with a slot each (215 MB) went back.
Fix: Partition n-grams by hash range and join them to the count table in the task that builds it; a block's run of n-grams shares one slot number, so rows compress better and only counts return.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1075 -> 652 s, shuffle 9.49 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7108 -> 5632 s, shuffle 60.42 -> 42.82 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 495 -> 344 s, shuffle 2.56 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,14 +2,16 @@
 
 See Brants, Popat, Xu, Och and Dean, "Large language models in machine translation", 2007.
 
-Documents are handled in blocks of a few megabytes. Each block is exploded into its distinct n-grams; these are counted
-in partitions by hash and joined to that table, and the counts go back to the block, where they are summed per document.
+Documents are handled in blocks of a few megabytes. Each block is exploded into its distinct n-grams, which are shuffled
+once, by ranges of their hashes. Each partition builds its part of the count table and joins its n-grams to it on the
+spot. The counts go back to the block, where they are summed per document.
 An n-gram costs one row per block however frequent it is, so there are no hot keys, and nothing is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,7 +31,11 @@ BLOCK_BYTES = 8 << 20
 NGRAMS_PER_TASK = (250_000, 1_000_000)
 
 _BLOCK = "n_words bigint, doc_ids array<bigint>, sizes binary, vocabulary binary, numbers binary"
+_RUNS = "block int, slot int, counts array<bigint>"
+_COUNT_LIST = "block int, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log10_score double"
+# The place of an n-gram that is only counted, and whose count no block waits for.
+_NOWHERE = -1
 # With any lower limit Spark weighs an Arrow batch again after every row, which doubles the cost of sending narrow rows.
 _UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 # The limit is lifted only if no task has blocks of more text than this, since they would then come as one batch.
@@ -63,15 +69,17 @@ def score(
     blocks, scored = _blocks(docs, block_bytes)
     source, counted = (blocks, scored) if held_out else _blocks(corpus.withColumn("doc_id", F.lit(0)), block_bytes)
     n_tasks = runtime.task_count(spark, max(scored["words"], counted["words"]) * order / passes, *NGRAMS_PER_TASK)
+    n_ranges = n_tasks * passes
+    n_list_tasks = runtime.task_count(spark, scored["blocks"], 1, 2)
     n_block_tasks = runtime.task_count(spark, scored["blocks"], 1, 4)
 
     def counts_elsewhere(share: int) -> DataFrame:
-        ngrams, seen = (_exploded(one, order, share, passes).repartition(n_tasks, "ngram") for one in (blocks, source))
-        # A block knows its own counts, so a held-out one needs only the n-grams that other blocks have too.
-        table = _count_table(ngrams, least_blocks=2) if held_out else _count_table(seen, least_blocks=1)
-        elsewhere = F.col("count") - F.col("n") if held_out else F.col("count")
-        found = ngrams.join(table.hint("shuffle_hash"), "ngram").select("place", elsewhere.alias("count"))
-        lists = _by_block(_bundled(found), n_block_tasks).applyInArrow(_count_list, "block int, counts binary")
+        ngrams, seen = (_exploded(one, order, share, passes, n_ranges) for one in (blocks, source))
+        if not held_out:
+            # The documents only ask for counts, and the corpus only adds to them.
+            ngrams = ngrams.withColumn("n", F.lit(0)).union(seen.withColumn("place", F.lit(_NOWHERE)))
+        found = _by_range(ngrams, n_ranges, n_tasks).mapInArrow(_joined_to_counts, _RUNS)
+        lists = _by_block(found, n_list_tasks).applyInArrow(lambda runs: _count_list(runs, order), _COUNT_LIST)
         return documents.settled(lists.withColumn("share", F.lit(share)))
 
     def summed(block: pa.Table, lists: pa.Table) -> pa.Table:
@@ -125,10 +133,12 @@ def _by_block(frame: DataFrame, n_tasks: int) -> GroupedData:
     return frame.repartition(n_tasks, "block").groupBy("block")
 
 
-def _exploded(blocks: DataFrame, order: int, share: int, passes: int) -> DataFrame:
+def _exploded(blocks: DataFrame, order: int, share: int, passes: int, n_ranges: int) -> DataFrame:
     """Each block's distinct n-grams in one share of the hashes, with their number ``n`` of occurrences in it.
 
-    The ``place`` is the block's number above a 32-bit slot: the n-gram's rank by hash, with the orders interleaved.
+    An n-gram's slot is its rank by hash, with the orders interleaved. A block's n-grams of one order and hash range
+    form a run, whose ``place`` is the block's number above the 32-bit slot of the first. So rows that are shuffled
+    together differ in little but the low bytes of their hashes, and compress well.
     """
     least, greatest = _least_hash(share, passes), _least_hash(share + 1, passes) - 1
 
@@ -137,11 +147,11 @@ def _exploded(blocks: DataFrame, order: int, share: int, passes: int) -> DataFra
             for n in range(1, order + 1):
                 _, hashes = block.ngrams(n)
                 distinct, counts = np.unique(hashes[(least <= hashes) & (hashes <= greatest)], return_counts=True)
-                places = (block.number << 32) + np.arange(len(distinct)) * order + n - 1
-                yield pa.record_batch({"ngram": distinct, "place": places, "n": counts})
+                is_first = ragged.run_starts(_hash_range(distinct, n_ranges))
+                places = (block.number << 32) + np.flatnonzero(is_first).repeat(_run_lengths(is_first)) * order + n - 1
+                yield pa.record_batch({"ngram": distinct, "place": places, "n": counts.astype(np.int32)})
 
-    # Were nulls possible, the join would filter them out first and so not share its shuffle with the count table.
-    return blocks.mapInArrow(explode, "ngram bigint not null, place bigint, n bigint")
+    return blocks.mapInArrow(explode, "ngram bigint, place bigint, n int")
 
 
 def _least_hash(share: int, passes: int) -> int:
@@ -149,49 +159,64 @@ def _least_hash(share: int, passes: int) -> int:
     return (share << 64) // passes - (1 << 63)
 
 
-def _count_table(ngrams: DataFrame, least_blocks: int) -> DataFrame:
-    """The ``count`` of each n-gram that is in at least so many blocks, from partitions by hash of a bounded size."""
+def _hash_range(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """Which of ``n_ranges`` equal ranges each hash lies in; those below zero have negative numbers."""
+    return ((hashes >> 32) * n_ranges) >> 32
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, counts in _sorted_partition(batches, "ngram", "n", hash_order):
-            firsts = np.flatnonzero(ragged.run_starts(hashes))
-            wanted = np.diff(firsts, append=len(hashes)) >= least_blocks
-            yield pa.record_batch({"ngram": hashes[firsts[wanted]], "count": np.add.reduceat(counts, firsts)[wanted]})
 
-    return ngrams.mapInArrow(count, "ngram bigint, count bigint")
+def _by_range(ngrams: DataFrame, n_ranges: int, n_tasks: int) -> DataFrame:
+    """Give each task one ``_hash_range`` of a share. Hashing the ranges' numbers would give some tasks several."""
+    hash_range = F.shiftright(F.shiftright("ngram", 32) * n_ranges, 32)
+    return ngrams.repartitionById(n_tasks, F.pmod(hash_range, F.lit(n_tasks)).cast("int"))
 
 
-def _bundled(found: DataFrame) -> DataFrame:
-    """What a partition of the count table has found for each ``block``, as one row of ``slots`` and ``counts``."""
+def _joined_to_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a partition's n-grams to its part of the count table, less what each block has counted itself."""
+    if rows := _sorted_partition(batches):
+        counts, n_rows = _count_table(rows.pop("ngram"), rows["n"])
+        yield _bundled(rows.pop("place"), counts.repeat(n_rows) - rows.pop("n"))
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, counts in _sorted_partition(batches, "place", "count", np.argsort):
-            blocks, sizes = np.unique((places >> 32).astype(np.int32), return_counts=True)
-            members = {"slots": places.astype(np.int32), "counts": counts}
-            lists = {name: pa.ListArray.from_arrays(ragged.offsets(sizes), values) for name, values in members.items()}
-            yield pa.record_batch({"block": blocks, **lists})
 
-    return found.mapInArrow(bundle, "block int, slots array<int>, counts array<bigint>")
-
-
-def _sorted_partition(
-    batches: Iterator[pa.RecordBatch], key: str, value: str, order_of: Callable[[np.ndarray], np.ndarray]
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Two columns of a partition in the order of the first, or nothing if it is empty."""
-    parts = [(batch[key].to_numpy(), batch[value].to_numpy()) for batch in batches]
+def _sorted_partition(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """The columns of a partition in the order of ``ngram``, or none if it is empty."""
+    parts = defaultdict(list)
+    for batch in batches:
+        for name in batch.column_names:
+            parts[name].append(batch[name].to_numpy())
     if not parts:
-        return []
-    keys, values = map(np.concatenate, zip(*parts, strict=True))
-    order = order_of(keys)
-    return [(keys[order], values[order])]
-
-
-def _count_list(bundles: pa.Table) -> pa.Table:
+        return {}
+    # Each column is let go as soon as it is copied, so that the partition isn't held several times over.
+    columns = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+    by_hash = hash_order(columns["ngram"])
+    return {name: columns.pop(name)[by_hash] for name in list(columns)}
+
+
+def _count_table(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct n-gram among sorted rows, its count in all blocks and the number of its rows."""
+    is_first = ragged.run_starts(hashes)
+    return np.add.reduceat(counts, np.flatnonzero(is_first), dtype=np.int64), _run_lengths(is_first)
+
+
+def _bundled(places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each run in which something was found. Its ``counts`` stay in the order of the hashes."""
+    by_place = np.argsort(places, kind="stable")
+    places, counts = places[by_place], counts[by_place]
+    firsts = np.flatnonzero(ragged.run_starts(places))
+    runs = {
+        "block": (places[firsts] >> 32).astype(np.int32),
+        "slot": places[firsts].astype(np.int32),
+        "counts": pa.ListArray.from_arrays(np.append(firsts, len(counts)), counts),
+    }
+    is_wanted = (places[firsts] != _NOWHERE) & (np.maximum.reduceat(counts, firsts) > 0)
+    return pa.record_batch(runs).filter(is_wanted)
+
+
+def _count_list(runs: pa.Table, order: int) -> pa.Table:
     """The counts that were found for a block, as one value in the order of the slots."""
-    slots, found = (pc.list_flatten(bundles[name]).to_numpy() for name in ("slots", "counts"))
+    slots = ragged.ranges(runs["slot"].to_numpy(), pc.list_value_length(runs["counts"]).to_numpy(), order)
     counts = np.zeros(slots.max() + 1, np.int64)
-    counts[slots] = found
-    return pa.table({"block": bundles["block"][:1], "counts": [_packed(counts)]})
+    counts[slots] = pc.list_flatten(runs["counts"]).to_numpy()
+    return pa.table({"block": runs["block"][:1], "counts": [_packed(counts)]})
 
 
 def _scores(

@@ -1,10 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mapsheaf.llm import language_model, queries, words
 from tests.llm import by_hand, samples
+from tests.support import plans
 
 
 def assert_scores(result, expected):
@@ -31,6 +33,33 @@ def test_counts_can_come_from_another_corpus(spark, corpus):
     assert_scores(result, by_hand.backoff_scores(docs, corpus=corpus))
 
 
+def test_ngrams_are_shuffled_and_read_once(spark, monkeypatch):
+    shuffles = plans.watch_checkpoints(spark, monkeypatch)
+    docs = [(i, samples.prose(i % 4, 50)) for i in range(12)]
+    language_model.score(samples.frame(spark, docs), passes=1, block_bytes=500)
+    assert [one.is_reused for one in shuffles if "ngram" in one.columns] == [False]
+
+
+@pytest.mark.parametrize("corpus", [None, [(1, samples.prose(1, 80)), (1, None), (None, "a b a b")]])
+def test_odd_rows_are_scored_alike_over_many_hash_ranges(spark, monkeypatch, corpus):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_TASK", (50, 50))
+    odd = [(None, "a b a"), (None, None), (20, ""), (21, " \t"), (22, "a"), (22, "b a"), (23, "a " * 70)]
+    docs = [(i, samples.prose(i % 3, 40)) for i in range(10)] + odd * 2
+    counted = corpus and samples.frame(spark, corpus)
+    result = language_model.score(samples.frame(spark, docs), counted, passes=3, block_bytes=500)
+    assert_scores(result, by_hand.backoff_scores(docs, corpus=corpus))
+
+
+def test_counts_return_in_hash_order_however_rows_arrive_and_may_pass_32_bits():
+    many, first, second, third = 2**31 - 1, 3, (1 << 32) + 6, 2 << 32
+    asked = [(9, second, many), (9, first, many), (4, third, 1), (-5, first, 1), (2, first, 1)]
+    counted = [(9, language_model._NOWHERE, many), (-5, language_model._NOWHERE, 7)]
+    hashes, places, counts = zip(*asked, *counted, strict=True)
+    batch = pa.record_batch({"ngram": hashes, "place": places, "n": pa.array(counts, pa.int32())})
+    (runs,) = language_model._joined_to_counts(iter([batch[:3], batch[3:]]))
+    assert [tuple(run.values()) for run in runs.to_pylist()] == [(0, 3, [7, 0, 2 * many]), (1, 6, [2 * many])]
+
+
 def test_usual_text_is_less_perplexing_than_shuffled_or_unknown_words(spark):
     usual = [(i, "the cat sat on the mat today") for i in range(5)]
     docs = [*usual, (10, "mat the today on cat the sat"), (11, "zig zag zig zag zig zag"), (12, "")]
