nearest_street: shuffle segments by block instead of by cell

Symptom: Matching 0.03 GB of places and streets wrote 144 MB of shuffle and read 218 MB.
Evidence: 794,009 segments were shuffled to drop copies (17 MB), then as 3,384,810 rows, one per cell within reach (74 MB), which both join passes read; the places were scanned twice.
Fix: Shuffle segments to blocks of 8 x 8 cells and repeat them per cell only inside the task, in hash joins whose partitions follow the row count; crowded blocks still go cell by cell, and points are read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 715 s, shuffle 1.75 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 290 -> 272 MB; at 6 GB of input CPU 2380 -> 2014 s, shuffle 11.56 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.86 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 493 -> 403 MB; with hot keys, at 1 GB of input CPU 616 -> 659 s, shuffle 1.75 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 290 -> 272 MB.

@@ -16,11 +16,11 @@ def attach(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str =
     return rows.join(results.hint("rebalance"), list(keys), how)
 
 
-def co_partitioned(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+def co_partitioned(frames: Sequence[DataFrame], keys: Sequence[str], least_partitions: int = 1) -> list[DataFrame]:
     """Prepare frames for a join that compares many pairs per key and has no hot keys.
 
-    Spark judges by the bytes that go in. It would merge the partitions of such a join into too few,
-    or broadcast a side without knowing how many rows it is about to be exploded into.
+    Spark judges by the bytes that go in, and would merge the partitions of such a join into too few. Give the
+    join a hint, or Spark may also broadcast a side without knowing how many rows it is about to be exploded into.
     """
-    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return [frame.repartition(partitions, *keys).hint("merge") for frame in frames]
+    partitions = max(least_partitions, int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return [frame.repartition(partitions, *keys) for frame in frames]

@@ -3,6 +3,9 @@
 Points and segments meet in grid cells. Where many points face many segments, the cell is divided,
 and each smaller cell keeps only the segments that could be nearest to some position in it. So the
 comparisons per point stay few however dense a town is, and no candidate is lost on the way.
+
+A segment is within reach of several cells. It is therefore shuffled to whole blocks of cells, and only
+then repeated for each cell. A block that would be too much for one task is shuffled cell by cell.
 """
 
 from __future__ import annotations
@@ -22,16 +25,23 @@ from mapsheaf.model import GEOMETRY, POLYLINE
 from mapsheaf.operators.joins import attach, co_partitioned
 
 COMPARISONS_PER_CELL = 1_000_000
+# Both count each position once, and each segment once for every cell within its reach.
+ROWS_PER_BLOCK = 50_000
+ROWS_PER_TASK = 150_000
 
+_BLOCK = ["block_x", "block_y"]
 _CELL = ["cell_x", "cell_y", "level"]
 _KEY = ["column", "cell_y"]
 _ENDS = ["x1", "y1", "x2", "y2"]
+_CELLS_ACROSS_BLOCK = 8
 _DIVISIONS = 4
 _FINEST_LEVEL = 12
 # Dividing a cell costs about as much as comparing its segments with this many positions.
 _FEW_POSITIONS = 32
 # The diagonal of a cell of side 1, rounded up.
 _DIAGONAL = 1.4143
+# Otherwise Spark shuffles frames that are partitioned by block once more, to join them by block and cell.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def nearest_lines(
@@ -47,36 +57,48 @@ def nearest_lines(
     Of lines whose distance is within ``tie`` of the least, that with the smallest id is named. The
     lines' geometry must be usable; copies of a line do no harm.
     """
-    side = 2.0 ** math.ceil(math.log2(2 * within))
-    every_segment = lines.select(line_id, F.inline(geometry.edges(GEOMETRY, POLYLINE)))
-    positions, segments = runtime.checkpoint_all(
-        points.select("x", "y").distinct(), every_segment.groupBy(*_ENDS).agg(F.min(line_id).alias(line_id))
-    )
-    top = _Cells(
-        grid.with_cell(positions, side), _around(segments.where(F.isnotnull(line_id)), side, within + tie)
-    ).at_level(0)
-    ordinary, lopsided = _divide_crowded_cells(top, side, tie, comparisons_per_cell)
+    spark, side, reach = points.sparkSession, 2.0 ** math.ceil(math.log2(2 * within)), within + tie
+    segments = lines.where(F.isnotnull(line_id)).select(line_id, F.inline(geometry.edges(GEOMETRY, POLYLINE)))
+    points = runtime.checkpoint(points)
+    blocks = _Cells(*runtime.checkpoint_all(*_in_blocks(points.select("x", "y").distinct(), segments, side, reach)))
+    crowded, sizes = _crowded_blocks(_in_cells(blocks, side, reach), comparisons_per_cell)
 
-    def nearest(cells: _Cells, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def nearest(cells: _Cells, key: list[str], prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
         # One pass finds the nearest line and a second those that tie with it; no pair is ever shuffled.
-        position, distance = [*_KEY, "x", "y"], _distance_from(F.col("x"), F.col("y"))
-        close = prepare(cells.positions).join(cells.segments, _KEY).where(_is_within(distance, F.lit(within)))
+        position, distance = [*key, "x", "y"], _distance_from(F.col("x"), F.col("y"))
+        close = prepare(cells.positions).join(cells.segments, key).where(_is_within(distance, F.lit(within)))
         least = close.groupBy(*position).agg(
             F.min(distance).alias("distance"), F.min_by(line_id, distance).alias("first")
         )
         ties = (F.col(line_id) <= F.col("first")) & _is_within(distance, F.col("distance") + tie)
-        tied = prepare(least).join(cells.segments, _KEY).where(ties)
-        return tied.groupBy(*position, "distance").agg(F.min(line_id).alias(line_id))
-
-    found = nearest(_Cells(*co_partitioned(_stacked(ordinary), _KEY)), lambda rows: rows)
-    if lopsided:
-        # A few positions next to a mass of segments: the positions travel, and the segments stay spread out.
-        found = found.union(nearest(_stacked(lopsided), lambda rows: runtime.lookup_table(rows) or rows))
+        tied = prepare(least).join(cells.segments, key).where(ties)
+        return tied.groupBy(*position, "distance").agg(F.min(line_id).alias(line_id)).drop(*key)
+
+    def shuffled(cells: _Cells, key: list[str], n_rows: int) -> _Cells:
+        return _Cells(*co_partitioned(cells, key, math.ceil(n_rows / ROWS_PER_TASK)))
+
+    whole = shuffled(blocks if crowded is None else blocks.without(crowded, _BLOCK), _BLOCK, sizes["other_rows"])
+    # These partitions are small at any size of input, so their positions can be hashed and nothing has to be sorted.
+    found = nearest(_stacked([_in_cells(whole, side, reach)]), _KEY + _BLOCK, lambda rows: rows.hint("shuffle_hash"))
+    with runtime.defaults(spark, _JOIN_WITHIN_BLOCKS):
+        found = runtime.checkpoint(found)
+    if crowded is not None:
+        positions, segments = blocks.only(crowded, _BLOCK)
+        # Dividing a cell would never part copies of a segment.
+        distinct = runtime.checkpoint(segments.groupBy(*_BLOCK, *_ENDS).agg(F.min(line_id).alias(line_id)))
+        # Were null ids possible, the second pass would filter them out and so not share its shuffle with the first.
+        top = _in_cells(_Cells(positions, distinct.where(F.isnotnull(line_id))), side, reach).dropping(_BLOCK)
+        ordinary, lopsided = _divide_crowded_cells(top, side, tie, comparisons_per_cell)
+        by_cell = shuffled(_stacked(ordinary), _KEY, sizes["crowded_rows"])
+        found = found.union(nearest(by_cell, _KEY, lambda rows: rows.hint("merge")))
+        if lopsided:
+            # A few positions next to a mass of segments: the positions travel, and the segments stay spread out.
+            found = found.union(nearest(_stacked(lopsided), _KEY, lambda rows: runtime.lookup_table(rows) or rows))
     return attach(points, found.select("x", "y", line_id, "distance"), ["x", "y"], "left")
 
 
 class _Cells(NamedTuple):
-    """Positions with the cell that they are in, and segments with each cell in which they could be nearest."""
+    """Positions with the cell or block that they are in, and segments with each in which they could be nearest."""
 
     positions: DataFrame
     segments: DataFrame
@@ -84,11 +106,51 @@ class _Cells(NamedTuple):
     def at_level(self, level: int) -> _Cells:
         return _Cells(*(rows.withColumn("level", F.lit(level)) for rows in self))
 
-    def only(self, cells: DataFrame) -> _Cells:
-        return _Cells(*(rows.join(cells, _CELL, "left_semi") for rows in self))
+    def dropping(self, columns: list[str]) -> _Cells:
+        return _Cells(*(rows.drop(*columns) for rows in self))
+
+    def only(self, cells: DataFrame, key: list[str] = _CELL) -> _Cells:
+        return _Cells(*(rows.join(cells, key, "left_semi") for rows in self))
+
+    def without(self, cells: DataFrame, key: list[str] = _CELL) -> _Cells:
+        return _Cells(*(rows.join(cells, key, "left_anti") for rows in self))
+
+
+def _in_blocks(positions: DataFrame, segments: DataFrame, side: float, reach: float) -> _Cells:
+    """Each position in its block of cells, and each segment in the blocks within reach of it."""
+    block_side = side * _CELLS_ACROSS_BLOCK
+    placed = grid.with_cell(positions, block_side), _around(segments, block_side, reach)
+    return _Cells(*(rows.withColumnsRenamed({"cell_x": "block_x", "cell_y": "block_y"}) for rows in placed))
+
 
-    def without(self, cells: DataFrame) -> _Cells:
-        return _Cells(*(rows.join(cells, _CELL, "left_anti") for rows in self))
+def _in_cells(blocks: _Cells, side: float, reach: float) -> _Cells:
+    """What each block holds, in the cells of that block."""
+
+    def into_block(axis: str, ordinate: Column) -> Column:
+        start = F.col(f"block_{axis}") * (side * _CELLS_ACROSS_BLOCK)
+        return F.least(F.greatest(ordinate, start), start + side * (_CELLS_ACROSS_BLOCK - 1))
+
+    cell = {f"cell_{axis}": grid.cell(into_block(axis, F.col(axis)), side) for axis in "xy"}
+    return _Cells(blocks.positions.withColumns(cell), _around(blocks.segments, side, reach, into_block)).at_level(0)
+
+
+def _crowded_blocks(cells: _Cells, limit: int) -> tuple[DataFrame | None, dict[str, int]]:
+    """The blocks with too many rows or a crowded cell, if any; how many ``crowded_rows`` and ``other_rows``."""
+    positions, segments = (rows.select(*_BLOCK, *_CELL) for rows in cells)
+    rows = positions.withColumn("is_position", F.lit(True)).union(segments.withColumn("is_position", F.lit(False)))
+    n_pairs = F.count_if("is_position") * F.count_if(~F.col("is_position"))
+    per_cell = rows.groupBy(*_BLOCK, *_CELL).agg(F.count("*").alias("n_rows"), n_pairs.alias("n_pairs"))
+    per_block = per_cell.groupBy(*_BLOCK).agg(F.sum("n_rows").alias("n_rows"), F.max("n_pairs").alias("n_pairs"))
+    is_crowded = (F.col("n_rows") > ROWS_PER_BLOCK) | (F.col("n_pairs") > limit)
+    stored, sizes = runtime.checkpoint_with(
+        per_block,
+        n_crowded=F.count_if(is_crowded),
+        crowded_rows=F.sum(F.when(is_crowded, F.col("n_rows"))),
+        other_rows=F.sum(F.when(~is_crowded, F.col("n_rows"))),
+    )
+    n_crowded = sizes.pop("n_crowded")
+    crowded = runtime.broadcast_if_few(stored.where(is_crowded), n_crowded) if n_crowded else None
+    return crowded, {name: n_rows or 0 for name, n_rows in sizes.items()}
 
 
 def _stacked(levels: list[_Cells]) -> _Cells:
@@ -133,10 +195,15 @@ def _divided(cells: _Cells, level: int, side: float, tie: float) -> _Cells:
     return _Cells(positions, runtime.checkpoint(contenders))
 
 
-def _around(segments: DataFrame, side: float, reach: float) -> DataFrame:
-    """Each segment in the cells within reach of it, found column by column so that a long one stays cheap."""
+def _around(
+    segments: DataFrame, side: float, reach: float, clip: Callable[[str, Column], Column] = lambda axis, at: at
+) -> DataFrame:
+    """Each segment in the cells within reach of it, found column by column so that a long one stays cheap.
+
+    ``clip`` moves an ordinate of the given axis into the area whose cells are wanted.
+    """
     x1, y1, x2, y2 = map(F.col, _ENDS)
-    columns = grid.cells_between(F.least(x1, x2) - reach, F.greatest(x1, x2) + reach, side)
+    columns = grid.cells_between(clip("x", F.least(x1, x2) - reach), clip("x", F.greatest(x1, x2) + reach), side)
 
     def y_at(x: Column, share_if_upright: float) -> Column:
         share = F.when(x1 == x2, share_if_upright).otherwise((x - x1) / (x2 - x1))
@@ -144,7 +211,7 @@ def _around(segments: DataFrame, side: float, reach: float) -> DataFrame:
 
     left = F.col("cell_x") * side
     heights = y_at(left - reach, 0.0), y_at(left + side + reach, 1.0)
-    rows = grid.cells_between(F.least(*heights) - reach, F.greatest(*heights) + reach, side)
+    rows = grid.cells_between(clip("y", F.least(*heights) - reach), clip("y", F.greatest(*heights) + reach), side)
     return segments.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(rows))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.operators import networks
+from mapsheaf.operators import nearest, networks
 from mapsheaf.operators.centres import with_centres
 from mapsheaf.operators.containment import points_in_polygons
 from mapsheaf.operators.density import density_clusters
@@ -18,7 +18,7 @@ from mapsheaf.operators.nearest import nearest_lines
 from mapsheaf.operators.networks import connected_components, shortest_distances
 from mapsheaf.operators.overlay import common_areas
 from mapsheaf.operators.ranking import with_running_total_and_next
-from tests.support import graphs, plane
+from tests.support import graphs, plane, plans
 from tests.support.compare import LINES, POLYGONS, check, grouped, rows
 from tests.support.dataset import G
 
@@ -43,6 +43,10 @@ def polygon_frame(spark, shapes, id_column):
     return spark.createDataFrame(list(shapes), f"{id_column} bigint, {G} {POLYGONS}")
 
 
+def line_frame(spark, lines):
+    return spark.createDataFrame([(key, {"lines": [line]}) for key, line in lines], f"line int, {G} {LINES}")
+
+
 def crowded_points(dice):
     """A third of the points share one position, a third form a dense blob, and the rest are scattered."""
     blob = [(dice.gauss(1, 0.08), dice.gauss(1, 0.08)) for _ in range(500)]
@@ -138,6 +142,42 @@ def test_nearest_lines_in_a_crowd(spark, dice, monkeypatch, most_broadcast_rows)
     check(found.select("id", "line", "distance"), None, graphs.nearest(points, lines, 0.25, 1e-9), 1e-12)
 
 
+def test_segments_are_shuffled_by_block_into_tasks_that_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ROWS_PER_TASK", 100)
+    shuffles = plans.watch_checkpoints(spark, monkeypatch)
+    points = dict(enumerate((x + 0.25, y + 0.25) for x in range(-16, 16) for y in range(-16, 16)))
+    lines = [(key, [[x, y + 0.25], [x + 0.5, y + 0.25]]) for key, (x, y) in points.items()]
+    found = nearest_lines(point_frame(spark, points), line_frame(spark, lines), "line", 1.0)
+    assert {(row.id, row.line, row.distance) for row in found.collect()} == {(key, key, 0.25) for key in points}
+    of_segments = [one for one in shuffles + plans.shuffles(found) if "x1" in one.columns and not one.is_reused]
+    assert len(lines) <= sum(one.n_rows for one in of_segments) < 1.5 * len(lines)
+    assert of_segments[0].n_partitions >= 50
+
+
+@pytest.mark.parametrize("rows_per_block", [150, 1_000_000])
+def test_nearest_lines_across_the_borders_of_blocks(spark, dice, monkeypatch, rows_per_block):
+    monkeypatch.setattr(nearest, "ROWS_PER_BLOCK", rows_per_block)
+    points = dict(enumerate((x / 4, y / 4) for x in range(-20, 21) for y in range(-20, 21)))
+    starts = [(dice.randint(-20, 20) / 4, dice.randint(-20, 20) / 4) for _ in range(120)]
+    short = [[[x, y], [x + dice.randint(-3, 3) / 4, y + dice.randint(-3, 3) / 4]] for x, y in starts]
+    long = [[[3.75, -90.0], [3.75, 90.0]], [[-9.0, -70.0], [7.0, 80.0]], [[-80.0, -4.25], [80.0, -4.25]]]
+    lines = list(enumerate(short + long + short[:9]))
+    found = nearest_lines(point_frame(spark, points), line_frame(spark, lines), "line", 0.25, 1e-9)
+    expected = graphs.nearest(points, {key: {"lines": [line]} for key, line in lines}, 0.25, 1e-9)
+    check(found.select("id", "line", "distance"), None, expected, 1e-12)
+
+
+def test_nearest_lines_keeps_odd_and_repeated_points_and_skips_lines_without_id(spark):
+    near = [(1, 0.0, 0.5), (1, 0.0, 0.5), (1, -1e-323, 0.5), (None, 1.0, 0.5)]
+    lost = [(2, None, 0.5), (3, None, None), (4, float("nan"), 0.5), (5, float("inf"), 0.5), (6, 9.0, 9.0)]
+    points = spark.createDataFrame([*near, *lost, (7, 1e300, 0.5)], "id bigint, x double, y double")
+    street, nameless = [[-1.0, 0.0], [1.0, 0.0]], [[0.0, 0.5], [9.0, 9.0]]
+    lines = [(8, street), (8, street), (9, street), (None, street), (None, nameless), (3, [[1e300, 0.0], [1e300, 1.0]])]
+    found = nearest_lines(points, line_frame(spark, lines), "line", 1.0).select("id", "line", "distance")
+    check(found, None, [(row[0], 8, 0.5) for row in near] + [(row[0], None, None) for row in lost] + [(7, 3, 0.0)])
+    assert not nearest_lines(points.limit(0), line_frame(spark, []), "line", 1.0).collect()
+
+
 def test_density_clusters_in_a_crowd(spark, dice):
     points = crowded_points(dice)
     found = density_clusters(point_frame(spark, points), "id", 0.1, 5, positions_per_cell=12)
