places_in_districts: shuffle fewer and narrower join rows

Symptom: Joining 0.02 GB of places and districts wrote and read 131 MB of shuffle.
Evidence: Edges were shuffled as bands (27 MB) and again as tiles (52 MB), each place once for each of four grids (30 MB), and hits and misses apart (22 MB).
Fix: Cut small polygons into tiles in place, file sparse grids under the main grid, derive keys and bounds instead of shipping them, and size the join by rows unless a cell is hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 546 s, shuffle 1.54 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 252 -> 70 MB; at 6 GB of input CPU 2060 -> 1860 s, shuffle 9.45 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 32 -> 41 s, peak JVM execution memory of a task 218 -> 638 MB; with hot keys, at 1 GB of input CPU 593 -> 772 s, shuffle 1.54 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 252 -> 70 MB.

@@ -3,10 +3,14 @@
 Each polygon is cut into grid tiles that hold only the few edges passing through them, so a point is
 tested against a handful of edges however large the polygon is. Tile size follows polygon size, which
 spreads a polygon with a great many points over many join keys and keeps small polygons apart.
+
+A point is shuffled once for every grid that it probes. Grids with few and small tiles therefore have no
+probes of their own: their tiles are filed under the cells of the main grid, which has the most polygons.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,12 @@ from mapsheaf.functions.building import let
 from mapsheaf.model import GEOMETRY, POLYGON
 
 VERTICES_PER_TILE = 4
+# A polygon with more vertices is cut into tiles by several tasks.
+MOST_VERTICES_CUT_IN_PLACE = 1_000
+# The most tiles of a finer grid that a point may have to pass over in one cell of the main grid.
+MOST_TILES_PER_CELL = 2_000
+# Probes and vertices for one task of the join.
+ROWS_PER_TASK = 150_000
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequence[str]) -> DataFrame:
@@ -29,28 +39,76 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, polygon_ids: Sequ
     """
     box, x, y = F.col("box"), F.col("x"), F.col("y")
     extent = F.greatest(box["x_max"] - box["x_min"], box["y_max"] - box["y_min"])
-    side = grid.side_near(extent / F.sqrt(geometry.vertex_count(GEOMETRY, POLYGON) / VERTICES_PER_TILE))
-    boxed = polygons.select(*polygon_ids, GEOMETRY, geometry.envelope(GEOMETRY, POLYGON).alias("box"))
-    sized, found = runtime.checkpoint_with(boxed.withColumn("side", side), sides=F.collect_set("side"))
-
-    sides = list(found["sides"]) or [1.0]
-    probes = points.withColumn("side", F.explode(F.lit(sides)))
+    side = grid.side_near(extent / F.sqrt(F.col("n_vertices") / VERTICES_PER_TILE))
+    n_vertices = geometry.vertex_count(GEOMETRY, POLYGON).alias("n_vertices")
+    boxed = polygons.select(*polygon_ids, GEOMETRY, n_vertices, geometry.envelope(GEOMETRY, POLYGON).alias("box"))
+    totals = {"sides": F.collect_set("side"), "main_side": F.mode("side"), "vertices": F.sum("n_vertices")}
+    sized, found = runtime.checkpoint_with(boxed.withColumn("side", side), **totals)
+
+    main_side = found["main_side"] or 1.0
+    sparse = _sparse_sides(sized, main_side) if any(one < main_side for one in found["sides"]) else []
+    probed = [one for one in found["sides"] if one not in sparse] or [main_side]
+    points = runtime.checkpoint(points)
+    probes = points.withColumn("probed_side", F.explode(F.lit(probed)))
+    tiles = _tiles(runtime.over_all_cores(sized), polygon_ids)
+    filed_under = F.when(F.col("side").isin(sparse), main_side).otherwise(F.col("side"))
+    probe_key = _join_key(x, y, F.col("probed_side"))
+    tile_key = _join_key(F.col("cell_x") * F.col("side"), F.col("cell_y") * F.col("side"), filed_under)
+    if n_tasks := _join_tasks(points, probed, found["vertices"] or 0):
+        probes, tiles = probes.repartition(n_tasks, *probe_key), tiles.repartition(n_tasks, *tile_key)
+    meet = [
+        *(one == other for one, other in zip(probe_key, tile_key, strict=True)),
+        *(grid.cell(F.col(axis), F.col("side")) == F.col(f"cell_{axis}") for axis in "xy"),
+        geometry.boxes_overlap(box, x, y, x, y),
+    ]
     # Spark can't foresee how many tiles there will be, so it mustn't decide to broadcast them.
-    tiles = _tiles(runtime.over_all_cores(sized), polygon_ids).hint("merge")
-    pairs = grid.with_cell(probes, F.col("side")).join(tiles, ["cell_x", "cell_y", "side"], "left")
+    pairs = _with_walls(probes.join(tiles.hint("merge"), meet, "left"))
     crossings = F.aggregate("edges", F.col("beyond"), lambda count, edge: count + _crossings(edge, x, y))
 
     def if_inside(count: Column) -> Column:
         return F.when(count.isNull() | (count % 2 == 1), F.struct(*polygon_ids, count.isNull().alias("on_border")))
 
-    hit = F.when(geometry.boxes_overlap(box, x, y, x, y), let(crossings, if_inside))
-    # Misses are kept on one of the grids, which is what gives a point in no polygon its row.
-    outcome = F.filter(F.array(hit), lambda one: one.isNotNull() | (F.col("side") == min(sides)))
+    hit = F.when(box.isNotNull(), let(crossings, if_inside))
+    # Misses are kept on one of the grids, which is what gives a point in no polygon its row. On the main grid, most
+    # of them are merged with a hit before they are shuffled.
+    outcome = F.filter(F.array(hit), lambda one: one.isNotNull() | (F.col("probed_side") == main_side))
     outcomes = pairs.select(*points.columns, F.explode(outcome).alias("hit"))
     hits = outcomes.groupBy(*points.columns).agg(F.collect_set("hit").alias("hits"))
     return hits.select(*points.columns, F.inline_outer("hits"))
 
 
+def _sparse_sides(polygons: DataFrame, main_side: float) -> list[float]:
+    """The sides of the finer grids that, judged by their polygons' boxes, crowd no cell of the main grid."""
+    box, side = F.col("box"), F.col("side")
+
+    def tiles_across(axis: str) -> Column:
+        start = F.col(f"cell_{axis}") * main_side
+        return (F.least(box[f"{axis}_max"], start + main_side) - F.greatest(box[f"{axis}_min"], start)) / side + 2
+
+    corners = box["x_min"], box["y_min"], box["x_max"], box["y_max"]
+    covered = grid.with_covered_cells(polygons.where(side < main_side), *corners, main_side)
+    cells = covered.groupBy("side", "cell_x", "cell_y").agg(F.sum(tiles_across("x") * tiles_across("y")).alias("n"))
+    grids = cells.groupBy("side").agg(F.max("n").alias("n"))
+    return [row["side"] for row in grids.where(F.col("n") <= MOST_TILES_PER_CELL).collect()]
+
+
+def _join_key(x: Column, y: Column, side: Column) -> list[Column]:
+    """A position's cell and its grid, as expressions, so that no shuffled row has to hold them."""
+    return [grid.cell(x, side), grid.cell(y, side), F.log2(side).cast("int")]
+
+
+def _join_tasks(points: DataFrame, sides: list[float], n_vertices: int) -> int | None:
+    """How many tasks the join needs; None if a cell is too full for one, since Spark splits only its own shuffles.
+
+    Spark goes by compressed bytes, and would give a task more of these rows than it should sort at once.
+    """
+    cells = grid.with_cell(points, max(sides)).groupBy("cell_x", "cell_y").count()
+    n_points, most = (value or 0 for value in cells.agg(F.sum("count"), F.max("count")).first())
+    usual = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil((n_points * len(sides) + n_vertices) / ROWS_PER_TASK)
+    return max(usual, needed) if most <= ROWS_PER_TASK else None
+
+
 def _tiles(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per polygon and cell: the ``edges`` whose box meets the cell, and how many lie ``beyond`` it.
 
@@ -58,30 +116,64 @@ def _tiles(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:
     of its ``bottom``. Cells that are wholly outside the polygon are left out.
     """
     side, left, right, bottom = map(F.col, ("side", "left", "right", "bottom"))
-    x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
-    upward = F.struct(
-        F.when(y1 <= y2, x1).otherwise(x2).alias("x1"),
-        F.least(y1, y2).alias("y1"),
-        F.when(y1 <= y2, x2).otherwise(x1).alias("x2"),
-        F.greatest(y1, y2).alias("y2"),
-        F.least(x1, x2).alias("x_min"),
-        F.greatest(x1, x2).alias("x_max"),
-    )
-    cells = (
-        polygons.select(*ids, "side", "box", F.inline(geometry.edges(GEOMETRY, POLYGON)))
-        .withColumn("cell_y", F.explode(grid.cells_between(upward["y1"], upward["y2"], side)))
-        .groupBy(*ids, "cell_y", "side", "box")
-        .agg(F.collect_list(upward).alias("band"))
-        .withColumn("cell_x", F.explode(grid.cells_between(F.array_min("band.x_min"), F.array_max("band.x_max"), side)))
-        .withColumns(
-            {"left": F.col("cell_x") * side, "right": (F.col("cell_x") + 1.0) * side, "bottom": F.col("cell_y") * side}
-        )
-    )
-    near = F.filter("band", lambda edge: (edge["x_min"] <= right) & (edge["x_max"] >= left))
-    beyond = F.filter("band", lambda edge: (edge["y1"] <= bottom) & (edge["y2"] > bottom) & (edge["x_min"] > right))
+    xs = F.concat("band.x1", "band.x2")
+    columns = grid.cells_between(F.array_min(xs), F.array_max(xs), side)
+    cells = _with_walls(_bands(polygons, ids).withColumn("cell_x", F.explode(columns)))
+    near = F.filter("band", lambda edge: (_x_min(edge) <= right) & (_x_max(edge) >= left))
+    beyond = F.filter("band", lambda edge: (edge["y1"] <= bottom) & (edge["y2"] > bottom) & (_x_min(edge) > right))
     tile = F.array(F.struct(near.alias("edges"), F.size(beyond).alias("beyond")))
     unless_outside = F.filter(tile, lambda one: (F.size(one["edges"]) > 0) | (one["beyond"] % 2 == 1))
-    return cells.select(*ids, "cell_x", "cell_y", "side", "box", right, bottom, F.inline(unless_outside))
+    return cells.select(*ids, "cell_x", "cell_y", "side", "box", F.inline(unless_outside))
+
+
+def _bands(polygons: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Per polygon and row of cells: the ``band`` of edges that meet the row, each running upwards.
+
+    Searching a polygon's edges again for every row needs no shuffle, but is too slow if they are many. Then they
+    are gathered by a shuffle, and so are the edges of rows with equal ids, which count together if their boxes agree.
+    """
+    side, box, row = map(F.col, ("side", "box", "cell_y"))
+    key = [*ids, "side", "box"]
+    edges = F.transform(geometry.edges(GEOMETRY, POLYGON), _upward)
+    in_place = F.col("n_vertices") <= MOST_VERTICES_CUT_IN_PLACE
+    id_hash = F.xxhash64(*ids)
+    repeated = runtime.lookup_table(polygons.groupBy(id_hash.alias("repeated")).count().where("count > 1"))
+    if repeated is not None:
+        polygons = polygons.join(repeated, id_hash == F.col("repeated"), "left")
+        in_place &= F.isnull("repeated")
+    in_row = F.filter("edges", lambda edge: (grid.cell(edge["y1"], side) <= row) & (grid.cell(edge["y2"], side) >= row))
+    searched = (
+        polygons.where(in_place)
+        .select(*key, edges.alias("edges"))
+        .withColumn("cell_y", F.explode(grid.cells_between(box["y_min"], box["y_max"], side)))
+        .select(*key, "cell_y", in_row.alias("band"))
+    )
+    gathered = (
+        polygons.where(~in_place)
+        .select(*key, F.explode(edges).alias("edge"))
+        .withColumn("cell_y", F.explode(grid.cells_between(F.col("edge.y1"), F.col("edge.y2"), side)))
+        .groupBy(*key, "cell_y")
+        .agg(F.collect_list("edge").alias("band"))
+    )
+    return searched.union(gathered)
+
+
+def _upward(edge: Column) -> Column:
+    turned = F.struct(edge["x2"].alias("x1"), edge["y2"].alias("y1"), edge["x1"].alias("x2"), edge["y1"].alias("y2"))
+    return F.when(edge["y1"] <= edge["y2"], edge).otherwise(turned)
+
+
+def _x_min(edge: Column) -> Column:
+    return F.least(edge["x1"], edge["x2"])
+
+
+def _x_max(edge: Column) -> Column:
+    return F.greatest(edge["x1"], edge["x2"])
+
+
+def _with_walls(cells: DataFrame) -> DataFrame:
+    column, row, side = map(F.col, ("cell_x", "cell_y", "side"))
+    return cells.withColumns({"left": column * side, "right": (column + 1.0) * side, "bottom": row * side})
 
 
 def _crossings(edge: Column, x: Column, y: Column) -> Column:
@@ -92,8 +184,8 @@ def _crossings(edge: Column, x: Column, y: Column) -> Column:
     """
     turn = (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
     own = (
-        F.when((y > edge["y2"]) | (x > edge["x_max"]), 0)
-        .when((x < edge["x_min"]) | (turn > 0), (y < edge["y2"]).cast("int"))
+        F.when((y > edge["y2"]) | ((x > edge["x1"]) & (x > edge["x2"])), 0)
+        .when(((x < edge["x1"]) & (x < edge["x2"])) | (turn > 0), (y < edge["y2"]).cast("int"))
         .when(turn < 0, 0)
     )
     first, second = (

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapsheaf import runtime
-from mapsheaf.operators import nearest, networks
+from mapsheaf.operators import containment, nearest, networks
 from mapsheaf.operators.centres import with_centres
 from mapsheaf.operators.containment import points_in_polygons
 from mapsheaf.operators.density import density_clusters
@@ -75,7 +75,10 @@ def network(dice):
     return [tuple(tuple(map(float, end)) for end in link) for link in links]
 
 
-def test_points_in_tangled_polygons_of_all_sizes(spark, dice):
+@pytest.mark.parametrize("limits", [{}, {"MOST_VERTICES_CUT_IN_PLACE": 5, "MOST_TILES_PER_CELL": 0}])
+def test_points_in_tangled_polygons_of_all_sizes(spark, dice, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(containment, name, limit)
     shapes = [tangle(dice, scale, corners) for scale in (1 / 32, 0.25, 0.5, 1, 8, 64) for corners in (3, 9, 60)]
     points = (
         [(x / 2, y / 2) for x in range(-24, 25) for y in range(-24, 25)]
@@ -95,6 +98,56 @@ def test_points_in_tangled_polygons_of_all_sizes(spark, dice):
     check(found.drop("x", "y"), "id bigint, area bigint, on_border boolean", expected)
 
 
+@pytest.mark.parametrize(("n_tiny", "n_grids"), [(3, 1), (300, 2)])
+def test_points_probe_a_fine_grid_only_if_it_is_crowded_and_edges_are_shuffled_once(spark, n_tiny, n_grids):
+    tiny = [plane.square(key % 20 / 32, key // 20 / 32, 1 / 128) for key in range(n_tiny)]
+    large = [plane.square(2.0 * key, 0.0, 1.0) for key in range(400)]
+    polygons = polygon_frame(spark, enumerate([plane.polygon(ring)] for ring in large + tiny), "area")
+    points = {1: (1 / 256, 1 / 256), 2: (1 / 32, 0.0), 3: (2.5, 0.5), 4: (1.5, 0.5)}
+    found = points_in_polygons(point_frame(spark, points), polygons, ["area"]).drop("x", "y")
+    expected = [(1, 0, False), (1, 400, False), (2, 0, True), (2, 401, True), (3, 1, False), (4, None, None)]
+    assert sorted(map(tuple, found.collect())) == expected
+    shuffles = [one for one in plans.shuffles(found) if one.n_rows]
+    assert len([one for one in shuffles if "area" in one.columns]) == 1
+    assert next(one.n_rows for one in shuffles if "id" in one.columns) == n_grids * len(points)
+
+
+def test_odd_points_keep_one_row_and_repeated_points_count_once(spark):
+    inside = [(1, 0.5, 0.5), (1, 0.5, 0.5), (1, 0.0, 9.5), (None, 0.5, 0.5)]
+    lost = [(2, None, 0.5), (3, None, None), (4, float("nan"), 0.5), (5, 0.5, float("inf")), (6, 0.5, 5.0)]
+    points = spark.createDataFrame(inside + lost * 2, "id bigint, x double, y double")
+    islands = [plane.polygon(plane.square(x, y, 1.0)) for x in (0.0, 2.0, 4.0, 6.0) for y in (0.0, 9.0)]
+    speck = [plane.polygon(plane.square(0.5, 0.5, 1 / 256))]
+    found = points_in_polygons(points, polygon_frame(spark, [(7, islands), (None, speck)], "a"), ["a"])
+    hits = [(1, 7, False), (1, None, True), (1, 7, True), (None, 7, False), (None, None, True)]
+    check(found.drop("x", "y"), None, hits + [(row[0], None, None) for row in lost])
+    alone = points_in_polygons(points, polygon_frame(spark, [], "a"), ["a"])
+    check(alone.drop("x", "y"), None, [(row[0], None, None) for row in inside[1:] + lost])
+
+
+@pytest.mark.parametrize("key", [7, None])
+def test_rings_of_rows_with_one_id_and_box_count_together(spark, key):
+    square, apart = ([plane.polygon(plane.square(x, 0.0, 1.0))] for x in (0.0, 5.0))
+    polygons = polygon_frame(spark, [(key, square), (key, square), (key, apart), (8, square)], "a")
+    found = points_in_polygons(point_frame(spark, {1: (0.5, 0.5), 2: (1.0, 0.5), 3: (5.5, 0.5)}), polygons, ["a"])
+    check(found.drop("x", "y"), None, [(1, 8, False), (2, key, True), (2, 8, True), (3, key, False)])
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_the_tasks_of_a_polygon_join_follow_its_rows_and_a_hot_cell_is_split(spark, monkeypatch, is_hot):
+    monkeypatch.setattr(containment, "ROWS_PER_TASK", 1_000)
+    x = "least(id, 100) + 0.5d AS x" if is_hot else "id + 0.5d AS x"
+    points = spark.range(0, 20_000, 1, 8).selectExpr("id", x, "0.5d AS y")
+    polygons = polygon_frame(spark, [(7, [plane.polygon(plane.square(100.0, 0.0, 1.0))])], "a")
+    with runtime.defaults(spark, LOW_SKEW_LIMITS):
+        found = points_in_polygons(points, polygons, ["a"])
+        assert sorted(row.id for row in found.collect() if row.a) == list(range(100, 20_000 if is_hot else 101))
+    if is_hot:
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    else:
+        assert [one.n_partitions for one in plans.shuffles(found) if "edges" in one.columns] == [21]
+
+
 def test_common_areas_of_tangled_polygons_of_all_sizes(spark, dice):
     left, right = ([tangle(dice, scale, 7) for scale in (1 / 32, 0.5, 1, 8, 64) for _ in range(3)] for _ in range(2))
     expected = [
